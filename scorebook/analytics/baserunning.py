@@ -107,8 +107,8 @@ def scoring_position_conversion(runner_play: DataFrame) -> DataFrame:
         )
     )
     overall_rate = runners.agg(F.sum("scored") / F.sum("risp_plays")).scalar()
-    scoring_rate = F.col("scored") / F.col("risp_plays")
-    return runners.withColumns({"scoring_rate": scoring_rate, "relative_rate": F.try_divide(scoring_rate, overall_rate)})
+    rated = runners.withColumn("scoring_rate", F.col("scored") / F.col("risp_plays"))
+    return rated.withColumn("relative_rate", F.try_divide("scoring_rate", overall_rate))
 
 
 def runner_trips(runner_play: DataFrame) -> DataFrame:
@@ -116,15 +116,14 @@ def runner_trips(runner_play: DataFrame) -> DataFrame:
     own_moves = Window.partitionBy("gamepk", "runnerid").orderBy("atbatindex", "playindex")
     outcome = F.when(F.col("is_out"), "out").when(F.col("endbase") == HOME, "scored").otherwise("left_on")
     was_on_base = F.lag("outcome").over(own_moves).eqNullSafe("left_on")
+    move = F.struct("atbatindex", "playindex", "startbase", "endbase", "outcome")
     first, last = F.col("moves")[0], F.element_at("moves", -1)
     return (
         runner_play.withColumn("outcome", outcome)
         .withColumn("starts_trip", (F.col("startbase") == BATTER) | ~was_on_base)
         .withColumn("trip_no", F.count_if("starts_trip").over(own_moves.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("gamepk", "runnerid", "trip_no")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("atbatindex", "playindex", "startbase", "endbase", "outcome"))).alias("moves")
-        )
+        .agg(F.sort_array(F.collect_list(move)).alias("moves"))
         .select(
             "gamepk",
             "runnerid",
@@ -139,9 +138,8 @@ def runner_trips(runner_play: DataFrame) -> DataFrame:
 
 def runner_aggression_percentiles(runner_play: DataFrame, more_than_plays: int = 10) -> DataFrame:
     """Every qualified runner's rate of bold advances, and the share of the others whose rate is lower."""
-    rates = qualified_runners(runner_play, more_than_plays, by=["runnerid"]).select(
-        "runnerid", "total_plays", rounded_ratio(F.col("aggressive_runs"), F.col("total_plays")).alias("aggressive_rate")
-    )
+    rate = rounded_ratio(F.col("aggressive_runs"), F.col("total_plays")).alias("aggressive_rate")
+    rates = qualified_runners(runner_play, more_than_plays, by=["runnerid"]).select("runnerid", "total_plays", rate)
     percentile = F.zeroifnull(F.try_divide("rows_below", F.col("rows_in_all") - 1))
     return with_rank_counts(rates, "aggressive_rate").select(*rates.columns, percentile.alias("percentile"))
 

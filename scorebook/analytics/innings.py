@@ -97,7 +97,7 @@ def half_inning_win_swings(situations: DataFrame) -> DataFrame:
     """From :func:`batting_situations`: the batting team's chance of winning before and after each half."""
     halves = materialize(situations.select("gamepk", "battingteamid", "won", *SITUATION), "situations")
     # Every game starts in the same situation. Once stored, the chances are known to be small enough to broadcast.
-    chances = materialize(win_expectancy(halves).select(*SITUATION, F.col("win_share").alias("chance_before")), "chances")
+    chances = materialize(win_expectancy(halves), "chances").withColumnRenamed("win_share", "chance_before")
     next_team = F.lead("battingteamid").over(_in_playing_order())
     next_chance = F.lead("chance_before").over(_in_playing_order())
     chance_after = (

@@ -1,6 +1,7 @@
 -- uses: linescore
 WITH leads AS (
-    SELECT *, sum(coalesce(runs, 0)::BIGINT * if(half = 0, 1, -1)) OVER (PARTITION BY gamepk ORDER BY inning, half) AS gap
+    SELECT *,
+        sum(coalesce(runs, 0)::BIGINT * if(half = 0, 1, -1)) OVER (PARTITION BY gamepk ORDER BY inning, half) AS gap
     FROM linescore
 ), compared AS (
     SELECT *, lag(gap) OVER in_order AS gap_before, lag(nullif(gap, 0) IGNORE NULLS) OVER in_order AS last_lead

@@ -5,7 +5,7 @@ WITH starts AS (
     FROM runner_legs
     GROUP BY ALL
 )
-SELECT starts.*, startbase AS last_startbase, endbase, isout AS is_out,
+SELECT starts.*, startbase AS last_startbase, endbase, is_out,
     NOT is_home_run AND first_startbase <> startbase AND (first_startbase, endbase) IN (('1B', '3B'), ('2B', 'HM'))
         AS hidden_advance
 FROM starts JOIN last_legs USING (gamepk, atbatindex, playindex, runnerid)

@@ -1,11 +1,14 @@
 """From CSV text to lines, fields and typed values.
 
-Spark's CSV source binds columns by position under one header for all files, and can't number records.
-Feeds reorder their columns from file to file and their line order matters, so text is split here instead.
+Spark's CSV source binds columns by position under one header for all files, and can't number records. Feeds
+reorder their columns from file to file and their line order matters, so files are cut into lines here, and each
+line goes to Spark's CSV parser with its fields in the usual order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -16,13 +19,14 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # One field with its closing comma: either quoted, with inner quotes doubled, or plain.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
 
 # The accepted spellings of each type. Spark's casts alone are laxer: they take ' 3', 'yes' and '2030-4'.
-_INTEGER = r"\A-?\d+(\.0)?\z"
+_INTEGER = r"\A-?\d+(?:\.0)?\z"
 _SPELLINGS = {
     INT: _INTEGER,
     LONG: _INTEGER,
-    BOOLEAN: r"(?i)\A(true|false)\z",
+    BOOLEAN: r"\A(?i:true|false)\z",
     DATE: r"\A\d{4}-\d\d-\d\d\z",
     TIMESTAMP: r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z",
 }
@@ -31,19 +35,38 @@ _SPELLINGS = {
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a file, without byte-order mark and line endings."""
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    unix_text = F.replace(F.concat(body, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
-    return F.array_remove(F.split(unix_text, "\n"), "")
-
-
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line. Lines without quotes, nearly all, need no regular expression."""
-    return F.when(line.contains('"'), F.transform(_quoted_fields(line), _unquote)).otherwise(F.split(line, ","))
+    # Splitting on a single character bypasses the regular expression engine.
+    lines = F.when(text.contains("\r"), F.split(body, r"\r?\n|\r\z")).otherwise(F.split(body, "\n"))
+    return F.array_remove(lines, "")
 
 
 def count_fields(line: Column) -> Column:
     """The number of fields in a line."""
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), F.size(_quoted_fields(line))).otherwise(commas + 1)
+    return F.size(_fields_as_written(line))
+
+
+def split_header(line: Column) -> Column:
+    """The names in a header line, however many there are."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    return F.transform(_fields_as_written(line), unquote)
+
+
+def rearrange_lines(lines: Column, positions: Column) -> Column:
+    """An array of lines, each rewritten to hold just the fields at ``positions``, counted from 0."""
+
+    def pick(fields: Column) -> Column:
+        return F.array_join(F.transform(positions, lambda position: F.get(fields, position)), ",", "")
+
+    return F.transform(F.transform(lines, _fields_as_written), pick)
+
+
+def parse_line(line: Column, names: Iterable[str]) -> Column:
+    """A line as a struct of text fields. Empty and missing fields are null; all other text is unchanged."""
+    return F.from_csv(line, ", ".join(f"`{name}` STRING" for name in names), _CSV_OPTIONS)
 
 
 def convert(text: Column, data_type: DataType) -> Column:
@@ -59,10 +82,6 @@ def is_unconvertible(text: Column, data_type: DataType) -> Column:
     return text.isNotNull() & convert(text, data_type).isNull()
 
 
-def _quoted_fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _fields_as_written(line: Column) -> Column:
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))

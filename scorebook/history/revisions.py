@@ -43,12 +43,13 @@ def game_history(raw_games: DataFrame) -> DataFrame:
         )
         .where("starts_version")
     )
+    next_version_at = F.coalesce(F.lead("listing_no").over(by_snapshot), "past_last_listing")
     return first_listings.select(
         "gamepk",
         F.row_number().over(by_snapshot).alias("version_no"),
         F.col("snapshot").alias("valid_from"),
         F.lead("snapshot").over(by_snapshot).alias("valid_to"),
-        (F.coalesce(F.lead("listing_no").over(by_snapshot), "past_last_listing") - F.col("listing_no")).alias("listings"),
+        (next_version_at - F.col("listing_no")).alias("listings"),
         "gamedate",
         "detailedstate",
         "awayteamscore",
@@ -116,6 +117,7 @@ def postponed_game_makeups(raw_games: DataFrame) -> DataFrame:
     """Every game that was ever postponed: whether it was ``played``, ``cancelled`` or is ``open``, and how late."""
     postponed_in = F.when(F.col("codedgamestate") == POSTPONED, F.col("snapshot"))
     last_state = F.max_by("codedgamestate", "snapshot")
+    outcome = F.when(last_state == FINAL, "played").when(last_state == CANCELLED, "cancelled").otherwise("open")
     delay = F.datediff(utc_date(F.max_by("gamedate", "snapshot")), utc_date(F.min_by("gamedate", postponed_in)))
     return (
         listings(raw_games)
@@ -123,7 +125,7 @@ def postponed_game_makeups(raw_games: DataFrame) -> DataFrame:
         .agg(
             F.count(postponed_in).alias("postponements"),
             F.min(postponed_in).alias("first_postponed"),
-            F.when(last_state == FINAL, "played").when(last_state == CANCELLED, "cancelled").otherwise("open").alias("outcome"),
+            outcome.alias("outcome"),
             F.when(last_state == FINAL, delay).alias("days_late"),
         )
         .where(F.col("postponements") > 0)

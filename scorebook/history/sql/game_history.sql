@@ -2,7 +2,8 @@
 WITH contents AS (
     SELECT *, struct_pack(*COLUMNS(* EXCLUDE (snapshot))) AS content FROM listings
 ), changes AS (
-    SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY gamepk ORDER BY snapshot) AS changed FROM contents
+    SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY gamepk ORDER BY snapshot) AS changed
+    FROM contents
 ), numbered AS (
     SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY gamepk ORDER BY snapshot))::INT AS version_no FROM changes
 )

@@ -5,49 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_text import is_unconvertible
-from scorebook.functions.keys import any_of
 from scorebook.loads.full import load_with_quarantine
 from scorebook.operators.constraints import Rule, count_violations, row_rules
 from scorebook.operators.frames import concat_labelled
+from scorebook.plans.feed_season import feed_season
 from scorebook.plans.season import Season
 from scorebook.quality.files import skipped_files
 from scorebook.quality.tables import key_problems
 from scorebook.reports.publish import publish_reports
-from scorebook.schemas import KINDS, TABLES, TEXT, FileKind, TableSpec
+from scorebook.schemas import TABLES, TableSpec
 from scorebook.session import run_together
-from scorebook.sources.feed import FOLDER_KEY, Feed, discover_snapshots, scan_text, typed_columns
+from scorebook.sources.feed import Feed, discover_snapshots
 from scorebook.sources.warehouse import Append, Overwrite, Warehouse
 from scorebook.workspace import materialize
 
 FEED_TABLES = tuple(spec.per_feed() for spec in TABLES)
-FEED_GAME_KEY = ("feed", "gamepk")
-
-# Runner columns that no table keeps, so that a bad value in them harms nothing.
-_UNSTORED_COLUMNS = {"outnumber", "isscoringevent", "rbi", "earned", "teamunearned", "responsiblepitcherid"}
-
-
-def feed_season(feed: Feed, per_feed: bool = False) -> Season:
-    """Parse the files once into staged raw rows.
-
-    Feeds are pooled, so a game id means the same game in all of them, unless ``per_feed`` keeps them apart.
-    ``unconverted`` marks the lines on which a value meant for a table didn't convert to its type.
-    """
-
-    def stage(kind: FileKind) -> DataFrame:
-        unconverted = any_of(
-            is_unconvertible(F.col(name), data_type)
-            for name, data_type in kind.columns.items()
-            if data_type != TEXT and name not in _UNSTORED_COLUMNS
-        )
-        order = F.col("line_no") if per_feed else F.struct("feed", "line_no")
-        lines = scan_text(feed, kind).select(
-            order.alias("src_seq"), *FOLDER_KEY, *typed_columns(kind), unconverted.alias("unconverted")
-        )
-        return materialize(lines, kind.raw_table)
-
-    staged = dict(zip(KINDS, run_together(feed.spark, stage, KINDS)))
-    return Season(staged.__getitem__, FEED_GAME_KEY) if per_feed else Season(staged.__getitem__)
 
 
 def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
@@ -60,8 +32,7 @@ def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """
     warehouse.reset_tables(FEED_TABLES)
     season = feed_season(feed, per_feed=True)
-    staged = run_together(feed.spark, lambda spec: _stage_table(season, spec), FEED_TABLES)
-    built = dict(zip(FEED_TABLES, staged))
+    built = run_together(feed.spark, lambda spec: _stage_table(season, spec), FEED_TABLES)
     violations = materialize(_violations(season, built), "violations")
     runs = materialize(_feed_runs(feed, season, violations), "feed-runs")
 
@@ -79,7 +50,6 @@ def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
 
 def feed_to_reports(feed: Feed, warehouse: Warehouse, output_folder: str) -> Warehouse:
     """Reset the tables, load the pooled feeds with a quarantine for invalid rows, and publish the six reports."""
-    warehouse.reset_tables(TABLES)
     warehouse.commit(Overwrite("skipped_files", skipped_files(feed)))
     load_with_quarantine(feed_season(feed), warehouse, warehouse)
     return publish_reports(warehouse, output_folder)

@@ -15,6 +15,8 @@ from scorebook.workspace import materialize
 
 GAME_SNAPSHOT = "game_snapshot"
 
+_WITHDRAWN = "withdrawn_snapshots"
+
 
 def merge_snapshots(deliveries: Season, warehouse: Warehouse) -> DataFrame:
     """Merge whole snapshots into the tables, and return ``(gamepk, action)`` for the games that changed.
@@ -22,6 +24,7 @@ def merge_snapshots(deliveries: Season, warehouse: Warehouse) -> DataFrame:
     A new game is ``inserted``. A game listed by a later snapshot than the stored one is ``replaced`` with all its
     halves and plays. Anything else is ignored, so snapshots can be merged in any order and more than once.
     """
+    deliveries = deliveries.where(~F.col("snapshot").isin(warehouse.progress.get(_WITHDRAWN, [])))
     stored = warehouse.scan_or_empty(GAME_SNAPSHOT, deliveries.latest.schema).withColumnRenamed("snapshot", "stored")
     action = F.when(F.col("stored").isNull(), "inserted").when(F.col("snapshot") > F.col("stored"), "replaced")
     actions = deliveries.latest.join(stored, "gamepk", "left").select("gamepk", action.alias("action"))
@@ -35,13 +38,13 @@ def withdraw_snapshot(season: Season, snapshot: str, warehouse: Warehouse) -> Da
     """Take a snapshot back out of the tables, and return the ``gamepk`` of each game that was stored from it.
 
     Those games fall back to their latest other snapshot in ``season``, or are deleted if they have none.
-    Snapshots withdrawn earlier stay out.
+    The warehouse remembers the snapshot, and later merges and withdrawals leave it out.
     """
-    withdrawn = sorted({snapshot, *warehouse.progress.get("withdrawn_snapshots", [])})
+    withdrawn = sorted({snapshot, *warehouse.progress.get(_WITHDRAWN, [])})
     stored_from_it = warehouse.scan_or_empty(GAME_SNAPSHOT, season.latest.schema).where(F.col("snapshot") == snapshot)
     games = materialize(stored_from_it.select("gamepk"), "withdrawn-games")
     remaining = season.where(~F.col("snapshot").isin(withdrawn))
-    warehouse.commit(*_replacements(remaining, games), progress={"withdrawn_snapshots": withdrawn})
+    warehouse.commit(*_replacements(remaining, games), progress={_WITHDRAWN: withdrawn})
     return games
 
 
@@ -62,4 +65,5 @@ def with_child_counts(games: DataFrame, warehouse: Warehouse) -> DataFrame:
 def _replacements(season: Season, games: DataFrame) -> list[Replace]:
     """The changes that give ``games`` the rows they have in ``season``, or none if it doesn't list them."""
     part = season.only_games(games)
-    return [*(Replace(spec.name, part.table(spec), games) for spec in TABLES), Replace(GAME_SNAPSHOT, part.latest, games)]
+    tables = {GAME_SNAPSHOT: part.latest, **{spec.name: part.table(spec) for spec in TABLES}}
+    return [Replace(table, rows, games) for table, rows in tables.items()]

@@ -10,13 +10,14 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.loads import batches, export, feeds, full, incremental, resumable, sample
+from scorebook.loads import batches, feeds, full, incremental, resumable, sample
 from scorebook.operators.frames import concat_labelled
+from scorebook.plans.feed_season import feed_season
+from scorebook.quality.stored import column_census, table_sizes
 from scorebook.reports.publish import report_digest
 from scorebook.schemas import GAME, GAMES, TABLES
 from scorebook.sources.database import configured_database
-from scorebook.sources.queries import restore_folders
-from scorebook.sources.raw_tables import read_raw, read_season
+from scorebook.sources.raw_tables import read_raw, read_season, restore_folders
 from scorebook.sources.warehouse import Warehouse, new_warehouse
 from scorebook.workspace import materialize, new_folder
 
@@ -27,6 +28,13 @@ def load_feed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("games_found")
 
 
+def run_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the valid rows of all feeds' CSV folders, and count the rows and games stored in each table."""
+    warehouse = new_warehouse(spark, "tables")
+    full.load_with_quarantine(feed_season(restore_folders(spark, data_dir)), warehouse, quarantine=warehouse)
+    return table_sizes(warehouse)
+
+
 def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from all feeds' CSV folders to the six published reports, and list every report's rows."""
     feed = restore_folders(spark, data_dir)
@@ -40,9 +48,9 @@ def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = {}
     for emptied, filled in [("created", "loaded"), ("reset", "reloaded")]:
         warehouse.reset_tables(TABLES)
-        sizes[emptied] = full.table_sizes(warehouse)
+        sizes[emptied] = table_sizes(warehouse)
         full.append_season(season, warehouse)
-        sizes[filled] = full.table_sizes(warehouse)
+        sizes[filled] = table_sizes(warehouse)
     return concat_labelled("phase", sizes).drop("games")
 
 
@@ -67,8 +75,8 @@ def append_checked_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the valid rows to the configured database, and count every column's values as read back."""
     with configured_database(spark) as database:
-        export.export_season(read_season(spark, data_dir), database)
-        return materialize(export.column_census(database), "census")
+        full.load_with_quarantine(read_season(spark, data_dir), database, new_warehouse(spark, "quarantine"))
+        return materialize(column_census(database), "census")
 
 
 def merge_new_snapshots(spark: SparkSession, data_dir: str, new_from: str = "2030-07-01") -> DataFrame:

@@ -1,7 +1,8 @@
 WITH RECURSIVE batches AS (
     SELECT snapshot[:7] AS batch, list(DISTINCT gamepk) AS keys FROM raw_games WHERE gamepk IS NOT NULL GROUP BY 1
 ), offers AS (
-    SELECT *, row_number() OVER (ORDER BY attempt, batch) AS turn FROM (SELECT *, unnest([1, 2]) AS attempt FROM batches)
+    SELECT *, row_number() OVER (ORDER BY attempt, batch) AS turn
+    FROM (SELECT *, unnest([1, 2]) AS attempt FROM batches)
 ), outcomes (turn, conflicting_keys, stored) AS (
     SELECT 0::BIGINT, 0::BIGINT, []::BIGINT[]
     UNION ALL

@@ -1 +1 @@
-"""Models of games and runners. Per-team and per-runner parameters stay in DataFrames; only coefficients are collected."""
+"""Models of games and runners. What is learned per team or runner stays in DataFrames."""

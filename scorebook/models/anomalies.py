@@ -14,13 +14,14 @@ from scorebook.functions.scores import total_runs
 from scorebook.operators.running import running_totals
 from scorebook.workspace import materialize
 
-MEASURES = ("final_runs", "line_runs", "hits", "errors", "leftonbase", "halves", "movements", "runner_runs", "outs")
+# The last, the length of the game, is taken as given: a long game is no mistake.
+MEASURES = ("final_runs", "line_runs", "runner_runs", "hits", "errors", "leftonbase", "movements", "outs", "halves")
 
 # Added to every variance. In clean games some measures agree exactly, and one run too many must not be infinitely odd.
 COUNTING_NOISE = 0.05
 
-# The 99.9th percentile of a chi-square with one degree of freedom per measure, as a distance.
-ORDINARY_DISTANCE = 5.28
+# The 99.9th percentile of a chi-square with one degree of freedom per judged measure, as a distance.
+ORDINARY_DISTANCE = 5.11
 
 REFITS = 2
 
@@ -42,7 +43,7 @@ def game_measures(game: DataFrame, linescore: DataFrame, runner_play: DataFrame)
 
 
 def rank_unusual_games(measures: DataFrame) -> DataFrame:
-    """Rank :func:`game_measures` by ``distance``: the Mahalanobis distance from an ordinary game.
+    """Rank :func:`game_measures` by ``distance``: the Mahalanobis distance from an ordinary game of its length.
 
     A slugfest with hits and movements to match is not far out; a few runs that nobody scored are. The model is
     refitted without the games that it finds odd, so that mistakes don't become part of the ordinary.
@@ -55,12 +56,12 @@ def rank_unusual_games(measures: DataFrame) -> DataFrame:
 
     surprises = (
         F.struct(F.abs(_weighted_deviation(row / np.sqrt(row[index]), mean)).alias("size"), F.lit(name).alias("name"))
-        for index, (name, row) in enumerate(zip(MEASURES, precision))
+        for index, (name, row) in enumerate(zip(MEASURES[:-1], precision))
     )
     scored = measures.withColumns(
         {"distance": _distance(mean, precision), "suspect_measure": F.greatest(*surprises)["name"]}
-    )
-    ranked = running_totals(scored.withColumn("nearness", -F.col("distance")), [], ["nearness", "gamepk"], {"place": F.lit(1)})
+    ).withColumn("nearness", -F.col("distance"))
+    ranked = running_totals(scored, [], ["nearness", "gamepk"], {"place": F.lit(1)})
     return ranked.select("gamepk", "place", "distance", "suspect_measure", *MEASURES)
 
 
@@ -76,7 +77,8 @@ def _fit(games: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distance(mean: np.ndarray, precision: np.ndarray) -> Column:
-    whitening = np.linalg.cholesky(precision).T
+    # The factor is triangular, so its last row measures only the game's length.
+    whitening = np.linalg.cholesky(precision).T[:-1]
     return F.sqrt(sum(_weighted_deviation(row, mean) ** 2 for row in whitening))
 
 

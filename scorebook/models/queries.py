@@ -67,7 +67,7 @@ def unusual_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(rows: DataFrame, columns: list[str], held_out_from: date) -> tuple[DataFrame, DataFrame]:
-    """The columns of the earlier and of the later rows by ``officialdate``, computed once. Undated rows are in neither."""
+    """The earlier and the later rows by ``officialdate``, computed once. Undated rows are in neither."""
     dated = materialize(rows.select(*columns, "officialdate"), "examples")
     is_early = F.col("officialdate") < held_out_from
     return dated.where(is_early).select(*columns), dated.where(~is_early).select(*columns)

@@ -85,7 +85,9 @@ def runner_aggression_forecast(plays: DataFrame, is_early: Column) -> DataFrame:
     return runners.withColumn("forecast", prior.estimate(F.col("early_aggressive"), F.col("early_plays")))
 
 
-def runner_style_clusters(runner_play: DataFrame, styles: int = 4, more_than_plays: int = 10, seed: int = 0) -> DataFrame:
+def runner_style_clusters(
+    runner_play: DataFrame, styles: int = 4, more_than_plays: int = 10, seed: int = 0
+) -> DataFrame:
     """Group the qualified runners into ``styles`` by k-means on their three standardized rates."""
     counts = {
         "aggressive_rate": F.col("aggressive_runs"),
@@ -103,5 +105,6 @@ def runner_style_clusters(runner_play: DataFrame, styles: int = 4, more_than_pla
     # Distances don't change when the mean is subtracted, so scaling is enough.
     scaled = F.array(*(F.col(name) / (spread or 1.0) for name, spread in zip(counts, spreads)))
     points = rates.withColumn("features", array_to_vector(scaled))
-    model = KMeans(k=styles, seed=seed, maxIter=100, tol=0.01, predictionCol="style").fit(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=styles, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="style").fit(points)
     return model.transform(points).drop("features")

@@ -32,7 +32,8 @@ def predict_win_probability(situations: DataFrame, model_folder: str) -> DataFra
 def _situation_features() -> list[Feature]:
     """Runs still to come spread like a random walk, so a lead counts by the square root of the halves left."""
     is_home = (F.col("half") != 0).cast("int")
-    innings_left = F.greatest(F.coalesce("scheduledinnings", F.lit(USUAL_INNINGS)).cast("long") - F.col("inning"), F.lit(0))
+    scheduled = F.coalesce("scheduledinnings", F.lit(USUAL_INNINGS)).cast("long")
+    innings_left = F.greatest(scheduled - F.col("inning"), F.lit(0))
     spread = F.sqrt(2 * innings_left + 2 - is_home)
     return [
         Feature(F.col("margin") / spread, increasing=True),
@@ -61,10 +62,11 @@ class PregameModel:
     @classmethod
     def fit(cls, results: DataFrame) -> PregameModel:
         """Learn from :func:`games_with_winner`."""
+        margin = F.col("margin")
         teams = checkpoint(
             team_entries(results)
             .groupBy("team_id")
-            .agg(F.count("*").alias("games"), F.sum("margin").alias("margins"), F.sum(F.col("margin") ** 2).alias("squares"))
+            .agg(F.count("*").alias("games"), F.sum(margin).alias("margins"), F.sum(margin**2).alias("squares"))
         )
         prior = fit_prior(teams, "games", "margins", "squares")
         # Each game is left out of its own teams' strengths; otherwise the curve would learn to be too sure.

@@ -19,8 +19,7 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
 
 def project_renamed(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Rename columns from old to new name, dropping any column whose name is taken over."""
-    displaced = set(renames.values()) - set(renames)
-    return rows.select(*(F.col(name).alias(renames.get(name, name)) for name in rows.columns if name not in displaced))
+    return rows.drop(*(set(renames.values()) - set(renames))).withColumnsRenamed(dict(renames))
 
 
 def concat_frames(frames: Iterable[DataFrame]) -> DataFrame:

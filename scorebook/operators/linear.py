@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from scorebook.workspace import checkpoint
 
 
-def conjugate_gradients(equations: DataFrame, links: DataFrame, max_residual: float, max_steps: int = 1000) -> DataFrame:
+def conjugate_gradients(
+    equations: DataFrame, links: DataFrame, max_residual: float, max_steps: int = 1000
+) -> DataFrame:
     """``(node, x)`` such that ``diagonal * x - sum(weight * x of neighbor) = target`` for every node.
 
     ``equations`` is ``(node, diagonal, target)`` and ``links`` is ``(node, neighbor, weight)``. The matrix must be

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.running import running_totals
 from scorebook.workspace import checkpoint
 
 
@@ -19,20 +20,15 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
 def with_rank_counts(rows: DataFrame, value: str) -> DataFrame:
     """Add ``rows_below``, ``rows_above`` and ``rows_in_all``: where each row's non-null value stands in the table.
 
-    Only the histogram of values is ordered, so ``value`` must have few distinct values. Rates rounded to four
-    places have 10,001 at most, and counts that add up to n have about the square root of 2n at most.
+    Equal values are counted before anything is ordered, so a value that most rows share is a single row by then.
     """
     rows = checkpoint(rows)
-    ascending = Window.orderBy(value)
-    frames = {
-        "rows_below": ascending.rowsBetween(Window.unboundedPreceding, -1),
-        "rows_in_all": ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    histogram = (
-        rows.groupBy(value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumns({name: F.coalesce(F.sum("_rows").over(frame), F.lit(0)) for name, frame in frames.items()})
-        .withColumn("rows_above", F.col("rows_in_all") - F.col("rows_below") - F.col("_rows"))
-        .drop("_rows")
+    histogram = rows.groupBy(value).agg(F.count("*").alias("_equal"))
+    rows_in_all = rows.agg(F.count("*")).scalar()
+    places = running_totals(histogram, [], [value], {"_up_to": F.col("_equal")}).select(
+        value,
+        (F.col("_up_to") - F.col("_equal")).alias("rows_below"),
+        (rows_in_all - F.col("_up_to")).alias("rows_above"),
+        rows_in_all.alias("rows_in_all"),
     )
-    return rows.join(histogram, value)
+    return rows.join(places, value)

@@ -40,11 +40,13 @@ def running_totals(
 
     Range partitioning cuts the table into blocks of similar size, so a long group spans many tasks. Each block
     is summed on its own and then shifted by the totals of the group's earlier blocks. Keys and amounts must not
-    be null, and ``order`` must be unique within a key. Spark chooses the number of ``blocks`` by default.
+    be null, and ``order`` must be unique within a key. With no key, the whole table is one group. Spark chooses
+    the number of ``blocks`` by default.
     """
     ranged = rows.repartitionByRange(blocks, *key, *order) if blocks else rows.repartitionByRange(*key, *order)
     # The range bounds are sampled, so the blocks are fixed here for both readers below.
-    blocked = checkpoint(ranged.withColumns({**amounts, "_block": F.spark_partition_id()}))
+    blocked = checkpoint(ranged.withColumns({**amounts, "_block": F.spark_partition_id(), "_whole_table": F.lit(True)}))
+    key = key or ["_whole_table"]
 
     earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

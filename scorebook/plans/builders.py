@@ -27,6 +27,9 @@ PLAY_IN_GAME = ("atbatindex", "playindex", "runnerid")
 # A later snapshot beats an earlier one however late it arrived; within a snapshot, the later line wins.
 LISTING_ORDER = ("snapshot", "src_seq")
 
+# In ``runner_play``, ``eventtype`` is the play in words. The feed's own event code is not kept.
+RUNNER_RENAMES = {"isout": "is_out", "event": "eventtype"}
+
 
 def build_game(raw_games: DataFrame, game_key: Sequence[str] = GAME_KEY) -> DataFrame:
     """Each game exactly as its latest snapshot lists it, postponed and cancelled games included."""
@@ -69,13 +72,10 @@ def current_legs(raw_runners: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def describe_legs(legs: DataFrame) -> DataFrame:
-    """Add normalized bases and base-running flags to runner lines.
-
-    ``eventtype`` becomes the play in words, replacing the feed's event code, and ``is_out`` keeps its nulls.
-    """
+    """Add normalized bases and base-running flags to runner lines. ``is_out`` keeps its nulls."""
     startbase, endbase, is_out, event = F.col("startbase"), F.col("endbase"), F.col("is_out"), F.col("eventtype")
     return (
-        project_renamed(legs, {"isout": "is_out", "event": "eventtype"})
+        project_renamed(legs, RUNNER_RENAMES)
         .withColumns(
             {
                 "startbase": normalize_base(F.col("start_text")),
@@ -94,5 +94,8 @@ def describe_legs(legs: DataFrame) -> DataFrame:
 
 
 def build_runner_play(raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY) -> DataFrame:
-    """Each runner's last leg per play. The shuffle is on the whole key, so no game or runner is a hot spot."""
-    return describe_legs(dedupe_keep_last(current_legs(raw_runners, latest), [*game_key, *PLAY_IN_GAME]))
+    """Each runner's last leg per play. The shuffle is on the whole key, so no game or runner is a hot spot.
+
+    Legs are described first, so that a report shuffles the flags that it reads and not the text behind them.
+    """
+    return dedupe_keep_last(describe_legs(current_legs(raw_runners, latest)), [*game_key, *PLAY_IN_GAME])

@@ -34,10 +34,11 @@ class Season:
 
     def only_games(self, games: DataFrame) -> Season:
         """A season whose tables hold only these games. Runner lines need no join of their own for that."""
-        return Season(
-            lambda kind: self.raw(kind) if kind is RUNNERS else join_on_key(self.raw(kind), games, self.game_key, "semi"),
-            self.game_key,
-        )
+
+        def raw(kind: FileKind) -> DataFrame:
+            return self.raw(kind) if kind is RUNNERS else join_on_key(self.raw(kind), games, self.game_key, "semi")
+
+        return Season(raw, self.game_key)
 
     @cached_property
     def latest(self) -> DataFrame:

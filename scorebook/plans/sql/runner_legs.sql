@@ -1,9 +1,5 @@
--- The keyed runner lines of each game's latest snapshot, with normalized bases.
--- uses: latest_snapshot, base_spellings
-SELECT leg.*, started.station AS startbase, ended.station AS endbase,
-    coalesce(regexp_matches(lower(leg.event), 'home ?run'), false) AS is_home_run
-FROM raw_runners AS leg
-SEMI JOIN latest_snapshot USING (gamepk, snapshot)
-JOIN base_spellings AS started ON started.spelling = coalesce(leg.start_text, '')
-JOIN base_spellings AS ended ON ended.spelling = coalesce(if(leg.isout, leg.outbase, leg.end_text), '')
+-- The keyed runner lines of each game's latest snapshot.
+-- uses: latest_snapshot, described_lines
+SELECT *
+FROM described_lines SEMI JOIN latest_snapshot USING (gamepk, snapshot)
 WHERE atbatindex IS NOT NULL AND playindex IS NOT NULL AND runnerid IS NOT NULL

@@ -1,10 +1,4 @@
--- Each runner's last leg per play with its base-running flags.
 -- uses: last_legs
-SELECT gamepk, atbatindex, playindex, runnerid, playid, runnerfullname, startbase, endbase,
-    if(isout, CASE endbase WHEN '2B' THEN '1B' WHEN '3B' THEN '2B' WHEN 'HM' THEN '3B' ELSE 'B' END, endbase)
-        AS reachedbase,
-    isout AS is_out, event AS eventtype, movementreason,
-    startbase IN ('2B', '3B') AS is_risp,
-    (startbase, endbase) = ('1B', '3B') AND NOT is_home_run AS is_firsttothird,
-    (startbase, endbase) = ('2B', 'HM') AND NOT is_home_run AS is_secondtohome
+SELECT gamepk, atbatindex, playindex, runnerid, playid, runnerfullname, startbase, endbase, reachedbase, is_out,
+    eventtype, movementreason, is_risp, is_firsttothird, is_secondtohome
 FROM last_legs

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.csv_text import is_unconvertible
-from scorebook.operators.frames import concat_labelled
-from scorebook.schemas import GAMES, KINDS, TEXT, FileKind
+from scorebook.operators.frames import concat_frames, concat_labelled
+from scorebook.operators.versions import latest_snapshot
+from scorebook.plans.builders import games_without_two_teams
+from scorebook.schemas import GAMES, KINDS, LINESCORES, TEXT, FileKind
 from scorebook.sources.feed import (
     FOLDER_KEY,
     RECORD_KEY,
@@ -49,6 +51,19 @@ def skipped_files(feed: Feed) -> DataFrame:
     return unusable_files(feed).join(games, list(FOLDER_KEY), "left").fillna({"games_affected": 0})
 
 
+def skipped_inputs(feed: Feed) -> DataFrame:
+    """All that a load passes over, as ``(feed, snapshot, kind, gamepk, reason)``.
+
+    That is each unusable file, with a null ``gamepk``, and each game whose line score lacks two batting teams.
+    """
+    game_key = ("feed", "gamepk")
+    latest = latest_snapshot(scan_files(feed, GAMES), game_key)
+    games = games_without_two_teams(scan_files(feed, LINESCORES), latest, game_key).withColumns(
+        {"kind": F.lit(LINESCORES.name), "reason": F.lit("team_count")}
+    )
+    return concat_frames([unusable_files(feed), games]).select(*FOLDER_KEY, "kind", "gamepk", "reason")
+
+
 def header_drift(feed: Feed) -> DataFrame:
     """The files whose header isn't the usual one, with the names lost and gained. Both are empty for a reordering."""
 

@@ -17,6 +17,11 @@ def skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_warehouse(spark, "audit").store("skipped_files", skipped)
 
 
+def skipped_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files and games that a load of the feeds passes over, in one list."""
+    return files.skipped_inputs(ArchiveFeed(read_archive(spark, data_dir)))
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files whose columns differ from the usual header."""
     return files.header_drift(ArchiveFeed(read_archive(spark, data_dir)))

@@ -3,9 +3,10 @@
 WITH lines AS (
     SELECT 'game' AS table_name, src_seq, snapshot, gamepk, [gamepk] AS key_parts FROM raw_games
     UNION ALL SELECT 'linescore', src_seq, snapshot, gamepk, [gamepk, inning, half] FROM raw_linescores
-    UNION ALL SELECT 'runner_play', src_seq, snapshot, gamepk, [gamepk, atbatindex, playindex, runnerid] FROM raw_runners
+    UNION ALL SELECT 'runner_play', src_seq, snapshot, gamepk, [gamepk, atbatindex, playindex, runnerid]
+    FROM raw_runners
 )
-SELECT table_name, gamepk, key_parts,
+SELECT table_name, src_seq, gamepk, key_parts,
     CASE
         WHEN latest.snapshot IS NULL THEN 'no_game'
         WHEN latest.snapshot <> lines.snapshot THEN 'other_snapshot'

@@ -13,4 +13,5 @@ WITH by_line AS (
 SELECT gamepk, awayteamscore, hometeamscore, line_away, line_home, runner_runs
 FROM game LEFT JOIN by_line USING (gamepk) LEFT JOIN by_runners USING (gamepk)
 WHERE awayteamscore IS NOT NULL AND hometeamscore IS NOT NULL
-    AND (line_away <> awayteamscore OR line_home <> hometeamscore OR runner_runs <> awayteamscore::BIGINT + hometeamscore)
+    AND (line_away <> awayteamscore OR line_home <> hometeamscore
+        OR runner_runs <> awayteamscore::BIGINT + hometeamscore)

@@ -1,7 +1,7 @@
 -- Every value of the three built tables as text, with its row's key.
 -- uses: game, linescore, runner_play
 SELECT 'game' AS table_name, *
-FROM (SELECT gamepk::VARCHAR AS key_text, COLUMNS(*)::VARCHAR FROM game)
+FROM (SELECT concat(gamepk) AS key_text, COLUMNS(*)::VARCHAR FROM game)
 UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE key_text)))
 UNION ALL
 SELECT 'linescore', *

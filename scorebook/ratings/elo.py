@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.teams import team_entries
 from scorebook.operators.frames import concat_frames
-from scorebook.ratings.leagues import TaskLimits, rate_leagues
+from scorebook.ratings.leagues import MAX_PAIRINGS_IN_TASK, rate_leagues
 from scorebook.session import sent_with_tasks
 from scorebook.workspace import checkpoint, materialize
 
@@ -22,7 +22,7 @@ TENFOLD_ODDS_GAP = 400.0
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
-def weekly_elo_ratings(game: DataFrame, limits: TaskLimits = TaskLimits()) -> DataFrame:
+def weekly_elo_ratings(game: DataFrame, max_pairings_in_task: int = MAX_PAIRINGS_IN_TASK) -> DataFrame:
     """Each team's rating after every Monday-to-Sunday week in which it played.
 
     All games of a week are judged by the ratings at its start, so their order within the week doesn't matter.
@@ -33,7 +33,7 @@ def weekly_elo_ratings(game: DataFrame, limits: TaskLimits = TaskLimits()) -> Da
         .agg(F.count("*").alias("games"), F.sum((F.signum("margin") + 1) / 2).alias("results"))
     )
     schema = "team_id BIGINT, week_start DATE, games BIGINT, rating DOUBLE"
-    return rate_leagues(pairings, _follow_league, _follow_with_joins, schema, limits)
+    return rate_leagues(pairings, _follow_league, _follow_with_joins, schema, max_pairings_in_task)
 
 
 def _gain(games: Numbers, results: Numbers, rating: Numbers, opponent_rating: Numbers) -> Numbers:
@@ -73,6 +73,6 @@ def _follow_with_joins(pairings: DataFrame) -> DataFrame:
         updated = checkpoint(
             ratings.join(gains, "team_id", "left").withColumn("rating", F.col("rating") + F.zeroifnull("gain"))
         )
-        history.append(updated.where("games > 0").select("team_id", F.lit(week_start).alias("week_start"), "games", "rating"))
+        history.append(updated.where(F.col("games") > 0).withColumn("week_start", F.lit(week_start)).drop("gain"))
         ratings = updated.select("team_id", "rating")
     return concat_frames(history)

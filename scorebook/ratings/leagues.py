@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,13 +11,8 @@ from pyspark.sql import functions as F
 from scorebook.operators.components import connected_components
 from scorebook.workspace import checkpoint
 
-
-@dataclass(frozen=True)
-class TaskLimits:
-    """The largest league that one task may rate: some 40 MB of pairings and a 32 MB matrix."""
-
-    teams: int = 2_000
-    pairings: int = 1_000_000
+# The largest league that one task may rate, some 40 MB.
+MAX_PAIRINGS_IN_TASK = 1_000_000
 
 
 def league_components(game: DataFrame) -> DataFrame:
@@ -36,11 +30,11 @@ def rate_leagues(
     in_one_task: Callable[[pd.DataFrame], pd.DataFrame],
     with_joins: Callable[[DataFrame], DataFrame],
     schema: str,
-    limits: TaskLimits,
+    max_pairings_in_task: int,
 ) -> DataFrame:
     """Rate the teams in ``pairings``, which has each ``(team_id, opponent_id)`` in both directions.
 
-    A rating depends only on the team's own league. Leagues measured to be within ``limits`` are rated
+    A rating depends only on the team's own league. Leagues counted to be within the limit are rated
     ``in_one_task`` each, which replaces dozens of shuffles by one. All larger ones are rated ``with_joins``.
     """
     pairings = checkpoint(pairings)
@@ -48,8 +42,7 @@ def rate_leagues(
     teams = checkpoint(
         connected_components(edges).toDF("team_id", "league").join(pairings.groupBy("team_id").count(), "team_id")
     )
-    fits = (F.count("*") <= limits.teams) & (F.sum("count") <= limits.pairings)
-    leagues = teams.groupBy("league").agg(fits.alias("fits"))
+    leagues = teams.groupBy("league").agg((F.sum("count") <= max_pairings_in_task).alias("fits"))
     placed = pairings.join(teams.drop("count").join(leagues, "league"), "team_id")
 
     ratings = placed.where("fits").groupBy("league").applyInPandas(in_one_task, schema)

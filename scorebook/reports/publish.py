@@ -43,12 +43,16 @@ def publish_reports(tables: Target, output_folder: str) -> Warehouse:
     register_views(tables, TABLES)
     reports = standard_reports(*(tables.scan_table(spec.name) for spec in TABLES))
     published = Warehouse(tables.spark, output_folder)
-    published.commit(
-        *(Overwrite(name, rows.withColumn("row_order", F.monotonically_increasing_id())) for name, rows in reports.items())
-    )
+    row_order = F.monotonically_increasing_id()
+    published.commit(*(Overwrite(name, rows.withColumn("row_order", row_order)) for name, rows in reports.items()))
     return published
 
 
+def read_reports(published: Warehouse) -> dict[str, DataFrame]:
+    """The published reports by name, each in its own order."""
+    return {report: published.scan_table(report).orderBy("row_order").drop("row_order") for report in _HEADLINES}
+
+
 def report_digest(published: Warehouse) -> DataFrame:
     """All published reports in one table: ``(report, place, subject_id, subject_name, amount)``."""
     headlines = {

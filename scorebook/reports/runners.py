@@ -84,11 +84,8 @@ def extra_base_leaders(runner_play: DataFrame, k: int | None = 10) -> DataFrame:
     return top_k(counts, _best_first("extra_bases_taken"), k)
 
 
-def aggressive_runners(runner_play: DataFrame, more_than_plays: int = 10, k: int | None = 10) -> DataFrame:
-    """The ``k`` boldest runners by four rates in turn, each a fraction rounded to four places.
-
-    A runner who never tried to steal has a null success rate, which sorts ahead of every number.
-    """
+def runner_rates(runner_play: DataFrame, more_than_plays: int = 10) -> DataFrame:
+    """Four measures of each qualified runner's boldness, as fractions rounded to four places."""
     plays, steals = F.col("total_plays"), F.col("successful_stolen_bases")
     rates = {
         "aggressive_run_percentage": rounded_ratio(F.col("aggressive_runs"), plays),
@@ -96,8 +93,16 @@ def aggressive_runners(runner_play: DataFrame, more_than_plays: int = 10, k: int
         "extra_bases_on_singles_percentage": rounded_ratio(F.col("extra_bases_taken_on_singles"), plays),
         "extra_bases_on_doubles_percentage": rounded_ratio(F.col("extra_bases_taken_on_doubles"), plays),
     }
-    rated = qualified_runners(runner_play, more_than_plays).withColumns(rates).select(*RUNNER, *rates)
-    return top_k(rated, _best_first(*rates), k)
+    return qualified_runners(runner_play, more_than_plays).withColumns(rates).select(*RUNNER, *rates)
+
+
+def aggressive_runners(runner_play: DataFrame, more_than_plays: int = 10, k: int | None = 10) -> DataFrame:
+    """The ``k`` boldest runners by each of their :func:`runner_rates` in turn.
+
+    A runner who never tried to steal has a null success rate, which sorts ahead of every number.
+    """
+    rates = runner_rates(runner_play, more_than_plays)
+    return top_k(rates, _best_first(*(name for name in rates.columns if name not in RUNNER)), k)
 
 
 def _best_first(*measures: str) -> list[Column]:

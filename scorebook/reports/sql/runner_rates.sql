@@ -1,4 +1,4 @@
--- The four rates of every runner with over ten plays. Integer division rounds halves up exactly.
+-- The four rates of every runner with over ten plays. Integer division makes halves go up exactly.
 -- uses: runner_counters
 WITH qualified AS (
     SELECT *, nullif(successful_stolen_bases + caught_stealing, 0) AS attempts

@@ -25,7 +25,7 @@ TEXT = StringType()
 TIMESTAMP = TimestampType()
 
 # Header names that are SQL keywords get a different column name; all others are only lower-cased.
-_RENAMED_HEADERS = {"start": "start_text", "end": "end_text"}
+RENAMED_HEADERS = {"start": "start_text", "end": "end_text"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,7 +45,7 @@ class FileKind:
 
     @property
     def columns(self) -> dict[str, DataType]:
-        return {_RENAMED_HEADERS.get(name, name.lower()): kind for name, kind in self.header.items()}
+        return {RENAMED_HEADERS.get(name, name.lower()): kind for name, kind in self.header.items()}
 
     @property
     def raw_schema(self) -> StructType:

@@ -41,11 +41,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run one Spark action per item concurrently, so that a small table doesn't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [run.result() for run in runs]
+        runs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        return {item: run.result() for item, run in runs.items()}
 
 
 def sent_with_tasks(function: Function) -> Function:

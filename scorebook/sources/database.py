@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -73,6 +74,16 @@ class Database:
         untyped_text = {"stringtype": "unspecified"} if self.dialect == "postgresql" else {}
         self.properties = {**untyped_text, **(properties or {})}
 
+    @classmethod
+    def from_url(cls, spark: SparkSession, url: str) -> Database:
+        """A database from a JDBC URL, or from one like ``postgresql://user:password@host:5432/name``."""
+        if url.startswith("jdbc:"):
+            return cls(spark, url)
+        parts = urlsplit(url)
+        login = {"user": parts.username, "password": parts.password}
+        address = parts._replace(scheme=parts.scheme.partition("+")[0], netloc=parts.netloc.rpartition("@")[2])
+        return cls(spark, f"jdbc:{address.geturl()}", {name: unquote(value) for name, value in login.items() if value})
+
     def check_connection(self) -> None:
         """Raise :class:`DatabaseUnavailable` unless the database answers."""
         try:

@@ -13,9 +13,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_text import convert, count_fields, split_fields, split_lines
+from scorebook.functions.csv_text import convert, count_fields, parse_line, rearrange_lines, split_header, split_lines
 from scorebook.functions.keys import is_complete
-from scorebook.schemas import KINDS, FileKind
+from scorebook.operators.frames import lowercase_columns
+from scorebook.schemas import KINDS, RENAMED_HEADERS, FileKind
 
 SPORT_FOLDER = "sport_1"
 FOLDER_KEY = ("feed", "snapshot")
@@ -34,7 +35,7 @@ class Feed(Protocol):
         """``(feed, snapshot, header, records, widest)`` of each file of a kind that has a non-empty line."""
 
     def records(self, kind: FileKind) -> DataFrame:
-        """``(feed, snapshot, line_no, positions, line)`` for each record of the kind's readable files."""
+        """``(feed, snapshot, line_no, line)`` of the kind's readable files, with fields in the usual order."""
 
 
 class ArchiveFeed:
@@ -45,7 +46,8 @@ class ArchiveFeed:
         self._files = files
 
     def listing(self) -> DataFrame:
-        return self._files.select("file_path", F.zeroifnull(F.octet_length("file_text")).cast("long").alias("size_bytes"))
+        size_bytes = F.zeroifnull(F.octet_length("file_text")).cast("long")
+        return self._files.select("file_path", size_bytes.alias("size_bytes"))
 
     def outlines(self, kind: FileKind) -> DataFrame:
         has_line = F.col("file_text").rlike(r"\A\x{FEFF}?+(?:\r?\n)*+(?!\r?\z)")
@@ -56,9 +58,9 @@ class ArchiveFeed:
         body = F.when(is_readable(kind), F.slice("lines", 2, F.size("lines")))
         return (
             _outline(self._files, kind)
-            .withColumn("positions", column_positions(kind))
-            .select(*FOLDER_KEY, "positions", F.posexplode(body).alias("index", "line"))
-            .select(*FOLDER_KEY, (F.col("index") + 1).cast("long").alias("line_no"), "positions", "line")
+            .withColumn("lines", in_usual_order(F.col("lines"), kind))
+            .select(*FOLDER_KEY, F.posexplode(body).alias("index", "line"))
+            .select(*FOLDER_KEY, (F.col("index") + 1).cast("long").alias("line_no"), "line")
         )
 
 
@@ -93,17 +95,17 @@ def is_readable(kind: FileKind) -> Column:
     return (F.size(missing_columns(kind)) == 0) & ~has_overlong_line()
 
 
-def column_positions(kind: FileKind) -> Column:
-    """For each usual name, its index in an outline's ``header``."""
-    return F.transform(usual_header(kind), lambda name: (F.array_position("header", name) - 1).cast("int"))
+def in_usual_order(lines: Column, kind: FileKind) -> Column:
+    """An array of lines written under an outline's ``header``, as they would read under the usual one."""
+    positions = F.transform(usual_header(kind), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    return F.when(F.col("header") == usual_header(kind), lines).otherwise(rearrange_lines(lines, positions))
 
 
 def scan_text(feed: Feed, kind: FileKind) -> DataFrame:
-    """The records with their fields as text under the kind's column names. Empty and missing fields are null."""
-    # Filters can't be pushed below a generator, so each line is split once however many fields they test.
-    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
-    columns = (f"nullif(get(fields, positions[{index}]), '') AS {name}" for index, name in enumerate(kind.columns))
-    return feed.records(kind).select(*RECORD_KEY, "positions", fields).selectExpr(*RECORD_KEY, *columns)
+    """The records with their fields as text under the kind's column names."""
+    # Filters can't be pushed below a generator, so each line is parsed once however many fields they test.
+    parsed = feed.records(kind).select(*RECORD_KEY, F.inline(F.array(parse_line(F.col("line"), kind.header))))
+    return lowercase_columns(parsed).withColumnsRenamed(RENAMED_HEADERS)
 
 
 def typed_columns(kind: FileKind) -> list[Column]:
@@ -159,7 +161,7 @@ def _outline(files: DataFrame, kind: FileKind) -> DataFrame:
         .select(*FOLDER_KEY, split_lines(F.col("file_text")).alias("lines"))
         .withColumns(
             {
-                "header": split_fields(F.get("lines", 0)),
+                "header": split_header(F.get("lines", 0)),
                 "records": (F.size("lines") - 1).cast("long"),
                 "widest": F.array_max(F.transform("lines", count_fields)),
             }

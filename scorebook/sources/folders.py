@@ -10,10 +10,10 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_text import count_fields, split_fields
+from scorebook.functions.csv_text import count_fields, split_header
 from scorebook.operators.frames import concat_frames
 from scorebook.schemas import FileKind
-from scorebook.sources.feed import FOLDER_KEY, ArchiveFeed, column_positions, files_of_kind, is_readable
+from scorebook.sources.feed import FOLDER_KEY, ArchiveFeed, files_of_kind, in_usual_order, is_readable
 from scorebook.sources.filesystem import Folder
 from scorebook.sources.folder_tasks import EMPTY_NAME, ENTRY_SCHEMA, list_folders, write_files
 
@@ -81,7 +81,7 @@ class FolderFeed:
         """Spark applies the size filters to its file listing, so no file is opened by the wrong reader."""
         is_large = F.col("file_size") > self._whole_file_bytes
         files = self._load(self.spark.read.format("binaryFile"), kind)
-        whole = ArchiveFeed(files.where(~is_large).select("file_path", F.col("content").cast("string").alias("file_text")))
+        whole = ArchiveFeed(files.where(~is_large).withColumn("file_text", F.col("content").cast("string")))
         if files.where(is_large).isEmpty():
             return [whole]
         lines = self._load(self.spark.read.format("text").option("lineSep", "\n"), kind)
@@ -91,7 +91,9 @@ class FolderFeed:
         """What the reader makes of the kind's files, with each file's relative path, its size and the split."""
         folders = [f"{self.root}/{feed}" for feed in self._feeds] or self.root
         rows = reader.options(recursiveFileLookup=True, pathGlobFilter=kind.file_name).load(folders)
-        return rows.select("*", self._file_path().alias("file_path"), "_metadata.file_size", "_metadata.file_block_start")
+        return rows.select(
+            "*", self._file_path().alias("file_path"), "_metadata.file_size", "_metadata.file_block_start"
+        )
 
     def _file_path(self) -> Column:
         """The path, relative to the root, of the file that a row was read from."""
@@ -112,12 +114,15 @@ class _SplitFiles:
         return self._splits(kind).where(F.col("lines_before") == 0).select(*FOLDER_KEY, "header", "records", "widest")
 
     def records(self, kind: FileKind) -> DataFrame:
-        splits = self._splits(kind).where(is_readable(kind)).withColumn("positions", column_positions(kind))
         place_in_split = F.row_number().over(Window.partitionBy(*self._SPLIT_KEY).orderBy("read_order"))
         return (
             self._ordered_lines(kind)
-            .join(splits, self._SPLIT_KEY)
-            .select(*FOLDER_KEY, (F.col("lines_before") + place_in_split - 1).alias("line_no"), "positions", "line")
+            .join(self._splits(kind).where(is_readable(kind)), self._SPLIT_KEY)
+            .select(
+                *FOLDER_KEY,
+                (F.col("lines_before") + place_in_split - 1).alias("line_no"),
+                in_usual_order(F.array("line"), kind)[0].alias("line"),
+            )
             .where(F.col("line_no") > 0)
         )
 
@@ -144,7 +149,7 @@ class _SplitFiles:
             )
             .select(
                 *self._SPLIT_KEY,
-                F.first(split_fields(F.col("first_line"))).over(whole_file).alias("header"),
+                F.first(split_header(F.col("first_line"))).over(whole_file).alias("header"),
                 (F.sum("lines").over(whole_file) - 1).alias("records"),
                 F.max("most_fields").over(whole_file).alias("widest"),
                 (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),

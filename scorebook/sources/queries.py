@@ -3,21 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scorebook.schemas import GAMES, LINESCORES, RUNNERS, FileKind
+from scorebook.schemas import GAMES, LINESCORES, RUNNERS
 from scorebook.sources import feed
-from scorebook.sources.folders import FolderFeed, unpack_archive
-from scorebook.sources.raw_tables import read_archive
-from scorebook.workspace import new_folder
-
-
-def restore_folders(spark: SparkSession, data_dir: str, kind: FileKind | None = None) -> FolderFeed:
-    """The data folder's archived files, or those named like one kind, back in their dated folders."""
-    files = read_archive(spark, data_dir)
-    if kind:
-        files = files.where(F.col("file_path").endswith(kind.file_name))
-    return unpack_archive(files, new_folder(spark, "feeds"))
+from scorebook.sources.raw_tables import read_archive, restore_folders
 
 
 def discover_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

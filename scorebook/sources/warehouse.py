@@ -186,12 +186,17 @@ class Warehouse:
             self.commit(*(Overwrite(table, self.scan_table(table)) for table in due))
 
     def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> None:
-        """Write the changes, with at most one set of rows per table, and publish them with the ``progress`` marks."""
+        """Write the changes concurrently, then publish all of them together with the ``progress`` marks."""
         version = self.version
         state = self._state(version)
         part = f"{_PART}={version + 1:010d}-{uuid.uuid4().hex}"
-        writes = [write for change in changes for write in change.record(state["tables"], part).items()]
-        run_together(self.spark, lambda write: write[1].write.parquet(f"{self.root}/{write[0]}"), writes)
+        writes: dict[str, DataFrame] = {}
+        for change in changes:
+            folders = change.record(state["tables"], part)
+            if folders.keys() & writes.keys():
+                raise ValueError(f"One commit can write to {change.table} only once.")
+            writes.update(folders)
+        run_together(self.spark, lambda folder: writes[folder].write.parquet(f"{self.root}/{folder}"), writes)
         state["progress"].update(progress or {})
         self._publish(version + 1, state)
 

@@ -2,16 +2,21 @@
 
 Each ``sql/<name>.sql`` file, beside the code that it describes, defines one relation in DuckDB's dialect over the
 tables of a data folder. They are written for clarity rather than scale, and the tests hold the Spark jobs to them.
-A file names the other relations that it builds on in a ``-- uses:`` line.
+
+A file lists the relations that it builds on in ``-- uses:`` lines. It can also write ``${name}`` for a relation
+evaluated afresh, with the file's own common table expressions standing in for those of the same names.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_OWN_RELATION = re.compile(r"(\w+) AS \($", re.MULTILINE)
+_AFRESH = re.compile(r"\$\{(\w+)\}")
 
 
 @cache
@@ -20,16 +25,18 @@ def definitions() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def standalone_sql(name: str) -> str:
-    """One statement that selects the named relation, with all that it builds on as common table expressions."""
+def standalone_sql(name: str, given: Collection[str] = ()) -> str:
+    """One statement that selects the named relation, and defines all that it builds on except what is ``given``."""
     needed: dict[str, str] = {}
 
     def include(relation: str) -> None:
+        if relation in given or relation in needed:
+            return
         text = definitions()[relation]
-        for used in _USES.findall(text):
-            for other in used.split(", "):
-                include(other)
-        needed.setdefault(relation, text)
+        for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
+            include(used)
+        needed[relation] = _AFRESH.sub(lambda match: standalone_sql(match[1], _OWN_RELATION.findall(text)), text)
 
     include(name)
-    return "WITH " + ",\n".join(f"{relation} AS (\n{text})" for relation, text in needed.items()) + f"\nSELECT * FROM {name}"
+    relations = ",\n".join(f"{relation} AS (\n{text})" for relation, text in needed.items())
+    return f"WITH {relations}\nSELECT * FROM {name}"

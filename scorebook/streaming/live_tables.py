@@ -122,3 +122,13 @@ INCOMPLETE_DELIVERIES = LiveTable(
     {GAMES: SCORES, LINESCORES: (), RUNNERS: ()},
     _update_incomplete_deliveries,
 )
+
+LIVE_TABLES = (
+    CURRENT_GAMES,
+    RUNNING_SCORES,
+    COMEBACK_WINS,
+    TEAM_WINS,
+    WEEKLY_SCORING,
+    RUNNER_COUNTERS,
+    INCOMPLETE_DELIVERIES,
+)

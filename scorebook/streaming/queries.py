@@ -1,4 +1,7 @@
-"""Each stream, fed a whole data folder in instalments with a restart after each. Functions take ``(spark, data_dir)``."""
+"""The streams, run over a whole data folder. Each function takes ``(spark, data_dir)``.
+
+The rows are delivered in instalments, in their order of arrival, and the stream is stopped and resumed in between.
+"""
 
 from __future__ import annotations
 

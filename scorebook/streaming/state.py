@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import any_of
-from scorebook.operators.frames import join_on_key
+from scorebook.operators.frames import concat_frames, empty_frame, join_on_key
 from scorebook.plans.season import Season
 from scorebook.schemas import GAMES, FileKind
 from scorebook.sources.warehouse import Append, Replace, Warehouse
@@ -45,12 +45,13 @@ def hold_rows(batch: Batch) -> TouchedGames:
     arrived = held.where(F.col("batch") == batch.number).select("gamepk").distinct()
     listings = materialize(held.where(F.col("kind") == GAMES.name).join(arrived, "gamepk", "left_semi"), "listings")
     # At most one value per calendar day. Rows are held in order of arrival, so this filter skips most files.
-    snapshots = listings.agg(F.collect_set("snapshot")).first()[0]
+    candidates = held.where(F.col("snapshot").isin(listings.agg(F.collect_set("snapshot")).first()[0]))
 
     def raw(kind: FileKind) -> DataFrame:
-        rows = listings if kind is GAMES else held.where((F.col("kind") == kind.name) & F.col("snapshot").isin(snapshots))
-        unheld = {column.name: F.lit(None).cast(column.dataType) for column in kind.raw_schema if column.name not in held.columns}
-        return rows.withColumns(unheld).select("batch", *kind.raw_schema.names)
+        rows = listings if kind is GAMES else candidates.where(F.col("kind") == kind.name)
+        # Columns that the live table doesn't read aren't held; the empty frame adds them as nulls.
+        padded = concat_frames([rows, empty_frame(warehouse.spark, kind.raw_schema)])
+        return padded.select("batch", *kind.raw_schema.names)
 
     games = listings.select("gamepk").distinct()
     after = Season(raw).only_games(games)
@@ -71,7 +72,8 @@ def net_change(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataF
 def add_to_totals(warehouse: Warehouse, table: str, change: DataFrame, key: Sequence[str]) -> Replace:
     """The replacement that adds ``change``, one row per key, to a table of totals. Rows of all zeros go."""
     amounts = [name for name in change.columns if name not in key]
-    stored = warehouse.scan_or_empty(table, change.schema).withColumnsRenamed({name: f"stored_{name}" for name in amounts})
-    sums = {name: F.col(name) + F.zeroifnull(f"stored_{name}") for name in amounts}
+    stored_names = {name: f"stored_{name}" for name in amounts}
+    stored = warehouse.scan_or_empty(table, change.schema).withColumnsRenamed(stored_names)
+    sums = {name: F.col(name) + F.zeroifnull(stored_name) for name, stored_name in stored_names.items()}
     totals = materialize(join_on_key(change, stored, key, "left").withColumns(sums).select(*change.columns), table)
     return Replace(table, totals.where(any_of(F.col(name) != 0 for name in amounts)), totals.select(*key))
