@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from functools import cache
-from pathlib import Path
+from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
+import scorebook
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 @cache
 def all_queries() -> dict[str, Query]:
     """The public functions of every package's ``queries`` module."""
-    modules = (
-        importlib.import_module(f"{__package__}.{path.parent.name}.queries")
-        for path in sorted(Path(__file__).parent.glob("*/queries.py"))
-    )
+    packages = (found.name for found in pkgutil.iter_modules(scorebook.__path__, "scorebook.") if found.ispkg)
+    modules = (import_module(f"{package}.queries") for package in packages if find_spec(f"{package}.queries"))
     return {
         name: function
         for module in modules
