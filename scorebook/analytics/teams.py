@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.dates import utc_date
 from scorebook.functions.keys import is_complete
 from scorebook.functions.scores import side_won, total_runs
+from scorebook.operators.joins import lookup_join
 from scorebook.operators.ranking import with_rank_counts
 from scorebook.operators.running import running_totals, with_lookback
 from scorebook.reports.wins import filter_game_type
@@ -161,7 +162,7 @@ def park_factors(game: DataFrame) -> DataFrame:
     on_the_road = games.groupBy(F.col("awayteamid").alias("team_id")).agg(
         F.count("*").alias("road_games"), F.avg("runs").alias("road_mean_runs")
     )
-    return at_home.join(on_the_road, "team_id", "left").withColumns(
+    return lookup_join(at_home, on_the_road, ["team_id"], "left").withColumns(
         {"road_games": F.zeroifnull("road_games"), "park_factor": F.try_divide("home_mean_runs", "road_mean_runs")}
     )
 

@@ -25,6 +25,7 @@ from scorebook.sources.database import Database, DatabaseUnavailable
 from scorebook.sources.folders import FolderFeed
 from scorebook.sources.target import Target, register_views
 from scorebook.sources.warehouse import Warehouse
+from scorebook.streaming.arrivals import csv_arrivals
 from scorebook.streaming.files import ingest_files
 from scorebook.streaming.live_tables import LIVE_TABLES
 from scorebook.streaming.settled import settled_games
@@ -77,7 +78,8 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 def merge(spark: SparkSession, options: Options) -> None:
     """Merge new snapshots into the stored tables."""
-    changed = merge_snapshots(feed_season(_feed(spark, options)), Warehouse(spark, options.warehouse))
+    deliveries = feed_season(_feed(spark, options), since=options.since)
+    changed = merge_snapshots(deliveries, Warehouse(spark, options.warehouse))
     _show("Games", changed.groupBy("action").count(), options)
 
 
@@ -102,9 +104,9 @@ def ingest(spark: SparkSession, options: Options) -> None:
 
 
 def follow(spark: SparkSession, options: Options) -> None:
-    """Keep a live table current from arriving raw rows."""
-    warehouse = Warehouse(spark, options.warehouse)
-    _FOLLOWABLE[options.table].follow(options.landing, warehouse, options.every).awaitTermination()
+    """Keep a live table current as CSV files arrive."""
+    arrivals = csv_arrivals(_feed(spark, options))
+    _FOLLOWABLE[options.table].follow(arrivals, Warehouse(spark, options.warehouse), options.every).awaitTermination()
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -134,14 +136,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(report, _target_options, _reports_option)
     add(run, _feed_options, _warehouse_option, _reports_option)
     add(sql, _target_options, _result_option).add_argument("statement")
-    add(merge, _feed_options, _warehouse_option)
+    add(merge, _feed_options, _warehouse_option).add_argument(
+        "--since", default="", metavar="SNAPSHOT", help="don't read the snapshots before this one"
+    )
     add(withdraw, _feed_options, _warehouse_option).add_argument("snapshot", help="the name of its dated folder")
     add(audit, _feed_options)
     add(ingest, _feed_options, _warehouse_option, _interval_option)
-
-    follow_parser = add(follow, _warehouse_option, _interval_option)
-    follow_parser.add_argument("table", choices=_FOLLOWABLE)
-    follow_parser.add_argument("landing", help="the folder in which raw_games and its siblings receive files")
+    add(follow, _feed_options, _warehouse_option, _interval_option).add_argument("table", choices=_FOLLOWABLE)
 
     query_parser = add(query, _result_option)
     query_parser.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")

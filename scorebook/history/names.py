@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import is_complete
+from scorebook.operators.joins import lookup_join
 from scorebook.workspace import checkpoint
 
 # The column prefixes under which a game names something, and what it names.
@@ -34,7 +35,7 @@ def team_and_venue_names(game: DataFrame) -> DataFrame:
     )
     preference = F.struct(-F.unix_date("last_date"), -F.col("mentions"), "entity_name")
     current = names.groupBy("entity", "entity_id").agg(F.min_by("entity_name", preference).alias("current_name"))
-    return names.join(current, ["entity", "entity_id"]).select(
+    return lookup_join(names, current, ["entity", "entity_id"]).select(
         *names.columns, (F.col("entity_name") == F.col("current_name")).alias("is_current")
     )
 
@@ -54,7 +55,8 @@ def runner_directory(runner_play: DataFrame) -> DataFrame:
             F.count("gamepk").alias("games"),
         )
     )
-    bearers = runners.groupBy("usual_name").agg((F.count("*") - 1).alias("namesakes"))
-    return runners.join(bearers, "usual_name", "left").select(
+    named = runners.where(F.col("usual_name").isNotNull())
+    bearers = named.groupBy("usual_name").agg((F.count("*") - 1).alias("namesakes"))
+    return lookup_join(runners, bearers, ["usual_name"], "left").select(
         "runnerid", "usual_name", "spellings", F.zeroifnull("namesakes").alias("namesakes"), "plays", "games"
     )

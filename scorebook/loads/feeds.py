@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ from scorebook.plans.season import Season
 from scorebook.quality.files import skipped_files
 from scorebook.quality.tables import key_problems
 from scorebook.reports.publish import publish_reports
-from scorebook.schemas import TABLES, TableSpec
+from scorebook.schemas import GAMES, TABLES, TableSpec
 from scorebook.session import run_together
-from scorebook.sources.feed import Feed, discover_snapshots
+from scorebook.sources.feed import Feed
 from scorebook.sources.warehouse import Append, Overwrite, Warehouse
 from scorebook.workspace import materialize
 
 FEED_TABLES = tuple(spec.per_feed() for spec in TABLES)
+SKIPPED_FILES = "skipped_files"
 
 
 def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
@@ -31,10 +34,10 @@ def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
     rows read back.
     """
     warehouse.reset_tables(FEED_TABLES)
-    season = feed_season(feed, per_feed=True)
+    season = _read_feeds(feed, warehouse, per_feed=True)
     built = run_together(feed.spark, lambda spec: _stage_table(season, spec), FEED_TABLES)
     violations = materialize(_violations(season, built), "violations")
-    runs = materialize(_feed_runs(feed, season, violations), "feed-runs")
+    runs = materialize(_feed_runs(season, warehouse.scan_table(SKIPPED_FILES), violations), "feed-runs")
 
     def accepted(step: int, spec: TableSpec) -> DataFrame:
         return built[spec].join(runs.where(F.col("tables_loaded") > step), "feed", "left_semi")
@@ -43,18 +46,23 @@ def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
     warehouse.commit(
         *(Append(spec.name, accepted(step, spec)) for step, spec in enumerate(FEED_TABLES)),
         Overwrite("rejections", rejections.drop("step")),
-        Overwrite("skipped_files", skipped_files(feed)),
     )
     return warehouse.store("load_report", _load_report(runs, warehouse))
 
 
 def feed_to_reports(feed: Feed, warehouse: Warehouse, output_folder: str) -> Warehouse:
     """Reset the tables, load the pooled feeds with a quarantine for invalid rows, and publish the six reports."""
-    warehouse.commit(Overwrite("skipped_files", skipped_files(feed)))
-    load_with_quarantine(feed_season(feed), warehouse, warehouse)
+    load_with_quarantine(_read_feeds(feed, warehouse, per_feed=False), warehouse, quarantine=warehouse)
     return publish_reports(warehouse, output_folder)
 
 
+def _read_feeds(feed: Feed, warehouse: Warehouse, per_feed: bool) -> Season:
+    """Stage the rows of the usable files while recording the others."""
+    stage = partial(feed_season, feed, per_feed)
+    jobs = [stage, lambda: warehouse.store(SKIPPED_FILES, skipped_files(feed))]
+    return run_together(feed.spark, lambda job: job(), jobs)[stage]
+
+
 def _stage_table(season: Season, spec: TableSpec) -> DataFrame:
     return materialize(season.build(spec).select(*spec.columns, "unconverted"), spec.name)
 
@@ -75,16 +83,15 @@ def _violations(season: Season, built: dict[TableSpec, DataFrame]) -> DataFrame:
     return concat_labelled("table_name", {spec.name: of_table(step, spec) for step, spec in enumerate(built)})
 
 
-def _feed_runs(feed: Feed, season: Season, violations: DataFrame) -> DataFrame:
+def _feed_runs(season: Season, skipped: DataFrame, violations: DataFrame) -> DataFrame:
     """Per feed: ``games_found``, and ``tables_loaded`` before its run ends."""
+    # Each folder's games file either gave rows or was skipped, so these are all the feeds.
+    feeds = season.raw(GAMES).select("feed").union(skipped.select("feed")).distinct()
     games = season.latest.groupBy("feed").agg(F.count("*").alias("games"))
     failures = violations.groupBy("feed").agg(F.min("step").alias("failed_step"))
     tables_loaded = F.when(F.col("games").isNull(), 0).otherwise(F.coalesce("failed_step", F.lit(len(FEED_TABLES))))
     return (
-        discover_snapshots(feed)
-        .select("feed")
-        .distinct()
-        .join(games, "feed", "left")
+        feeds.join(games, "feed", "left")
         .join(failures, "feed", "left")
         .select("feed", F.zeroifnull("games").alias("games_found"), tables_loaded.alias("tables_loaded"))
     )

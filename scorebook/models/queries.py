@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from scorebook.analytics.baserunning import steal_attempts
 from scorebook.analytics.innings import SITUATION, batting_situations
 from scorebook.models import anomalies, running, winning
-from scorebook.reports.runners import join_plays_to_games
 from scorebook.schemas import RUNNER_PLAY
 from scorebook.sources.raw_tables import read_season
 from scorebook.workspace import materialize, new_folder
@@ -43,15 +42,14 @@ def steal_success_model(spark: SparkSession, data_dir: str, held_out_from: date
     """The chance of success of each steal attempt in the later games."""
     season = read_season(spark, data_dir)
     columns = [*RUNNER_PLAY.key, "startbase", "is_out", "movementreason", "is_firsttothird", "is_secondtohome"]
-    early, late = _split(join_plays_to_games(season.runner_play, season.game, "officialdate"), columns, held_out_from)
+    early, late = _split(season.plays_with("officialdate"), columns, held_out_from)
     attempts = steal_attempts(late).select(*RUNNER_PLAY.key, "startbase", (~F.col("is_out")).alias("succeeded"))
     return running.StealModel.fit(early).predict(attempts)
 
 
 def runner_aggression_forecast(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Each runner's forecast aggression rate for the later games, beside what happened."""
-    season = read_season(spark, data_dir)
-    plays = join_plays_to_games(season.runner_play, season.game, "officialdate")
+    plays = read_season(spark, data_dir).plays_with("officialdate")
     return running.runner_aggression_forecast(plays, is_early=F.col("officialdate") < held_out_from)
 
 

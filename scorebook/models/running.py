@@ -15,6 +15,7 @@ from scorebook.functions.bases import BATTER, SECOND, THIRD
 from scorebook.functions.plays import is_steal_attempt
 from scorebook.models.logistic import Feature, fit_logistic, probability
 from scorebook.models.shrinkage import Prior, fit_prior
+from scorebook.operators.joins import lookup_join
 from scorebook.reports.runners import is_aggressive, qualified_runners
 from scorebook.workspace import checkpoint
 
@@ -49,13 +50,14 @@ class StealModel:
         # Each attempt is left out of its own runner's record; otherwise the record would give its outcome away.
         others = {name: F.col(name) - 1 for name in ("plays", "attempts")}
         others["steals"] = F.col("steals") - (~F.col("is_out")).cast("int")
-        examples = steal_attempts(runner_play).join(runners, "runnerid").withColumns(others)
+        examples = lookup_join(steal_attempts(runner_play), runners, ["runnerid"]).withColumns(others)
         return cls(runners, priors, fit_logistic(examples, _steal_features(priors), ~F.col("is_out")))
 
     def predict(self, attempts: DataFrame) -> DataFrame:
         """Add the ``probability`` of success, given ``runnerid`` and ``startbase``. Unseen runners are average."""
         chance = probability(self.curve, _steal_features(self.priors))
-        return attempts.join(self.runners, "runnerid", "left").select(*attempts.columns, chance.alias("probability"))
+        with_record = lookup_join(attempts, self.runners, ["runnerid"], "left")
+        return with_record.select(*attempts.columns, chance.alias("probability"))
 
 
 def _steal_features(priors: list[Prior]) -> list[Feature]:

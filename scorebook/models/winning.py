@@ -13,6 +13,7 @@ from scorebook.functions.keys import is_complete
 from scorebook.functions.scores import side_won
 from scorebook.models.logistic import Feature, fit_logistic, probability
 from scorebook.models.shrinkage import Prior, fit_prior
+from scorebook.operators.joins import lookup_join
 from scorebook.workspace import checkpoint
 
 USUAL_INNINGS = 9
@@ -83,7 +84,7 @@ class PregameModel:
 def _with_tallies(games: DataFrame, teams: DataFrame) -> DataFrame:
     for side in ("home", "away"):
         tallies = teams.select("team_id", "games", "margins").toDF(f"{side}teamid", f"{side}_games", f"{side}_margins")
-        games = games.join(tallies, f"{side}teamid", "left")
+        games = lookup_join(games, tallies, [f"{side}teamid"], "left")
     return games
 
 

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.joins import lookup_join
 from scorebook.session import sent_with_tasks
 from scorebook.workspace import checkpoint
 
@@ -30,9 +31,8 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
 
     components = edges.groupBy().applyInPandas(_label_small_graph, "node BIGINT, component BIGINT")
     for merged in reversed(merges):
-        components = merged.join(components.withColumnRenamed("node", "parent"), "parent", "left").select(
-            "node", F.coalesce("component", "parent").alias("component")
-        )
+        labelled = lookup_join(merged, components.withColumnRenamed("node", "parent"), ["parent"], "left")
+        components = labelled.select("node", F.coalesce("component", "parent").alias("component"))
     return components
 
 
@@ -45,10 +45,10 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .groupBy("node")
         .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("parent"))
     )
+    for end in ("a", "b"):
+        edges = lookup_join(edges, merged.toDF(end, f"parent_{end}"), [end])
     contracted = (
-        edges.join(merged.toDF("a", "parent_a"), "a")
-        .join(merged.toDF("b", "parent_b"), "b")
-        .where(F.col("parent_a") != F.col("parent_b"))
+        edges.where(F.col("parent_a") != F.col("parent_b"))
         .select(F.least("parent_a", "parent_b").alias("a"), F.greatest("parent_a", "parent_b").alias("b"))
         .distinct()
     )

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorebook.functions.keys import all_of
-
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
     """Lower-case every column name."""
@@ -32,16 +30,6 @@ def concat_labelled(label_column: str, frames: Mapping[str, DataFrame]) -> DataF
     return concat_frames(rows.select(F.lit(label).alias(label_column), "*") for label, rows in frames.items())
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A left, semi or anti join in which a null key matches a null key.
-
-    Later steps don't inherit its partitioning, which leaves Spark free to split the partition of a hot key.
-    """
-    twins = {name: f"_twin_{name}" for name in key}
-    same_key = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer remove the joins and unions that use it."""
     return spark.range(1).selectExpr(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.joins import lookup_join
+
 
 def groups_with_distinct(rows: DataFrame, key: Sequence[str], column: str, expected: int) -> DataFrame:
     """The keys whose rows hold exactly ``expected`` distinct values of ``column`` and no null one."""
@@ -17,4 +19,4 @@ def groups_with_distinct(rows: DataFrame, key: Sequence[str], column: str, expec
 
 def keep_groups_with_distinct(rows: DataFrame, key: Sequence[str], column: str, expected: int) -> DataFrame:
     """All rows of the keys that :func:`groups_with_distinct` accepts."""
-    return rows.join(groups_with_distinct(rows, key, column, expected), list(key), "left_semi")
+    return lookup_join(rows, groups_with_distinct(rows, key, column, expected), key, "semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.joins import lookup_join
 from scorebook.workspace import checkpoint
 
 
@@ -50,7 +51,7 @@ def conjugate_gradients(
 def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
     """Set ``image`` to the matrix times the ``guess`` vector."""
     pulls = (
-        links.join(state.select(F.col("node").alias("neighbor"), "guess"), "neighbor")
+        lookup_join(links, state.select(F.col("node").alias("neighbor"), "guess"), ["neighbor"])
         .groupBy("node")
         .agg(F.sum(F.col("weight") * F.col("guess")).alias("pull"))
     )

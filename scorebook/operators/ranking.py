@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.joins import lookup_join
 from scorebook.operators.running import running_totals
 from scorebook.workspace import checkpoint
 
@@ -31,4 +32,4 @@ def with_rank_counts(rows: DataFrame, value: str) -> DataFrame:
         (rows_in_all - F.col("_up_to")).alias("rows_above"),
         rows_in_all.alias("rows_in_all"),
     )
-    return rows.join(places, value)
+    return lookup_join(rows, places, [value])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scorebook.workspace import checkpoint
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 1_000
 
 
 def running_score(key: Sequence[str], side: str, order: Sequence[str], value: str) -> Column:

@@ -66,9 +66,9 @@ def build_linescore(raw_linescores: DataFrame, latest: DataFrame, game_key: Sequ
     )
 
 
-def current_legs(raw_runners: DataFrame, latest: DataFrame) -> DataFrame:
-    """The runner lines of each game's ``latest`` snapshot that name their at-bat, play and runner."""
-    return restrict_to_snapshot(raw_runners.where(is_complete(PLAY_IN_GAME)), latest)
+def current_legs(raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY) -> DataFrame:
+    """The fully keyed runner lines of each game's ``latest`` snapshot, with any other columns of ``latest``."""
+    return raw_runners.where(is_complete(PLAY_IN_GAME)).join(latest, [*game_key, "snapshot"])
 
 
 def describe_legs(legs: DataFrame) -> DataFrame:
@@ -98,4 +98,4 @@ def build_runner_play(raw_runners: DataFrame, latest: DataFrame, game_key: Seque
 
     Legs are described first, so that a report shuffles the flags that it reads and not the text behind them.
     """
-    return dedupe_keep_last(describe_legs(current_legs(raw_runners, latest)), [*game_key, *PLAY_IN_GAME])
+    return dedupe_keep_last(describe_legs(current_legs(raw_runners, latest, game_key)), [*game_key, *PLAY_IN_GAME])

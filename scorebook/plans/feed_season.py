@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.csv_text import is_unconvertible
@@ -18,8 +18,13 @@ from scorebook.workspace import materialize
 _UNSTORED_COLUMNS = {"outnumber", "isscoringevent", "rbi", "earned", "teamunearned", "responsiblepitcherid"}
 
 
-def feed_season(feed: Feed, per_feed: bool = False) -> Season:
-    """Parse the files once into staged raw rows.
+def pooled_order() -> Column:
+    """The ``src_seq`` of a scanned record when feeds are pooled: by feed, then by line."""
+    return F.struct("feed", "line_no")
+
+
+def feed_season(feed: Feed, per_feed: bool = False, since: str = "") -> Season:
+    """Parse the files once into staged raw rows, without opening those of snapshots before ``since``.
 
     Feeds are pooled, so a game id means the same game in all of them, unless ``per_feed`` keeps them apart.
     ``unconverted`` marks the lines on which a value meant for a table didn't convert to its type.
@@ -31,9 +36,11 @@ def feed_season(feed: Feed, per_feed: bool = False) -> Season:
             for name, data_type in kind.columns.items()
             if data_type != TEXT and name not in _UNSTORED_COLUMNS
         )
-        order = F.col("line_no") if per_feed else F.struct("feed", "line_no")
-        lines = scan_text(feed, kind).select(
-            order.alias("src_seq"), *FOLDER_KEY, *typed_columns(kind), unconverted.alias("unconverted")
+        order = F.col("line_no") if per_feed else pooled_order()
+        lines = (
+            scan_text(feed, kind)
+            .where(F.col("snapshot") >= since)
+            .select(order.alias("src_seq"), *FOLDER_KEY, *typed_columns(kind), unconverted.alias("unconverted"))
         )
         return materialize(lines, kind.raw_table)
 

@@ -7,7 +7,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from scorebook.operators.frames import join_on_key
+from scorebook.operators.joins import lookup_join
 from scorebook.operators.versions import latest_snapshot
 from scorebook.plans.builders import GAME_KEY, build_game, build_linescore, build_runner_play
 from scorebook.schemas import GAME, GAMES, LINESCORE, LINESCORES, RUNNER_PLAY, RUNNERS, FileKind, TableSpec
@@ -36,7 +36,7 @@ class Season:
         """A season whose tables hold only these games. Runner lines need no join of their own for that."""
 
         def raw(kind: FileKind) -> DataFrame:
-            return self.raw(kind) if kind is RUNNERS else join_on_key(self.raw(kind), games, self.game_key, "semi")
+            return self.raw(kind) if kind is RUNNERS else lookup_join(self.raw(kind), games, self.game_key, "semi")
 
         return Season(raw, self.game_key)
 
@@ -56,6 +56,11 @@ class Season:
         """A table's rows with exactly its declared columns."""
         return self.build(spec).select(*spec.columns)
 
+    def plays_with(self, *game_columns: str) -> DataFrame:
+        """``runner_play`` with some of each game's columns, picked up in the join that building it needs anyway."""
+        latest = self.build(GAME).select(*self.game_key, "snapshot", *game_columns)
+        return build_runner_play(self.raw(RUNNERS), latest, self.game_key).select(*RUNNER_PLAY.columns, *game_columns)
+
     @cached_property
     def game(self) -> DataFrame:
         return self.table(GAME)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.teams import team_entries
 from scorebook.operators.frames import concat_frames
+from scorebook.operators.joins import lookup_join
 from scorebook.ratings.leagues import MAX_PAIRINGS_IN_TASK, rate_leagues
 from scorebook.session import sent_with_tasks
 from scorebook.workspace import checkpoint, materialize
@@ -63,13 +64,10 @@ def _follow_with_joins(pairings: DataFrame) -> DataFrame:
     gain = _gain(F.col("games"), F.col("results"), F.col("rating"), F.col("opponent_rating"))
     history = []
     for (week_start,) in sorted(pairings.select("week_start").distinct().collect()):
-        gains = (
-            pairings.where(F.col("week_start") == week_start)
-            .join(ratings.toDF("opponent_id", "opponent_rating"), "opponent_id")
-            .join(ratings, "team_id")
-            .groupBy("team_id")
-            .agg(F.sum("games").alias("games"), F.sum(gain).alias("gain"))
-        )
+        week = pairings.where(F.col("week_start") == week_start)
+        week = lookup_join(week, ratings.toDF("opponent_id", "opponent_rating"), ["opponent_id"])
+        week = lookup_join(week, ratings, ["team_id"])
+        gains = week.groupBy("team_id").agg(F.sum("games").alias("games"), F.sum(gain).alias("gain"))
         updated = checkpoint(
             ratings.join(gains, "team_id", "left").withColumn("rating", F.col("rating") + F.zeroifnull("gain"))
         )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.components import connected_components
+from scorebook.operators.joins import lookup_join
 from scorebook.workspace import checkpoint
 
 # The largest league that one task may rate, some 40 MB.
@@ -22,7 +23,7 @@ def league_components(game: DataFrame) -> DataFrame:
     edges = game.select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b")).where(F.col("a").isNotNull())
     teams = checkpoint(connected_components(checkpoint(edges.distinct())))
     groups = teams.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return teams.join(groups, "component").select(F.col("node").alias("team_id"), "group_id", "group_size")
+    return lookup_join(teams, groups, ["component"]).select(F.col("node").alias("team_id"), "group_id", "group_size")
 
 
 def rate_leagues(
@@ -43,7 +44,7 @@ def rate_leagues(
         connected_components(edges).toDF("team_id", "league").join(pairings.groupBy("team_id").count(), "team_id")
     )
     leagues = teams.groupBy("league").agg((F.sum("count") <= max_pairings_in_task).alias("fits"))
-    placed = pairings.join(teams.drop("count").join(leagues, "league"), "team_id")
+    placed = lookup_join(pairings, lookup_join(teams.drop("count"), leagues, ["league"]), ["team_id"])
 
     ratings = placed.where("fits").groupBy("league").applyInPandas(in_one_task, schema)
     if leagues.where("NOT fits").isEmpty():

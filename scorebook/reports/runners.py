@@ -18,6 +18,7 @@ from scorebook.functions.plays import (
     is_stolen_base,
 )
 from scorebook.functions.ratios import rounded_ratio
+from scorebook.operators.joins import lookup_join
 from scorebook.operators.ranking import top_k
 from scorebook.reports.wins import REGULAR_SEASON, filter_game_type
 
@@ -55,7 +56,7 @@ def qualified_runners(runner_play: DataFrame, more_than_plays: int = 10, by: Seq
 
 def join_plays_to_games(plays: DataFrame, game: DataFrame, *columns: str) -> DataFrame:
     """The plays of the given games, with some of their game's columns."""
-    return plays.join(game.select("gamepk", *columns), "gamepk")
+    return lookup_join(plays, game.select("gamepk", *columns), ["gamepk"])
 
 
 def stolen_bases(runner_play: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ QUANTILE_ACCURACY = 10_000
 WHOLE_SEASON = "all"
 
 
-def daily_runner_sketches(runner_play: DataFrame, game: DataFrame) -> DataFrame:
-    """One row per ``officialdate``: a sketch of the day's runner ids, and its number of plays."""
+def daily_runner_sketches(plays: DataFrame) -> DataFrame:
+    """One row per ``officialdate`` of the plays: a sketch of the day's runner ids, and its number of plays."""
     return (
-        join_plays_to_games(runner_play, game.where(F.col("officialdate").isNotNull()), "officialdate")
+        plays.where(F.col("officialdate").isNotNull())
         .groupBy("officialdate")
         .agg(F.hll_sketch_agg("runnerid", SKETCH_BITS).alias("runner_sketch"), F.count("*").alias("plays"))
     )

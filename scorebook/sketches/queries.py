@@ -14,8 +14,7 @@ from scorebook.sources.warehouse import new_warehouse
 
 def approx_active_runners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch of runners per day, and estimate each month's and the season's runners from those."""
-    season = read_season(spark, data_dir)
-    daily = activity.daily_runner_sketches(season.runner_play, season.game)
+    daily = activity.daily_runner_sketches(read_season(spark, data_dir).plays_with("officialdate"))
     return activity.approx_active_runners(new_warehouse(spark, "sketches").store("daily_runners", daily))
 
 

@@ -25,6 +25,9 @@ class CatalogDatabase:
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             {"name": self.database, "location": self._folder.location},
         )
+        for spec in specs:
+            if self.has_table(spec.name) and self._is_managed(spec.name):
+                raise ValueError(f"Dropping the managed table {self._qualified(spec.name)} would delete its files.")
         for spec in specs:
             folder = f"{spec.name}-{uuid.uuid4().hex}"
             self._folder.create(folder)
@@ -47,5 +50,8 @@ class CatalogDatabase:
     def scan_table(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
+    def _is_managed(self, table: str) -> bool:
+        return self.spark.catalog.getTable(self._qualified(table)).tableType == "MANAGED"
+
     def _qualified(self, table: str) -> str:
         return f"{self.database}.{table}"

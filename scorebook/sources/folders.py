@@ -67,10 +67,10 @@ class FolderFeed:
     def records(self, kind: FileKind) -> DataFrame:
         return concat_frames(reader.records(kind) for reader in self._readers(kind))
 
-    def arriving_files(self) -> DataFrame:
-        """A stream of ``(file_path, file_text)`` for the non-empty CSV files that appear below the root."""
+    def arriving_files(self, file_name: str = "*.csv") -> DataFrame:
+        """A stream of ``(file_path, file_text)`` for the non-empty files so named that appear below the root."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = reader.options(**ARRIVAL_OPTIONS, pathGlobFilter="*.csv").load(self.root)
+        files = reader.options(**ARRIVAL_OPTIONS, pathGlobFilter=file_name).load(self.root)
         arrived = files.select(self._file_path().alias("file_path"), F.col("content").cast("string").alias("file_text"))
         return arrived.where(F.substring_index("file_path", "/", 1).isin(self._feeds)) if self._feeds else arrived
 
@@ -158,9 +158,11 @@ class _SplitFiles:
 
 
 def unpack_archive(files: DataFrame, root: str) -> FolderFeed:
-    """Restore ``(file_path, file_text)`` rows as files below ``root``, in parallel, and open them as a feed."""
+    """Restore ``(file_path, file_text)`` rows as files in the new folder ``root``, and open them as a feed."""
     spark = files.sparkSession
     folder = Folder(spark, root)
+    if folder.exists():
+        raise FileExistsError(root)
     folder.create()
     contents = files.select("file_path", F.col("file_text").cast("binary").alias("content"))
     written = contents.mapInArrow(partial(write_files, root=folder.location), "files BIGINT")

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.operators.frames import concat_labelled
 from scorebook.schemas import FileKind
-from scorebook.sources.folders import ARRIVAL_OPTIONS
 from scorebook.sources.warehouse import Change, Warehouse
+from scorebook.streaming.arrivals import Arrivals
 
 COMPACT_AFTER_BATCHES = 64
 
@@ -47,14 +47,9 @@ class LiveTable:
         """All the raw columns that are read of one kind."""
         return ["src_seq", "snapshot", "gamepk", *self.inputs[kind]]
 
-    def follow(self, landing: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files that appear in ``<landing>/raw_games`` and its siblings."""
-
-        def arriving(kind: FileKind) -> DataFrame:
-            reader = warehouse.spark.readStream.schema(kind.raw_schema).options(**ARRIVAL_OPTIONS)
-            return reader.parquet(f"{landing}/{kind.raw_table}").select(*self.columns(kind))
-
-        rows = concat_labelled("kind", {kind.name: arriving(kind) for kind in self.inputs})
+    def follow(self, arrivals: Arrivals, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+        """Start or resume keeping the table; see :func:`start_stream`."""
+        rows = concat_labelled("kind", {kind.name: arrivals(kind).select(*self.columns(kind)) for kind in self.inputs})
         return start_stream(rows.where(F.col("gamepk").isNotNull()), self.update, warehouse, interval)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.operators.frames import concat_labelled
+from scorebook.plans.feed_season import pooled_order
+from scorebook.plans.season import Season
 from scorebook.quality.files import unusable_files
 from scorebook.schemas import KINDS
 from scorebook.sources.feed import FOLDER_KEY, ArchiveFeed, scan_files
@@ -25,6 +27,11 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, interval: str | None =
     return start_stream(files.select("file_path", "file_text"), _parse_batch, warehouse, interval)
 
 
+def ingested_season(warehouse: Warehouse) -> Season:
+    """The season made of all rows ingested so far, for batch jobs."""
+    return Season(lambda kind: warehouse.scan_table(kind.raw_table).withColumn("src_seq", pooled_order()))
+
+
 def ingested_rows(warehouse: Warehouse) -> DataFrame:
     """The stored rows and distinct games for each feed, snapshot and kind."""
     rows = concat_labelled("kind", {kind.name: warehouse.scan_table(kind.raw_table) for kind in KINDS})

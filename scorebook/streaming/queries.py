@@ -13,6 +13,7 @@ from scorebook.sources.folders import ARRIVAL_OPTIONS
 from scorebook.sources.raw_tables import ARCHIVE_SCHEMA, ARCHIVE_TABLE, read_archive, read_raw
 from scorebook.sources.warehouse import Warehouse, new_warehouse
 from scorebook.streaming import files, live_tables, settled
+from scorebook.streaming.arrivals import parquet_arrivals
 from scorebook.streaming.batches import LiveTable
 from scorebook.streaming.replay import replay
 
@@ -74,8 +75,8 @@ def stream_settled_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(spark: SparkSession, data_dir: str, table: LiveTable) -> Warehouse:
     warehouse = new_warehouse(spark, table.name)
-    raw_tables = {kind.raw_table: read_raw(spark, data_dir, kind).select(*table.columns(kind)) for kind in table.inputs}
-    replay(spark, raw_tables, F.col("src_seq"), lambda landing: table.follow(landing, warehouse))
+    raw = {kind.raw_table: read_raw(spark, data_dir, kind).select(*table.columns(kind)) for kind in table.inputs}
+    replay(spark, raw, F.col("src_seq"), lambda landing: table.follow(parquet_arrivals(spark, landing), warehouse))
     return warehouse
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.history.revisions import listings
+from scorebook.operators.joins import lookup_join
 from scorebook.plans.builders import LISTING_ORDER
 from scorebook.schemas import GAME, GAMES
 from scorebook.sources.warehouse import Append, Change, Overwrite
@@ -37,37 +38,43 @@ def with_correction_counts(settled: DataFrame, corrections: DataFrame) -> DataFr
 
 
 def _update(batch: Batch, waiting_days: int) -> list[Change]:
-    warehouse = batch.warehouse
-    open_listings = materialize(
-        warehouse.scan_or_empty(WAITING_LISTINGS, GAMES.raw_schema).unionByName(batch.rows.drop("kind")), "listings"
-    )
-    day = F.col("snapshot").try_cast("date")
-    days = open_listings.select(day.alias("today"))
+    warehouse, arrived = batch.warehouse, batch.rows.drop("kind")
+    candidates = materialize(warehouse.scan_or_empty(WAITING_LISTINGS, arrived.schema).unionByName(arrived), "listings")
+    days = candidates.select(_snapshot_day().alias("today"))
     clock = days.unionByName(warehouse.scan_or_empty(_CLOCK, days.schema)).agg(F.max("today").alias("today"))
 
-    published_before = warehouse.scan_or_empty(SETTLED_GAMES, GAMES.raw_schema)
-    by_snapshot = Window.partitionBy("gamepk").orderBy("snapshot")
-    newly_settled = materialize(
-        listings(open_listings)
-        .join(published_before.select("gamepk"), "gamepk", "left_anti")
-        .withColumn("superseded_on", F.lead(day).over(by_snapshot))
-        .where(F.datediff(F.coalesce(F.date_sub("superseded_on", 1), clock.scalar()), day) >= waiting_days)
-        .withColumn("turn", F.row_number().over(by_snapshot))
-        .where(F.col("turn") == 1)
-        .select(*GAMES.raw_schema.names),
-        "settled",
-    )
+    published_before = warehouse.scan_or_empty(SETTLED_GAMES, arrived.schema)
+    unpublished = lookup_join(candidates, published_before.select("gamepk"), ["gamepk"], "anti")
+    newly_settled = materialize(_first_quiet_listings(unpublished, clock.scalar(), waiting_days), "settled")
 
     version, content = F.struct(*LISTING_ORDER), F.struct(*GAME.columns)
     published = published_before.unionByName(newly_settled).select(
         "gamepk", version.alias("published_version"), content.alias("published_content")
     )
-    corrections = open_listings.join(published, "gamepk").where(
+    corrections = lookup_join(candidates, published, ["gamepk"]).where(
         (version > F.col("published_version")) & (content != F.col("published_content"))
     )
     return [
         Append(SETTLED_GAMES, newly_settled),
-        Append(LATE_CORRECTIONS, corrections.select(*GAMES.raw_schema.names)),
-        Overwrite(WAITING_LISTINGS, open_listings.join(published, "gamepk", "left_anti")),
+        Append(LATE_CORRECTIONS, corrections.select(*arrived.columns)),
+        Overwrite(WAITING_LISTINGS, lookup_join(candidates, published, ["gamepk"], "anti")),
         Overwrite(_CLOCK, clock),
     ]
+
+
+def _first_quiet_listings(raw_games: DataFrame, today: Column, waiting_days: int) -> DataFrame:
+    """Each game's earliest listing that stood for the whole waiting period, if it has one."""
+    next_listing_day = F.lead(_snapshot_day()).over(Window.partitionBy("gamepk").orderBy("snapshot"))
+    stood_until = F.coalesce(F.date_sub(next_listing_day, 1), today)
+    return (
+        listings(raw_games)
+        .withColumn("quiet_days", F.datediff(stood_until, _snapshot_day()))
+        .where(F.col("quiet_days") >= waiting_days)
+        .groupBy("gamepk")
+        .agg(F.min_by(F.struct(*raw_games.columns), "snapshot").alias("listing"))
+        .select("listing.*")
+    )
+
+
+def _snapshot_day() -> Column:
+    return F.col("snapshot").try_cast("date")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import any_of
-from scorebook.operators.frames import concat_frames, empty_frame, join_on_key
+from scorebook.operators.joins import lookup_join
 from scorebook.plans.season import Season
 from scorebook.schemas import GAMES, FileKind
 from scorebook.sources.warehouse import Append, Replace, Warehouse
@@ -43,14 +43,15 @@ def hold_rows(batch: Batch) -> TouchedGames:
     held = warehouse.scan_table(HELD_ROWS)
 
     arrived = held.where(F.col("batch") == batch.number).select("gamepk").distinct()
-    listings = materialize(held.where(F.col("kind") == GAMES.name).join(arrived, "gamepk", "left_semi"), "listings")
+    listings = materialize(lookup_join(held.where(F.col("kind") == GAMES.name), arrived, ["gamepk"]), "listings")
     # At most one value per calendar day. Rows are held in order of arrival, so this filter skips most files.
     candidates = held.where(F.col("snapshot").isin(listings.agg(F.collect_set("snapshot")).first()[0]))
 
     def raw(kind: FileKind) -> DataFrame:
         rows = listings if kind is GAMES else candidates.where(F.col("kind") == kind.name)
-        # Columns that the live table doesn't read aren't held; the empty frame adds them as nulls.
-        padded = concat_frames([rows, empty_frame(warehouse.spark, kind.raw_schema)])
+        # Columns that the live table doesn't read aren't held, but the builders expect them.
+        unheld = {name: data_type for name, data_type in kind.columns.items() if name not in held.columns}
+        padded = rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in unheld.items()})
         return padded.select("batch", *kind.raw_schema.names)
 
     games = listings.select("gamepk").distinct()
@@ -75,5 +76,5 @@ def add_to_totals(warehouse: Warehouse, table: str, change: DataFrame, key: Sequ
     stored_names = {name: f"stored_{name}" for name in amounts}
     stored = warehouse.scan_or_empty(table, change.schema).withColumnsRenamed(stored_names)
     sums = {name: F.col(name) + F.zeroifnull(stored_name) for name, stored_name in stored_names.items()}
-    totals = materialize(join_on_key(change, stored, key, "left").withColumns(sums).select(*change.columns), table)
+    totals = materialize(lookup_join(change, stored, key, "left").withColumns(sums).select(*change.columns), table)
     return Replace(table, totals.where(any_of(F.col(name) != 0 for name in amounts)), totals.select(*key))

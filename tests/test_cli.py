@@ -42,6 +42,16 @@ def test_merge_and_withdraw(root, warehouse):
     assert rows_of(warehouse.scan_table("game"), "gamepk", "awayteamscore") == [(1, 3), (2, None), (3, 1)]
 
 
+def test_a_merge_can_leave_old_snapshots_unread(root, warehouse):
+    assert main(["merge", root, "--since", DAY_2, "--warehouse", warehouse.root]) == 0
+    assert rows_of(warehouse.scan_table("game"), "gamepk") == [(2,), (4,), (5,), (6,)]
+
+
+def test_a_live_table_follows_csv_folders(root, warehouse):
+    assert main(["follow", root, "comeback_wins", "--warehouse", warehouse.root]) == 0
+    assert rows_of(warehouse.scan_table("comeback_wins")) == [(1, 20, "Bees", -3), (4, 10, "Ants", -1)]
+
+
 def test_a_missing_database_setting_is_an_error(monkeypatch):
     monkeypatch.delenv("DATABASE_URL", raising=False)
     assert main(["reset", "--database"]) == 1

@@ -97,8 +97,7 @@ def test_a_large_file_is_split_across_tasks_and_keeps_its_order(spark, tmp_path)
 
 def test_split_files_read_like_whole_ones(spark, unruly_dir, tmp_path):
     archive = read_archive(spark, unruly_dir)
-    unpack_archive(archive, str(tmp_path))
-    in_splits = FolderFeed(spark, str(tmp_path), whole_file_bytes=0)
+    in_splits = FolderFeed(spark, unpack_archive(archive, str(tmp_path / "feeds")).root, whole_file_bytes=0)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}):
         for kind in KINDS:
             assert_same_rows(scan_files(in_splits, kind), scan_files(ArchiveFeed(archive), kind))

@@ -36,9 +36,8 @@ def test_active_runners(spark, data_dir):
 
 
 def test_daily_sketches_stay_small_and_count_a_runner_once(spark):
-    plays = spark.range(600_000).select((F.col("id") % 7).alias("gamepk"), (F.col("id") % 200_000).alias("runnerid"))
-    games = spark.range(7).selectExpr("id AS gamepk", "date_add(DATE '2030-04-01', int(id)) AS officialdate")
-    daily = daily_runner_sketches(plays, games)
+    day = "date_add(DATE '2030-04-01', int(id % 7)) AS officialdate"
+    daily = daily_runner_sketches(spark.range(600_000).selectExpr(day, "id % 200000 AS runnerid"))
     assert daily.agg(F.max(F.length("runner_sketch"))).first()[0] < 17_000
     expected = [(period, roughly(200_000), 600_000) for period in ("2030-04", "all")]
     assert rows_of(approx_active_runners(daily)) == expected

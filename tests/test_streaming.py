@@ -15,8 +15,9 @@ from scorebook.schemas import GAMES, KINDS, LINESCORES, RUNNERS, FileKind
 from scorebook.sources.folders import FolderFeed
 from scorebook.sources.warehouse import Warehouse
 from scorebook.streaming import batches, live_tables, settled
+from scorebook.streaming.arrivals import parquet_arrivals
 from scorebook.streaming.batches import LiveTable
-from scorebook.streaming.files import UNUSABLE_FILES, ingest_files, ingested_rows
+from scorebook.streaming.files import UNUSABLE_FILES, ingest_files, ingested_rows, ingested_season
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -47,7 +48,7 @@ class Follower:
         pq.write_table(rows, self.landing / kind.raw_table / f"{self.files}.parquet")
 
     def catch_up(self):
-        self.table.follow(str(self.landing), self.warehouse).awaitTermination()
+        self.table.follow(parquet_arrivals(self.warehouse.spark, str(self.landing)), self.warehouse).awaitTermination()
         return self.warehouse.scan_table(self.table.name)
 
     def after(self, kind: FileKind, *lines):
@@ -153,3 +154,4 @@ def test_files_dropped_into_folders_are_ingested_once_however_old(spark, warehou
         (DAY_2, "games", 2),
     ]
     assert rows_of(warehouse.scan_table(UNUSABLE_FILES), "snapshot", "reason") == [(DAY_2, "header_only")] * 2
+    assert rows_of(ingested_season(warehouse).runner_play, "gamepk", "endbase") == [(3, "1B")]

@@ -61,6 +61,15 @@ def test_one_bad_row_rejects_all_three_tables(spark, warehouse):
     assert all(warehouse.scan_table(spec.name).isEmpty() for spec in TABLES)
 
 
+def test_a_reset_leaves_a_managed_table_and_its_files_alone(spark, tmp_path):
+    catalog = CatalogDatabase(spark, f"test_{uuid.uuid4().hex}", str(tmp_path))
+    catalog.reset_tables([])
+    spark.range(3).write.saveAsTable(f"{catalog.database}.game")
+    with pytest.raises(ValueError, match="managed"):
+        catalog.reset_tables(TABLES)
+    assert catalog.scan_table("game").count() == 3
+
+
 def test_replacing_deletes_updates_and_inserts_with_null_as_a_key(spark, warehouse):
     warehouse.commit(Append("t", pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5))))
     before = warehouse.scan_table("t")
