@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import any_of
+from scorebook.operators.frames import empty_frame
 from scorebook.operators.joins import lookup_join
 from scorebook.plans.season import Season
 from scorebook.schemas import GAMES, FileKind
@@ -23,7 +24,7 @@ _LAST_HELD_BATCH = "last_held_batch"
 
 @dataclass(frozen=True, eq=False)
 class TouchedGames:
-    """The listed ``games`` that a batch has rows for, as they were ``before`` it and as they are ``after`` it."""
+    """The ``games`` that a batch has rows for, as they were ``before`` it and as they are ``after`` it."""
 
     games: DataFrame
     before: Season
@@ -41,22 +42,11 @@ def hold_rows(batch: Batch) -> TouchedGames:
         numbered = batch.rows.withColumn("batch", F.lit(batch.number).cast("long"))
         warehouse.commit(Append(HELD_ROWS, numbered), progress={_LAST_HELD_BATCH: batch.number})
     held = warehouse.scan_table(HELD_ROWS)
-
-    arrived = held.where(F.col("batch") == batch.number).select("gamepk").distinct()
-    listings = materialize(lookup_join(held.where(F.col("kind") == GAMES.name), arrived, ["gamepk"]), "listings")
-    # At most one value per calendar day. Rows are held in order of arrival, so this filter skips most files.
-    candidates = held.where(F.col("snapshot").isin(listings.agg(F.collect_set("snapshot")).first()[0]))
-
-    def raw(kind: FileKind) -> DataFrame:
-        rows = listings if kind is GAMES else candidates.where(F.col("kind") == kind.name)
-        # Columns that the live table doesn't read aren't held, but the builders expect them.
-        unheld = {name: data_type for name, data_type in kind.columns.items() if name not in held.columns}
-        padded = rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in unheld.items()})
-        return padded.select("batch", *kind.raw_schema.names)
-
-    games = listings.select("gamepk").distinct()
-    after = Season(raw).only_games(games)
-    return TouchedGames(games, after.where(F.col("batch") < batch.number), after)
+    arrived = held.where(F.col("batch") == batch.number)
+    # Once stored, the games have a known size, so a batch of few is joined without shuffling the held rows.
+    games = materialize(arrived.select("gamepk").distinct(), "touched-games")
+    earlier = _earlier_rows(held, games, batch.number)
+    return TouchedGames(games, before=_season(earlier), after=_season(earlier.unionByName(arrived)))
 
 
 def net_change(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -78,3 +68,24 @@ def add_to_totals(warehouse: Warehouse, table: str, change: DataFrame, key: Sequ
     sums = {name: F.col(name) + F.zeroifnull(stored_name) for name, stored_name in stored_names.items()}
     totals = materialize(lookup_join(change, stored, key, "left").withColumns(sums).select(*change.columns), table)
     return Replace(table, totals.where(any_of(F.col(name) != 0 for name in amounts)), totals.select(*key))
+
+
+def _earlier_rows(held: DataFrame, games: DataFrame, batch_number: int) -> DataFrame:
+    """The rows of earlier batches that can matter to these games."""
+    if batch_number == 0:
+        return empty_frame(held.sparkSession, held.schema)
+    # Only a snapshot that lists a game can count for it. There is at most one per calendar day, and rows are held
+    # in order of arrival, so filtering on them lets Parquet skip the files of all other days.
+    listings = lookup_join(held.where(F.col("kind") == GAMES.name), games, ["gamepk"])
+    snapshots = listings.agg(F.collect_set("snapshot")).first()[0]
+    candidates = held.where((F.col("batch") < batch_number) & F.col("snapshot").isin(snapshots))
+    return materialize(lookup_join(candidates, games, ["gamepk"]), "earlier-rows")
+
+
+def _season(held: DataFrame) -> Season:
+    def raw(kind: FileKind) -> DataFrame:
+        # Columns that the live table doesn't read aren't held, but the builders expect them.
+        unheld = {name: F.lit(None).cast(typed) for name, typed in kind.columns.items() if name not in held.columns}
+        return held.where(F.col("kind") == kind.name).withColumns(unheld).select(*kind.raw_schema.names)
+
+    return Season(raw)
