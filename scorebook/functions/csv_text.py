@@ -69,17 +69,21 @@ def parse_line(line: Column, names: Iterable[str]) -> Column:
     return F.from_csv(line, ", ".join(f"`{name}` STRING" for name in names), _CSV_OPTIONS)
 
 
-def convert(text: Column, data_type: DataType) -> Column:
-    """A field as a typed value; null if it is misspelled, impossible or out of range."""
-    if data_type == TEXT:
-        return text
-    value = F.substring_index(text, ".", 1) if data_type in (INT, LONG) else text
-    return F.when(text.rlike(_SPELLINGS[data_type]), value.try_cast(data_type.simpleString()))
+def convert(column: str, data_type: DataType) -> Column:
+    """A text column as typed values under the same name; null where misspelled, impossible or out of range."""
+    return F.expr(f"{_conversion(column, data_type)} AS {column}")
+
 
+def is_unconvertible(column: str, data_type: DataType) -> Column:
+    """Whether a text column holds something that :func:`convert` would turn into null."""
+    return F.expr(f"{column} IS NOT NULL AND {_conversion(column, data_type)} IS NULL")
 
-def is_unconvertible(text: Column, data_type: DataType) -> Column:
-    """Whether a field holds something that :func:`convert` would turn into null."""
-    return text.isNotNull() & convert(text, data_type).isNull()
+
+def _conversion(column: str, data_type: DataType) -> str:
+    if data_type == TEXT:
+        return column
+    value = f"substring_index({column}, '.', 1)" if data_type in (INT, LONG) else column
+    return f"if({column} RLIKE r'{_SPELLINGS[data_type]}', try_cast({value} AS {data_type.simpleString()}), NULL)"
 
 
 def _fields_as_written(line: Column) -> Column:

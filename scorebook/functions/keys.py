@@ -22,7 +22,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def is_complete(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def key_text(key: Sequence[str]) -> Column:

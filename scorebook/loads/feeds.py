@@ -71,7 +71,7 @@ def _violations(season: Season, built: dict[TableSpec, DataFrame]) -> DataFrame:
     """Each rule that a feed's rows break in a table, where ``step`` is the table's place in the load order."""
 
     def of_table(step: int, spec: TableSpec) -> DataFrame:
-        rules = [*row_rules(spec), Rule("any", "type", F.col("unconverted"))]
+        rules = [*row_rules(spec), Rule("any", "type", "unconverted")]
         keys = key_problems(season, spec).groupBy("feed", F.col("problem").alias("rule_name"))
         return (
             count_violations(built[spec], rules, by=["feed"])

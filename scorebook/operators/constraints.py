@@ -8,30 +8,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.keys import any_of, is_complete
+from scorebook.functions.keys import is_complete
 from scorebook.schemas import TableSpec
 
 UUID_PATTERN = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Rule:
-    """A rule on one column. ``broken`` is true for offending rows, and false or null for all others."""
+    """A rule on one column. ``broken`` is a SQL condition that is true for offending rows and for no others."""
 
     column: str
     name: str
-    broken: Column
+    broken: str
 
 
 def required_rules(spec: TableSpec) -> list[Rule]:
     """Required columns must not be null. Empty text is a value."""
-    return [Rule(name, "required", F.col(name).isNull()) for name in spec.required]
+    return [Rule(name, "required", f"{name} IS NULL") for name in spec.required]
 
 
 def value_rules(spec: TableSpec) -> list[Rule]:
     """Text must fit its column, counted in code points, and UUIDs must be well formed."""
-    lengths = [Rule(name, "max_length", F.length(name) > limit) for name, limit in spec.max_lengths.items()]
-    return lengths + [Rule(name, "uuid", ~F.col(name).rlike(UUID_PATTERN)) for name in spec.uuid_columns]
+    lengths = [Rule(name, "max_length", f"length({name}) > {limit}") for name, limit in spec.max_lengths.items()]
+    return lengths + [Rule(name, "uuid", f"{name} NOT RLIKE r'{UUID_PATTERN}'") for name in spec.uuid_columns]
 
 
 def row_rules(spec: TableSpec) -> list[Rule]:
@@ -41,23 +41,18 @@ def row_rules(spec: TableSpec) -> list[Rule]:
 
 def broken_columns(rules: Sequence[Rule]) -> Column:
     """The columns in which a row breaks a rule, in alphabetical order with commas; empty for a valid row."""
-    names = sorted({rule.column for rule in rules})
-    verdicts = (F.when(any_of(rule.broken for rule in rules if rule.column == name), name) for name in names)
+    verdicts = (
+        F.when(F.expr(" OR ".join(rule.broken for rule in rules if rule.column == name)), name)
+        for name in sorted({rule.column for rule in rules})
+    )
     return F.concat_ws(",", *verdicts)
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """``(*by, column_name, rule_name, violations)`` for every rule, zeros included, from one pass."""
-    counts = rows.groupBy(*by).agg(*(F.count_if(rule.broken).alias(f"_rule_{n}") for n, rule in enumerate(rules)))
-    entries = [
-        F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.name).alias("rule_name"),
-            F.col(f"_rule_{n}").alias("violations"),
-        )
-        for n, rule in enumerate(rules)
-    ]
-    return counts.select(*by, F.inline(F.array(*entries)))
+    tallies = ", ".join(f"struct('{rule.column}', '{rule.name}', count_if({rule.broken}))" for rule in rules)
+    counts = rows.groupBy(*by).agg(F.expr(f"array({tallies}) AS _tallies"))
+    return counts.selectExpr(*by, "inline(_tallies) AS (column_name, rule_name, violations)")
 
 
 def check_not_null(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -32,7 +32,7 @@ def feed_season(feed: Feed, per_feed: bool = False, since: str = "") -> Season:
 
     def stage(kind: FileKind) -> DataFrame:
         unconverted = any_of(
-            is_unconvertible(F.col(name), data_type)
+            is_unconvertible(name, data_type)
             for name, data_type in kind.columns.items()
             if data_type != TEXT and name not in _UNSTORED_COLUMNS
         )

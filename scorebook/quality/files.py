@@ -88,7 +88,7 @@ def check_csv_types(feed: Feed) -> DataFrame:
 
     def bad_fields(kind: FileKind) -> DataFrame:
         bad = {
-            name: F.when(is_unconvertible(F.col(name), data_type), F.col(name))
+            name: F.when(is_unconvertible(name, data_type), F.col(name))
             for name, data_type in kind.columns.items()
             if data_type != TEXT
         }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -29,16 +29,12 @@ def approx_frequent_runners(raw_runners: DataFrame, min_share: float = 0.0075) -
 def profile_columns(rows: DataFrame) -> DataFrame:
     """For each column: exact row and null counts, the longest text, and an estimate of its distinct values."""
 
-    def profile(column: StructField) -> Column:
-        value = F.col(column.name)
+    def profile(column: StructField) -> str:
+        value = f"`{column.name}`"
+        longest = f"max(length({value}))" if column.dataType == TEXT else "int(NULL)"
         # Sketches take only integers and non-empty text, so they are given each value's hash.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            (F.max(F.length(value)) if column.dataType == TEXT else F.lit(None).cast("int")).alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
-        )
-
-    return rows.agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
+        return f"struct('{column.name}', count(*), count(*) - count({value}), {longest}, hll_sketch_estimate({sketch}))"
+
+    profiles = rows.selectExpr(f"array({', '.join(map(profile, rows.schema))}) AS profiles")
+    return profiles.selectExpr("inline(profiles) AS (column_name, row_count, null_count, max_length, distinct_values)")

@@ -110,7 +110,7 @@ def scan_text(feed: Feed, kind: FileKind) -> DataFrame:
 
 def typed_columns(kind: FileKind) -> list[Column]:
     """The columns of :func:`scan_text`, converted to their declared types."""
-    return [convert(F.col(name), data_type).alias(name) for name, data_type in kind.columns.items()]
+    return [convert(name, data_type) for name, data_type in kind.columns.items()]
 
 
 def scan_files(feed: Feed, kind: FileKind) -> DataFrame:

@@ -85,7 +85,10 @@ def _earlier_rows(held: DataFrame, games: DataFrame, batch_number: int) -> DataF
 def _season(held: DataFrame) -> Season:
     def raw(kind: FileKind) -> DataFrame:
         # Columns that the live table doesn't read aren't held, but the builders expect them.
-        unheld = {name: F.lit(None).cast(typed) for name, typed in kind.columns.items() if name not in held.columns}
-        return held.where(F.col("kind") == kind.name).withColumns(unheld).select(*kind.raw_schema.names)
+        columns = (
+            name if name in held.columns else f"CAST(NULL AS {data_type.simpleString()}) AS {name}"
+            for name, data_type in kind.columns.items()
+        )
+        return held.where(F.col("kind") == kind.name).selectExpr("src_seq", "snapshot", *columns)
 
     return Season(raw)

@@ -41,7 +41,7 @@ def archive_of(spark, texts):
 )
 def test_only_exact_spellings_convert(spark, data_type, accepted, refused):
     fields = spark.createDataFrame([(text,) for text in [*accepted, *refused]], "text STRING")
-    converted = fields.select("text", convert(F.col("text"), data_type).alias("value"))
+    converted = fields.select(F.col("text").alias("spelling"), convert("text", data_type))
     assert dict(rows_of(converted)) == {**accepted, **dict.fromkeys(refused)}
 
 
