@@ -6,7 +6,9 @@ import argparse
 import inspect
 import logging
 import os
+import re
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +78,14 @@ def sql(spark: SparkSession, options: Options) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def sql_file(spark: SparkSession, options: Options) -> None:
+    """Run and print a file of SQL statements, each of which ends a line with a semicolon."""
+    register_views(_target(spark, options), TABLES)
+    for statement in re.split(r"(?m);[ \t]*$", options.file.read_text(encoding="utf-8")):
+        if re.sub(r"--.*", "", statement).strip():
+            _show(statement.strip(), spark.sql(statement), options)
+
+
 def merge(spark: SparkSession, options: Options) -> None:
     """Merge new snapshots into the stored tables."""
     deliveries = feed_season(_feed(spark, options), since=options.since)
@@ -136,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(report, _target_options, _reports_option)
     add(run, _feed_options, _warehouse_option, _reports_option)
     add(sql, _target_options, _result_option).add_argument("statement")
+    add(sql_file, _target_options).add_argument("file", type=Path)
     add(merge, _feed_options, _warehouse_option).add_argument(
         "--since", default="", metavar="SNAPSHOT", help="don't read the snapshots before this one"
     )

@@ -40,6 +40,11 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(lines, "")
 
 
+def has_lines(text: Column) -> Column:
+    """Whether :func:`split_lines` would find a line. It reads only up to the first one."""
+    return text.rlike(rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+(?!\r?\z)")
+
+
 def count_fields(line: Column) -> Column:
     """The number of fields in a line."""
     return F.size(_fields_as_written(line))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +56,11 @@ def feed_to_reports(feed: Feed, warehouse: Warehouse, output_folder: str) -> War
 
 def _read_feeds(feed: Feed, warehouse: Warehouse, per_feed: bool) -> Season:
     """Stage the rows of the usable files while recording the others."""
-    stage = partial(feed_season, feed, per_feed)
-    jobs = [stage, lambda: warehouse.store(SKIPPED_FILES, skipped_files(feed))]
-    return run_together(feed.spark, lambda job: job(), jobs)[stage]
+    jobs = {
+        "stage": lambda: feed_season(feed, per_feed),
+        "record": lambda: warehouse.store(SKIPPED_FILES, skipped_files(feed)),
+    }
+    return run_together(feed.spark, lambda job: jobs[job](), jobs)["stage"]
 
 
 def _stage_table(season: Season, spec: TableSpec) -> DataFrame:

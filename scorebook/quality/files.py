@@ -16,7 +16,7 @@ from scorebook.sources.feed import (
     Feed,
     discover_snapshots,
     expected_path,
-    has_overlong_line,
+    file_fault,
     locate_game_files,
     missing_columns,
     scan_files,
@@ -29,12 +29,7 @@ def unusable_files(feed: Feed) -> DataFrame:
     """``(feed, snapshot, kind, reason)`` for each expected file that gives a load no rows."""
 
     def verdicts(kind: FileKind) -> DataFrame:
-        fault = (
-            F.when(F.size(missing_columns(kind)) > 0, "missing_column")
-            .when(has_overlong_line(), "too_many_fields")
-            .when(F.col("records") == 0, "header_only")
-        )
-        return feed.outlines(kind).select(*FOLDER_KEY, F.lit(True).alias("has_lines"), fault.alias("fault"))
+        return feed.outlines(kind).select(*FOLDER_KEY, F.lit(True).alias("has_lines"), file_fault(kind).alias("fault"))
 
     reason = F.when(~F.col("present"), "missing").when(F.col("has_lines").isNull(), "empty").otherwise(F.col("fault"))
     return (

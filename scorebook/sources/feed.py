@@ -1,8 +1,8 @@
 """Reading delivered CSV files into typed rows.
 
 A feed delivers ``<feed>/<snapshot>/sport_1/{games,linescores,runners}.csv``, where a snapshot is a dated folder.
-Columns bind by header name. A file that lacks a usual column, or has a line wider than its header, can't be
-trusted and gives no rows at all; the load goes on without it.
+Columns bind by header name. A file that isn't UTF-8, lacks a usual column or has a line wider than its header
+can't be trusted and gives no rows at all; the load goes on without it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,15 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_text import convert, count_fields, parse_line, rearrange_lines, split_header, split_lines
+from scorebook.functions.csv_text import (
+    convert,
+    count_fields,
+    has_lines,
+    parse_line,
+    rearrange_lines,
+    split_header,
+    split_lines,
+)
 from scorebook.functions.keys import is_complete
 from scorebook.operators.frames import lowercase_columns
 from scorebook.schemas import KINDS, RENAMED_HEADERS, FileKind
@@ -32,7 +40,11 @@ class Feed(Protocol):
         """``(file_path, size_bytes)`` of every file, expected or not."""
 
     def outlines(self, kind: FileKind) -> DataFrame:
-        """``(feed, snapshot, header, records, widest)`` of each file of a kind that has a non-empty line."""
+        """The outline of each file of a kind that has a non-empty line.
+
+        That is its ``feed`` and ``snapshot``, whether it ``is_utf8``, its ``header`` names, its number of
+        ``records``, and the number of fields in its ``widest`` line.
+        """
 
     def records(self, kind: FileKind) -> DataFrame:
         """``(feed, snapshot, line_no, line)`` of the kind's readable files, with fields in the usual order."""
@@ -50,12 +62,11 @@ class ArchiveFeed:
         return self._files.select("file_path", size_bytes.alias("size_bytes"))
 
     def outlines(self, kind: FileKind) -> DataFrame:
-        has_line = F.col("file_text").rlike(r"\A\x{FEFF}?+(?:\r?\n)*+(?!\r?\z)")
-        return _outline(self._files.where(has_line), kind).drop("lines")
+        return _outline(self._files.where(has_lines(F.col("file_text"))), kind).drop("lines")
 
     def records(self, kind: FileKind) -> DataFrame:
         # Judging the file inside the generator, and not in a filter, keeps Spark from splitting its text twice.
-        body = F.when(is_readable(kind), F.slice("lines", 2, F.size("lines")))
+        body = F.when(file_fault(kind).isNull(), F.slice("lines", 2, F.size("lines")))
         return (
             _outline(self._files, kind)
             .withColumn("lines", in_usual_order(F.col("lines"), kind))
@@ -85,14 +96,14 @@ def missing_columns(kind: FileKind) -> Column:
     return F.array_except(usual_header(kind), "header")
 
 
-def has_overlong_line() -> Column:
-    """Whether some line of an outlined file has more fields than the header."""
-    return F.col("widest") > F.size("header")
-
-
-def is_readable(kind: FileKind) -> Column:
-    """Whether an outlined file's fields can be told apart with certainty."""
-    return (F.size(missing_columns(kind)) == 0) & ~has_overlong_line()
+def file_fault(kind: FileKind) -> Column:
+    """Why an outlined file gives no rows; null if it does give some."""
+    return (
+        F.when(~F.col("is_utf8"), "bad_encoding")
+        .when(F.size(missing_columns(kind)) > 0, "missing_column")
+        .when(F.col("widest") > F.size("header"), "too_many_fields")
+        .when(F.col("records") < 1, "header_only")
+    )
 
 
 def in_usual_order(lines: Column, kind: FileKind) -> Column:
@@ -156,9 +167,10 @@ def _folder_columns() -> dict[str, Column]:
 
 
 def _outline(files: DataFrame, kind: FileKind) -> DataFrame:
+    text = F.col("file_text")
     return (
         files_of_kind(files, kind)
-        .select(*FOLDER_KEY, split_lines(F.col("file_text")).alias("lines"))
+        .select(*FOLDER_KEY, F.is_valid_utf8(text).alias("is_utf8"), split_lines(text).alias("lines"))
         .withColumns(
             {
                 "header": split_header(F.get("lines", 0)),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.csv_text import count_fields, split_header
 from scorebook.operators.frames import concat_frames
 from scorebook.schemas import FileKind
-from scorebook.sources.feed import FOLDER_KEY, ArchiveFeed, files_of_kind, in_usual_order, is_readable
+from scorebook.sources.feed import FOLDER_KEY, ArchiveFeed, file_fault, files_of_kind, in_usual_order
 from scorebook.sources.filesystem import Folder
 from scorebook.sources.folder_tasks import EMPTY_NAME, ENTRY_SCHEMA, list_folders, write_files
 
@@ -68,7 +68,7 @@ class FolderFeed:
         return concat_frames(reader.records(kind) for reader in self._readers(kind))
 
     def arriving_files(self, file_name: str = "*.csv") -> DataFrame:
-        """A stream of ``(file_path, file_text)`` for the non-empty files so named that appear below the root."""
+        """A stream of ``(file_path, file_text)`` for the non-empty files so named. All are read whole."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         files = reader.options(**ARRIVAL_OPTIONS, pathGlobFilter=file_name).load(self.root)
         arrived = files.select(self._file_path().alias("file_path"), F.col("content").cast("string").alias("file_text"))
@@ -111,13 +111,13 @@ class _SplitFiles:
         self._lines = lines
 
     def outlines(self, kind: FileKind) -> DataFrame:
-        return self._splits(kind).where(F.col("lines_before") == 0).select(*FOLDER_KEY, "header", "records", "widest")
+        return self._splits(kind).where(F.col("lines_before") == 0).drop("file_block_start", "lines_before")
 
     def records(self, kind: FileKind) -> DataFrame:
         place_in_split = F.row_number().over(Window.partitionBy(*self._SPLIT_KEY).orderBy("read_order"))
         return (
             self._ordered_lines(kind)
-            .join(self._splits(kind).where(is_readable(kind)), self._SPLIT_KEY)
+            .join(self._splits(kind).where(file_fault(kind).isNull()), self._SPLIT_KEY)
             .select(
                 *FOLDER_KEY,
                 (F.col("lines_before") + place_in_split - 1).alias("line_no"),
@@ -130,7 +130,8 @@ class _SplitFiles:
         """A split is read front to back by one task, so ids taken straight from the scan rise with its lines."""
         return (
             files_of_kind(self._lines, kind)
-            .select(*self._SPLIT_KEY, F.regexp_replace("value", r"\r\z", "").alias("line"))
+            .withColumns({"is_utf8": F.is_valid_utf8("value"), "line": F.regexp_replace("value", r"\r\z", "")})
+            .select(*self._SPLIT_KEY, "is_utf8", "line")
             .where(F.col("line") != "")
             .withColumn("read_order", F.monotonically_increasing_id())
         )
@@ -144,11 +145,13 @@ class _SplitFiles:
             .groupBy(*self._SPLIT_KEY)
             .agg(
                 F.count("*").alias("lines"),
+                F.bool_and("is_utf8").alias("all_utf8"),
                 F.min_by("line", "read_order").alias("first_line"),
                 F.max(count_fields(F.col("line"))).alias("most_fields"),
             )
             .select(
                 *self._SPLIT_KEY,
+                F.bool_and("all_utf8").over(whole_file).alias("is_utf8"),
                 F.first(split_header(F.col("first_line"))).over(whole_file).alias("header"),
                 (F.sum("lines").over(whole_file) - 1).alias("records"),
                 F.max("most_fields").over(whole_file).alias("widest"),

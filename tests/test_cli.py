@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from scorebook.cli import main
+from scorebook.loads.full import store_season
 from scorebook.sources.database import embedded_database
 from tests import worked_example
 from tests.support import DAY_2, assert_holds_season, delivery, rows_of, write_files
@@ -36,6 +37,15 @@ def test_a_second_load_is_rejected_and_sql_sees_the_first(root, warehouse, tmp_p
     assert "|steals|\n+------+\n|4     |" in capsys.readouterr().out
 
 
+def test_a_file_of_statements(example, warehouse, tmp_path, capsys):
+    store_season(example, warehouse)
+    script = tmp_path / "questions.sql"
+    script.write_text("-- Games\nSELECT count(*) AS games\nFROM game;\n\nSELECT 'a;b' AS text; \n-- The end\n")
+    assert main(["sql-file", "--warehouse", warehouse.root, str(script)]) == 0
+    printed = capsys.readouterr().out
+    assert "|6    |" in printed and "|a;b |" in printed
+
+
 def test_merge_and_withdraw(root, warehouse):
     assert main(["merge", root, "--warehouse", warehouse.root]) == 0
     assert main(["withdraw", root, DAY_2, "--warehouse", warehouse.root]) == 0

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scorebook.functions.csv_text import convert
-from scorebook.quality.files import header_drift, skipped_files
+from scorebook.quality.files import header_drift, skipped_files, unusable_files
 from scorebook.schemas import BOOLEAN, DATE, GAMES, INT, KINDS, LINESCORES, LONG, RUNNERS, TIMESTAMP
 from scorebook.sources.feed import ArchiveFeed, discover_snapshots, scan_files, scan_text
 from scorebook.sources.folders import FolderFeed, unpack_archive
@@ -80,6 +80,15 @@ def test_unusable_files_are_reported_with_the_first_reason_that_applies(spark, t
     ]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
+def test_a_file_in_another_encoding_is_skipped_rather_than_garbled(spark, tmp_path, whole_file_bytes):
+    write_files(tmp_path, delivery("a", [game(1)]))
+    (tmp_path / f"a/{DAY_1}/sport_1/games.csv").write_text(csv_text(GAMES, [game(1, venuename="Peña")]), "latin-1")
+    feed = FolderFeed(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    assert scan_files(feed, GAMES).isEmpty()
+    assert ("games", "bad_encoding") in rows_of(unusable_files(feed), "kind", "reason")
+
+
 def test_header_names_compare_exactly(spark):
     header = LINESCORE_HEADER.replace("gamePk", 'gamepk,"gamepk"').replace("hits", " hits")
     drift = header_drift(ArchiveFeed(archive_of(spark, {"a/b/sport_1/linescores.csv": header})))
