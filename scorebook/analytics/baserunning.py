@@ -15,7 +15,7 @@ from scorebook.plans.builders import describe_legs
 from scorebook.reports.runners import is_aggressive, join_plays_to_games, qualified_runners, stolen_bases
 from scorebook.reports.wins import filter_game_type
 from scorebook.schemas import LINESCORE, RUNNER_PLAY
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 
 def runner_full_movements(legs: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def monthly_steal_leaders(runner_play: DataFrame, game: DataFrame, places: int =
 
 def scoring_position_conversion(runner_play: DataFrame) -> DataFrame:
     """How often each runner scored or was put out when moving from second or third, also relative to all runners."""
-    runners = checkpoint(
+    runners = materialize(
         runner_play.where("is_risp")
         .groupBy("runnerid")
         .agg(

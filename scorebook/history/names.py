@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.keys import is_complete
 from scorebook.operators.joins import lookup_join
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 # The column prefixes under which a game names something, and what it names.
 _MENTIONS = {"awayteam": "team", "hometeam": "team", "venue": "venue"}
@@ -23,7 +23,7 @@ def team_and_venue_names(game: DataFrame) -> DataFrame:
         )
         for prefix, entity in _MENTIONS.items()
     )
-    names = checkpoint(
+    names = materialize(
         game.select("officialdate", F.inline(F.array(*mentions)))
         .where(is_complete(["entity_id", "entity_name", "officialdate"]))
         .groupBy("entity", "entity_id", "entity_name")
@@ -47,7 +47,7 @@ def runner_directory(runner_play: DataFrame) -> DataFrame:
         [["runnerid", "runnerfullname"], ["runnerid", "gamepk"]], "runnerid", "runnerfullname", "gamepk"
     ).agg(F.count("*").alias("lines"))
     name = F.col("runnerfullname")
-    runners = checkpoint(
+    runners = materialize(
         tallies.groupBy("runnerid").agg(
             F.min_by(name, F.when(name.isNotNull(), F.struct(-F.col("lines"), name))).alias("usual_name"),
             F.count(name).alias("spellings"),

@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 # The weight of each imagined win and loss that steadies a fit on few, one-sided or no examples.
 PRIOR_WEIGHT = 0.05
@@ -41,7 +41,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[Feature], outcome: Colu
         .select(F.col("id").cast("double").alias("label"), F.explode(F.lit(unit_points)).alias("values"))
         .withColumn("weight", F.lit(PRIOR_WEIGHT))
     )
-    weighted = checkpoint(counted.unionByName(prior)).withColumn("features", array_to_vector("values"))
+    weighted = materialize(counted.unionByName(prior)).withColumn("features", array_to_vector("values"))
     lower_bounds = Matrices.dense(1, len(features), [0.0 if feature.increasing else _NO_BOUND for feature in features])
     return LogisticRegression(weightCol="weight", lowerBoundsOnCoefficients=lower_bounds, tol=1e-4).fit(weighted)
 

@@ -17,7 +17,7 @@ from scorebook.models.logistic import Feature, fit_logistic, probability
 from scorebook.models.shrinkage import Prior, fit_prior
 from scorebook.operators.joins import lookup_join
 from scorebook.reports.runners import is_aggressive, qualified_runners
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 # What a runner's past says about their speed, each as a count of hits among a count of chances.
 _SIGNS_OF_SPEED = (("steals", "attempts"), ("attempts", "plays"), ("bold_moves", "moves"))
@@ -37,7 +37,7 @@ class StealModel:
     @classmethod
     def fit(cls, runner_play: DataFrame) -> StealModel:
         attempt = is_steal_attempt(F.col("movementreason"), F.col("is_out"))
-        runners = checkpoint(
+        runners = materialize(
             runner_play.groupBy("runnerid").agg(
                 F.count("*").alias("plays"),
                 F.count_if(attempt).alias("attempts"),
@@ -73,7 +73,7 @@ def runner_aggression_forecast(plays: DataFrame, is_early: Column) -> DataFrame:
 
     Rates are shrunk toward the overall one, so a lucky runner with a dozen plays no longer tops the list.
     """
-    runners = checkpoint(
+    runners = materialize(
         plays.groupBy("runnerid")
         .agg(
             F.count_if(is_early).alias("early_plays"),
@@ -96,7 +96,7 @@ def runner_style_clusters(
         "steal_attempt_rate": F.col("successful_stolen_bases") + F.col("caught_stealing"),
         "extra_base_rate": F.col("extra_bases_taken_on_singles") + F.col("extra_bases_taken_on_doubles"),
     }
-    rates = checkpoint(
+    rates = materialize(
         qualified_runners(runner_play, more_than_plays, by=["runnerid"]).select(
             "runnerid", *((count / F.col("total_plays")).alias(name) for name, count in counts.items())
         )

@@ -14,7 +14,7 @@ from scorebook.functions.scores import side_won
 from scorebook.models.logistic import Feature, fit_logistic, probability
 from scorebook.models.shrinkage import Prior, fit_prior
 from scorebook.operators.joins import lookup_join
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 USUAL_INNINGS = 9
 
@@ -64,7 +64,7 @@ class PregameModel:
     def fit(cls, results: DataFrame) -> PregameModel:
         """Learn from :func:`games_with_winner`."""
         margin = F.col("margin")
-        teams = checkpoint(
+        teams = materialize(
             team_entries(results)
             .groupBy("team_id")
             .agg(F.count("*").alias("games"), F.sum(margin).alias("margins"), F.sum(margin**2).alias("squares"))

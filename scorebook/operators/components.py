@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup_join
 from scorebook.session import sent_with_tasks
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 # About 8 MB. Once the contracted graph is this small, further passes would be all overhead.
 MAX_EDGES_IN_TASK = 500_000
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The edges left between merged nodes, and ``(node, parent)`` saying what each node was merged into."""
     ends = F.array("a", "b")
-    merged = checkpoint(
+    merged = materialize(
         edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
         .select("node", F.explode("ends").alias("candidate"))
         .groupBy("node")
@@ -52,7 +52,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .select(F.least("parent_a", "parent_b").alias("a"), F.greatest("parent_a", "parent_b").alias("b"))
         .distinct()
     )
-    return checkpoint(contracted), merged
+    return materialize(contracted), merged
 
 
 @sent_with_tasks

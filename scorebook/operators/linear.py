@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup_join
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 
 def conjugate_gradients(
@@ -25,7 +25,7 @@ def conjugate_gradients(
     )
     last_fit = step_size = 0.0
     for step in range(max_steps):
-        state = checkpoint(_with_image(state.withColumn("guess", residual / diagonal), links))
+        state = materialize(_with_image(state.withColumn("guess", residual / diagonal), links))
         fit, curvature, worst = state.agg(
             F.sum(residual * F.col("guess")), F.sum(F.col("image") * F.col("guess")), F.max(F.abs(residual))
         ).first()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup_join
 from scorebook.operators.running import running_totals
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
@@ -23,7 +23,7 @@ def with_rank_counts(rows: DataFrame, value: str) -> DataFrame:
 
     Equal values are counted before anything is ordered, so a value that most rows share is a single row by then.
     """
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     histogram = rows.groupBy(value).agg(F.count("*").alias("_equal"))
     rows_in_all = rows.agg(F.count("*")).scalar()
     places = running_totals(histogram, [], [value], {"_up_to": F.col("_equal")}).select(

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 BLOCK_ROWS = 1_000
 
@@ -45,7 +45,8 @@ def running_totals(
     """
     ranged = rows.repartitionByRange(blocks, *key, *order) if blocks else rows.repartitionByRange(*key, *order)
     # The range bounds are sampled, so the blocks are fixed here for both readers below.
-    blocked = checkpoint(ranged.withColumns({**amounts, "_block": F.spark_partition_id(), "_whole_table": F.lit(True)}))
+    markers = {"_block": F.spark_partition_id(), "_whole_table": F.lit(True)}
+    blocked = materialize(ranged.withColumns({**amounts, **markers}), "blocks")
     key = key or ["_whole_table"]
 
     earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

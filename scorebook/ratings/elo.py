@@ -14,7 +14,7 @@ from scorebook.operators.frames import concat_frames
 from scorebook.operators.joins import lookup_join
 from scorebook.ratings.leagues import MAX_PAIRINGS_IN_TASK, rate_leagues
 from scorebook.session import sent_with_tasks
-from scorebook.workspace import checkpoint, materialize
+from scorebook.workspace import materialize
 
 INITIAL_RATING = 1500.0
 POINTS_PER_GAME = 8.0
@@ -60,7 +60,7 @@ def _follow_league(pairings: pd.DataFrame) -> pd.DataFrame:
 def _follow_with_joins(pairings: DataFrame) -> DataFrame:
     """One distributed step per week. Only the list of weeks is collected."""
     pairings = materialize(pairings.sortWithinPartitions("week_start"), "pairings")
-    ratings = checkpoint(pairings.select("team_id").distinct().withColumn("rating", F.lit(INITIAL_RATING)))
+    ratings = materialize(pairings.select("team_id").distinct().withColumn("rating", F.lit(INITIAL_RATING)))
     gain = _gain(F.col("games"), F.col("results"), F.col("rating"), F.col("opponent_rating"))
     history = []
     for (week_start,) in sorted(pairings.select("week_start").distinct().collect()):
@@ -68,7 +68,7 @@ def _follow_with_joins(pairings: DataFrame) -> DataFrame:
         week = lookup_join(week, ratings.toDF("opponent_id", "opponent_rating"), ["opponent_id"])
         week = lookup_join(week, ratings, ["team_id"])
         gains = week.groupBy("team_id").agg(F.sum("games").alias("games"), F.sum(gain).alias("gain"))
-        updated = checkpoint(
+        updated = materialize(
             ratings.join(gains, "team_id", "left").withColumn("rating", F.col("rating") + F.zeroifnull("gain"))
         )
         history.append(updated.where(F.col("games") > 0).withColumn("week_start", F.lit(week_start)).drop("gain"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import lookup_join
-from scorebook.workspace import checkpoint
+from scorebook.workspace import materialize
 
 # The largest league that one task may rate, some 40 MB.
 MAX_PAIRINGS_IN_TASK = 1_000_000
@@ -21,7 +21,7 @@ def league_components(game: DataFrame) -> DataFrame:
     sides = ("awayteamid", "hometeamid")
     # Both functions skip nulls, so a game against an unknown opponent links a team to itself.
     edges = game.select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b")).where(F.col("a").isNotNull())
-    teams = checkpoint(connected_components(checkpoint(edges.distinct())))
+    teams = materialize(connected_components(materialize(edges.distinct())))
     groups = teams.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return lookup_join(teams, groups, ["component"]).select(F.col("node").alias("team_id"), "group_id", "group_size")
 
@@ -38,9 +38,9 @@ def rate_leagues(
     A rating depends only on the team's own league. Leagues counted to be within the limit are rated
     ``in_one_task`` each, which replaces dozens of shuffles by one. All larger ones are rated ``with_joins``.
     """
-    pairings = checkpoint(pairings)
+    pairings = materialize(pairings)
     edges = pairings.where(F.col("team_id") < F.col("opponent_id")).select("team_id", "opponent_id").toDF("a", "b")
-    teams = checkpoint(
+    teams = materialize(
         connected_components(edges).toDF("team_id", "league").join(pairings.groupBy("team_id").count(), "team_id")
     )
     leagues = teams.groupBy("league").agg((F.sum("count") <= max_pairings_in_task).alias("fits"))

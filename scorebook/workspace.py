@@ -19,9 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_in_one_process(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="scorebook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="scorebook-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -30,16 +29,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute an aggregate or a loop's state once and cut its lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, label: str = "staged") -> DataFrame:
+    """Compute rows once into Parquet, for several readers or to cut a loop's lineage.
 
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into Parquet.
-
-    Unlike a checkpoint, later readers can prune its columns, and joins are planned by its true size.
+    Later joins are then planned by the rows' true size. ``DataFrame.checkpoint`` would pass on the size estimate
+    of the old plan instead, which every pass of a loop multiplies until planning stalls.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)

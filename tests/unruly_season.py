@@ -29,6 +29,7 @@ def write(folder: Path, seed: int, games: int = 150, feeds: int = 24) -> None:
     random = Random(seed)
     for kind, lines in zip(KINDS, _lines(random, [2**40 + n for n in range(games)], dirt=0.02)):
         random.shuffle(lines)
+        lines += [{**line, "gamepk": None, "snapshot": SNAPSHOTS[-1]} for line in lines[:2]]
         pq.write_table(raw_table(kind, lines), folder / f"{kind.raw_table}.parquet", row_group_size=500)
 
     texts = {path: text for number in range(feeds) for path, text in _feed(random, f"feed {number}").items()}
