@@ -1,6 +1,7 @@
 """Changing stored tables game by game. What is written grows with the games affected, not with the tables.
 
 Beside the three tables, the warehouse keeps ``game_snapshot``: the snapshot that each stored game came from.
+Other loads don't record that, so the first merge after one of them replaces every game that it lists.
 """
 
 from __future__ import annotations
@@ -8,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.frames import empty_frame
 from scorebook.plans.season import Season
 from scorebook.schemas import GAME, LINESCORE, RUNNER_PLAY, TABLES
-from scorebook.sources.warehouse import Replace, Warehouse
+from scorebook.sources.warehouse import Overwrite, Replace, Warehouse
 from scorebook.workspace import materialize
 
 GAME_SNAPSHOT = "game_snapshot"
 
 _WITHDRAWN = "withdrawn_snapshots"
+_TRACKED = "game_snapshot_is_current"
 
 
 def merge_snapshots(deliveries: Season, warehouse: Warehouse) -> DataFrame:
@@ -25,12 +28,12 @@ def merge_snapshots(deliveries: Season, warehouse: Warehouse) -> DataFrame:
     halves and plays. Anything else is ignored, so snapshots can be merged in any order and more than once.
     """
     deliveries = deliveries.where(~F.col("snapshot").isin(warehouse.progress.get(_WITHDRAWN, [])))
-    stored = warehouse.scan_or_empty(GAME_SNAPSHOT, deliveries.latest.schema).withColumnRenamed("snapshot", "stored")
+    stored = _stored_snapshots(deliveries, warehouse).withColumnRenamed("snapshot", "stored")
     action = F.when(F.col("stored").isNull(), "inserted").when(F.col("snapshot") > F.col("stored"), "replaced")
     actions = deliveries.latest.join(stored, "gamepk", "left").select("gamepk", action.alias("action"))
     changed = materialize(actions.where(F.col("action").isNotNull()), "merged-games")
-    if not (warehouse.has_table(GAME_SNAPSHOT) and changed.isEmpty()):
-        warehouse.commit(*_replacements(deliveries, changed.select("gamepk")))
+    if not (warehouse.progress.get(_TRACKED) and changed.isEmpty()):
+        _replace_games(deliveries, changed.select("gamepk"), warehouse, progress={})
     return changed
 
 
@@ -41,10 +44,10 @@ def withdraw_snapshot(season: Season, snapshot: str, warehouse: Warehouse) -> Da
     The warehouse remembers the snapshot, and later merges and withdrawals leave it out.
     """
     withdrawn = sorted({snapshot, *warehouse.progress.get(_WITHDRAWN, [])})
-    stored_from_it = warehouse.scan_or_empty(GAME_SNAPSHOT, season.latest.schema).where(F.col("snapshot") == snapshot)
+    stored_from_it = _stored_snapshots(season, warehouse).where(F.col("snapshot") == snapshot)
     games = materialize(stored_from_it.select("gamepk"), "withdrawn-games")
     remaining = season.where(~F.col("snapshot").isin(withdrawn))
-    warehouse.commit(*_replacements(remaining, games), progress={_WITHDRAWN: withdrawn})
+    _replace_games(remaining, games, warehouse, progress={_WITHDRAWN: withdrawn})
     return games
 
 
@@ -62,8 +65,19 @@ def with_child_counts(games: DataFrame, warehouse: Warehouse) -> DataFrame:
     return games
 
 
-def _replacements(season: Season, games: DataFrame) -> list[Replace]:
-    """The changes that give ``games`` the rows they have in ``season``, or none if it doesn't list them."""
+def _stored_snapshots(season: Season, warehouse: Warehouse) -> DataFrame:
+    """``game_snapshot``, unless there is none yet or the tables have been reset since."""
+    if warehouse.progress.get(_TRACKED):
+        return warehouse.scan_table(GAME_SNAPSHOT)
+    return empty_frame(warehouse.spark, season.latest.schema)
+
+
+def _replace_games(season: Season, games: DataFrame, warehouse: Warehouse, progress: dict[str, list[str]]) -> None:
+    """Give ``games`` the rows that they have in ``season``, or none if it doesn't list them, in one commit."""
     part = season.only_games(games)
-    tables = {GAME_SNAPSHOT: part.latest, **{spec.name: part.table(spec) for spec in TABLES}}
-    return [Replace(table, rows, games) for table, rows in tables.items()]
+    tracked = warehouse.progress.get(_TRACKED)
+    warehouse.commit(
+        *(Replace(spec.name, part.table(spec), games) for spec in TABLES),
+        Replace(GAME_SNAPSHOT, part.latest, games) if tracked else Overwrite(GAME_SNAPSHOT, part.latest),
+        progress={**progress, _TRACKED: True},
+    )

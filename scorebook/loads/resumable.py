@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.keys import all_of
 from scorebook.plans.season import Season
 from scorebook.schemas import GAMES, TABLES
-from scorebook.sources.warehouse import Append, Rename, Warehouse
+from scorebook.sources.warehouse import Append, Overwrite, Rename, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def resume_load(season: Season, warehouse: Warehouse, slices: int = 8, max_slice
     The first run cuts the games into ``slices`` ranges of ``gamepk``. Every table is then built range by range
     under a staging name, each slice in one commit with the load's progress, and takes its real name with its last
     slice. ``max_slices`` ends a run early, for instance to fit a maintenance window. ``season`` must hold the same
-    rows in every run.
+    rows in every run. Each slice scans the raw rows again, unless their files are ordered by ``gamepk``.
     """
     progress = warehouse.progress.get(_PROGRESS) or {
         "cuts": _choose_cuts(season, slices),
@@ -37,7 +37,9 @@ def resume_load(season: Season, warehouse: Warehouse, slices: int = 8, max_slice
     progress["runs"] += 1
     for spec, number in due:
         staging = f"{spec.name}_loading"
-        changes = [Append(staging, season.where(ranges[number]).table(spec))]
+        rows = season.where(ranges[number]).table(spec)
+        # An abandoned load may have left rows under the staging name.
+        changes = [Append(staging, rows) if number else Overwrite(staging, rows)]
         if number == len(ranges) - 1:
             changes.append(Rename(staging, spec.name))
             progress["completed_in_run"][spec.name] = progress["runs"]

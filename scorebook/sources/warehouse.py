@@ -165,10 +165,10 @@ class Warehouse:
         return self.scan_table(table) if self.has_table(table) else empty_frame(self.spark, schema)
 
     def reset_tables(self, specs: Sequence[TableSpec]) -> None:
+        """This also clears the progress marks, so that no load takes its earlier work for done."""
         version = self.version
-        state = self._state(version)
-        state["tables"].update({spec.name: _new_entry(spec.schema, spec.key) for spec in specs})
-        self._publish(version + 1, state)
+        tables = self._state(version)["tables"] | {spec.name: _new_entry(spec.schema, spec.key) for spec in specs}
+        self._publish(version + 1, {"tables": tables, "progress": {}})
 
     def append(self, batches: Mapping[str, DataFrame]) -> None:
         self.commit(*(Append(table, rows) for table, rows in batches.items()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,21 @@ def test_snapshots_merged_in_any_order_equal_a_full_build(unruly, warehouse):
     assert warehouse.version == version
 
 
+@pytest.mark.parametrize(
+    ("earlier_load", "load"),
+    [
+        (merge_snapshots, merge_snapshots),
+        (partial(resume_load, slices=2, max_slices=3), partial(resume_load, slices=1)),
+    ],
+    ids=["merge", "abandoned resumable load"],
+)
+def test_after_a_reset_a_load_starts_from_scratch(example, warehouse, earlier_load, load):
+    earlier_load(example, warehouse)
+    warehouse.reset_tables(TABLES)
+    load(example, warehouse)
+    assert [warehouse.scan_table(spec.name).count() for spec in TABLES] == [6, 10, 13]
+
+
 def test_withdrawals_equal_a_build_without_those_snapshots(unruly, warehouse):
     merge_snapshots(unruly, warehouse)
     withdrawn = [SNAPSHOTS[-1], SNAPSHOTS[2]]
