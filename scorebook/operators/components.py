@@ -1,70 +1,51 @@
-"""Connected components by randomized contraction.
+"""Connected components by alternating large-star and small-star steps.
 
-The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Every node
-merges into its neighbor with the least hash. Each such pass removes a constant share of the nodes whatever the
-shape of the graph, and uses only joins and combinable aggregates, so a hub is never gathered in one task.
+The method follows Kiveris et al., "Connected components in MapReduce and beyond" (SoCC 2014). Each step moves edges
+towards smaller nodes and never adds one, until every component is a star around its smallest node. Even a chain
+needs only a logarithmic number of steps. They use joins and combinable aggregates, so a hub is never gathered in
+one task.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup_join
-from scorebook.session import sent_with_tasks
 from scorebook.workspace import materialize
 
-# About 8 MB. Once the contracted graph is this small, further passes would be all overhead.
-MAX_EDGES_IN_TASK = 500_000
 
-
-def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every end of the undirected ``(a, b)`` edges, which are non-null integers.
 
-    ``component`` is one of the component's nodes. An edge from a node to itself just declares the node.
+    ``component`` is the component's smallest node. An edge from a node to itself just declares the node.
     """
-    merges = []
-    while not merges or edges.count() > max_edges_in_task:
-        edges, merged = _contract(edges, seed=len(merges))
-        merges.append(merged)
+    downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+    declared = materialize(downward.distinct(), "edges")
+    links = declared.where(F.col("node") != F.col("parent"))
+    while not _all_stars(links):
+        links = materialize(_small_star(_large_star(links)), "edges")
+    ends = links.union(declared.select("parent", "parent"))
+    return ends.groupBy("node").agg(F.min("parent").alias("component"))
+
 
-    components = edges.groupBy().applyInPandas(_label_small_graph, "node BIGINT, component BIGINT")
-    for merged in reversed(merges):
-        labelled = lookup_join(merged, components.withColumnRenamed("node", "parent"), ["parent"], "left")
-        components = labelled.select("node", F.coalesce("component", "parent").alias("component"))
-    return components
+def _least_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The edges left between merged nodes, and ``(node, parent)`` saying what each node was merged into."""
-    ends = F.array("a", "b")
-    merged = materialize(
-        edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        .select("node", F.explode("ends").alias("candidate"))
-        .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("parent"))
-    )
-    for end in ("a", "b"):
-        edges = lookup_join(edges, merged.toDF(end, f"parent_{end}"), [end])
-    contracted = (
-        edges.where(F.col("parent_a") != F.col("parent_b"))
-        .select(F.least("parent_a", "parent_b").alias("a"), F.greatest("parent_a", "parent_b").alias("b"))
-        .distinct()
-    )
-    return materialize(contracted), merged
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand every node's larger neighbors on to its least parent."""
+    lifted = lookup_join(links, _least_parents(links).toDF("parent", "least"), ["parent"], "left")
+    return lifted.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-@sent_with_tasks
-def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
-    parents: dict[int, int] = {}
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node, and its other parents, to its least parent."""
+    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
+    return lookup_join(links, _least_parents(links), ["node"]).select(moved, "least").toDF("node", "parent").distinct()
 
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for a, b in zip(edges["a"].tolist(), edges["b"].tolist()):
-        parents[root(a)] = root(b)
-    return pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node with a parent has no other edge."""
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "node"))
+    return ends.groupBy("node").agg(F.expr("max(has_parent) = 1 AND count(*) > 1 AS inner")).where("inner").isEmpty()

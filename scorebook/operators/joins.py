@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and that spare wide rows a shuffle."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.keys import all_of
 
+# Rows of a few numbers each; about 150 MB as a hash table.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a table with one row per key. Null matches null.
@@ -20,3 +23,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     twins = {name: f"_twin_{name}" for name in key}
     same_key = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
     return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows, and have joins broadcast it if it is small. Otherwise they shuffle."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

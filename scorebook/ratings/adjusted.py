@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.analytics.teams import team_entries
 from scorebook.operators.linear import conjugate_gradients
-from scorebook.ratings.leagues import MAX_PAIRINGS_IN_TASK, rate_leagues
 from scorebook.reports.wins import filter_game_type
-from scorebook.session import sent_with_tasks
 from scorebook.workspace import materialize
 
 # Every team is taken to have tied this many games against an average team, which anchors the ratings.
@@ -23,37 +19,13 @@ MAX_ERROR = 1e-9
 _MAX_RESIDUAL = MAX_ERROR * ANCHOR_GAMES
 
 
-def schedule_adjusted_ratings(game: DataFrame, max_pairings_in_task: int = MAX_PAIRINGS_IN_TASK) -> DataFrame:
+def schedule_adjusted_ratings(game: DataFrame) -> DataFrame:
     """Each team's regular-season ``rating``: its mean run margin plus the mean rating of its opponents."""
-    pairings = (
+    pairings = materialize(
         team_entries(filter_game_type(game))
         .groupBy("team_id", "opponent_id")
         .agg(F.count("*").alias("games"), F.sum("margin").alias("run_margin"))
     )
-    schema = "team_id BIGINT, games BIGINT, run_margin BIGINT, rating DOUBLE"
-    return rate_leagues(pairings, _solve_league, _solve_with_joins, schema, max_pairings_in_task)
-
-
-@sent_with_tasks
-def _solve_league(pairings: pd.DataFrame) -> pd.DataFrame:
-    """Conjugate gradients on one league's sparse equations, in memory."""
-    teams = pairings.groupby("team_id")[["games", "run_margin"]].sum()
-    team, opponent = teams.index.get_indexer(pairings["team_id"]), teams.index.get_indexer(pairings["opponent_id"])
-    games, diagonal = pairings["games"].to_numpy(), teams["games"].to_numpy() + ANCHOR_GAMES
-    ratings = np.full(len(teams), AVERAGE_RATING)
-    residual = teams["run_margin"].to_numpy(dtype=float)
-    direction, last_fit = np.zeros(len(teams)), np.inf
-    while np.abs(residual).max() > _MAX_RESIDUAL:
-        fit = residual @ (residual / diagonal)
-        direction = residual / diagonal + fit / last_fit * direction
-        image = diagonal * direction - np.bincount(team, weights=games * direction[opponent])
-        step_size, last_fit = fit / (direction @ image), fit
-        ratings, residual = ratings + step_size * direction, residual - step_size * image
-    return teams.assign(rating=ratings).reset_index()
-
-
-def _solve_with_joins(pairings: DataFrame) -> DataFrame:
-    pairings = materialize(pairings, "pairings")
     teams = pairings.groupBy("team_id").agg(*(F.sum(name).alias(name) for name in ("games", "run_margin")))
     equations = teams.select("team_id", F.col("games") + ANCHOR_GAMES, "run_margin").toDF("node", "diagonal", "target")
     links = pairings.select("team_id", "opponent_id", "games").toDF("node", "neighbor", "weight")

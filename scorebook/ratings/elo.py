@@ -2,67 +2,35 @@
 
 from __future__ import annotations
 
-from typing import TypeVar
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.analytics.teams import team_entries
 from scorebook.operators.frames import concat_frames
 from scorebook.operators.joins import lookup_join
-from scorebook.ratings.leagues import MAX_PAIRINGS_IN_TASK, rate_leagues
-from scorebook.session import sent_with_tasks
 from scorebook.workspace import materialize
 
 INITIAL_RATING = 1500.0
 POINTS_PER_GAME = 8.0
 TENFOLD_ODDS_GAP = 400.0
 
-Numbers = TypeVar("Numbers", Column, np.ndarray)
-
 
-def weekly_elo_ratings(game: DataFrame, max_pairings_in_task: int = MAX_PAIRINGS_IN_TASK) -> DataFrame:
+def weekly_elo_ratings(game: DataFrame) -> DataFrame:
     """Each team's rating after every Monday-to-Sunday week in which it played.
 
     All games of a week are judged by the ratings at its start, so their order within the week doesn't matter.
+    A win's result is 1 and a tie's a half. Each week is one distributed step; only the list of weeks is collected.
     """
     pairings = (
         team_entries(game.where(F.col("officialdate").isNotNull()))
         .groupBy(F.date_sub("officialdate", F.weekday("officialdate")).alias("week_start"), "team_id", "opponent_id")
         .agg(F.count("*").alias("games"), F.sum((F.signum("margin") + 1) / 2).alias("results"))
     )
-    schema = "team_id BIGINT, week_start DATE, games BIGINT, rating DOUBLE"
-    return rate_leagues(pairings, _follow_league, _follow_with_joins, schema, max_pairings_in_task)
-
-
-def _gain(games: Numbers, results: Numbers, rating: Numbers, opponent_rating: Numbers) -> Numbers:
-    """The change of rating from games against one opponent, where a win's result is 1 and a tie's a half."""
-    expected = 1 / (1 + 10 ** ((opponent_rating - rating) / TENFOLD_ODDS_GAP))
-    return POINTS_PER_GAME * (results - games * expected)
-
-
-@sent_with_tasks
-def _follow_league(pairings: pd.DataFrame) -> pd.DataFrame:
-    team_ids, team = np.unique(pairings["team_id"], return_inverse=True)
-    opponent = np.searchsorted(team_ids, pairings["opponent_id"])
-    games, results = pairings["games"].to_numpy(), pairings["results"].to_numpy()
-    ratings = np.full(len(team_ids), INITIAL_RATING)
-    rating_after = np.empty(len(pairings))
-    for _, week in sorted(pairings.groupby("week_start").indices.items()):
-        np.add.at(ratings, team[week], _gain(games[week], results[week], ratings[team[week]], ratings[opponent[week]]))
-        rating_after[week] = ratings[team[week]]
-    by_team_and_week = pairings.assign(rating=rating_after).groupby(["team_id", "week_start"], as_index=False)
-    return by_team_and_week.agg(games=("games", "sum"), rating=("rating", "first"))
-
-
-def _follow_with_joins(pairings: DataFrame) -> DataFrame:
-    """One distributed step per week. Only the list of weeks is collected."""
     pairings = materialize(pairings.sortWithinPartitions("week_start"), "pairings")
     ratings = materialize(pairings.select("team_id").distinct().withColumn("rating", F.lit(INITIAL_RATING)))
-    gain = _gain(F.col("games"), F.col("results"), F.col("rating"), F.col("opponent_rating"))
-    history = []
+    expected = 1 / (1 + 10 ** ((F.col("opponent_rating") - F.col("rating")) / TENFOLD_ODDS_GAP))
+    gain = POINTS_PER_GAME * (F.col("results") - F.col("games") * expected)
+    history = [pairings.withColumn("rating", F.lit(INITIAL_RATING)).limit(0)]
     for (week_start,) in sorted(pairings.select("week_start").distinct().collect()):
         week = pairings.where(F.col("week_start") == week_start)
         week = lookup_join(week, ratings.toDF("opponent_id", "opponent_rating"), ["opponent_id"])
@@ -71,6 +39,6 @@ def _follow_with_joins(pairings: DataFrame) -> DataFrame:
         updated = materialize(
             ratings.join(gains, "team_id", "left").withColumn("rating", F.col("rating") + F.zeroifnull("gain"))
         )
-        history.append(updated.where(F.col("games") > 0).withColumn("week_start", F.lit(week_start)).drop("gain"))
+        history.append(updated.where(F.col("games") > 0).withColumn("week_start", F.lit(week_start)))
         ratings = updated.select("team_id", "rating")
-    return concat_frames(history)
+    return concat_frames([week.select("team_id", "week_start", "games", "rating") for week in history])

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,41 +9,11 @@ from scorebook.operators.components import connected_components
 from scorebook.operators.joins import lookup_join
 from scorebook.workspace import materialize
 
-# The largest league that one task may rate, some 40 MB.
-MAX_PAIRINGS_IN_TASK = 1_000_000
-
 
 def league_components(game: DataFrame) -> DataFrame:
     """Every team with its group's smallest team id and size. Games of any type or state link their teams."""
     sides = ("awayteamid", "hometeamid")
     # Both functions skip nulls, so a game against an unknown opponent links a team to itself.
     edges = game.select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b")).where(F.col("a").isNotNull())
-    teams = materialize(connected_components(materialize(edges.distinct())))
-    groups = teams.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup_join(teams, groups, ["component"]).select(F.col("node").alias("team_id"), "group_id", "group_size")
-
-
-def rate_leagues(
-    pairings: DataFrame,
-    in_one_task: Callable[[pd.DataFrame], pd.DataFrame],
-    with_joins: Callable[[DataFrame], DataFrame],
-    schema: str,
-    max_pairings_in_task: int,
-) -> DataFrame:
-    """Rate the teams in ``pairings``, which has each ``(team_id, opponent_id)`` in both directions.
-
-    A rating depends only on the team's own league. Leagues counted to be within the limit are rated
-    ``in_one_task`` each, which replaces dozens of shuffles by one. All larger ones are rated ``with_joins``.
-    """
-    pairings = materialize(pairings)
-    edges = pairings.where(F.col("team_id") < F.col("opponent_id")).select("team_id", "opponent_id").toDF("a", "b")
-    teams = materialize(
-        connected_components(edges).toDF("team_id", "league").join(pairings.groupBy("team_id").count(), "team_id")
-    )
-    leagues = teams.groupBy("league").agg((F.sum("count") <= max_pairings_in_task).alias("fits"))
-    placed = lookup_join(pairings, lookup_join(teams.drop("count"), leagues, ["league"]), ["team_id"])
-
-    ratings = placed.where("fits").groupBy("league").applyInPandas(in_one_task, schema)
-    if leagues.where("NOT fits").isEmpty():
-        return ratings
-    return ratings.unionByName(with_joins(placed.where("NOT fits").select(*pairings.columns)))
+    teams = connected_components(edges).toDF("team_id", "group_id")
+    return lookup_join(teams, teams.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])

@@ -53,16 +53,11 @@ def test_rank_counts_treat_equal_values_alike(series):
     assert_same_rows(with_rank_counts(series, "value").drop("key", "n"), expected)
 
 
-@pytest.mark.parametrize("max_edges_in_task", [0, 1000])
-def test_components_of_a_chain_a_hub_and_a_lone_node(spark, max_edges_in_task):
-    chain, hub, lone = list(range(40)), [2**60 + n for n in range(30)], [-1]
-    edges = [*zip(chain, chain[1:]), *((hub[7], spoke) for spoke in hub), (-1, -1), (1, 0)]
-    components = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"), max_edges_in_task)
-    groups = {}
-    for node, component in rows_of(components):
-        groups.setdefault(component, []).append(node)
-    assert sorted(groups.values()) == [lone, chain, hub]
-    assert all(component in nodes for component, nodes in groups.items())
+def test_components_of_a_chain_a_hub_and_a_lone_node(spark):
+    chain, hub, lone = Random(2).sample(range(200), 200), [2**60 + n for n in range(30)], [-1]
+    edges = [*zip(chain, chain[1:]), *((hub[7], spoke) for spoke in hub), (-1, -1), (chain[1], chain[0])]
+    components = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
+    assert_same_rows(components, [(node, min(group)) for group in (lone, chain, hub) for node in group])
 
 
 def test_conjugate_gradients_match_a_direct_solution(spark):

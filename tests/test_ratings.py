@@ -1,4 +1,4 @@
-"""Ratings and expected runs against brute force. Both ways of rating a league must give the same answer."""
+"""Ratings and expected runs against brute force."""
 
 from __future__ import annotations
 
@@ -16,8 +16,6 @@ from scorebook.ratings.elo import weekly_elo_ratings
 from scorebook.ratings.leagues import league_components
 from tests.support import assert_same_rows, game, rows_of, run_sql, season_of
 
-# With a limit of 12 pairings, the small league is rated in one task and the large one with joins.
-LIMITS = [12, 10_000]
 LEAGUES = {(1, 2): 6, (-5, 10, 11, 12, 2**53 + 1, 2**53 + 2): 60}
 UNCOUNTED = [game(900, (1, 3), (1, 0)), game(901, (1, None), (10, 2)), game(902, (None, 1), (77, 2))]
 
@@ -48,8 +46,7 @@ def test_any_game_links_its_teams(games):
     assert_same_rows(league_components(games), [*linked, (77, 77, 1)])
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_adjusted_ratings_solve_their_equations(games, results, limit):
+def test_adjusted_ratings_solve_their_equations(games, results):
     teams = [team for league in LEAGUES for team in league]
     meetings, margins = np.zeros((len(teams), len(teams))), np.zeros(len(teams))
     for _, team, opponent, margin in from_both_sides(results):
@@ -57,11 +54,10 @@ def test_adjusted_ratings_solve_their_equations(games, results, limit):
         margins[teams.index(team)] += margin
     played = meetings.sum(axis=1)
     ratings = np.linalg.solve(np.diag(played + 10) - meetings, margins + 1000)
-    assert_same_rows(schedule_adjusted_ratings(games, limit), zip(teams, played, margins, ratings))
+    assert_same_rows(schedule_adjusted_ratings(games), zip(teams, played, margins, ratings))
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_elo_ratings_equal_a_week_by_week_tally(games, results, limit):
+def test_elo_ratings_equal_a_week_by_week_tally(games, results):
     ratings, expected = defaultdict(lambda: 1500.0), []
     for monday, week in groupby(sorted(from_both_sides(results)), lambda x: x[0] - timedelta(days=x[0].weekday())):
         surprises = defaultdict(list)
@@ -71,7 +67,7 @@ def test_elo_ratings_equal_a_week_by_week_tally(games, results, limit):
         for team, of_team in surprises.items():
             ratings[team] += 8 * sum(of_team)
             expected.append((team, monday, len(of_team), ratings[team]))
-    assert_same_rows(weekly_elo_ratings(games, limit), expected)
+    assert_same_rows(weekly_elo_ratings(games), expected)
 
 
 def test_expected_runs_are_the_fixed_point_of_each_teams_at_bats(spark, unruly_dir):
