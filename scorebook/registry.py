@@ -3,24 +3,34 @@
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
-import scorebook
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+SEASON_PACKAGES = (
+    "analytics",
+    "history",
+    "loads",
+    "models",
+    "plans",
+    "quality",
+    "ratings",
+    "reports",
+    "sketches",
+    "sources",
+    "steps",
+    "streaming",
+)
+
 
 @cache
 def all_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module."""
-    packages = (found.name for found in pkgutil.iter_modules(scorebook.__path__, "scorebook.") if found.ispkg)
-    modules = (import_module(f"{package}.queries") for package in packages if find_spec(f"{package}.queries"))
+    """The public functions of every season package's ``queries`` module."""
+    modules = (import_module(f"scorebook.{package}.queries") for package in SEASON_PACKAGES)
     return {
         name: function
         for module in modules

@@ -32,7 +32,7 @@ def stored_path(file_path: str) -> str:
 @sent_with_tasks
 def list_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace each folder among the entries by its contents. Paths are relative to ``root``."""
-    files, base = _open(root)
+    files, base = open_location(root)
     for batch in batches:
         found = []
         for entry in batch.to_pylist():
@@ -50,7 +50,7 @@ def list_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool)
 @sent_with_tasks
 def write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Write ``(file_path, content)`` rows below ``root`` and report how many. Retried tasks do no harm."""
-    files, base = _open(root)
+    files, base = open_location(root)
     for batch in batches:
         for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             path = f"{base}/{stored_path(file_path)}"
@@ -63,7 +63,7 @@ def write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def open_location(root: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a location as Hadoop spells it."""
     files, base = fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", root), safe=":/@"))
     return files, base.rstrip("/")
