@@ -7,28 +7,30 @@ import inspect
 import logging
 import os
 import re
+import time
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.loads.feeds import feed_to_reports, load_feeds
-from scorebook.loads.full import BatchRejected, load_season, load_with_quarantine
-from scorebook.loads.incremental import merge_snapshots, withdraw_snapshot
+from scorebook.loads.feeds import SKIPPED_INPUTS, feed_to_reports, load_feeds, run_load
+from scorebook.loads.full import BatchRejected, require_games
+from scorebook.loads.incremental import UnknownSnapshots, audit_and_backfill, merge_snapshots, withdraw_snapshot
 from scorebook.plans.feed_season import feed_season
+from scorebook.plans.season import Season
 from scorebook.quality.files import check_csv_types, header_drift, skipped_inputs
-from scorebook.quality.stored import table_sizes
 from scorebook.registry import all_queries
 from scorebook.reports.publish import publish_reports, read_reports
 from scorebook.schemas import TABLES
 from scorebook.session import build_session
 from scorebook.sources.catalog import CatalogDatabase
 from scorebook.sources.database import Database, DatabaseUnavailable
-from scorebook.sources.folders import FolderFeed
+from scorebook.sources.folders import FolderFeed, open_folders
 from scorebook.sources.target import Target, register_views
-from scorebook.sources.warehouse import Warehouse
-from scorebook.streaming.arrivals import csv_arrivals
-from scorebook.streaming.files import ingest_files
+from scorebook.sources.warehouse import Warehouse, new_warehouse
+from scorebook.streaming.arrivals import CsvArrivals
+from scorebook.streaming.files import ingest_folders
 from scorebook.streaming.live_tables import LIVE_TABLES
 from scorebook.streaming.settled import settled_games
 
@@ -48,13 +50,11 @@ def reset(spark: SparkSession, options: Options) -> None:
 
 def load(spark: SparkSession, options: Options) -> None:
     """Load CSV folders into the three tables. Without a quarantine, one invalid row rejects the whole load."""
-    target, feed = _target(spark, options), _feed(spark, options)
-    _show("Skipped", skipped_inputs(feed).groupBy("kind", "reason").count(), options)
-    if options.quarantine:
-        load_with_quarantine(feed_season(feed), target, Warehouse(spark, options.quarantine))
-    else:
-        load_season(feed_season(feed), target)
-    _show("Stored", table_sizes(target), options)
+    target, folder = _target(spark, options), options.quarantine or options.warehouse
+    records = Warehouse(spark, folder) if folder else new_warehouse(spark, "load")
+    summary = run_load(_feed(spark, options), target, records, strict=not options.quarantine)
+    _show("Skipped", records.scan_table(SKIPPED_INPUTS).groupBy("kind", "reason").count(), options)
+    _show(f"Stored, as recorded in {records.root}", summary, options)
 
 
 def load_each(spark: SparkSession, options: Options) -> None:
@@ -79,29 +79,36 @@ def sql(spark: SparkSession, options: Options) -> None:
 
 
 def sql_file(spark: SparkSession, options: Options) -> None:
-    """Run and print a file of SQL statements, each of which ends a line with a semicolon."""
+    """Run a file of SQL statements, each of which ends a line with a semicolon. Results are numbered from 1."""
     register_views(_target(spark, options), TABLES)
-    for statement in re.split(r"(?m);[ \t]*$", options.file.read_text(encoding="utf-8")):
-        if re.sub(r"--.*", "", statement).strip():
-            _show(statement.strip(), spark.sql(statement), options)
+    pieces = re.split(r"(?m);[ \t]*$", options.file.read_text(encoding="utf-8"))
+    statements = (piece.strip() for piece in pieces if re.sub(r"--.*", "", piece).strip())
+    for number, statement in enumerate(statements, start=1):
+        print(statement)
+        _deliver(spark.sql(statement), options, f"/statement_{number}")
 
 
 def merge(spark: SparkSession, options: Options) -> None:
     """Merge new snapshots into the stored tables."""
-    deliveries = feed_season(_feed(spark, options), since=options.since)
+    deliveries = feed_season(_feed(spark, options).since(options.since))
     changed = merge_snapshots(deliveries, Warehouse(spark, options.warehouse))
     _show("Games", changed.groupBy("action").count(), options)
 
 
 def withdraw(spark: SparkSession, options: Options) -> None:
-    """Take a merged snapshot back out of the stored tables."""
-    games = withdraw_snapshot(feed_season(_feed(spark, options)), options.snapshot, Warehouse(spark, options.warehouse))
+    """Take a snapshot back out of the stored tables."""
+    games = withdraw_snapshot(_whole_season(spark, options), options.snapshot, Warehouse(spark, options.warehouse))
     _show("Games restored or deleted", games, options)
 
 
+def backfill(spark: SparkSession, options: Options) -> None:
+    """Compare the stored tables with all delivered files, and rebuild the games that differ."""
+    _show("Repaired", audit_and_backfill(_whole_season(spark, options), Warehouse(spark, options.warehouse)), options)
+
+
 def audit(spark: SparkSession, options: Options) -> None:
     """Show what is wrong with the delivered files, without loading them."""
-    feed = _feed(spark, options)
+    feed = _feed(spark, options).fetched()
     _show("Skipped files and games", skipped_inputs(feed), options)
     _show("Unusual headers", header_drift(feed), options)
     _show("Unconvertible values", check_csv_types(feed), options)
@@ -109,14 +116,12 @@ def audit(spark: SparkSession, options: Options) -> None:
 
 def ingest(spark: SparkSession, options: Options) -> None:
     """Append arriving CSV files to the three raw tables, each file exactly once."""
-    files = _feed(spark, options).arriving_files()
-    ingest_files(files, Warehouse(spark, options.warehouse), options.every).awaitTermination()
+    _keep_up(spark, options, ingest_folders)
 
 
 def follow(spark: SparkSession, options: Options) -> None:
     """Keep a live table current as CSV files arrive."""
-    arrivals = csv_arrivals(_feed(spark, options))
-    _FOLLOWABLE[options.table].follow(arrivals, Warehouse(spark, options.warehouse), options.every).awaitTermination()
+    _keep_up(spark, options, lambda feed, warehouse: _FOLLOWABLE[options.table].follow(CsvArrivals(feed), warehouse))
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -146,11 +151,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(report, _target_options, _reports_option)
     add(run, _feed_options, _warehouse_option, _reports_option)
     add(sql, _target_options, _result_option).add_argument("statement")
-    add(sql_file, _target_options).add_argument("file", type=Path)
+    add(sql_file, _target_options, _result_option).add_argument("file", type=Path)
     add(merge, _feed_options, _warehouse_option).add_argument(
         "--since", default="", metavar="SNAPSHOT", help="don't read the snapshots before this one"
     )
     add(withdraw, _feed_options, _warehouse_option).add_argument("snapshot", help="the name of its dated folder")
+    add(backfill, _feed_options, _warehouse_option)
     add(audit, _feed_options)
     add(ingest, _feed_options, _warehouse_option, _interval_option)
     add(follow, _feed_options, _warehouse_option, _interval_option).add_argument("table", choices=_FOLLOWABLE)
@@ -164,20 +170,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if the data was rejected or the database is unusable."""
+    """Run one command and return the exit status: 1 if the data was rejected or the target is unusable."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (BatchRejected, DatabaseUnavailable) as error:
+    except (BatchRejected, DatabaseUnavailable, UnknownSnapshots) as error:
         log.error("Nothing was loaded: %s", error)
         return 1
     return 0
 
 
 def _feed_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("root", help="the folder that holds one folder per feed")
+    parser.add_argument("root", help="the folder that holds one folder per feed, or one feed's own folder")
     parser.add_argument("--feed", action="append", default=[], help="read only this feed; may be repeated")
 
 
@@ -201,11 +207,26 @@ def _result_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _interval_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
+    parser.add_argument("--every", type=float, metavar="SECONDS", help="keep running, and look for files this often")
 
 
 def _feed(spark: SparkSession, options: Options) -> FolderFeed:
-    return FolderFeed(spark, options.root, options.feed)
+    return open_folders(spark, options.root, options.feed)
+
+
+def _whole_season(spark: SparkSession, options: Options) -> Season:
+    """For commands that delete the stored games that the feeds don't have, so that a wrong root must not pass."""
+    season = feed_season(_feed(spark, options))
+    require_games(season)
+    return season
+
+
+def _keep_up(spark: SparkSession, options: Options, start: Callable[[FolderFeed, Warehouse], StreamingQuery]) -> None:
+    while True:
+        start(_feed(spark, options), Warehouse(spark, options.warehouse)).awaitTermination()
+        if options.every is None:
+            return
+        time.sleep(options.every)
 
 
 def _target(spark: SparkSession, options: Options) -> Target:
@@ -220,9 +241,9 @@ def _target(spark: SparkSession, options: Options) -> Target:
     return database
 
 
-def _deliver(rows: DataFrame, options: Options) -> None:
+def _deliver(rows: DataFrame, options: Options, subfolder: str = "") -> None:
     if options.output:
-        rows.write.parquet(options.output)
+        rows.write.parquet(options.output + subfolder)
     else:
         rows.show(options.show, truncate=False)
 

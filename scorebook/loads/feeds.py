@@ -2,25 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.loads.full import load_with_quarantine
-from scorebook.operators.constraints import Rule, count_violations, row_rules
-from scorebook.operators.frames import concat_labelled
+from scorebook.loads.full import load_season, load_with_quarantine, quarantine_table
+from scorebook.operators.constraints import UNCONVERTED, checkable, count_violations, row_rules
+from scorebook.operators.frames import concat_frames, concat_labelled
 from scorebook.plans.feed_season import feed_season
 from scorebook.plans.season import Season
-from scorebook.quality.files import skipped_files
+from scorebook.quality.files import skipped_files, skipped_inputs
+from scorebook.quality.stored import table_sizes
 from scorebook.quality.tables import key_problems
 from scorebook.reports.publish import publish_reports
 from scorebook.schemas import GAMES, TABLES, TableSpec
 from scorebook.session import run_together
 from scorebook.sources.feed import Feed
+from scorebook.sources.target import Target
 from scorebook.sources.warehouse import Append, Overwrite, Warehouse
 from scorebook.workspace import materialize
 
 FEED_TABLES = tuple(spec.per_feed() for spec in TABLES)
 SKIPPED_FILES = "skipped_files"
+SKIPPED_INPUTS = "skipped_inputs"
+LOAD_SUMMARY = "load_summary"
+
+
+def run_load(feed: Feed, target: Target, records: Warehouse, strict: bool = True) -> DataFrame:
+    """Load the pooled feeds, and return the ``load_summary`` that is stored in ``records`` with ``skipped_inputs``.
+
+    A strict load appends, and one invalid or unconvertible value rejects it. Any other recreates the tables and puts
+    such rows in the quarantine of ``records``. If no game is found, either raises before it touches a table. The
+    summary has each table's stored size, the ``games_found``, and its ``quarantined_rows`` and ``skipped_inputs``.
+    """
+    feed = feed.fetched()
+    season = feed_season(feed)
+    skipped = records.store(SKIPPED_INPUTS, skipped_inputs(feed, season))
+    if strict:
+        load_season(season, target)
+    else:
+        load_with_quarantine(season, target, records)
+
+    def count(rows: DataFrame) -> Column:
+        return F.lit(rows.count()).cast("long")
+
+    def by_table(rows_of: Callable[[TableSpec], DataFrame]) -> Column:
+        return F.coalesce(*(F.when(F.col("table_name") == spec.name, count(rows_of(spec))) for spec in TABLES))
+
+    quarantined = F.lit(0).cast("long") if strict else by_table(lambda spec: records.scan_table(quarantine_table(spec)))
+    counts = {
+        "games_found": count(season.latest),
+        "quarantined_rows": quarantined,
+        "skipped_inputs": by_table(lambda spec: skipped.where(F.col("kind") == spec.source.name)),
+    }
+    return records.store(LOAD_SUMMARY, table_sizes(target).withColumns(counts))
 
 
 def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
@@ -29,13 +66,19 @@ def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
     A feed's tables load in order, each whole or not at all, and the first to be rejected ends that feed's run.
     Besides the tables, the warehouse receives ``skipped_files`` and ``rejections``, the broken rules of each
     rejected table. Returns the stored ``load_report``: per feed and table, its status, the games found and the
-    rows read back.
+    rows read back. If no feed lists a game, the three tables stay as they are.
     """
+    feed = feed.fetched()
+    season = feed_season(feed, per_feed=True)
+    jobs = [partial(_stage_and_check, season, spec) for spec in FEED_TABLES]
+    jobs.append(lambda: warehouse.store(SKIPPED_FILES, skipped_files(feed, season)))
+    *checked, skipped = run_together(feed.spark, lambda job: job(), jobs).values()
+    built = {spec: rows for spec, (rows, _) in zip(FEED_TABLES, checked)}
+    violations = concat_frames(broken for _, broken in checked)
+    runs = materialize(_feed_runs(season, skipped, violations), "feed-runs")
+    if runs.where(F.col("games_found") > 0).isEmpty():
+        return warehouse.store("load_report", _load_report(runs, built))
     warehouse.reset_tables(FEED_TABLES)
-    season = _read_feeds(feed, warehouse, per_feed=True)
-    built = run_together(feed.spark, lambda spec: _stage_table(season, spec), FEED_TABLES)
-    violations = materialize(_violations(season, built), "violations")
-    runs = materialize(_feed_runs(season, warehouse.scan_table(SKIPPED_FILES), violations), "feed-runs")
 
     def accepted(step: int, spec: TableSpec) -> DataFrame:
         return built[spec].join(runs.where(F.col("tables_loaded") > step), "feed", "left_semi")
@@ -45,42 +88,33 @@ def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
         *(Append(spec.name, accepted(step, spec)) for step, spec in enumerate(FEED_TABLES)),
         Overwrite("rejections", rejections.drop("step")),
     )
-    return warehouse.store("load_report", _load_report(runs, warehouse))
+    stored = {spec: warehouse.scan_table(spec.name) for spec in FEED_TABLES}
+    return warehouse.store("load_report", _load_report(runs, stored))
 
 
 def feed_to_reports(feed: Feed, warehouse: Warehouse, output_folder: str) -> Warehouse:
-    """Reset the tables, load the pooled feeds with a quarantine for invalid rows, and publish the six reports."""
-    load_with_quarantine(_read_feeds(feed, warehouse, per_feed=False), warehouse, quarantine=warehouse)
-    return publish_reports(warehouse, output_folder)
-
+    """Reset the tables, load the pooled feeds with a quarantine for invalid rows, and publish the six reports.
 
-def _read_feeds(feed: Feed, warehouse: Warehouse, per_feed: bool) -> Season:
-    """Stage the rows of the usable files while recording the others."""
-    jobs = {
-        "stage": lambda: feed_season(feed, per_feed),
-        "record": lambda: warehouse.store(SKIPPED_FILES, skipped_files(feed)),
-    }
-    return run_together(feed.spark, lambda job: jobs[job](), jobs)["stage"]
-
-
-def _stage_table(season: Season, spec: TableSpec) -> DataFrame:
-    return materialize(season.build(spec).select(*spec.columns, "unconverted"), spec.name)
-
-
-def _violations(season: Season, built: dict[TableSpec, DataFrame]) -> DataFrame:
-    """Each rule that a feed's rows break in a table, where ``step`` is the table's place in the load order."""
+    Unlike :func:`run_load`, this takes an unconvertible value for a blank. It too raises if no game is found.
+    """
+    feed = feed.fetched()
+    season = feed_season(feed)
+    warehouse.store(SKIPPED_FILES, skipped_files(feed, season))
+    load_with_quarantine(Season(lambda kind: season.raw(kind).drop(UNCONVERTED)), warehouse, quarantine=warehouse)
+    return publish_reports(warehouse, output_folder)
 
-    def of_table(step: int, spec: TableSpec) -> DataFrame:
-        rules = [*row_rules(spec), Rule("any", "type", "unconverted")]
-        keys = key_problems(season, spec).groupBy("feed", F.col("problem").alias("rule_name"))
-        return (
-            count_violations(built[spec], rules, by=["feed"])
-            .unionByName(keys.agg(F.lit("key").alias("column_name"), F.sum("row_count").alias("violations")))
-            .where(F.col("violations") > 0)
-            .withColumn("step", F.lit(step))
-        )
 
-    return concat_labelled("table_name", {spec.name: of_table(step, spec) for step, spec in enumerate(built)})
+def _stage_and_check(season: Season, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """A table's rows, and each rule that a feed's rows break, where ``step`` is the table's place in the load order."""
+    rows = materialize(checkable(season.build(spec), spec), spec.name)
+    keys = key_problems(season, spec).groupBy("feed", F.col("problem").alias("rule_name"))
+    violations = (
+        count_violations(rows, row_rules(rows, spec), by=["feed"])
+        .unionByName(keys.agg(F.lit("key").alias("column_name"), F.sum("row_count").alias("violations")))
+        .where(F.col("violations") > 0)
+        .withColumns({"table_name": F.lit(spec.name), "step": F.lit(FEED_TABLES.index(spec))})
+    )
+    return rows, materialize(violations, "violations")
 
 
 def _feed_runs(season: Season, skipped: DataFrame, violations: DataFrame) -> DataFrame:
@@ -97,9 +131,9 @@ def _feed_runs(season: Season, skipped: DataFrame, violations: DataFrame) -> Dat
     )
 
 
-def _load_report(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
-    names = [spec.name for spec in FEED_TABLES]
-    stored = concat_labelled("table_name", {name: warehouse.scan_table(name).select("feed") for name in names})
+def _load_report(runs: DataFrame, tables: dict[TableSpec, DataFrame]) -> DataFrame:
+    names = [spec.name for spec in tables]
+    stored = concat_labelled("table_name", {spec.name: rows.select("feed") for spec, rows in tables.items()})
     step, tables_loaded = F.col("step"), F.col("tables_loaded")
     status = (
         F.when(step < tables_loaded, "loaded")

@@ -1,7 +1,8 @@
-"""Changing stored tables game by game. What is written grows with the games affected, not with the tables.
+"""Changing stored tables game by game. Only the days that those games' snapshots name are read and rewritten.
 
-Beside the three tables, the warehouse keeps ``game_snapshot``: the snapshot that each stored game came from.
-Other loads don't record that, so the first merge after one of them replaces every game that it lists.
+Every load into a warehouse records ``game_snapshot``, the snapshot that each game came from. A full load writes plain
+tables, which the first change files by day; a warehouse that was filled by merging is filed so from the start.
+Changes don't validate rows.
 """
 
 from __future__ import annotations
@@ -9,46 +10,92 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.frames import empty_frame
+from scorebook.operators.frames import concat_labelled
+from scorebook.operators.joins import lookup_join
 from scorebook.plans.season import Season
-from scorebook.schemas import GAME, LINESCORE, RUNNER_PLAY, TABLES
-from scorebook.sources.warehouse import Overwrite, Replace, Warehouse
+from scorebook.quality.stored import audit_tables, row_differences
+from scorebook.schemas import GAME, GAME_SNAPSHOT, LINESCORE, RUNNER_PLAY, TABLES, TableSpec
+from scorebook.sources.partitions import (
+    UNDATED,
+    day_partition,
+    hash_partition,
+    partitions_of,
+    record_snapshots,
+    replace_games,
+    with_stored_snapshots,
+)
+from scorebook.sources.target import create_missing_tables
+from scorebook.sources.warehouse import PARTITION, Overwrite, Warehouse
 from scorebook.workspace import materialize
 
-GAME_SNAPSHOT = "game_snapshot"
+AUDIT_DIFFERENCES = "audit_differences"
 
 _WITHDRAWN = "withdrawn_snapshots"
-_TRACKED = "game_snapshot_is_current"
+_TABLE_NAMES = [spec.name for spec in TABLES]
+
+
+class UnknownSnapshots(LookupError):
+    """The warehouse holds games, but no record of the snapshots that they came from."""
 
 
 def merge_snapshots(deliveries: Season, warehouse: Warehouse) -> DataFrame:
-    """Merge whole snapshots into the tables, and return ``(gamepk, action)`` for the games that changed.
+    """Merge whole delivered files into the tables, and return ``(gamepk, action)`` for the games that changed.
 
     A new game is ``inserted``. A game listed by a later snapshot than the stored one is ``replaced`` with all its
-    halves and plays. Anything else is ignored, so snapshots can be merged in any order and more than once.
+    halves and plays. A game is ``amended`` if a file of its stored snapshot comes late, or comes again with other
+    rows. Anything else is ignored, so snapshots can be merged in any order and more than once.
     """
-    deliveries = deliveries.where(~F.col("snapshot").isin(warehouse.progress.get(_WITHDRAWN, [])))
-    stored = _stored_snapshots(deliveries, warehouse).withColumnRenamed("snapshot", "stored")
-    action = F.when(F.col("stored").isNull(), "inserted").when(F.col("snapshot") > F.col("stored"), "replaced")
-    actions = deliveries.latest.join(stored, "gamepk", "left").select("gamepk", action.alias("action"))
-    changed = materialize(actions.where(F.col("action").isNotNull()), "merged-games")
-    if not (warehouse.progress.get(_TRACKED) and changed.isEmpty()):
-        _replace_games(deliveries, changed.select("gamepk"), warehouse, progress={})
-    return changed
+    _prepare(warehouse)
+    deliveries = _without_withdrawn(deliveries, warehouse)
+    keys = {spec.name: deliveries.raw(spec.source).select("gamepk", "snapshot") for spec in TABLES}
+    sent = materialize(concat_labelled("table_name", keys).dropna().distinct(), "delivered-games")
+    sent = materialize(with_stored_snapshots(sent, warehouse), "delivered-games")
+
+    is_newer = F.col("stored").isNull() | (F.col("snapshot") > F.col("stored"))
+    listings = sent.where((F.col("table_name") == GAME.name) & is_newer)
+    relisted = _in_all_tables(listings.groupBy("gamepk", "stored").agg(F.max("snapshot").alias("snapshot")))
+    amended = _amended(sent.where(F.col("snapshot") == F.col("stored")), deliveries, warehouse)
+    changes = _apply(relisted.unionByName(amended), deliveries, warehouse)
+
+    action = F.when(F.col("stored").isNull(), "inserted").when(is_newer, "replaced").otherwise("amended")
+    return changes.select("gamepk", action.alias("action")).distinct()
 
 
 def withdraw_snapshot(season: Season, snapshot: str, warehouse: Warehouse) -> DataFrame:
     """Take a snapshot back out of the tables, and return the ``gamepk`` of each game that was stored from it.
 
     Those games fall back to their latest other snapshot in ``season``, or are deleted if they have none.
-    The warehouse remembers the snapshot, and later merges and withdrawals leave it out.
+    The warehouse remembers the snapshot, and later merges, withdrawals and repairs leave it out.
     """
+    _prepare(warehouse)
     withdrawn = sorted({snapshot, *warehouse.progress.get(_WITHDRAWN, [])})
-    stored_from_it = _stored_snapshots(season, warehouse).where(F.col("snapshot") == snapshot)
-    games = materialize(stored_from_it.select("gamepk"), "withdrawn-games")
     remaining = season.where(~F.col("snapshot").isin(withdrawn))
-    _replace_games(remaining, games, warehouse, progress={_WITHDRAWN: withdrawn})
-    return games
+    games = warehouse.scan_table(GAME_SNAPSHOT).toDF("gamepk", "stored").where(F.col("stored") == snapshot)
+    fallen_back = _in_all_tables(games.join(remaining.latest, "gamepk", "left"))
+    return _apply(fallen_back, remaining, warehouse, {_WITHDRAWN: withdrawn}).select("gamepk").distinct()
+
+
+def audit_and_backfill(season: Season, warehouse: Warehouse) -> DataFrame:
+    """Compare the tables with a build from the whole season, and rebuild only the games that differ.
+
+    The differences, as :func:`audit_tables` gives them, are stored in ``audit_differences`` before the repair, and
+    returned. If there are none, nothing is written. The tables may have been loaded in any way.
+    """
+    season = _without_withdrawn(season, warehouse)
+    differences = materialize(audit_tables(season, warehouse), "differences")
+    if differences.isEmpty():
+        return differences
+    differences = warehouse.store(AUDIT_DIFFERENCES, differences)
+
+    if not warehouse.has_table(GAME_SNAPSHOT):
+        warehouse.store(GAME_SNAPSHOT, season.latest)
+    stored = warehouse.scan_table(GAME_SNAPSHOT).toDF("gamepk", "stored")
+    games = materialize(season.latest.join(stored, "gamepk", "full"), "audited-games")
+    differing = lookup_join(differences.select("gamepk", "table_name"), games, ["gamepk"], "left")
+    # A game that was listed again without a change keeps its rows, but they move to the new snapshot's day.
+    relisted = _in_all_tables(games.where(~F.col("snapshot").eqNullSafe(F.col("stored"))))
+    _apply(differing.unionByName(relisted).distinct(), season, warehouse)
+    return differences
 
 
 def stored_games(warehouse: Warehouse) -> DataFrame:
@@ -65,19 +112,74 @@ def with_child_counts(games: DataFrame, warehouse: Warehouse) -> DataFrame:
     return games
 
 
-def _stored_snapshots(season: Season, warehouse: Warehouse) -> DataFrame:
-    """``game_snapshot``, unless there is none yet or the tables have been reset since."""
-    if warehouse.progress.get(_TRACKED):
-        return warehouse.scan_table(GAME_SNAPSHOT)
-    return empty_frame(warehouse.spark, season.latest.schema)
+def _prepare(warehouse: Warehouse) -> None:
+    """Make sure that the three tables and ``game_snapshot`` exist."""
+    create_missing_tables(warehouse, TABLES)
+    if not warehouse.has_table(GAME_SNAPSHOT):
+        games = warehouse.scan_table(GAME.name)
+        if not games.isEmpty():
+            raise UnknownSnapshots(f"{warehouse.root} has no {GAME_SNAPSHOT} table; load it from a season again.")
+        no_games = games.select("gamepk", F.lit("").alias("snapshot"), F.lit("").alias(PARTITION))
+        warehouse.commit(Overwrite(GAME_SNAPSHOT, no_games))
+
 
+def _without_withdrawn(season: Season, warehouse: Warehouse) -> Season:
+    return season.where(~F.col("snapshot").isin(warehouse.progress.get(_WITHDRAWN, [])))
 
-def _replace_games(season: Season, games: DataFrame, warehouse: Warehouse, progress: dict[str, list[str]]) -> None:
-    """Give ``games`` the rows that they have in ``season``, or none if it doesn't list them, in one commit."""
-    part = season.only_games(games)
-    tracked = warehouse.progress.get(_TRACKED)
+
+def _in_all_tables(games: DataFrame) -> DataFrame:
+    return games.withColumn("table_name", F.explode(F.lit(_TABLE_NAMES)))
+
+
+def _amended(resent: DataFrame, deliveries: Season, warehouse: Warehouse) -> DataFrame:
+    """Of the tables and games that were sent again under their stored snapshot, those whose rows now differ."""
+    days = partitions_of(resent, day_partition())
+    if not days:
+        return resent
+
+    def differences(spec: TableSpec) -> DataFrame:
+        games = resent.where(F.col("table_name") == spec.name)
+        stored = lookup_join(warehouse.scan_partitions(spec.name, days), games.select("gamepk"), ["gamepk"], "semi")
+        return row_differences(stored, deliveries.as_of(games).table(spec), spec)
+
+    differing = concat_labelled("table_name", {spec.name: differences(spec) for spec in TABLES})
+    return resent.join(differing, ["table_name", "gamepk"], "semi")
+
+
+def _apply(
+    changes: DataFrame, season: Season, warehouse: Warehouse, progress: dict[str, list[str]] | None = None
+) -> DataFrame:
+    """Carry out ``(table_name, gamepk, stored, snapshot)`` changes in one commit, and return them.
+
+    In that table the game loses its rows of the ``stored`` snapshot, and gets those that ``season`` has for the other.
+    """
+    changes = materialize(changes, "changes")
+    if changes.isEmpty() and not progress:
+        return changes
+    _file_by_day(warehouse)
+
+    def replacement(spec: TableSpec) -> Overwrite:
+        games = changes.where(F.col("table_name") == spec.name)
+        rows = season.as_of(games).build(spec).select(*spec.columns, day_partition().alias(PARTITION))
+        days = partitions_of(games, day_partition("stored"), day_partition("snapshot"))
+        return replace_games(warehouse, spec.name, games, rows, days)
+
+    snapshots = record_snapshots(changes.where(F.col("table_name") == GAME.name), warehouse)
+    warehouse.commit(*map(replacement, TABLES), snapshots, progress=progress)
+    return changes
+
+
+def _file_by_day(warehouse: Warehouse) -> None:
+    """Partition the tables, unless they are so already."""
+    if all(map(warehouse.is_partitioned, [*_TABLE_NAMES, GAME_SNAPSHOT])):
+        return
+    snapshots = warehouse.scan_table(GAME_SNAPSHOT)
+    days = snapshots.select("gamepk", day_partition().alias(PARTITION))
+    undated = {PARTITION: F.coalesce(PARTITION, F.lit(UNDATED))}
     warehouse.commit(
-        *(Replace(spec.name, part.table(spec), games) for spec in TABLES),
-        Replace(GAME_SNAPSHOT, part.latest, games) if tracked else Overwrite(GAME_SNAPSHOT, part.latest),
-        progress={**progress, _TRACKED: True},
+        *(
+            Overwrite(table, lookup_join(warehouse.scan_table(table), days, ["gamepk"], "left").withColumns(undated))
+            for table in _TABLE_NAMES
+        ),
+        Overwrite(GAME_SNAPSHOT, snapshots.withColumn(PARTITION, hash_partition("gamepk"))),
     )

@@ -9,18 +9,25 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorebook.loads import batches, feeds, full, incremental, resumable, sample
-from scorebook.operators.frames import concat_labelled
-from scorebook.plans.feed_season import feed_season
+from scorebook.loads.punctuality import punctual_rows
+from scorebook.operators.frames import concat_labelled, empty_frame
 from scorebook.quality.stored import column_census, table_sizes
 from scorebook.reports.publish import report_digest
 from scorebook.schemas import GAME, GAMES, TABLES
 from scorebook.sources.database import configured_database
-from scorebook.sources.raw_tables import read_raw, read_season, restore_folders
+from scorebook.sources.raw_tables import read_deliveries, read_raw, read_season, restore_folders
 from scorebook.sources.warehouse import Warehouse, new_warehouse
 from scorebook.workspace import materialize, new_folder
 
+_REPORT_DIGEST = "report STRING, place INT, subject_id BIGINT, subject_name STRING, amount DOUBLE"
+_LOAD_SUMMARY = """
+    table_name STRING, row_count BIGINT, games BIGINT, column_count INT,
+    games_found BIGINT, quarantined_rows BIGINT, skipped_inputs BIGINT
+"""
+
 
 def load_feed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each feed's CSV folders strictly, and report every table's status and stored rows."""
@@ -29,16 +36,21 @@ def load_feed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the valid rows of all feeds' CSV folders, and count the rows and games stored in each table."""
+    """Load the valid rows of all feeds' CSV folders, and count what was found, stored, quarantined and skipped."""
     warehouse = new_warehouse(spark, "tables")
-    full.load_with_quarantine(feed_season(restore_folders(spark, data_dir)), warehouse, quarantine=warehouse)
-    return table_sizes(warehouse)
+    try:
+        return feeds.run_load(restore_folders(spark, data_dir), warehouse, records=warehouse, strict=False)
+    except full.NoGamesFound:
+        return empty_frame(spark, StructType.fromDDL(_LOAD_SUMMARY))
 
 
 def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from all feeds' CSV folders to the six published reports, and list every report's rows."""
     feed = restore_folders(spark, data_dir)
-    return report_digest(feeds.feed_to_reports(feed, new_warehouse(spark, "tables"), new_folder(spark, "reports")))
+    try:
+        return report_digest(feeds.feed_to_reports(feed, new_warehouse(spark, "tables"), new_folder(spark, "reports")))
+    except full.NoGamesFound:
+        return empty_frame(spark, StructType.fromDDL(_REPORT_DIGEST))
 
 
 def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +113,18 @@ def withdraw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.join(restored, "gamepk", "left").fillna({"action": "deleted", "halves": 0, "plays": 0})
 
 
+def audit_and_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows that arrived within two days, then find and repair the games that late rows have changed."""
+    season = read_season(spark, data_dir)
+    warehouse = new_warehouse(spark, "tables")
+    full.store_season(punctual_rows(season, read_deliveries(spark, data_dir)), warehouse)
+    differences = incremental.audit_and_backfill(season, warehouse)
+    games = {spec.name: warehouse.scan_table(spec.name).select("gamepk") for spec in TABLES}
+    stored = concat_labelled("table_name", games)
+    sizes = stored.groupBy(*stored.columns).agg(F.count("*").alias("stored_rows"))
+    return differences.join(sizes, stored.columns, "left").fillna({"stored_rows": 0})
+
+
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load halfway through ``linescore``, run it twice more, and describe the stored tables."""
     root = new_folder(spark, "tables")

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from scorebook.functions.keys import all_of
 from scorebook.plans.season import Season
-from scorebook.schemas import GAMES, TABLES
-from scorebook.sources.warehouse import Append, Overwrite, Rename, Warehouse
+from scorebook.schemas import GAME, GAME_SNAPSHOT, TABLES, FileKind
+from scorebook.sources.partitions import hash_partition
+from scorebook.sources.warehouse import PARTITION, Append, Change, Overwrite, Rename, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -20,32 +17,33 @@ _PROGRESS = "resumable_load"
 def resume_load(season: Season, warehouse: Warehouse, slices: int = 8, max_slices: int | None = None) -> int:
     """Start or continue loading the three tables, and return the number of slices that this run wrote.
 
-    The first run cuts the games into ``slices`` ranges of ``gamepk``. Every table is then built range by range
-    under a staging name, each slice in one commit with the load's progress, and takes its real name with its last
-    slice. ``max_slices`` ends a run early, for instance to fit a maintenance window. ``season`` must hold the same
-    rows in every run. Each slice scans the raw rows again, unless their files are ordered by ``gamepk``.
+    Each kind of raw row is read once, and staged in ``slices`` partitions by a hash of ``gamepk``. Its table is then
+    built slice by slice under a working name, each slice in one commit with the load's progress, and takes its real
+    name with its last slice. ``max_slices`` ends a run early, for instance to fit a maintenance window.
     """
-    progress = warehouse.progress.get(_PROGRESS) or {
-        "cuts": _choose_cuts(season, slices),
-        "slices_done": 0,
-        "runs": 0,
-        "completed_in_run": {},
-    }
-    ranges = _ranges(progress["cuts"])
-    work = [(spec, number) for spec in TABLES for number in range(len(ranges))]
+    fresh = {"slices": slices, "slices_done": 0, "staged": [], "runs": 0, "completed_in_run": {}}
+    progress = warehouse.progress.get(_PROGRESS, fresh)
+    slices = progress["slices"]
+    work = [(spec, number) for spec in TABLES for number in range(slices)]
     due = work[progress["slices_done"] :][:max_slices]
     progress["runs"] += 1
     for spec, number in due:
-        staging = f"{spec.name}_loading"
-        rows = season.where(ranges[number]).table(spec)
-        # An abandoned load may have left rows under the staging name.
-        changes = [Append(staging, rows) if number else Overwrite(staging, rows)]
-        if number == len(ranges) - 1:
-            changes.append(Rename(staging, spec.name))
+        if spec.name not in progress["staged"]:
+            sliced = season.raw(spec.source).withColumn(PARTITION, hash_partition("gamepk", buckets=slices))
+            progress["staged"].append(spec.name)
+            warehouse.commit(Overwrite(_staged_table(spec.source), sliced), progress={_PROGRESS: progress})
+
+        part = _staged_slice(warehouse, number)
+        built = {spec.name: part.table(spec)} | ({GAME_SNAPSHOT: part.latest} if spec is GAME else {})
+        # An abandoned load may have left rows under the working names.
+        write = Append if number else Overwrite
+        changes: list[Change] = [write(f"{table}_loading", rows) for table, rows in built.items()]
+        if number == slices - 1:
+            changes += [Rename(f"{table}_loading", table) for table in built]
             progress["completed_in_run"][spec.name] = progress["runs"]
         progress["slices_done"] += 1
         warehouse.commit(*changes, progress={_PROGRESS: progress})
-        log.info("Loaded slice %d of %d of %s.", number + 1, len(ranges), spec.name)
+        log.info("Loaded slice %d of %d of %s.", number + 1, slices, spec.name)
     return len(due)
 
 
@@ -54,15 +52,9 @@ def completed_tables(warehouse: Warehouse) -> dict[str, int]:
     return warehouse.progress.get(_PROGRESS, {}).get("completed_in_run", {})
 
 
-def _choose_cuts(season: Season, slices: int) -> list[int]:
-    """Values of ``gamepk`` that split the listings about evenly."""
-    shares = [number / slices for number in range(1, slices + 1)]
-    quantiles = season.raw(GAMES).agg(F.percentile_approx("gamepk", shares)).first()[0]
-    return (quantiles or [0] * slices)[:-1]
+def _staged_table(kind: FileKind) -> str:
+    return f"{kind.raw_table}_staged"
 
 
-def _ranges(cuts: list[int]) -> list[Column]:
-    """Conditions that together cover every ``gamepk`` exactly once."""
-    from_cut = [[], *([F.col("gamepk") > cut] for cut in cuts)]
-    to_cut = [*([F.col("gamepk") <= cut] for cut in cuts), []]
-    return [all_of(lower + upper) for lower, upper in zip(from_cut, to_cut)]
+def _staged_slice(warehouse: Warehouse, number: int) -> Season:
+    return Season(lambda kind: warehouse.scan_partitions(_staged_table(kind), [str(number)]).drop(PARTITION))

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import is_complete
-from scorebook.schemas import TableSpec
+from scorebook.schemas import TEXT, TableSpec
+
+# On rows read from text: the columns, separated by commas, that are null only because their text didn't convert.
+UNCONVERTED = "unconverted"
 
 UUID_PATTERN = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 
@@ -34,9 +37,20 @@ def value_rules(spec: TableSpec) -> list[Rule]:
     return lengths + [Rule(name, "uuid", f"{name} NOT RLIKE r'{UUID_PATTERN}'") for name in spec.uuid_columns]
 
 
-def row_rules(spec: TableSpec) -> list[Rule]:
-    """Every rule that can be judged on a single row."""
-    return required_rules(spec) + value_rules(spec)
+def conversion_rules(spec: TableSpec) -> list[Rule]:
+    """A value that was delivered as text must convert to its column's type, and not pass for a blank."""
+    typed = (column.name for column in spec.schema if column.dataType != TEXT)
+    return [Rule(name, "type", f"find_in_set('{name}', {UNCONVERTED}) > 0") for name in typed]
+
+
+def row_rules(rows: DataFrame, spec: TableSpec) -> list[Rule]:
+    """Every rule that can be judged on a single one of these rows."""
+    return required_rules(spec) + value_rules(spec) + (conversion_rules(spec) if UNCONVERTED in rows.columns else [])
+
+
+def checkable(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table's columns of the rows, and whatever else its rules need."""
+    return rows.select(*spec.columns, *({UNCONVERTED} & set(rows.columns)))
 
 
 def broken_columns(rules: Sequence[Rule]) -> Column:

@@ -93,9 +93,11 @@ def describe_legs(legs: DataFrame) -> DataFrame:
     )
 
 
-def build_runner_play(raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY) -> DataFrame:
-    """Each runner's last leg per play. The shuffle is on the whole key, so no game or runner is a hot spot.
+def last_legs(raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY) -> DataFrame:
+    """Each runner's last current line per play. The shuffle is on the whole key, so no game or runner is a hot spot."""
+    return dedupe_keep_last(current_legs(raw_runners, latest, game_key), [*game_key, *PLAY_IN_GAME])
+
 
-    Legs are described first, so that a report shuffles the flags that it reads and not the text behind them.
-    """
-    return dedupe_keep_last(describe_legs(current_legs(raw_runners, latest, game_key)), [*game_key, *PLAY_IN_GAME])
+def build_runner_play(raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY) -> DataFrame:
+    """Each runner's last leg per play, with normalized bases and base-running flags."""
+    return describe_legs(last_legs(raw_runners, latest, game_key))

@@ -6,43 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.csv_text import is_unconvertible
-from scorebook.functions.keys import any_of
-from scorebook.plans.builders import GAME_KEY
+from scorebook.operators.constraints import UNCONVERTED
+from scorebook.plans.builders import GAME_KEY, RUNNER_RENAMES
 from scorebook.plans.season import Season
-from scorebook.schemas import KINDS, TEXT, FileKind
+from scorebook.schemas import TABLES, TEXT, TableSpec
 from scorebook.session import run_together
 from scorebook.sources.feed import FOLDER_KEY, Feed, scan_text, typed_columns
 from scorebook.workspace import materialize
 
-# Runner columns that no table keeps, so that a bad value in them harms nothing.
-_UNSTORED_COLUMNS = {"outnumber", "isscoringevent", "rbi", "earned", "teamunearned", "responsiblepitcherid"}
-
 
 def pooled_order() -> Column:
     """The ``src_seq`` of a scanned record when feeds are pooled: by feed, then by line."""
     return F.struct("feed", "line_no")
 
 
-def feed_season(feed: Feed, per_feed: bool = False, since: str = "") -> Season:
-    """Parse the files once into staged raw rows, without opening those of snapshots before ``since``.
+def feed_season(feed: Feed, per_feed: bool = False) -> Season:
+    """Parse the files once into staged raw rows.
 
     Feeds are pooled, so a game id means the same game in all of them, unless ``per_feed`` keeps them apart.
-    ``unconverted`` marks the lines on which a value meant for a table didn't convert to its type.
+    ``unconverted`` lists the table columns whose value on a line was filled but didn't convert to their type.
     """
 
-    def stage(kind: FileKind) -> DataFrame:
-        unconverted = any_of(
-            is_unconvertible(name, data_type)
-            for name, data_type in kind.columns.items()
-            if data_type != TEXT and name not in _UNSTORED_COLUMNS
-        )
+    def stage(spec: TableSpec) -> DataFrame:
         order = F.col("line_no") if per_feed else pooled_order()
-        lines = (
-            scan_text(feed, kind)
-            .where(F.col("snapshot") >= since)
-            .select(order.alias("src_seq"), *FOLDER_KEY, *typed_columns(kind), unconverted.alias("unconverted"))
-        )
-        return materialize(lines, kind.raw_table)
-
-    staged = run_together(feed.spark, stage, KINDS)
+        columns = [order.alias("src_seq"), *FOLDER_KEY, *typed_columns(spec.source), _unconverted(spec)]
+        return materialize(scan_text(feed, spec.source).select(*columns), spec.source.raw_table)
+
+    staged = {spec.source: lines for spec, lines in run_together(feed.spark, stage, TABLES).items()}
     return Season(staged.__getitem__, ("feed", *GAME_KEY) if per_feed else GAME_KEY)
+
+
+def _unconverted(spec: TableSpec) -> Column:
+    failures = (
+        F.when(is_unconvertible(name, data_type), stored_name)
+        for name, data_type in spec.source.columns.items()
+        if data_type != TEXT and (stored_name := RUNNER_RENAMES.get(name, name)) in spec.columns
+    )
+    return F.concat_ws(",", *failures).alias(UNCONVERTED)

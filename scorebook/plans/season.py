@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from scorebook.operators.joins import lookup_join
-from scorebook.operators.versions import latest_snapshot
-from scorebook.plans.builders import GAME_KEY, build_game, build_linescore, build_runner_play
+from scorebook.operators.versions import latest_snapshot, restrict_to_snapshot
+from scorebook.plans.builders import (
+    GAME_KEY,
+    PLAY_IN_GAME,
+    build_game,
+    build_linescore,
+    build_runner_play,
+    describe_legs,
+    last_legs,
+)
 from scorebook.schemas import GAME, GAMES, LINESCORE, LINESCORES, RUNNER_PLAY, RUNNERS, FileKind, TableSpec
 
 
@@ -32,13 +39,16 @@ class Season:
         """The season as it would be with only these raw rows, such as those of certain snapshots."""
         return Season(lambda kind: self.raw(kind).where(condition), self.game_key)
 
-    def only_games(self, games: DataFrame) -> Season:
-        """A season whose tables hold only these games. Runner lines need no join of their own for that."""
+    def as_of(self, chosen: DataFrame) -> Season:
+        """A season whose tables hold only the ``chosen`` games, each from the ``snapshot`` named there.
 
-        def raw(kind: FileKind) -> DataFrame:
-            return self.raw(kind) if kind is RUNNERS else lookup_join(self.raw(kind), games, self.game_key, "semi")
-
-        return Season(raw, self.game_key)
+        Halves and plays of that snapshot count even if its listing isn't among the raw rows.
+        """
+        latest = chosen.select(*self.game_key, "snapshot")
+        listings = restrict_to_snapshot(self.raw(GAMES), latest)
+        season = Season(lambda kind: listings if kind is GAMES else self.raw(kind), self.game_key)
+        season.latest = latest
+        return season
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -61,6 +71,16 @@ class Season:
         latest = self.build(GAME).select(*self.game_key, "snapshot", *game_columns)
         return build_runner_play(self.raw(RUNNERS), latest, self.game_key).select(*RUNNER_PLAY.columns, *game_columns)
 
+    def measured_plays(self, measures: Mapping[str, Column], of_games: Column | None = None) -> DataFrame:
+        """The key of each ``runner_play`` row with some measures of it, in all games or those that meet a condition.
+
+        Legs are reduced to the measures straight after the scan, so that the text behind them is never shuffled.
+        """
+        key = [*self.game_key, "snapshot"]
+        latest = self.latest if of_games is None else self.build(GAME).where(of_games).select(*key)
+        measured = describe_legs(self.raw(RUNNERS)).withColumns(dict(measures))
+        return last_legs(measured.select(*key, *PLAY_IN_GAME, "src_seq", *measures), latest, self.game_key)
+
     @cached_property
     def game(self) -> DataFrame:
         return self.table(GAME)

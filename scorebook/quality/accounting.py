@@ -2,53 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import is_complete
 from scorebook.operators.frames import concat_labelled
-from scorebook.plans.builders import two_team_deliveries
 from scorebook.plans.season import Season
-from scorebook.schemas import LINESCORE, RUNNER_PLAY, TABLES, TableSpec
+from scorebook.schemas import GAME, LINESCORE, RUNNER_PLAY, TABLES, TableSpec
 
 
 def load_counts(season: Season) -> DataFrame:
     """Per table, how many raw rows and games are ``loaded``, and how many are lost for each reason."""
-    outcomes = concat_labelled("table_name", {spec.name: _outcomes(season, spec) for spec in TABLES})
-    return outcomes.groupBy("table_name", "outcome").agg(
-        F.sum("lines").alias("row_count"), F.count_distinct("gamepk").alias("games")
-    )
-
-
-def skipped_games(season: Season) -> DataFrame:
-    """The games that get no line score or no plays, and the unlisted games that such rows refer to."""
-    return concat_labelled("table_name", {spec.name: _skipped(season, spec) for spec in (LINESCORE, RUNNER_PLAY)})
-
-
-def _deliveries(season: Season, spec: TableSpec, tallies: DataFrame) -> DataFrame:
-    """Per-``(gamepk, snapshot)`` tallies with ``refusal``: why the builder takes none of these lines, if so."""
-    deliveries = tallies.join(season.latest.withColumnRenamed("snapshot", "latest"), "gamepk", "left")
-    refusal = F.when(F.col("latest").isNull(), "no_game").when(F.col("snapshot") != F.col("latest"), "other_snapshot")
-    if spec is LINESCORE:
-        two_teams = two_team_deliveries(season.raw(spec.source)).withColumn("two_teams", F.lit(True))
-        deliveries = deliveries.join(two_teams, ["gamepk", "snapshot"], "left")
-        refusal = refusal.when(F.col("two_teams").isNull(), "team_count")
-    return deliveries.withColumn("refusal", refusal)
-
-
-def _outcomes(season: Season, spec: TableSpec) -> DataFrame:
-    """``(gamepk, outcome, lines)``, covering every raw line of the table once."""
-    tallies = (
-        season.raw(spec.source)
-        .groupBy(*spec.key, "snapshot")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("gamepk", "snapshot")
-        .agg(
-            F.sum("copies").alias("delivered"),
-            F.sum(F.when(is_complete(spec.key), F.col("copies")).otherwise(0)).alias("keyed"),
-            F.count_if(is_complete(spec.key)).alias("keys"),
-        )
-    )
 
     def share(outcome: Column, lines: Column) -> Column:
         return F.struct(outcome.alias("outcome"), lines.alias("lines"))
@@ -60,29 +24,62 @@ def _outcomes(season: Season, spec: TableSpec) -> DataFrame:
         share(F.lit("loaded"), keys),
     )
     shares = F.when(F.col("refusal").isNull(), taken).otherwise(F.array(share(F.col("refusal"), delivered)))
-    return _deliveries(season, spec, tallies).select("gamepk", F.inline(shares)).where(F.col("lines") > 0)
+    return (
+        _deliveries(season)
+        .select("table_name", "gamepk", F.inline(shares))
+        .where(F.col("lines") > 0)
+        .groupBy("table_name", "outcome")
+        .agg(F.sum("lines").alias("row_count"), F.count_distinct("gamepk").alias("games"))
+    )
 
 
-def _skipped(season: Season, spec: TableSpec) -> DataFrame:
-    tallies = (
-        season.raw(spec.source)
-        .where(F.col("gamepk").isNotNull())
-        .groupBy("gamepk", "snapshot")
-        .agg(F.count("*").alias("delivered"), F.count_if(is_complete(spec.key)).alias("keyed"))
-    )
-    listed = season.latest.select("gamepk", F.lit(True).alias("listed"))
-    refusal, taken = F.col("refusal"), F.col("delivered").isNotNull() & F.col("refusal").isNull()
-    reason = (
-        F.when(F.count("listed") == 0, "unlisted")
-        .when(F.count("delivered") == 0, "no_rows")
-        .when(F.count_if(refusal == "team_count") > 0, "team_count")
-        .when(F.count_if(taken) == 0, "other_snapshot")
-        .when(F.count_if(taken & (F.col("keyed") > 0)) == 0, "null_key")
-    )
+def skipped_games(season: Season) -> DataFrame:
+    """The games that get no line score or no plays, and the unlisted games that such rows refer to."""
+
+    def verdict(spec: TableSpec) -> Column:
+        own, refusal = F.col("table_name") == spec.name, F.col("refusal")
+        reason = (
+            F.when(F.count_if(own & (refusal == "no_game")) > 0, "unlisted")
+            .when(F.count("latest") == 0, None)
+            .when(F.count_if(own) == 0, "no_rows")
+            .when(F.count_if(own & (refusal == "team_count")) > 0, "team_count")
+            .when(F.count_if(own & refusal.isNull()) == 0, "other_snapshot")
+            .when(F.count_if(own & refusal.isNull() & (F.col("keyed") > 0)) == 0, "null_key")
+        )
+        raw_rows = F.zeroifnull(F.sum(F.when(own, F.col("delivered"))))
+        return F.struct(F.lit(spec.name).alias("table_name"), reason.alias("reason"), raw_rows.alias("raw_rows"))
+
     return (
-        _deliveries(season, spec, tallies)
-        .unionByName(listed, allowMissingColumns=True)
+        _deliveries(season)
+        .where(F.col("gamepk").isNotNull())
         .groupBy("gamepk")
-        .agg(reason.alias("reason"), F.zeroifnull(F.sum("delivered")).alias("raw_rows"))
+        .agg(F.array(verdict(LINESCORE), verdict(RUNNER_PLAY)).alias("verdicts"))
+        .select("gamepk", F.inline("verdicts"))
         .where(F.col("reason").isNotNull())
+        .select("table_name", "gamepk", "reason", "raw_rows")
     )
+
+
+def _deliveries(season: Season) -> DataFrame:
+    """A row per table, game and snapshot, with ``refusal``: why the builder takes none of its lines, if so.
+
+    Each raw table is scanned once, and the window over a game holds at most three rows per calendar day.
+    """
+    tallies = concat_labelled("table_name", {spec.name: _tallies(season.raw(spec.source), spec) for spec in TABLES})
+    latest = F.max(F.when(F.col("table_name") == GAME.name, F.col("snapshot"))).over(Window.partitionBy("gamepk"))
+    refusal = (
+        F.when(F.col("gamepk").isNull() | F.col("latest").isNull(), "no_game")
+        .when(F.col("snapshot") != F.col("latest"), "other_snapshot")
+        .when(~F.col("two_teams"), "team_count")
+    )
+    return tallies.withColumn("latest", latest).withColumn("refusal", refusal)
+
+
+def _tallies(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per game and snapshot: the lines ``delivered``, those that are fully ``keyed``, and their distinct ``keys``."""
+    keys = F.lit(1).cast("long") if spec is GAME else F.count_distinct(*spec.key[1:])
+    tallies = [F.count("*").alias("delivered"), F.count_if(is_complete(spec.key)).alias("keyed"), keys.alias("keys")]
+    if spec is LINESCORE:
+        team = F.col("battingteamid")
+        tallies.append(((F.count_distinct(team) == 2) & (F.count_if(team.isNull()) == 0)).alias("two_teams"))
+    return lines.groupBy("gamepk", "snapshot").agg(*tallies)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from scorebook.functions.csv_text import is_unconvertible
 from scorebook.operators.frames import concat_frames, concat_labelled
 from scorebook.operators.versions import latest_snapshot
 from scorebook.plans.builders import games_without_two_teams
+from scorebook.plans.season import Season
 from scorebook.schemas import GAMES, KINDS, LINESCORES, TEXT, FileKind
 from scorebook.sources.feed import (
     FOLDER_KEY,
@@ -17,13 +20,14 @@ from scorebook.sources.feed import (
     discover_snapshots,
     expected_path,
     file_fault,
-    locate_game_files,
     missing_columns,
     scan_files,
     scan_text,
     usual_header,
 )
 
+_GAME_IN_FEED = ("feed", "gamepk")
+
 
 def unusable_files(feed: Feed) -> DataFrame:
     """``(feed, snapshot, kind, reason)`` for each expected file that gives a load no rows."""
@@ -40,20 +44,24 @@ def unusable_files(feed: Feed) -> DataFrame:
     )
 
 
-def skipped_files(feed: Feed) -> DataFrame:
-    """The :func:`unusable_files`, each with the number of games that take their rows from its folder."""
-    games = locate_game_files(scan_files(feed, GAMES)).groupBy(*FOLDER_KEY).agg(F.count("*").alias("games_affected"))
+def skipped_files(feed: Feed, parsed: Season | None = None) -> DataFrame:
+    """The :func:`unusable_files`, each with the number of games that take their rows from its folder.
+
+    Pass the feed's season as ``parsed`` if it is at hand.
+    """
+    listings = parsed.raw(GAMES) if parsed else scan_files(feed, GAMES)
+    games = latest_snapshot(listings, _GAME_IN_FEED).groupBy(*FOLDER_KEY).agg(F.count("*").alias("games_affected"))
     return unusable_files(feed).join(games, list(FOLDER_KEY), "left").fillna({"games_affected": 0})
 
 
-def skipped_inputs(feed: Feed) -> DataFrame:
+def skipped_inputs(feed: Feed, parsed: Season | None = None) -> DataFrame:
     """All that a load passes over, as ``(feed, snapshot, kind, gamepk, reason)``.
 
     That is each unusable file, with a null ``gamepk``, and each game whose line score lacks two batting teams.
+    Pass the feed's season as ``parsed`` if it is at hand.
     """
-    game_key = ("feed", "gamepk")
-    latest = latest_snapshot(scan_files(feed, GAMES), game_key)
-    games = games_without_two_teams(scan_files(feed, LINESCORES), latest, game_key).withColumns(
+    season = Season(parsed.raw if parsed else partial(scan_files, feed), _GAME_IN_FEED)
+    games = games_without_two_teams(season.raw(LINESCORES), season.latest, _GAME_IN_FEED).withColumns(
         {"kind": F.lit(LINESCORES.name), "reason": F.lit("team_count")}
     )
     return concat_frames([unusable_files(feed), games]).select(*FOLDER_KEY, "kind", "gamepk", "reason")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from scorebook.functions.keys import is_complete, key_text
 from scorebook.operators.constraints import check_not_null, check_primary_key, check_types
 from scorebook.operators.frames import concat_labelled
-from scorebook.operators.versions import restrict_to_snapshot
 from scorebook.plans.builders import two_team_deliveries
 from scorebook.plans.season import Season
 from scorebook.schemas import LINESCORES, RUNNERS, TABLES, TableSpec
@@ -15,24 +14,15 @@ from scorebook.schemas import LINESCORES, RUNNERS, TABLES, TableSpec
 
 def key_problems(season: Season, spec: TableSpec) -> DataFrame:
     """The repeated or incomplete keys among the lines that a table is built from, which its builder passes over."""
-    lines, sources = season.raw(spec.source), season.latest
-    if spec.source is LINESCORES:
-        sources = restrict_to_snapshot(sources, two_team_deliveries(lines, season.game_key))
-    if spec.source is RUNNERS:
-        # A movement of several legs repeats its key by design.
-        lines = lines.where(~is_complete(spec.key))
-    # Counting comes first, so that only the few offending keys are joined.
-    problems = check_primary_key(lines, [*spec.key, "snapshot"])
-    return problems.join(sources, sources.columns).select(*spec.key, "problem", "row_count")
+    problems = _offending_keys(season, spec).join(season.latest, season.latest.columns)
+    return problems.select(*spec.key, "problem", "row_count")
 
 
 def check_primary_keys(season: Season) -> DataFrame:
     """``(table_name, key_text, problem, row_count)`` for every offending key of the three tables."""
-    problems = {
-        spec.name: key_problems(season, spec).select(key_text(spec.key).alias("key_text"), "problem", "row_count")
-        for spec in TABLES
-    }
-    return concat_labelled("table_name", problems)
+    problems = {spec.name: _offending_keys(season, spec).withColumn("key_text", key_text(spec.key)) for spec in TABLES}
+    current = concat_labelled("table_name", problems).join(season.latest, season.latest.columns)
+    return current.select("table_name", "key_text", "problem", "row_count")
 
 
 def check_required_columns(season: Season) -> DataFrame:
@@ -44,3 +34,15 @@ def check_value_limits(season: Season) -> DataFrame:
     """The number of over-long texts and malformed UUIDs in every column that has such a rule."""
     limited = (spec for spec in TABLES if spec.max_lengths or spec.uuid_columns)
     return concat_labelled("table_name", {spec.name: check_types(season.table(spec), spec) for spec in limited})
+
+
+def _offending_keys(season: Season, spec: TableSpec) -> DataFrame:
+    """The offending keys of every snapshot. Counting comes first, so that only these few are joined to the games."""
+    lines = season.raw(spec.source)
+    if spec.source is RUNNERS:
+        # A movement of several legs repeats its key by design.
+        lines = lines.where(~is_complete(spec.key))
+    problems = check_primary_key(lines, [*spec.key, "snapshot"])
+    if spec.source is LINESCORES:
+        return problems.join(two_team_deliveries(lines, season.game_key), season.latest.columns)
+    return problems

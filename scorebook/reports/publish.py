@@ -9,8 +9,10 @@ from scorebook.operators.frames import concat_labelled
 from scorebook.operators.running import running_totals
 from scorebook.reports import runners, wins
 from scorebook.schemas import TABLES
+from scorebook.session import run_together
 from scorebook.sources.target import Target, register_views
 from scorebook.sources.warehouse import Overwrite, Warehouse
+from scorebook.workspace import materialize
 
 # For each report, the columns that say whom a row is about and what it leads with.
 _HEADLINES = {
@@ -24,14 +26,27 @@ _HEADLINES = {
 
 
 def standard_reports(game: DataFrame, linescore: DataFrame, runner_play: DataFrame) -> dict[str, DataFrame]:
-    """The six reports by name, with their usual thresholds and limits."""
+    """The six reports by name, with their usual thresholds and limits. The two large tables are scanned once."""
+    # Steals keep their game, since only those of the regular season count for their report.
+    steal_game = F.when(runners.counted_plays()["successful_stolen_bases"], F.col("gamepk"))
+    shared = {
+        "tallies": runners.runner_counters(runner_play.withColumn("gamepk", steal_game), [*runners.RUNNER, "gamepk"]),
+        "comebacks": wins.filter_comebacks(wins.winner_deficits(game, linescore)),
+    }
+    tallies, comebacks = run_together(game.sparkSession, lambda name: materialize(shared[name], name), shared).values()
+
+    def per_runner(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in (*runners.counted_plays(), "total_plays"))
+        return rows.groupBy(*runners.RUNNER).agg(*sums)
+
+    steals = runners.join_plays_to_games(tallies.where(F.col("gamepk").isNotNull()), wins.filter_game_type(game))
     return {
         "top_teams_by_wins": wins.top_teams_by_wins(game),
-        "stolen_base_leaders": runners.stolen_base_leaders(runner_play, game),
-        "extra_base_leaders": runners.extra_base_leaders(runner_play),
-        "largest_comeback": wins.largest_comeback(game, linescore),
-        "comeback_win_leaders": wins.comeback_win_leaders(game, linescore),
-        "aggressive_runners": runners.aggressive_runners(runner_play),
+        "stolen_base_leaders": runners.rank_by_steals(per_runner(steals)),
+        "extra_base_leaders": runners.rank_by_extra_bases(per_runner(tallies)),
+        "largest_comeback": wins.rank_by_deficit(comebacks),
+        "comeback_win_leaders": wins.rank_by_comebacks(comebacks),
+        "aggressive_runners": runners.rank_by_boldness(per_runner(tallies)),
     }
 
 

@@ -19,13 +19,12 @@ def top_teams_by_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stolen_base_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every runner with 35 or more regular-season steals."""
-    season = read_season(spark, data_dir)
-    return runners.stolen_base_leaders(season.runner_play, season.game)
+    return runners.rank_by_steals(runners.season_counters(read_season(spark, data_dir), wins.REGULAR_SEASON))
 
 
 def extra_base_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten runners who most often took an extra base on a single or a double."""
-    return runners.extra_base_leaders(read_season(spark, data_dir).runner_play)
+    return runners.rank_by_extra_bases(runner_counters(spark, data_dir))
 
 
 def largest_comeback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def comeback_win_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aggressive_runners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten boldest runners by their rates of advances, steals and extra bases."""
-    return runners.aggressive_runners(read_season(spark, data_dir).runner_play)
+    return runners.rank_by_boldness(runner_counters(spark, data_dir))
 
 
 def game_winners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def winner_deficits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runner_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every runner's bold advances, steals, failed steals, extra bases and plays."""
-    return runners.runner_counters(read_season(spark, data_dir).runner_play)
+    return runners.season_counters(read_season(spark, data_dir))
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from scorebook.functions.plays import (
 from scorebook.functions.ratios import rounded_ratio
 from scorebook.operators.joins import lookup_join
 from scorebook.operators.ranking import top_k
+from scorebook.plans.season import Season
 from scorebook.reports.wins import REGULAR_SEASON, filter_game_type
 
 RUNNER = ("runnerid", "runnerfullname")
@@ -45,8 +46,14 @@ def counted_plays() -> dict[str, Column]:
 
 def runner_counters(runner_play: DataFrame, by: Sequence[str] = RUNNER) -> DataFrame:
     """Each runner's bold advances, steals, failed steals, extra bases and ``total_plays``, from one pass."""
-    counters = (F.count_if(condition).alias(name) for name, condition in counted_plays().items())
-    return runner_play.groupBy(*by).agg(*counters, F.count("*").alias("total_plays"))
+    return _count_flags(runner_play.withColumns(counted_plays()), by)
+
+
+def season_counters(season: Season, game_type: str | None = None) -> DataFrame:
+    """The :func:`runner_counters` of all games or those of one type, with only names and flags shuffled."""
+    of_games = None if game_type is None else F.col("gametype") == game_type
+    plays = season.measured_plays({"runnerfullname": F.col("runnerfullname"), **counted_plays()}, of_games)
+    return _count_flags(plays, RUNNER)
 
 
 def qualified_runners(runner_play: DataFrame, more_than_plays: int = 10, by: Sequence[str] = RUNNER) -> DataFrame:
@@ -68,25 +75,44 @@ def stolen_base_leaders(
     runner_play: DataFrame, game: DataFrame, game_type: str = REGULAR_SEASON, min_steals: int = 35
 ) -> DataFrame:
     """Every runner with at least ``min_steals`` steals in games of one type, most first."""
-    return (
-        join_plays_to_games(stolen_bases(runner_play), filter_game_type(game, game_type))
-        .groupBy(*RUNNER)
-        .agg(F.count("*").alias("stolen_bases"))
-        .where(F.col("stolen_bases") >= min_steals)
-        .orderBy(*_best_first("stolen_bases"))
-    )
+    steals = join_plays_to_games(stolen_bases(runner_play), filter_game_type(game, game_type))
+    return rank_by_steals(runner_counters(steals), min_steals)
 
 
 def extra_base_leaders(runner_play: DataFrame, k: int | None = 10) -> DataFrame:
     """The ``k`` runners with the most plays on which they took an extra base, over all game types."""
-    advance = (F.col("eventtype"), F.col("startbase"), F.col("reachedbase"))
-    plays = runner_play.where(is_extra_base_on_single(*advance) | is_extra_base_on_double(*advance))
-    counts = plays.groupBy(*RUNNER).agg(F.count("*").alias("extra_bases_taken"))
-    return top_k(counts, _best_first("extra_bases_taken"), k)
+    return rank_by_extra_bases(runner_counters(runner_play), k)
+
+
+def aggressive_runners(runner_play: DataFrame, more_than_plays: int = 10, k: int | None = 10) -> DataFrame:
+    """The ``k`` boldest runners by each of their :func:`runner_rates` in turn.
+
+    A runner who never tried to steal has a null success rate, which sorts ahead of every number.
+    """
+    return rank_by_boldness(runner_counters(runner_play), more_than_plays, k)
+
+
+def rank_by_steals(counters: DataFrame, min_steals: int = 35) -> DataFrame:
+    """:func:`stolen_base_leaders` from counters."""
+    steals = counters.select(*RUNNER, F.col("successful_stolen_bases").alias("stolen_bases"))
+    return steals.where(F.col("stolen_bases") >= max(min_steals, 1)).orderBy(*_best_first("stolen_bases"))
 
 
-def runner_rates(runner_play: DataFrame, more_than_plays: int = 10) -> DataFrame:
-    """Four measures of each qualified runner's boldness, as fractions rounded to four places."""
+def rank_by_extra_bases(counters: DataFrame, k: int | None = 10) -> DataFrame:
+    """:func:`extra_base_leaders` from counters."""
+    taken = F.col("extra_bases_taken_on_singles") + F.col("extra_bases_taken_on_doubles")
+    leaders = counters.where(taken > 0).select(*RUNNER, taken.alias("extra_bases_taken"))
+    return top_k(leaders, _best_first("extra_bases_taken"), k)
+
+
+def rank_by_boldness(counters: DataFrame, more_than_plays: int = 10, k: int | None = 10) -> DataFrame:
+    """:func:`aggressive_runners` from counters."""
+    rates = runner_rates(counters, more_than_plays)
+    return top_k(rates, _best_first(*(name for name in rates.columns if name not in RUNNER)), k)
+
+
+def runner_rates(counters: DataFrame, more_than_plays: int = 10) -> DataFrame:
+    """From counters: four measures of each qualified runner's boldness, as fractions rounded to four places."""
     plays, steals = F.col("total_plays"), F.col("successful_stolen_bases")
     rates = {
         "aggressive_run_percentage": rounded_ratio(F.col("aggressive_runs"), plays),
@@ -94,16 +120,12 @@ def runner_rates(runner_play: DataFrame, more_than_plays: int = 10) -> DataFrame
         "extra_bases_on_singles_percentage": rounded_ratio(F.col("extra_bases_taken_on_singles"), plays),
         "extra_bases_on_doubles_percentage": rounded_ratio(F.col("extra_bases_taken_on_doubles"), plays),
     }
-    return qualified_runners(runner_play, more_than_plays).withColumns(rates).select(*RUNNER, *rates)
+    return counters.where(plays > more_than_plays).withColumns(rates).select(*RUNNER, *rates)
 
 
-def aggressive_runners(runner_play: DataFrame, more_than_plays: int = 10, k: int | None = 10) -> DataFrame:
-    """The ``k`` boldest runners by each of their :func:`runner_rates` in turn.
-
-    A runner who never tried to steal has a null success rate, which sorts ahead of every number.
-    """
-    rates = runner_rates(runner_play, more_than_plays)
-    return top_k(rates, _best_first(*(name for name in rates.columns if name not in RUNNER)), k)
+def _count_flags(plays: DataFrame, by: Sequence[str]) -> DataFrame:
+    counters = (F.count_if(name).alias(name) for name in counted_plays())
+    return plays.groupBy(*by).agg(*counters, F.count("*").alias("total_plays"))
 
 
 def _best_first(*measures: str) -> list[Column]:

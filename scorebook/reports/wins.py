@@ -73,11 +73,20 @@ def filter_comebacks(deficits: DataFrame) -> DataFrame:
 
 def largest_comeback(game: DataFrame, linescore: DataFrame, k: int | None = 1) -> DataFrame:
     """The ``k`` games whose winner overcame the largest deficit, given as a negative number."""
-    return top_k(filter_comebacks(winner_deficits(game, linescore)), [F.asc("max_deficit"), F.asc("gamepk")], k)
+    return rank_by_deficit(filter_comebacks(winner_deficits(game, linescore)), k)
 
 
 def comeback_win_leaders(game: DataFrame, linescore: DataFrame, k: int | None = 5) -> DataFrame:
     """The ``k`` teams that most often won after trailing, over all game types."""
-    comebacks = filter_comebacks(winner_deficits(game, linescore))
+    return rank_by_comebacks(filter_comebacks(winner_deficits(game, linescore)), k)
+
+
+def rank_by_deficit(comebacks: DataFrame, k: int | None = 1) -> DataFrame:
+    """:func:`largest_comeback` from the list of comebacks."""
+    return top_k(comebacks, [F.asc("max_deficit"), F.asc("gamepk")], k)
+
+
+def rank_by_comebacks(comebacks: DataFrame, k: int | None = 5) -> DataFrame:
+    """:func:`comeback_win_leaders` from the list of comebacks."""
     counts = comebacks.groupBy("team_id", "team_name").agg(F.count("*").alias("come_from_behind_wins"))
     return top_k(counts, [F.desc("come_from_behind_wins"), F.asc("team_id"), F.asc_nulls_last("team_name")], k)

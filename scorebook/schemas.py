@@ -241,3 +241,6 @@ RUNNER_PLAY = TableSpec(
 
 # In load order.
 TABLES = (GAME, LINESCORE, RUNNER_PLAY)
+
+# Kept beside them in a warehouse: ``(gamepk, snapshot)``, the snapshot that each game's rows were taken from.
+GAME_SNAPSHOT = "game_snapshot"

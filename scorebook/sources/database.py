@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -33,6 +34,9 @@ DEFAULT_TEXT_LENGTH = 255
 _SQL_TYPES = {BOOLEAN: "BOOLEAN", DATE: "DATE", INT: "INTEGER", LONG: "BIGINT", TIMESTAMP: "TIMESTAMP"}
 _DERBY_DATABASE_DROPPED = "08006"
 
+# Taken first, so that ids in steps of 8 or 10 still reach every connection.
+_SPREADING_PRIME = 997
+
 
 class DatabaseUnavailable(RuntimeError):
     """The database can't be used; raised before any data is read."""
@@ -100,6 +104,18 @@ class Database:
                     statement.executeUpdate(f"DROP TABLE {spec.name}")
                 statement.executeUpdate(create_table_sql(spec, self.dialect))
 
+    @contextmanager
+    def trial_table(self, spec: TableSpec) -> Iterator[TableSpec]:
+        """A new, empty table like the given one under a name of its own, which is dropped when the block ends."""
+        trial = replace(spec, name=f"{spec.name}_trial_{uuid.uuid4().hex}")
+        with self._connect() as connection:
+            connection.createStatement().executeUpdate(create_table_sql(trial, self.dialect))
+        try:
+            yield trial
+        finally:
+            with self._connect() as connection:
+                connection.createStatement().executeUpdate(f"DROP TABLE {trial.name}")
+
     def has_table(self, table: str) -> bool:
         with self._connect() as connection:
             metadata = connection.getMetaData()
@@ -111,19 +127,11 @@ class Database:
             self._append(table, rows)
 
     def scan_table(self, table: str) -> DataFrame:
-        """The stored rows, read in parallel over ranges of ``gamepk``."""
-        extent = f"(SELECT MIN(gamepk) AS least_key, MAX(gamepk) AS greatest_key FROM {table}) extent"
-        least, greatest = self.spark.read.jdbc(self.url, extent, properties=self.properties).first()
-        rows = self.spark.read.jdbc(
-            self.url,
-            table,
-            column="gamepk",
-            lowerBound=least or 0,
-            upperBound=greatest or 0,
-            numPartitions=self.connections,
-            properties={**self.properties, "fetchsize": str(BATCH_ROWS)},
-        )
-        return lowercase_columns(rows)
+        """The stored rows, read in parallel. Unlike ranges, remainders of ``gamepk`` stay even despite outliers."""
+        remainder = f"ABS(MOD(MOD(gamepk, {_SPREADING_PRIME}), {self.connections}))"
+        shares = [f"{remainder} = {number}" for number in range(self.connections)]
+        properties = {**self.properties, "fetchsize": str(BATCH_ROWS)}
+        return lowercase_columns(self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties))
 
     def _append(self, table: str, rows: DataFrame) -> None:
         """Insert rows in batches, one transaction per partition.

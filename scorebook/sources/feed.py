@@ -8,6 +8,7 @@ can't be trusted and gives no rows at all; the load goes on without it.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,9 @@ class Feed(Protocol):
     def listing(self) -> DataFrame:
         """``(file_path, size_bytes)`` of every file, expected or not."""
 
+    def fetched(self) -> Feed:
+        """The same feed for a job that asks several things of it. No file is opened more than once."""
+
     def outlines(self, kind: FileKind) -> DataFrame:
         """The outline of each file of a kind that has a non-empty line.
 
@@ -51,34 +55,46 @@ class Feed(Protocol):
 
 
 class ArchiveFeed:
-    """Files held as ``(file_path, file_text)`` rows, in a table or a stream. Reading them takes no shuffle."""
+    """Files held as ``(file_path, file_text)`` rows. Reading them takes no shuffle.
+
+    The ``carried`` columns of a file are repeated in its outline and records.
+    """
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, carried: Sequence[str] = ()):
         self.spark = files.sparkSession
         self._files = files
+        self._key = [*FOLDER_KEY, *carried]
 
     def listing(self) -> DataFrame:
         size_bytes = F.zeroifnull(F.octet_length("file_text")).cast("long")
         return self._files.select("file_path", size_bytes.alias("size_bytes"))
 
+    def fetched(self) -> ArchiveFeed:
+        return self
+
     def outlines(self, kind: FileKind) -> DataFrame:
-        return _outline(self._files.where(has_lines(F.col("file_text"))), kind).drop("lines")
+        return _outline(self._files.where(has_lines(F.col("file_text"))), kind, self._key).drop("lines")
 
     def records(self, kind: FileKind) -> DataFrame:
         # Judging the file inside the generator, and not in a filter, keeps Spark from splitting its text twice.
         body = F.when(file_fault(kind).isNull(), F.slice("lines", 2, F.size("lines")))
         return (
-            _outline(self._files, kind)
+            _outline(self._files, kind, self._key)
             .withColumn("lines", in_usual_order(F.col("lines"), kind))
-            .select(*FOLDER_KEY, F.posexplode(body).alias("index", "line"))
-            .select(*FOLDER_KEY, (F.col("index") + 1).cast("long").alias("line_no"), "line")
+            .select(*self._key, F.posexplode(body).alias("index", "line"))
+            .select(*self._key, (F.col("index") + 1).cast("long").alias("line_no"), "line")
         )
 
 
-def files_of_kind(files: DataFrame, kind: FileKind) -> DataFrame:
-    """The rows whose ``file_path`` is exactly where this kind belongs, with ``feed`` and ``snapshot`` added."""
-    expected = rf"\A[^/]*/[^/]*/{SPORT_FOLDER}/{re.escape(kind.file_name)}\z"
-    return files.where(F.col("file_path").rlike(expected)).withColumns(_folder_columns())
+def is_file_of(*kinds: FileKind) -> Column:
+    """Whether ``file_path`` is exactly where a file of one of these kinds belongs."""
+    names = "|".join(re.escape(kind.file_name) for kind in kinds)
+    return F.col("file_path").rlike(rf"\A[^/]*/[^/]*/{SPORT_FOLDER}/(?:{names})\z")
+
+
+def snapshot_of(file_path: str) -> Column:
+    """The snapshot in a column of delivered paths."""
+    return F.split_part(file_path, F.lit("/"), F.lit(2))
 
 
 def expected_path(kind_name: Column) -> Column:
@@ -163,14 +179,15 @@ def locate_game_files(listings: DataFrame) -> DataFrame:
 
 
 def _folder_columns() -> dict[str, Column]:
-    return {name: F.split_part("file_path", F.lit("/"), F.lit(n)) for n, name in enumerate(FOLDER_KEY, start=1)}
+    return {"feed": F.substring_index("file_path", "/", 1), "snapshot": snapshot_of("file_path")}
 
 
-def _outline(files: DataFrame, kind: FileKind) -> DataFrame:
+def _outline(files: DataFrame, kind: FileKind, key: Sequence[str]) -> DataFrame:
     text = F.col("file_text")
     return (
-        files_of_kind(files, kind)
-        .select(*FOLDER_KEY, F.is_valid_utf8(text).alias("is_utf8"), split_lines(text).alias("lines"))
+        files.where(is_file_of(kind))
+        .withColumns(_folder_columns())
+        .select(*key, F.is_valid_utf8(text).alias("is_utf8"), split_lines(text).alias("lines"))
         .withColumns(
             {
                 "header": split_header(F.get("lines", 0)),

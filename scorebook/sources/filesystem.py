@@ -23,6 +23,10 @@ class Folder:
     def create(self, name: str = ".") -> None:
         self._files.mkdirs(self._child(name))
 
+    def names(self, name: str) -> list[str]:
+        """The names of the entries of a folder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

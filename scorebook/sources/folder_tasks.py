@@ -1,10 +1,13 @@
-"""File work that runs inside Spark tasks: listing folders, and writing archived files back into them.
+"""File work that runs inside Spark tasks: listing folders, reading files, and writing archived files back.
 
-Spark's own file sources can't do either: they pass over empty files, and they choose their own file names.
+Spark's own file sources keep their list of files in one process, pass over empty and hidden files, and choose their
+own file names.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
 import posixpath
 import re
 import uuid
@@ -18,13 +21,15 @@ from scorebook.session import sent_with_tasks
 
 ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, size_bytes BIGINT"
 
-# Stored folder names are percent-encoded where Spark would hide them or Hadoop would misread them.
-_UNSAFE_IN_NAME = re.compile(r"\A[._]|[%:*?\[\]{}\\\x00-\x1f]")
+_BATCH_BYTES = 8 << 20
+
+# Stored folder names are percent-encoded where a file system would misread or refuse them.
+_UNSAFE_IN_NAME = re.compile(r"\A\.|[%:\\\x00-\x1f]")
 EMPTY_NAME = "%"
 
 
 def stored_path(file_path: str) -> str:
-    """A delivered path in a form that stays below its root and that Spark's file sources will read."""
+    """A delivered path in a form that stays below its root and that any file system accepts."""
     names = (_UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name) for name in file_path.split("/"))
     return "/".join(name or EMPTY_NAME for name in names)
 
@@ -47,6 +52,21 @@ def list_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool)
         yield pa.RecordBatch.from_pylist(found, schema=batch.schema)
 
 
+@sent_with_tasks
+def read_parts(batches: Iterator[pa.RecordBatch], root: str, part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Add ``file_text`` to ``(path, first_byte)`` rows: the file's header, then the lines that start in the part."""
+    files, base = open_location(root)
+    for batch in batches:
+        texts, size = [], 0
+        for done, part in enumerate(batch.to_pylist(), start=1):
+            with files.open_input_file(f"{base}/{part['path']}") as stream:
+                texts.append(_read_part(io.BufferedReader(stream), part["first_byte"], part["first_byte"] + part_bytes))
+            size += len(texts[-1])
+            if size >= _BATCH_BYTES or done == len(batch):
+                yield batch[done - len(texts) : done].append_column("file_text", pa.array(texts, pa.binary()))
+                texts, size = [], 0
+
+
 @sent_with_tasks
 def write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Write ``(file_path, content)`` rows below ``root`` and report how many. Retried tasks do no harm."""
@@ -67,3 +87,16 @@ def open_location(root: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a location as Hadoop spells it."""
     files, base = fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", root), safe=":/@"))
     return files, base.rstrip("/")
+
+
+def _read_part(stream: io.BufferedReader, start: int, end: int) -> bytes:
+    opening = [stream.readline()]
+    line = opening[0].removeprefix(codecs.BOM_UTF8)
+    while line in (b"\n", b"\r\n"):
+        opening.append(line := stream.readline())
+    if start > stream.tell():
+        stream.seek(start - 1)
+        stream.readline()
+    body = stream.read(max(min(end, stream.raw.size()) - stream.tell(), 0))
+    rest_of_line = stream.readline() if body and not body.endswith(b"\n") else b""
+    return b"".join([*opening, body, rest_of_line])

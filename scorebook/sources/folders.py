@@ -1,163 +1,126 @@
-"""Feeds as they are delivered: CSV files in dated folders."""
+"""Feeds as they are delivered: CSV files in dated folders.
+
+Tasks list the folders and read the files' bytes, and the JVM parses them. No list of files is held in one place.
+"""
 
 from __future__ import annotations
 
 import logging
-import re
+import posixpath
 from collections.abc import Sequence
-from functools import cache, partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_text import count_fields, split_header
-from scorebook.operators.frames import concat_frames
-from scorebook.schemas import FileKind
-from scorebook.sources.feed import FOLDER_KEY, ArchiveFeed, file_fault, files_of_kind, in_usual_order
+from scorebook.schemas import KINDS, FileKind
+from scorebook.sources.feed import FOLDER_KEY, SPORT_FOLDER, ArchiveFeed, file_fault, is_file_of, snapshot_of
 from scorebook.sources.filesystem import Folder
-from scorebook.sources.folder_tasks import EMPTY_NAME, ENTRY_SCHEMA, list_folders, write_files
+from scorebook.sources.folder_tasks import EMPTY_NAME, ENTRY_SCHEMA, list_folders, read_parts, write_files
+from scorebook.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
-# For file streams. By default Spark would ignore a file that is a week older than the newest it has seen.
-ARRIVAL_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+PART_BYTES = 16 << 20
+FILE_SCHEMA = "path STRING, file_path STRING, size_bytes BIGINT"
 
-# The scheme and authority of a URL.
-_URL_PREFIX = r"\A[^/]*(//[^/]*)?"
+_TASK_BYTES = 128 << 20
+_OPENING_COST_BYTES = 64 << 10
 
 
+@dataclass(frozen=True, eq=False)
 class FolderFeed:
-    """The feeds in the folders below ``root``, or only those named in ``feeds``.
+    """Files below ``root``: each one's ``path`` there, its ``file_path`` as delivered, and its ``size_bytes``.
 
-    Files up to ``whole_file_bytes``, normally all of them, are read whole, which needs no shuffle. Larger
-    files are split across tasks and still keep their line order.
+    A file is read in parts of ``part_bytes``, each by any task. Nearly all have one part and need no shuffle.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, feeds: Sequence[str] = (), whole_file_bytes: int = WHOLE_FILE_BYTES
-    ):
-        self.spark = spark
-        self.root = Folder(spark, root).location.rstrip("/")
-        self._feeds = list(feeds)
-        self._whole_file_bytes = whole_file_bytes
-        self._readers = cache(self._open)
+    root: str
+    files: DataFrame
+    part_bytes: int = PART_BYTES
+    stored_parts: DataFrame | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.files.sparkSession
 
     def listing(self) -> DataFrame:
-        """Executors list the feeds, then each feed's snapshots, then each snapshot's files."""
-        entries = self.spark.range(1, numPartitions=1).selectExpr(
-            "'' AS path", "true AS is_folder", "CAST(NULL AS BIGINT) AS size_bytes"
-        )
-        entries = self._expand(entries, recursive=False)
-        if self._feeds:
-            entries = entries.where(F.col("path").isin(self._feeds))
-        tasks = self.spark.sparkContext.defaultParallelism
-        entries = self._expand(entries.repartition(tasks, "path"), recursive=False)
-        entries = self._expand(entries.repartition(tasks, "path"), recursive=True)
-        return entries.where(~F.col("is_folder")).select(
-            _delivered_path(F.split("path", "/")).alias("file_path"), "size_bytes"
-        )
+        return self.files.select("file_path", "size_bytes")
+
+    def since(self, snapshot: str) -> FolderFeed:
+        """The feed without the files of earlier snapshots, which are then never opened."""
+        return FolderFeed(self.root, self.files.where(snapshot_of("file_path") >= snapshot), self.part_bytes)
+
+    def fetched(self) -> FolderFeed:
+        return replace(self, stored_parts=materialize(self._parts(is_file_of(*KINDS)), "file-parts"))
 
     def outlines(self, kind: FileKind) -> DataFrame:
-        return concat_frames(reader.outlines(kind) for reader in self._readers(kind))
+        outlines = self._whole_files(kind).outlines(kind)
+        if not self._has_split_files:
+            return outlines
+        return outlines.union(self._split_outlines(kind).where(F.col("first_byte") == 0).select(*outlines.columns))
 
     def records(self, kind: FileKind) -> DataFrame:
-        return concat_frames(reader.records(kind) for reader in self._readers(kind))
-
-    def arriving_files(self, file_name: str = "*.csv") -> DataFrame:
-        """A stream of ``(file_path, file_text)`` for the non-empty files so named. All are read whole."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = reader.options(**ARRIVAL_OPTIONS, pathGlobFilter=file_name).load(self.root)
-        arrived = files.select(self._file_path().alias("file_path"), F.col("content").cast("string").alias("file_text"))
-        return arrived.where(F.substring_index("file_path", "/", 1).isin(self._feeds)) if self._feeds else arrived
-
-    def _expand(self, entries: DataFrame, recursive: bool) -> DataFrame:
-        return entries.mapInArrow(partial(list_folders, root=self.root, recursive=recursive), ENTRY_SCHEMA)
-
-    def _open(self, kind: FileKind) -> list[ArchiveFeed | _SplitFiles]:
-        """Spark applies the size filters to its file listing, so no file is opened by the wrong reader."""
-        is_large = F.col("file_size") > self._whole_file_bytes
-        files = self._load(self.spark.read.format("binaryFile"), kind)
-        whole = ArchiveFeed(files.where(~is_large).withColumn("file_text", F.col("content").cast("string")))
-        if files.where(is_large).isEmpty():
-            return [whole]
-        lines = self._load(self.spark.read.format("text").option("lineSep", "\n"), kind)
-        return [whole, _SplitFiles(lines.where(is_large))]
-
-    def _load(self, reader: DataFrameReader, kind: FileKind) -> DataFrame:
-        """What the reader makes of the kind's files, with each file's relative path, its size and the split."""
-        folders = [f"{self.root}/{feed}" for feed in self._feeds] or self.root
-        rows = reader.options(recursiveFileLookup=True, pathGlobFilter=kind.file_name).load(folders)
-        return rows.select(
-            "*", self._file_path().alias("file_path"), "_metadata.file_size", "_metadata.file_block_start"
+        records = self._whole_files(kind).records(kind)
+        if not self._has_split_files:
+            return records
+        readable = self._split_outlines(kind).where(file_fault(kind).isNull())
+        split = self._split_files(kind).records(kind).join(readable, [*FOLDER_KEY, "first_byte"])
+        renumbered = split.withColumn("line_no", F.col("records_before") + F.col("line_no"))
+        return records.union(renumbered.select(*records.columns))
+
+    @cached_property
+    def _sizes(self) -> tuple[int, int]:
+        """The size of the largest file, and the cost in bytes of reading them all."""
+        largest, cost = self.files.agg(F.max("size_bytes"), F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()
+        return largest or 0, cost or 0
+
+    @property
+    def _has_split_files(self) -> bool:
+        return self._sizes[0] > self.part_bytes
+
+    def _parts(self, wanted: Column) -> DataFrame:
+        """The ``file_text`` of each part of the wanted files: the file's header, then the lines that start in it."""
+        if self.stored_parts is not None:
+            return self.stored_parts.where(wanted)
+        first_bytes = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self.part_bytes).cast("long"))
+        parts = self.files.where(wanted & (F.col("size_bytes") > 0)).withColumn("first_byte", F.explode(first_bytes))
+        tasks = max(self._sizes[1] // _TASK_BYTES, self.spark.sparkContext.defaultParallelism)
+        contents = parts.repartition(tasks, "path", "first_byte").mapInArrow(
+            partial(read_parts, root=self.root, part_bytes=self.part_bytes),
+            f"{FILE_SCHEMA}, first_byte BIGINT, file_text BINARY",
         )
+        return contents.withColumn("file_text", F.col("file_text").cast("string")).drop("path")
 
-    def _file_path(self) -> Column:
-        """The path, relative to the root, of the file that a row was read from."""
-        names = F.split(_percent_decoded(F.regexp_replace("_metadata.file_path", _URL_PREFIX, "")), "/")
-        root_depth = len(re.sub(_URL_PREFIX, "", self.root).split("/"))
-        return _delivered_path(F.slice(names, root_depth + 1, F.size(names)))
-
+    def _whole_files(self, kind: FileKind) -> ArchiveFeed:
+        return ArchiveFeed(self._parts(is_file_of(kind) & (F.col("size_bytes") <= self.part_bytes)))
 
-class _SplitFiles:
-    """Large files, read line by line in splits. Only one summary row per split is ever gathered by file."""
+    def _split_files(self, kind: FileKind) -> ArchiveFeed:
+        return ArchiveFeed(self._parts(is_file_of(kind) & (F.col("size_bytes") > self.part_bytes)), ["first_byte"])
 
-    _SPLIT_KEY = [*FOLDER_KEY, "file_block_start"]
-
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
-
-    def outlines(self, kind: FileKind) -> DataFrame:
-        return self._splits(kind).where(F.col("lines_before") == 0).drop("file_block_start", "lines_before")
+    def _split_outlines(self, kind: FileKind) -> DataFrame:
+        """Each part of a split file with the whole file's outline, and the number of records in its earlier parts."""
+        in_order = Window.partitionBy(*FOLDER_KEY).orderBy("first_byte")
+        whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        of_file = {
+            "records_before": F.sum("records").over(in_order) - F.col("records"),
+            "is_utf8": F.bool_and("is_utf8").over(whole_file),
+            "records": F.sum("records").over(whole_file),
+            "widest": F.max("widest").over(whole_file),
+        }
+        return self._split_files(kind).outlines(kind).withColumns(of_file)
 
-    def records(self, kind: FileKind) -> DataFrame:
-        place_in_split = F.row_number().over(Window.partitionBy(*self._SPLIT_KEY).orderBy("read_order"))
-        return (
-            self._ordered_lines(kind)
-            .join(self._splits(kind).where(file_fault(kind).isNull()), self._SPLIT_KEY)
-            .select(
-                *FOLDER_KEY,
-                (F.col("lines_before") + place_in_split - 1).alias("line_no"),
-                in_usual_order(F.array("line"), kind)[0].alias("line"),
-            )
-            .where(F.col("line_no") > 0)
-        )
 
-    def _ordered_lines(self, kind: FileKind) -> DataFrame:
-        """A split is read front to back by one task, so ids taken straight from the scan rise with its lines."""
-        return (
-            files_of_kind(self._lines, kind)
-            .withColumns({"is_utf8": F.is_valid_utf8("value"), "line": F.regexp_replace("value", r"\r\z", "")})
-            .select(*self._SPLIT_KEY, "is_utf8", "line")
-            .where(F.col("line") != "")
-            .withColumn("read_order", F.monotonically_increasing_id())
-        )
+def open_folders(spark: SparkSession, root: str, feeds: Sequence[str] = (), part_bytes: int = PART_BYTES) -> FolderFeed:
+    """The files that are now in the feeds' folders below ``root``, or only in those named in ``feeds``.
 
-    def _splits(self, kind: FileKind) -> DataFrame:
-        """Each split with the outline of its file and the number of lines in the file's earlier splits."""
-        in_order = Window.partitionBy(*FOLDER_KEY).orderBy("file_block_start")
-        whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return (
-            self._ordered_lines(kind)
-            .groupBy(*self._SPLIT_KEY)
-            .agg(
-                F.count("*").alias("lines"),
-                F.bool_and("is_utf8").alias("all_utf8"),
-                F.min_by("line", "read_order").alias("first_line"),
-                F.max(count_fields(F.col("line"))).alias("most_fields"),
-            )
-            .select(
-                *self._SPLIT_KEY,
-                F.bool_and("all_utf8").over(whole_file).alias("is_utf8"),
-                F.first(split_header(F.col("first_line"))).over(whole_file).alias("header"),
-                (F.sum("lines").over(whole_file) - 1).alias("records"),
-                F.max("most_fields").over(whole_file).alias("widest"),
-                (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
-            )
-        )
+    ``root`` may also be one feed's own folder, with the dated folders right below it. That feed takes its name.
+    """
+    location = Folder(spark, root).location.rstrip("/")
+    is_own_snapshot = F.col("path").rlike(rf"\A\d{{4}}-\d\d-\d\d/{SPORT_FOLDER}/[^/]*\z")
+    feed_folder = F.when(is_own_snapshot, f"{posixpath.basename(location)}/").otherwise("")
+    return FolderFeed(location, _list_files(spark, location, feeds, F.concat(feed_folder, "path")), part_bytes)
 
 
 def unpack_archive(files: DataFrame, root: str) -> FolderFeed:
@@ -170,15 +133,30 @@ def unpack_archive(files: DataFrame, root: str) -> FolderFeed:
     contents = files.select("file_path", F.col("file_text").cast("binary").alias("content"))
     written = contents.mapInArrow(partial(write_files, root=folder.location), "files BIGINT")
     log.info("Unpacked %d files into %s.", written.agg(F.zeroifnull(F.sum("files"))).first()[0], root)
-    return FolderFeed(spark, root)
+    return FolderFeed(folder.location, _list_files(spark, folder.location, (), _delivered_path(F.col("path"))))
+
+
+def _list_files(spark: SparkSession, root: str, feeds: Sequence[str], file_path: Column) -> DataFrame:
+    """Tasks list the feeds, then each feed's snapshots, then each snapshot's files."""
 
+    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
+        return entries.mapInArrow(partial(list_folders, root=root, recursive=recursive), ENTRY_SCHEMA)
 
-def _percent_decoded(text: Column) -> Column:
-    """Plus signs stay as they are, and so does text that isn't validly encoded."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder", "0L AS size_bytes")
+    entries = expand(top, recursive=False)
+    if feeds:
+        entries = entries.where(F.col("path").isin(*feeds))
+    tasks = spark.sparkContext.defaultParallelism
+    entries = expand(entries.repartition(tasks, "path"), recursive=False)
+    entries = expand(entries.repartition(tasks, "path"), recursive=True)
+    files = entries.where(~F.col("is_folder")).select("path", file_path.alias("file_path"), "size_bytes")
+    return materialize(files, "files")
 
 
-def _delivered_path(stored_names: Column) -> Column:
+def _delivered_path(stored_path: Column) -> Column:
     """The inverse of :func:`scorebook.sources.folder_tasks.stored_path`."""
-    names = F.transform(stored_names, lambda name: F.when(name == EMPTY_NAME, "").otherwise(_percent_decoded(name)))
-    return F.array_join(names, "/")
+
+    def delivered(name: Column) -> Column:
+        return F.when(name == EMPTY_NAME, "").otherwise(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+
+    return F.array_join(F.transform(F.split(stored_path, "/"), delivered), "/")

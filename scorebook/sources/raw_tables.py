@@ -29,6 +29,12 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/{ARCHIVE_TABLE}.parquet")
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of when the raw rows of each kind, snapshot and game arrived."""
+    schema = "kind STRING, snapshot STRING, gamepk BIGINT, arrived_at TIMESTAMP"
+    return spark.read.schema(schema).parquet(f"{data_dir}/deliveries.parquet")
+
+
 def restore_folders(spark: SparkSession, data_dir: str, kind: FileKind | None = None) -> FolderFeed:
     """The data folder's archived files, or those named like one kind, back in their dated folders."""
     files = read_archive(spark, data_dir)

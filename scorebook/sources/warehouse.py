@@ -1,11 +1,11 @@
-"""Parquet tables whose changes become visible all at once.
+"""Plain Parquet tables whose changes become visible all at once.
 
-Spark writes every change to a new folder, and a small JSON commit file then names the folders that make up
-each table. A job that dies midway therefore leaves no trace for readers, and nothing is overwritten or removed::
+Spark writes every change to a new folder, and a small pointer file then names the folders that make up each table.
+A job that dies midway therefore leaves no trace for readers, and nothing is overwritten or removed::
 
     <root>/commits/0000000002.json
-    <root>/<table>/rows/stored_part=0000000002-<id>/*.parquet
-    <root>/<table>/replaced/stored_part=0000000002-<id>/*.parquet    keys whose earlier rows no longer count
+    <root>/<table>/0000000001-<id>/*.parquet
+    <root>/<table>/0000000002-<id>/stored_part=2030-04-01/*.parquet
 
 A warehouse has one writer at a time.
 """
@@ -13,88 +13,44 @@ A warehouse has one writer at a time.
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from typing import Any, TypedDict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scorebook.functions.keys import all_of
-from scorebook.operators.frames import concat_frames, empty_frame
-from scorebook.schemas import TEXT, TableSpec
+from scorebook.operators.frames import empty_frame
+from scorebook.schemas import GAME, GAME_SNAPSHOT, TableSpec
 from scorebook.session import run_together
 from scorebook.sources.filesystem import Folder
 from scorebook.sources.target import conform
 from scorebook.workspace import new_folder
 
-_PART = "stored_part"
-
-
-class _Entry(TypedDict):
-    """What a commit file records of one table."""
-
-    schema: dict[str, Any]
-    key: list[str]
-    rows: list[str]
-    replaced: list[str]
-    replaced_by: list[str]
-
-
-def _new_entry(schema: StructType, key: Sequence[str] = ()) -> _Entry:
-    return _Entry(schema=schema.jsonValue(), key=list(key), rows=[], replaced=[], replaced_by=[])
+# The column that says which partition a row is in. Its values are letters, digits and hyphens.
+PARTITION = "stored_part"
 
 
 @dataclass(frozen=True, eq=False)
 class Append:
-    """Add ``rows`` to a table, creating it if need be."""
+    """Add ``rows`` to a table, outside any partition, creating the table if need be."""
 
     table: str
     rows: DataFrame
 
-    def record(self, tables: dict[str, _Entry], part: str) -> dict[str, DataFrame]:
-        """Enter the change in the next commit's ``tables``, and return the folders to write for it."""
-        entry = tables.setdefault(self.table, _new_entry(self.rows.schema))
-        folder = f"{self.table}/rows/{part}"
-        entry["rows"].append(folder)
-        return {folder: conform(self.rows, StructType.fromJson(entry["schema"]))}
-
 
 @dataclass(frozen=True, eq=False)
 class Overwrite:
-    """Make ``rows`` the whole table."""
-
-    table: str
-    rows: DataFrame
+    """Make ``rows`` the whole table, or just the named ``partitions``, which must then hold all of the rows.
 
-    def record(self, tables: dict[str, _Entry], part: str) -> dict[str, DataFrame]:
-        key = tables[self.table]["key"] if self.table in tables else ()
-        tables[self.table] = _new_entry(self.rows.schema, key)
-        return Append(self.table, self.rows).record(tables, part)
-
-
-@dataclass(frozen=True, eq=False)
-class Replace:
-    """Delete the stored rows that match a row of ``keys`` and add ``rows``, without rewriting any other row."""
+    Rows with a ``PARTITION`` column are stored by it.
+    """
 
     table: str
     rows: DataFrame
-    keys: DataFrame
-
-    def record(self, tables: dict[str, _Entry], part: str) -> dict[str, DataFrame]:
-        writes = Append(self.table, self.rows).record(tables, part)
-        entry = tables[self.table]
-        if len(entry["rows"]) == 1:
-            return writes
-        if entry["replaced"] and entry["replaced_by"] != self.keys.columns:
-            raise ValueError(f"Rows of {self.table} are replaced by {entry['replaced_by']}; compact it to change that.")
-        folder = f"{self.table}/replaced/{part}"
-        entry["replaced"].append(folder)
-        entry["replaced_by"] = self.keys.columns
-        return {**writes, folder: self.keys}
+    partitions: Collection[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -104,12 +60,8 @@ class Rename:
     table: str
     new_name: str
 
-    def record(self, tables: dict[str, _Entry], part: str) -> dict[str, DataFrame]:
-        tables[self.new_name] = tables.pop(self.table)
-        return {}
-
 
-Change = Append | Overwrite | Replace | Rename
+Change = Append | Overwrite | Rename
 
 
 class Warehouse:
@@ -124,14 +76,15 @@ class Warehouse:
     @property
     def version(self) -> int:
         """The number of commits so far. They are numbered without gaps, so a few probes find the last."""
-        stride = 1
+        version, stride = self._known_version, 1
         while stride:
-            if self._folder.exists(_commit_file(self._known_version + stride)):
-                self._known_version += stride
+            if self._folder.exists(_commit_file(version + stride)):
+                version += stride
                 stride *= 2
             else:
                 stride //= 2
-        return self._known_version
+        self._known_version = version
+        return version
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -144,30 +97,35 @@ class Warehouse:
     def has_table(self, table: str) -> bool:
         return table in self.table_names()
 
+    def is_partitioned(self, table: str) -> bool:
+        """Whether the table has no rows outside its partitions."""
+        return not self._entry(table)["folders"]
+
     def scan_table(self, table: str) -> DataFrame:
         """The table as of now. The DataFrame keeps returning these rows after later commits."""
-        entry = self._state(self.version)["tables"].get(table)
-        if entry is None:
-            raise LookupError(f"No table {table!r} in {self.root}")
+        return self.scan_partitions(table, None).drop(PARTITION)
+
+    def scan_partitions(self, table: str, partitions: Collection[str] | None) -> DataFrame:
+        """The rows of some or all partitions, and any outside them, with their ``PARTITION``."""
+        entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
-        if not entry["rows"]:
-            return empty_frame(self.spark, schema)
-        rows = self._read_parts(entry["rows"], schema.fields)
-        if entry["replaced"]:
-            key = entry["replaced_by"]
-            replaced = self._read_parts(entry["replaced"], [schema[name] for name in key])
-            same_key = all_of(rows[name].eqNullSafe(replaced[name]) for name in key)
-            rows = rows.join(replaced, same_key & (rows[_PART] < replaced[_PART]), "left_anti")
-        return rows.drop(_PART)
+        chosen = [folder for name, folder in entry["partitions"].items() if partitions is None or name in partitions]
+        paths = [f"{self.root}/{folder}" for folder in entry["folders"] + chosen]
+        if not paths:
+            return empty_frame(self.spark, schema.add(PARTITION, "string"))
+        partition = F.regexp_extract("_metadata.file_path", f"/{PARTITION}=([^/]*)/[^/]*$", 1)
+        return self.spark.read.schema(schema).parquet(*paths).withColumn(PARTITION, partition)
 
     def scan_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """Like :meth:`scan_table`, but a table that doesn't exist yet has no rows."""
         return self.scan_table(table) if self.has_table(table) else empty_frame(self.spark, schema)
 
     def reset_tables(self, specs: Sequence[TableSpec]) -> None:
-        """This also clears the progress marks, so that no load takes its earlier work for done."""
+        """This also forgets the progress marks and where games came from, so that every load starts from scratch."""
         version = self.version
-        tables = self._state(version)["tables"] | {spec.name: _new_entry(spec.schema, spec.key) for spec in specs}
+        tables = self._state(version)["tables"] | {spec.name: _new_entry(spec.schema) for spec in specs}
+        if any(spec.name == GAME.name for spec in specs):
+            tables.pop(GAME_SNAPSHOT, None)
         self._publish(version + 1, {"tables": tables, "progress": {}})
 
     def append(self, batches: Mapping[str, DataFrame]) -> None:
@@ -178,28 +136,50 @@ class Warehouse:
         self.commit(Overwrite(table, rows))
         return self.scan_table(table)
 
-    def compact(self, min_replacements: int = 1) -> None:
-        """Rewrite each table that has had this many replacements, so that reading it needs no anti join."""
-        tables = self._state(self.version)["tables"]
-        due = [table for table, entry in tables.items() if len(entry["replaced"]) >= min_replacements]
-        if due:
-            self.commit(*(Overwrite(table, self.scan_table(table)) for table in due))
-
     def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> None:
         """Write the changes concurrently, then publish all of them together with the ``progress`` marks."""
         version = self.version
         state = self._state(version)
-        part = f"{_PART}={version + 1:010d}-{uuid.uuid4().hex}"
-        writes: dict[str, DataFrame] = {}
+        tables = state["tables"]
+        writes = [change for change in changes if not isinstance(change, Rename)]
+        if len({change.table for change in writes}) < len(writes):
+            raise ValueError("One commit can write to a table only once.")
+
+        def write(change: Append | Overwrite) -> None:
+            replaces_all = isinstance(change, Overwrite) and change.partitions is None
+            if replaces_all or change.table not in tables:
+                tables[change.table] = _new_entry(change.rows.drop(PARTITION).schema)
+            self._write(change, tables[change.table], f"{change.table}/{version + 1:010d}-{uuid.uuid4().hex}")
+
+        run_together(self.spark, write, writes)
         for change in changes:
-            folders = change.record(state["tables"], part)
-            if folders.keys() & writes.keys():
-                raise ValueError(f"One commit can write to {change.table} only once.")
-            writes.update(folders)
-        run_together(self.spark, lambda folder: writes[folder].write.parquet(f"{self.root}/{folder}"), writes)
+            if isinstance(change, Rename):
+                tables[change.new_name] = tables.pop(change.table)
         state["progress"].update(progress or {})
         self._publish(version + 1, state)
 
+    def _write(self, change: Append | Overwrite, entry: dict[str, Any], folder: str) -> None:
+        """Write a change's rows to a new folder, and enter them in their table's entry."""
+        schema, path = StructType.fromJson(entry["schema"]), f"{self.root}/{folder}"
+        if isinstance(change, Append) or (PARTITION not in change.rows.columns and change.partitions is None):
+            conform(change.rows, schema).write.parquet(path)
+            entry["folders"].append(folder)
+            return
+        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+        rows = conform(change.rows, schema.add(PARTITION, "string")).hint("rebalance", PARTITION)
+        rows.write.partitionBy(PARTITION).parquet(path)
+        for name in change.partitions or ():
+            entry["partitions"].pop(name, None)
+        for name in self._folder.names(folder):
+            if name.startswith(f"{PARTITION}="):
+                entry["partitions"][name.removeprefix(f"{PARTITION}=")] = f"{folder}/{name}"
+
+    def _entry(self, table: str) -> dict[str, Any]:
+        entry = self._state(self.version)["tables"].get(table)
+        if entry is None:
+            raise LookupError(f"No table {table!r} in {self.root}")
+        return entry
+
     def _state(self, version: int) -> dict[str, Any]:
         if version == 0:
             return {"tables": {}, "progress": {}}
@@ -209,20 +189,15 @@ class Warehouse:
         """Fails if another writer has published this version in the meantime."""
         self._folder.publish_text(_commit_file(version), json.dumps(state))
 
-    def _read_parts(self, folders: Sequence[str], columns: Sequence[StructField]) -> DataFrame:
-        """The rows of the folders, each with its part's name. A renamed table's parts have two parent folders."""
-        schema = StructType([*columns, StructField(_PART, TEXT)])
-        paths = (f"{self.root}/{folder}" for folder in folders)
-        return concat_frames(
-            self.spark.read.schema(schema).option("basePath", parent).parquet(*parts)
-            for parent, parts in groupby(paths, key=posixpath.dirname)
-        )
-
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """An empty warehouse of its own under the cluster's shared folder."""
     return Warehouse(spark, new_folder(spark, label))
 
 
+def _new_entry(schema: StructType) -> dict[str, Any]:
+    return {"schema": schema.jsonValue(), "folders": [], "partitions": {}}
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"

@@ -21,7 +21,7 @@ from scorebook.quality.stored import table_sizes
 from scorebook.reports import runners, wins
 from scorebook.schemas import GAME, KINDS, LINESCORE, LINESCORES, RUNNER_PLAY, RUNNERS, TABLES
 from scorebook.sources.catalog import CatalogDatabase
-from scorebook.sources.database import embedded_database
+from scorebook.sources.database import configured_database
 from scorebook.sources.feed import ArchiveFeed, scan_text
 from scorebook.sources.raw_tables import read_archive, read_raw, read_season
 from scorebook.sources.target import register_views
@@ -145,10 +145,10 @@ def games_appended_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_appended_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid games, after a checked append to an embedded database."""
-    with embedded_database(spark) as database:
-        append_table(judge_rows(read_season(spark, data_dir).game, GAME).valid, GAME, database)
-        return materialize(database.scan_table(GAME.name), GAME.name)
+    """The valid games, after a checked append to a table of their own in the configured database."""
+    with configured_database(spark) as database, database.trial_table(GAME) as table:
+        append_table(judge_rows(read_season(spark, data_dir).game, GAME).valid, table, database)
+        return materialize(database.scan_table(table.name), GAME.name)
 
 
 def sizes_after_partial_reset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +243,7 @@ def qualified_runners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_runner_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four rounded rates of every qualified runner, before the cut to ten."""
-    return runners.runner_rates(read_season(spark, data_dir).runner_play)
+    return runners.runner_rates(runners.season_counters(read_season(spark, data_dir)))
 
 
 def _described_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables that stay current while rows arrive in any order, on Structured Streaming.
 
 A correction can come months late and must still count, so no watermark could ever release a game's state.
-State is therefore kept in warehouse tables rather than in executors, and each batch rewrites only what it touches.
+State is therefore kept in warehouse tables rather than in executors. They are partitioned by the day of the snapshot,
+and a batch reads and rewrites only the days of its own games.
 """

@@ -1,34 +1,96 @@
-"""The sources of raw rows that a live table can follow."""
+"""The sources that a stream can follow. Each is paced, so that a backlog is worked off in batches of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from scorebook.operators.frames import concat_labelled
 from scorebook.plans.feed_season import pooled_order
 from scorebook.schemas import FileKind
-from scorebook.sources.feed import ArchiveFeed, scan_files
-from scorebook.sources.folders import ARRIVAL_OPTIONS, FolderFeed
+from scorebook.sources.feed import scan_files, snapshot_of
+from scorebook.sources.filesystem import Folder
+from scorebook.sources.folders import FILE_SCHEMA, FolderFeed
+from scorebook.sources.warehouse import Warehouse
 
-# The stream of raw rows of each kind.
-Arrivals = Callable[[FileKind], DataFrame]
+BATCH_BYTES = 8 << 30
 
+# A batch takes up to this many lists of new CSV files, of at most this length.
+_LISTS_PER_BATCH = 100
+_FILES_PER_LIST = 2_000
 
-def csv_arrivals(feed: FolderFeed) -> Arrivals:
-    """The rows of the CSV files that appear in the feeds' dated folders."""
+# By default Spark would ignore a file that is a week older than the newest it has seen.
+_ANY_AGE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-    def arriving(kind: FileKind) -> DataFrame:
-        return scan_files(ArchiveFeed(feed.arriving_files(kind.file_name)), kind).withColumn("src_seq", pooled_order())
+Inputs = Mapping[FileKind, Sequence[str]]
 
-    return arriving
 
+class Arrivals(Protocol):
+    """A source of raw rows. ``inputs`` names the columns that are wanted of each kind."""
 
-def parquet_arrivals(spark: SparkSession, landing: str) -> Arrivals:
+    def stream(self, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+        """The stream for this warehouse to follow."""
+
+    def rows(self, batch: DataFrame, inputs: Inputs) -> DataFrame:
+        """The raw rows in a batch of that stream, told apart by a ``kind`` column."""
+
+
+@dataclass(frozen=True)
+class ParquetArrivals:
     """The rows of the Parquet files that appear in ``<landing>/raw_games`` and its siblings."""
 
-    def arriving(kind: FileKind) -> DataFrame:
-        reader = spark.readStream.schema(kind.raw_schema).options(**ARRIVAL_OPTIONS)
-        return reader.parquet(f"{landing}/{kind.raw_table}")
+    landing: str
+    batch_bytes: int = BATCH_BYTES
+
+    def stream(self, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+        def arriving(kind: FileKind) -> DataFrame:
+            folder = f"{self.landing}/{kind.raw_table}"
+            return parquet_stream(warehouse.spark, folder, kind.raw_schema, self.batch_bytes).select(*inputs[kind])
+
+        return concat_labelled("kind", {kind.name: arriving(kind) for kind in inputs})
+
+    def rows(self, batch: DataFrame, inputs: Inputs) -> DataFrame:
+        return batch
+
+
+@dataclass(frozen=True)
+class CsvArrivals:
+    """The rows of those of a feed's CSV files that the warehouse hasn't had yet."""
+
+    feed: FolderFeed
+
+    def stream(self, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+        return new_files(self.feed, warehouse)
+
+    def rows(self, batch: DataFrame, inputs: Inputs) -> DataFrame:
+        feed = replace(self.feed, files=batch)
+        scanned = {kind: scan_files(feed, kind).withColumn("src_seq", pooled_order()) for kind in inputs}
+        return concat_labelled("kind", {kind.name: rows.select(*inputs[kind]) for kind, rows in scanned.items()})
+
+
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere below a folder."""
+    return spark.readStream.schema(schema).options(**_ANY_AGE, maxBytesPerTrigger=batch_bytes).parquet(folder)
+
+
+def new_files(feed: FolderFeed, warehouse: Warehouse) -> DataFrame:
+    """Add the feed's files that are not in the warehouse's inbox to it, and return the inbox as a stream.
 
-    return arriving
+    Spark's own file source would list and remember every file in one process, and pass over empty and hidden ones.
+    Here it follows only the lists that tasks have made.
+    """
+    spark, inbox = warehouse.spark, Folder(warehouse.spark, f"{warehouse.root}/inbox")
+    inbox.create()
+    unknown = feed.files.join(spark.read.schema(FILE_SCHEMA).parquet(inbox.location), "path", "anti")
+    if not unknown.isEmpty():
+        # Files of one snapshot stay together, so that a batch touches few days.
+        by_day = unknown.orderBy(snapshot_of("file_path"), "path")
+        by_day.write.option("maxRecordsPerFile", _FILES_PER_LIST).parquet(inbox.location, mode="append")
+    reader = spark.readStream.schema(FILE_SCHEMA).options(**_ANY_AGE, maxFilesPerTrigger=_LISTS_PER_BATCH)
+    return reader.parquet(inbox.location)

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.operators.frames import concat_labelled
 from scorebook.schemas import FileKind
 from scorebook.sources.warehouse import Change, Warehouse
-from scorebook.streaming.arrivals import Arrivals
-
-COMPACT_AFTER_BATCHES = 64
+from scorebook.streaming.arrivals import Arrivals, Inputs
 
 _LAST_BATCH = "last_batch"
 
@@ -23,9 +21,14 @@ _LAST_BATCH = "last_batch"
 class Batch:
     """A micro-batch, and the warehouse as the batches before it left it."""
 
-    number: int
     rows: DataFrame
     warehouse: Warehouse
+    cleanup: ExitStack
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Persist rows that several steps read, until the batch is done."""
+        self.cleanup.callback(rows.unpersist)
+        return rows.persist()
 
 
 Update = Callable[[Batch], Sequence[Change]]
@@ -40,7 +43,7 @@ class LiveTable:
     """
 
     name: str
-    inputs: Mapping[FileKind, Sequence[str]]
+    inputs: Inputs
     update: Update
 
     def columns(self, kind: FileKind) -> list[str]:
@@ -49,8 +52,13 @@ class LiveTable:
 
     def follow(self, arrivals: Arrivals, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Start or resume keeping the table; see :func:`start_stream`."""
-        rows = concat_labelled("kind", {kind.name: arrivals(kind).select(*self.columns(kind)) for kind in self.inputs})
-        return start_stream(rows.where(F.col("gamepk").isNotNull()), self.update, warehouse, interval)
+        inputs = {kind: self.columns(kind) for kind in self.inputs}
+
+        def update(batch: Batch) -> Sequence[Change]:
+            rows = arrivals.rows(batch.rows, inputs).where(F.col("gamepk").isNotNull())
+            return self.update(replace(batch, rows=batch.keep(rows)))
+
+        return start_stream(arrivals.stream(inputs, warehouse), update, warehouse, interval)
 
 
 def start_stream(rows: DataFrame, update: Update, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -63,8 +71,8 @@ def start_stream(rows: DataFrame, update: Update, warehouse: Warehouse, interval
 
     def apply_once(batch_rows: DataFrame, number: int) -> None:
         if warehouse.progress.get(_LAST_BATCH, -1) < number:
-            warehouse.commit(*update(Batch(number, batch_rows, warehouse)), progress={_LAST_BATCH: number})
-            warehouse.compact(COMPACT_AFTER_BATCHES)
+            with ExitStack() as cleanup:
+                warehouse.commit(*update(Batch(batch_rows, warehouse, cleanup)), progress={_LAST_BATCH: number})
 
     writer = rows.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{warehouse.root}/offsets")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

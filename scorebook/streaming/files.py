@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +13,12 @@ from scorebook.plans.feed_season import pooled_order
 from scorebook.plans.season import Season
 from scorebook.quality.files import unusable_files
 from scorebook.schemas import KINDS
-from scorebook.sources.feed import FOLDER_KEY, ArchiveFeed, scan_files
-from scorebook.sources.warehouse import Append, Change, Warehouse
+from scorebook.sources.feed import FOLDER_KEY, ArchiveFeed, Feed, scan_files, snapshot_of
+from scorebook.sources.folders import FolderFeed
+from scorebook.sources.partitions import add_rows, day_partition, partitions_of
+from scorebook.sources.warehouse import Change, Warehouse
+from scorebook.streaming.arrivals import new_files
 from scorebook.streaming.batches import Batch, start_stream
-from scorebook.workspace import materialize
 
 UNUSABLE_FILES = "unusable_files"
 
@@ -24,7 +28,20 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, interval: str | None =
 
     Files that arrive empty or unreadable are listed in ``unusable_files``, and the stream goes on.
     """
-    return start_stream(files.select("file_path", "file_text"), _parse_batch, warehouse, interval)
+
+    def update(batch: Batch) -> list[Change]:
+        return _parse(ArchiveFeed(batch.keep(batch.rows)), warehouse)
+
+    return start_stream(files.select("file_path", "file_text"), update, warehouse, interval)
+
+
+def ingest_folders(feed: FolderFeed, warehouse: Warehouse) -> StreamingQuery:
+    """Like :func:`ingest_files`, for those of a feed's files that the warehouse hasn't had yet."""
+
+    def update(batch: Batch) -> list[Change]:
+        return _parse(replace(feed, files=batch.keep(batch.rows)).fetched(), warehouse)
+
+    return start_stream(new_files(feed, warehouse), update, warehouse)
 
 
 def ingested_season(warehouse: Warehouse) -> Season:
@@ -40,9 +57,9 @@ def ingested_rows(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _parse_batch(batch: Batch) -> list[Change]:
-    # Spark would fetch all of the batch's files again for each of the tables.
-    feed = ArchiveFeed(materialize(batch.rows, "files"))
+def _parse(feed: Feed, warehouse: Warehouse) -> list[Change]:
+    days = partitions_of(feed.listing().withColumn("snapshot", snapshot_of("file_path")), day_partition())
     # A file that is missing from this batch may come with the next.
     unusable = unusable_files(feed).where(F.col("reason") != "missing")
-    return [*(Append(kind.raw_table, scan_files(feed, kind)) for kind in KINDS), Append(UNUSABLE_FILES, unusable)]
+    tables = {kind.raw_table: scan_files(feed, kind) for kind in KINDS} | {UNUSABLE_FILES: unusable}
+    return [add_rows(warehouse, table, rows, days) for table, rows in tables.items()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from scorebook.functions.dates import utc_date
 from scorebook.functions.keys import is_complete
 from scorebook.functions.scores import total_runs
+from scorebook.operators.joins import lookup_join
 from scorebook.plans.season import Season
-from scorebook.reports.runners import RUNNER, runner_counters
+from scorebook.reports.runners import RUNNER, season_counters
 from scorebook.reports.wins import filter_comebacks, team_wins, winner_deficits
 from scorebook.schemas import GAME, GAMES, LINESCORE, LINESCORES, RUNNERS, FileKind
-from scorebook.sources.warehouse import Change, Replace
+from scorebook.sources.partitions import day_partition, hash_partition, replace_games
+from scorebook.sources.warehouse import PARTITION, Change, Overwrite
+from scorebook.streaming.arrivals import Inputs
 from scorebook.streaming.batches import Batch, LiveTable
 from scorebook.streaming.state import add_to_totals, hold_rows, net_change
 
-Inputs = Mapping[FileKind, Sequence[str]]
 Query = Callable[[Season], DataFrame]
 
 SCORES = ("awayteamscore", "hometeamscore")
@@ -36,7 +38,9 @@ def live_rows(name: str, inputs: Inputs, query: Query) -> LiveTable:
 
     def update(batch: Batch) -> list[Change]:
         touched = hold_rows(batch)
-        return [Replace(name, query(touched.after), touched.games)]
+        days = touched.games.select("gamepk", day_partition().alias(PARTITION))
+        rows = lookup_join(query(touched.after), days, ["gamepk"])
+        return [*touched.changes, replace_games(batch.warehouse, name, touched.games, rows, touched.days)]
 
     return LiveTable(name, inputs, update)
 
@@ -47,7 +51,7 @@ def live_totals(name: str, inputs: Inputs, query: Query, key: Sequence[str]) ->
     def update(batch: Batch) -> list[Change]:
         touched = hold_rows(batch)
         change = net_change(query(touched.before), query(touched.after), key)
-        return [add_to_totals(batch.warehouse, name, change, key)]
+        return [*touched.changes, add_to_totals(batch, name, change, key, hash_partition(*key))]
 
     return LiveTable(name, inputs, update)
 
@@ -71,11 +75,11 @@ def _update_incomplete_deliveries(batch: Batch) -> list[Change]:
         F.count_if(kind == RUNNERS.name).alias("runner_rows"),
         F.count_if(is_complete(SCORES)).alias("scored_rows"),
     )
-    counts = add_to_totals(batch.warehouse, "delivered_rows", arrived, key)
+    counts = add_to_totals(batch, "delivered_rows", arrived, key, day_partition())
     lacks_children = (F.col("scored_rows") > 0) & (F.least("linescore_rows", "runner_rows") == 0)
     problem = F.when(F.col("game_rows") == 0, "unlisted").when(lacks_children, "children_missing")
     open_problems = counts.rows.where(problem.isNotNull()).withColumn("problem", problem).drop("scored_rows")
-    return [counts, Replace(INCOMPLETE_DELIVERIES.name, open_problems, counts.keys)]
+    return [counts, Overwrite(INCOMPLETE_DELIVERIES.name, open_problems, counts.partitions)]
 
 
 CURRENT_GAMES = live_rows(
@@ -113,7 +117,7 @@ WEEKLY_SCORING = live_totals(
 RUNNER_COUNTERS = live_totals(
     "runner_counters",
     {GAMES: (), RUNNERS: ("atbatindex", "playindex", *RUNNER, *_MOVEMENT)},
-    lambda season: runner_counters(season.runner_play),
+    season_counters,
     key=RUNNER,
 )
 

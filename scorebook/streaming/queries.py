@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.sources.folders import ARRIVAL_OPTIONS
 from scorebook.sources.raw_tables import ARCHIVE_SCHEMA, ARCHIVE_TABLE, read_archive, read_raw
 from scorebook.sources.warehouse import Warehouse, new_warehouse
 from scorebook.streaming import files, live_tables, settled
-from scorebook.streaming.arrivals import parquet_arrivals
+from scorebook.streaming.arrivals import ParquetArrivals, parquet_stream
 from scorebook.streaming.batches import LiveTable
 from scorebook.streaming.replay import replay
 
@@ -23,8 +22,7 @@ def stream_feed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, "ingest")
 
     def start(landing: str) -> StreamingQuery:
-        reader = spark.readStream.schema(ARCHIVE_SCHEMA).options(**ARRIVAL_OPTIONS)
-        return files.ingest_files(reader.parquet(f"{landing}/{ARCHIVE_TABLE}"), warehouse)
+        return files.ingest_files(parquet_stream(spark, f"{landing}/{ARCHIVE_TABLE}", ARCHIVE_SCHEMA), warehouse)
 
     replay(spark, {ARCHIVE_TABLE: read_archive(spark, data_dir)}, F.unix_seconds("modified_at"), start)
     return files.ingested_rows(warehouse)
@@ -66,17 +64,14 @@ def stream_weekly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_settled_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game as published after three quiet days, with the number of corrections that came too late."""
-    warehouse = _backfill(spark, data_dir, settled.settled_games())
-    return settled.with_correction_counts(
-        warehouse.scan_table(settled.SETTLED_GAMES), warehouse.scan_table(settled.LATE_CORRECTIONS)
-    )
+    """Each game as published after three quiet days, with its late corrections counted, or as still waiting."""
+    return settled.game_statuses(_backfill(spark, data_dir, settled.settled_games()))
 
 
 def _backfill(spark: SparkSession, data_dir: str, table: LiveTable) -> Warehouse:
     warehouse = new_warehouse(spark, table.name)
     raw = {kind.raw_table: read_raw(spark, data_dir, kind).select(*table.columns(kind)) for kind in table.inputs}
-    replay(spark, raw, F.col("src_seq"), lambda landing: table.follow(parquet_arrivals(spark, landing), warehouse))
+    replay(spark, raw, F.col("src_seq"), lambda landing: table.follow(ParquetArrivals(landing), warehouse))
     return warehouse
 
 

@@ -2,79 +2,114 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.history.revisions import listings
+from scorebook.functions.csv_text import convert
+from scorebook.history.revisions import CANCELLED, FINAL, listings
+from scorebook.operators.frames import concat_labelled
 from scorebook.operators.joins import lookup_join
-from scorebook.plans.builders import LISTING_ORDER
-from scorebook.schemas import GAME, GAMES
-from scorebook.sources.warehouse import Append, Change, Overwrite
+from scorebook.plans.builders import LISTING_ORDER, build_game
+from scorebook.schemas import DATE, GAME, GAMES
+from scorebook.sources.partitions import add_rows, day_partition, hash_partition, partitions_of, stored_like
+from scorebook.sources.warehouse import PARTITION, Change, Overwrite, Warehouse
 from scorebook.streaming.batches import Batch, LiveTable
 from scorebook.streaming.live_tables import all_columns
-from scorebook.workspace import materialize
 
 SETTLED_GAMES = "settled_games"
 LATE_CORRECTIONS = "late_corrections"
 WAITING_LISTINGS = "waiting_listings"
-_CLOCK = "clock"
+_LAST_VERSIONS = "last_versions"
+_DAYS_SEEN = "days_seen"
+
+# After a gap of more than a week, the clock moves on only once snapshots of three days bear the new date out.
+_MAX_GAP_DAYS = 7
+_DAYS_TO_BELIEVE = 3
 
 
 def settled_games(waiting_days: int = 3) -> LiveTable:
-    """Append a game to ``settled_games`` once a listing of it has gone ``waiting_days`` without a successor.
+    """Add a game to ``settled_games`` once a final or cancelled listing has gone ``waiting_days`` without a successor.
 
-    Time is told by the snapshots: today is the latest one seen. Newer listings that differ from a published game
-    go to ``late_corrections``. Only the listings of unsettled games are held, so the state stays a few days long.
+    Time is told by the snapshots; see :func:`today`. Each newer listing of a published game that differs from the
+    one before it goes to ``late_corrections``, so the last correction always has the game's current values. Whole
+    listings are held only for unsettled games, and a digest for the others.
     """
     return LiveTable(SETTLED_GAMES, {GAMES: all_columns(GAMES)}, partial(_update, waiting_days=waiting_days))
 
 
-def with_correction_counts(settled: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The published games, each with its number of ``late_corrections``."""
-    counts = corrections.groupBy("gamepk").agg(F.count("*").alias("late_corrections"))
-    return settled.drop("src_seq").join(counts, "gamepk", "left").fillna({"late_corrections": 0})
+def game_statuses(warehouse: Warehouse) -> DataFrame:
+    """Every game as it was ``settled``, with its number of ``late_corrections``, or as it stands while ``waiting``."""
+    settled, waiting = warehouse.scan_table(SETTLED_GAMES), build_game(warehouse.scan_table(WAITING_LISTINGS))
+    counts = warehouse.scan_table(LATE_CORRECTIONS).groupBy("gamepk").agg(F.count("*").alias("late_corrections"))
+    games = concat_labelled("status", {"settled": settled, "waiting": waiting}).drop("src_seq")
+    return games.join(counts, "gamepk", "left").fillna({"late_corrections": 0})
 
 
-def _update(batch: Batch, waiting_days: int) -> list[Change]:
-    warehouse, arrived = batch.warehouse, batch.rows.drop("kind")
-    candidates = materialize(warehouse.scan_or_empty(WAITING_LISTINGS, arrived.schema).unionByName(arrived), "listings")
-    days = candidates.select(_snapshot_day().alias("today"))
-    clock = days.unionByName(warehouse.scan_or_empty(_CLOCK, days.schema)).agg(F.max("today").alias("today"))
+def today(days_seen: Iterable[date]) -> date | None:
+    """The last day of the latest stretch of snapshots that is too long to be mistyped, or else of the first one."""
+    stretches: list[list[date]] = []
+    for day in sorted(days_seen):
+        if not stretches or (day - stretches[-1][-1]).days > _MAX_GAP_DAYS:
+            stretches.append([])
+        stretches[-1].append(day)
+    believed = stretches[:1] + [stretch for stretch in stretches if len(stretch) >= _DAYS_TO_BELIEVE]
+    return believed[-1][-1] if believed else None
 
-    published_before = warehouse.scan_or_empty(SETTLED_GAMES, arrived.schema)
-    unpublished = lookup_join(candidates, published_before.select("gamepk"), ["gamepk"], "anti")
-    newly_settled = materialize(_first_quiet_listings(unpublished, clock.scalar(), waiting_days), "settled")
 
-    version, content = F.struct(*LISTING_ORDER), F.struct(*GAME.columns)
-    published = published_before.unionByName(newly_settled).select(
-        "gamepk", version.alias("published_version"), content.alias("published_content")
-    )
-    corrections = lookup_join(candidates, published, ["gamepk"]).where(
-        (version > F.col("published_version")) & (content != F.col("published_content"))
-    )
+def _update(batch: Batch, waiting_days: int) -> list[Change]:
+    warehouse, arrived = batch.warehouse, batch.rows.drop("kind")
+    candidates = batch.keep(listings(warehouse.scan_or_empty(WAITING_LISTINGS, arrived.schema).unionByName(arrived)))
+    days = arrived.select(_snapshot_day().alias("day")).where(F.year("day") > 0)
+    days_seen = batch.keep(warehouse.scan_or_empty(_DAYS_SEEN, days.schema).union(days).distinct())
+    clock = F.lit(today(day for (day,) in days_seen.collect())).cast("date")
+
+    buckets = partitions_of(candidates, hash_partition("gamepk"))
+    known = stored_like(_versions(candidates), warehouse, _LAST_VERSIONS, buckets)
+    unpublished = lookup_join(candidates, known.select("gamepk"), ["gamepk"], "anti")
+    newly_settled = batch.keep(_first_quiet_listings(unpublished, clock, waiting_days))
+
+    published = known.union(_versions(newly_settled))
+    last = published.select("gamepk", F.struct(*LISTING_ORDER).alias("last_version"), F.col("digest").alias("last"))
+    compared = batch.keep(lookup_join(candidates, last, ["gamepk"], "left"))
+    newer = compared.where(F.struct(*LISTING_ORDER) > F.col("last_version"))
+    previous = F.coalesce(F.lag(_digest()).over(Window.partitionBy("gamepk").orderBy("snapshot")), "last")
+    corrections = newer.withColumn("differs", _digest() != previous).where("differs").select(*arrived.columns)
     return [
-        Append(SETTLED_GAMES, newly_settled),
-        Append(LATE_CORRECTIONS, corrections.select(*arrived.columns)),
-        Overwrite(WAITING_LISTINGS, lookup_join(candidates, published, ["gamepk"], "anti")),
-        Overwrite(_CLOCK, clock),
+        add_rows(warehouse, SETTLED_GAMES, newly_settled, partitions_of(newly_settled, day_partition())),
+        add_rows(warehouse, LATE_CORRECTIONS, corrections, partitions_of(newer, day_partition())),
+        Overwrite(_LAST_VERSIONS, build_game(published.union(_versions(newer))), buckets),
+        Overwrite(WAITING_LISTINGS, compared.where(F.col("last").isNull()).select(*arrived.columns)),
+        Overwrite(_DAYS_SEEN, days_seen),
     ]
 
 
-def _first_quiet_listings(raw_games: DataFrame, today: Column, waiting_days: int) -> DataFrame:
-    """Each game's earliest listing that stood for the whole waiting period, if it has one."""
+def _first_quiet_listings(game_listings: DataFrame, clock: Column, waiting_days: int) -> DataFrame:
+    """Each game's earliest final or cancelled listing that stood for the whole waiting period, if it has one."""
     next_listing_day = F.lead(_snapshot_day()).over(Window.partitionBy("gamepk").orderBy("snapshot"))
-    stood_until = F.coalesce(F.date_sub(next_listing_day, 1), today)
+    stood_until = F.least(F.date_sub(next_listing_day, 1), clock)
     return (
-        listings(raw_games)
-        .withColumn("quiet_days", F.datediff(stood_until, _snapshot_day()))
-        .where(F.col("quiet_days") >= waiting_days)
+        game_listings.withColumn("quiet_days", F.datediff(stood_until, _snapshot_day()))
+        .where((F.col("quiet_days") >= waiting_days) & F.col("codedgamestate").isin(FINAL, CANCELLED))
         .groupBy("gamepk")
-        .agg(F.min_by(F.struct(*raw_games.columns), "snapshot").alias("listing"))
+        .agg(F.min_by(F.struct(*game_listings.columns), "snapshot").alias("listing"))
         .select("listing.*")
     )
 
 
+def _versions(game_listings: DataFrame) -> DataFrame:
+    bucket = hash_partition("gamepk").alias(PARTITION)
+    return game_listings.select("gamepk", *LISTING_ORDER, _digest().alias("digest"), bucket)
+
+
+def _digest() -> Column:
+    # Hashing the columns themselves would skip nulls, and so miss a value that moves to its neighbor.
+    exact_times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.xxhash64(F.to_json(F.struct(*GAME.columns), exact_times))
+
+
 def _snapshot_day() -> Column:
-    return F.col("snapshot").try_cast("date")
+    return convert("snapshot", DATE)

@@ -2,84 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import any_of
-from scorebook.operators.frames import empty_frame
 from scorebook.operators.joins import lookup_join
+from scorebook.plans.builders import build_game
 from scorebook.plans.season import Season
 from scorebook.schemas import GAMES, FileKind
-from scorebook.sources.warehouse import Append, Replace, Warehouse
+from scorebook.sources.partitions import (
+    day_partition,
+    partitions_of,
+    record_snapshots,
+    replace_games,
+    stored_like,
+    with_stored_snapshots,
+)
+from scorebook.sources.warehouse import PARTITION, Change, Overwrite
 from scorebook.streaming.batches import Batch
-from scorebook.workspace import materialize
 
 HELD_ROWS = "held_rows"
 
-_LAST_HELD_BATCH = "last_held_batch"
-
 
 @dataclass(frozen=True, eq=False)
 class TouchedGames:
-    """The ``games`` that a batch has rows for, as they were ``before`` it and as they are ``after`` it."""
+    """The games that a batch has rows for, as they were ``before`` it and as they are ``after`` it.
+
+    ``games`` has each one's ``stored`` and new ``snapshot``, and ``days`` the partitions of both. ``changes`` bring
+    the held rows up to date, and must be committed with whatever is derived from them.
+    """
 
     games: DataFrame
+    days: Collection[str]
     before: Season
     after: Season
+    changes: list[Change]
 
 
 def hold_rows(batch: Batch) -> TouchedGames:
-    """Store a batch of raw rows beside the earlier ones, and return the games that it may have changed.
+    """Put a batch of raw rows together with the held rows of its games.
 
-    Halves and plays simply wait there until a listing makes them count. The batch jobs' own builders then run
-    on the touched games alone, which is why a live table always equals its batch counterpart.
+    A game's latest listing is held, with the halves and plays of that snapshot and of later ones, which wait for
+    their own listing. Older rows can never count again and are let go. The batch jobs' own builders then run on the
+    touched games alone, which is why a live table always equals its batch counterpart.
     """
-    warehouse = batch.warehouse
-    if warehouse.progress.get(_LAST_HELD_BATCH, -1) < batch.number:
-        numbered = batch.rows.withColumn("batch", F.lit(batch.number).cast("long"))
-        warehouse.commit(Append(HELD_ROWS, numbered), progress={_LAST_HELD_BATCH: batch.number})
-    held = warehouse.scan_table(HELD_ROWS)
-    arrived = held.where(F.col("batch") == batch.number)
-    # Once stored, the games have a known size, so a batch of few is joined without shuffling the held rows.
-    games = materialize(arrived.select("gamepk").distinct(), "touched-games")
-    earlier = _earlier_rows(held, games, batch.number)
-    return TouchedGames(games, before=_season(earlier), after=_season(earlier.unionByName(arrived)))
+    warehouse, is_listing = batch.warehouse, F.col("kind") == GAMES.name
+    listed = batch.rows.groupBy("gamepk").agg(F.max(F.when(is_listing, F.col("snapshot"))).alias("listed"))
+    games = batch.keep(with_stored_snapshots(listed, warehouse).withColumn("snapshot", F.greatest("listed", "stored")))
+
+    def still_relevant(rows: DataFrame) -> DataFrame:
+        dated = lookup_join(rows, games.select("gamepk", F.col("snapshot").alias("latest")), ["gamepk"])
+        return dated.where(F.col("latest").isNull() | (F.col("snapshot") >= F.col("latest"))).drop("latest")
+
+    arrived = batch.rows.withColumn(PARTITION, day_partition())
+    days = partitions_of(games, day_partition("stored"), day_partition("snapshot"))
+    held_days = days | partitions_of(arrived, F.col(PARTITION))
+    held = stored_like(arrived, warehouse, HELD_ROWS, held_days)
+    earlier = lookup_join(held, games.select("gamepk"), ["gamepk"], "semi")
+    relevant = batch.keep(still_relevant(held.union(arrived)))
+    current = relevant.where(~is_listing).union(build_game(relevant.where(is_listing)))
+    changes = [replace_games(warehouse, HELD_ROWS, games, current, held_days), record_snapshots(games, warehouse)]
+    return TouchedGames(games, days, _season(earlier), _season(relevant), changes)
 
 
 def net_change(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """``after`` minus ``before`` in every column but the key, for the keys where that isn't all zeros."""
-    amounts = [name for name in after.columns if name not in key]
-    return (
-        after.unionByName(before.withColumns({name: -F.col(name) for name in amounts}))
-        .groupBy(*key)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .where(any_of(F.col(name) != 0 for name in amounts))
-    )
-
-
-def add_to_totals(warehouse: Warehouse, table: str, change: DataFrame, key: Sequence[str]) -> Replace:
-    """The replacement that adds ``change``, one row per key, to a table of totals. Rows of all zeros go."""
-    amounts = [name for name in change.columns if name not in key]
-    stored_names = {name: f"stored_{name}" for name in amounts}
-    stored = warehouse.scan_or_empty(table, change.schema).withColumnsRenamed(stored_names)
-    sums = {name: F.col(name) + F.zeroifnull(stored_name) for name, stored_name in stored_names.items()}
-    totals = materialize(lookup_join(change, stored, key, "left").withColumns(sums).select(*change.columns), table)
-    return Replace(table, totals.where(any_of(F.col(name) != 0 for name in amounts)), totals.select(*key))
-
-
-def _earlier_rows(held: DataFrame, games: DataFrame, batch_number: int) -> DataFrame:
-    """The rows of earlier batches that can matter to these games."""
-    if batch_number == 0:
-        return empty_frame(held.sparkSession, held.schema)
-    # Only a snapshot that lists a game can count for it. There is at most one per calendar day, and rows are held
-    # in order of arrival, so filtering on them lets Parquet skip the files of all other days.
-    listings = lookup_join(held.where(F.col("kind") == GAMES.name), games, ["gamepk"])
-    snapshots = listings.agg(F.collect_set("snapshot")).first()[0]
-    candidates = held.where((F.col("batch") < batch_number) & F.col("snapshot").isin(snapshots))
-    return materialize(lookup_join(candidates, games, ["gamepk"]), "earlier-rows")
+    negated = {name: -F.col(name) for name in after.columns if name not in key}
+    return _summed(after.unionByName(before.withColumns(negated)), key)
+
+
+def add_to_totals(batch: Batch, table: str, change: DataFrame, key: Sequence[str], partition: Column) -> Overwrite:
+    """The change that adds to a table of totals, in the ``partition`` of each key. Rows of all zeros go."""
+    change = batch.keep(change.withColumn(PARTITION, partition))
+    touched = partitions_of(change, F.col(PARTITION))
+    totals = _summed(stored_like(change, batch.warehouse, table, touched).union(change), [*key, PARTITION])
+    return Overwrite(table, totals, touched)
+
+
+def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    amounts = [name for name in rows.columns if name not in key]
+    sums = rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in amounts))
+    return sums.where(any_of(F.col(name) != 0 for name in amounts))
 
 
 def _season(held: DataFrame) -> Season:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -76,6 +76,22 @@ def season_of(
     return Season.of(*(spark.createDataFrame(raw_table(kind, lines[kind])) for kind in KINDS))
 
 
+def data_folder(
+    folder: Path,
+    games: Sequence[Line],
+    halves: Sequence[Line] = (),
+    legs: Sequence[Line] = (),
+    files: Mapping[str, str] | None = None,
+) -> str:
+    """Write the raw tables, and an archive of the texts by path if there are any, for a query to read."""
+    for kind, lines in zip(KINDS, (games, halves, legs)):
+        pq.write_table(raw_table(kind, lines), folder / f"{kind.raw_table}.parquet")
+    if files:
+        archive = pa.table({"file_path": list(files), "file_text": list(files.values())})
+        pq.write_table(archive, folder / "feed_files.parquet")
+    return str(folder)
+
+
 def csv_field(value: Any) -> str:
     if value is None:
         return ""
@@ -134,15 +150,14 @@ def run_sql(relation: str, data_dir: str) -> pa.Table:
     """Evaluate one of the library's SQL definitions on a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in ("feed_files", *(kind.raw_table for kind in KINDS)):
+        for table in ("feed_files", "deliveries", *(kind.raw_table for kind in KINDS)):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(standalone_sql(relation)).to_arrow_table()
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Capturing that would not be safe while other threads explain too."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

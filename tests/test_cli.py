@@ -44,10 +44,19 @@ def test_a_file_of_statements(example, warehouse, tmp_path, capsys):
     assert main(["sql-file", "--warehouse", warehouse.root, str(script)]) == 0
     printed = capsys.readouterr().out
     assert "|6    |" in printed and "|a;b |" in printed
+    assert main(["sql-file", "--warehouse", warehouse.root, "--output", str(tmp_path / "answers"), str(script)]) == 0
+    assert rows_of(warehouse.spark.read.parquet(str(tmp_path / "answers" / "statement_2"))) == [("a;b",)]
 
 
-def test_merge_and_withdraw(root, warehouse):
-    assert main(["merge", root, "--warehouse", warehouse.root]) == 0
+@pytest.mark.parametrize("command", ["load", "backfill"])
+def test_a_root_without_games_is_an_error_and_changes_no_table(example, warehouse, tmp_path, command):
+    store_season(example, warehouse)
+    assert main([command, str(tmp_path / "wrong folder"), "--warehouse", warehouse.root]) == 1
+    assert warehouse.scan_table("game").count() == 6
+
+
+def test_load_one_feeds_own_folder_and_withdraw(root, warehouse):
+    assert main(["load", f"{root}/league", "--warehouse", warehouse.root]) == 0
     assert main(["withdraw", root, DAY_2, "--warehouse", warehouse.root]) == 0
     assert rows_of(warehouse.scan_table("game"), "gamepk", "awayteamscore") == [(1, 3), (2, None), (3, 1)]
 

@@ -14,9 +14,9 @@ from scorebook.functions.csv_text import convert
 from scorebook.quality.files import header_drift, skipped_files, unusable_files
 from scorebook.schemas import BOOLEAN, DATE, GAMES, INT, KINDS, LINESCORES, LONG, RUNNERS, TIMESTAMP
 from scorebook.sources.feed import ArchiveFeed, discover_snapshots, scan_files, scan_text
-from scorebook.sources.folders import FolderFeed, unpack_archive
+from scorebook.sources.folders import open_folders, unpack_archive
 from scorebook.sources.raw_tables import read_archive
-from tests.support import DAY_1, assert_same_rows, csv_text, delivery, game, half, leg, rows_of, settings, write_files
+from tests.support import DAY_1, assert_same_rows, csv_text, delivery, game, half, leg, rows_of, write_files
 
 LINESCORE_HEADER = ",".join(LINESCORES.header)
 
@@ -71,7 +71,7 @@ def test_unusable_files_are_reported_with_the_first_reason_that_applies(spark, t
         "a/2/sport_1/linescores.csv": f"{LINESCORE_HEADER}\n1,1,0,10,0,0,0,0,\n",
         "a/2/sport_1/runners.csv": csv_text(RUNNERS, []),
     }
-    assert rows_of(skipped_files(FolderFeed(spark, write_files(tmp_path, texts)))) == [
+    assert rows_of(skipped_files(open_folders(spark, write_files(tmp_path, texts)))) == [
         ("a", "1", "linescores", "empty", 2),
         ("a", "1", "runners", "missing", 2),
         ("a", "2", "games", "missing_column", 0),
@@ -80,11 +80,11 @@ def test_unusable_files_are_reported_with_the_first_reason_that_applies(spark, t
     ]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
-def test_a_file_in_another_encoding_is_skipped_rather_than_garbled(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("part_bytes", [50, 10_000])
+def test_a_file_in_another_encoding_is_skipped_rather_than_garbled(spark, tmp_path, part_bytes):
     write_files(tmp_path, delivery("a", [game(1)]))
     (tmp_path / f"a/{DAY_1}/sport_1/games.csv").write_text(csv_text(GAMES, [game(1, venuename="Peña")]), "latin-1")
-    feed = FolderFeed(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    feed = open_folders(spark, str(tmp_path), part_bytes=part_bytes)
     assert scan_files(feed, GAMES).isEmpty()
     assert ("games", "bad_encoding") in rows_of(unusable_files(feed), "kind", "reason")
 
@@ -98,19 +98,38 @@ def test_header_names_compare_exactly(spark):
 def test_a_large_file_is_split_across_tasks_and_keeps_its_order(spark, tmp_path):
     legs = [leg(1, number, 5, None, "1B") for number in range(1, 2001)]
     root = write_files(tmp_path, {"a/b/sport_1/runners.csv": csv_text(RUNNERS, legs, list(RUNNERS.header)[::-1])})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        assert spark.read.text(f"{root}/a/b/sport_1").rdd.getNumPartitions() > 20
-        scanned = scan_files(FolderFeed(spark, root, whole_file_bytes=10_000), RUNNERS)
-        assert rows_of(scanned, "line_no", "atbatindex") == [(number, number) for number in range(1, 2001)]
+    scanned = scan_files(open_folders(spark, root, part_bytes=4096), RUNNERS)
+    assert rows_of(scanned, "line_no", "atbatindex") == [(number, number) for number in range(1, 2001)]
+    assert open_folders(spark, root, part_bytes=4096).fetched().stored_parts.count() > 20
 
 
 def test_split_files_read_like_whole_ones(spark, unruly_dir, tmp_path):
     archive = read_archive(spark, unruly_dir)
-    in_splits = FolderFeed(spark, unpack_archive(archive, str(tmp_path / "feeds")).root, whole_file_bytes=0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}):
-        for kind in KINDS:
-            assert_same_rows(scan_files(in_splits, kind), scan_files(ArchiveFeed(archive), kind))
-        assert_same_rows(skipped_files(in_splits), skipped_files(ArchiveFeed(archive)))
+    in_parts = open_folders(spark, unpack_archive(archive, str(tmp_path / "feeds")).root, part_bytes=37).fetched()
+    for kind in KINDS:
+        assert_same_rows(scan_files(in_parts, kind), scan_files(ArchiveFeed(archive), kind))
+    assert_same_rows(skipped_files(in_parts), skipped_files(ArchiveFeed(archive)))
+
+
+def test_a_fetched_feed_opens_no_file_again(spark, tmp_path):
+    texts = delivery("east", [game(1)])
+    feed = open_folders(spark, write_files(tmp_path, texts))
+    assert not any(path.endswith(".csv") for path in scan_files(feed, GAMES).inputFiles())
+    fetched = feed.fetched()
+    write_files(tmp_path, dict.fromkeys(texts, "changed"))
+    assert rows_of(scan_files(fetched, GAMES), "gamepk") == [(1,)]
+    assert rows_of(unusable_files(fetched), "reason") == [("header_only",)] * 2
+
+
+def test_real_folders_keep_names_that_look_hidden_or_encoded(spark, tmp_path):
+    names = [".west", "100%41", "_east"]
+    root = write_files(tmp_path, {path: text for name in names for path, text in delivery(name, [game(1)]).items()})
+    assert rows_of(scan_files(open_folders(spark, root), GAMES), "feed") == [(name,) for name in names]
+
+
+def test_the_root_may_be_one_feeds_own_folder(spark, tmp_path):
+    feed = open_folders(spark, write_files(tmp_path, delivery("east", [game(1)])) + "/east/")
+    assert rows_of(scan_files(feed, GAMES), "feed", "snapshot", "gamepk") == [("east", DAY_1, 1)]
 
 
 def test_awkward_folder_names_survive_and_stay_below_the_root(spark, tmp_path):
@@ -125,18 +144,18 @@ def test_awkward_folder_names_survive_and_stay_below_the_root(spark, tmp_path):
 
 def test_only_files_in_the_expected_place_are_read(spark, tmp_path):
     strays = ["a/1/sport_12/games.csv", "a/2/sport_1/games.csv.bak", "a/3/x/sport_1/games.csv", "a/sport_1/games.csv"]
-    feed = FolderFeed(spark, write_files(tmp_path, dict.fromkeys([*strays, "a/notes"], csv_text(GAMES, [game(1)]))))
+    feed = open_folders(spark, write_files(tmp_path, dict.fromkeys([*strays, "a/notes"], csv_text(GAMES, [game(1)]))))
     assert scan_files(feed, GAMES).isEmpty()
     assert set(rows_of(discover_snapshots(feed), "snapshot", "present")) == {(s, False) for s in [*"123", "sport_1"]}
 
 
 def test_feeds_can_be_picked_by_name(spark, tmp_path):
     root = write_files(tmp_path, {**delivery("east", [game(1)]), **delivery("west", [game(2)])})
-    feed = FolderFeed(spark, root, feeds=["west"])
+    feed = open_folders(spark, root, feeds=["west"])
     assert rows_of(scan_files(feed, GAMES), "feed", "snapshot", "gamepk") == [("west", DAY_1, 2)]
     assert set(rows_of(discover_snapshots(feed), "feed")) == {("west",)}
 
 
 def test_an_empty_root_has_no_snapshots_and_no_rows(spark, tmp_path):
-    feed = FolderFeed(spark, str(tmp_path))
+    feed = open_folders(spark, str(tmp_path))
     assert discover_snapshots(feed).isEmpty() and scan_files(feed, RUNNERS).isEmpty()

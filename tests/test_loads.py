@@ -9,17 +9,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.loads.batches import Offer, monthly_batches, offer_batches
-from scorebook.loads.feeds import load_feeds
-from scorebook.loads.full import load_with_quarantine, quarantine_table
-from scorebook.loads.incremental import merge_snapshots, withdraw_snapshot
+from scorebook.loads.feeds import load_feeds, run_load
+from scorebook.loads.full import (
+    BatchRejected,
+    NoGamesFound,
+    load_season,
+    load_with_quarantine,
+    quarantine_table,
+    quarantined_keys,
+    store_season,
+)
+from scorebook.loads.incremental import UnknownSnapshots, audit_and_backfill, merge_snapshots, withdraw_snapshot
 from scorebook.loads.queries import sample_whole_games
 from scorebook.loads.resumable import completed_tables, resume_load
 from scorebook.loads.sample import sample_games
 from scorebook.plans.season import Season
-from scorebook.schemas import GAMES, LINESCORES, RUNNERS, TABLES
-from scorebook.sources.folders import FolderFeed
+from scorebook.schemas import GAMES, RUNNERS, TABLES
+from scorebook.sources.folders import open_folders
 from scorebook.sources.warehouse import Warehouse
-from scorebook.workspace import materialize
 from tests import worked_example
 from tests.support import (
     DAY_1,
@@ -51,7 +58,7 @@ def test_each_feed_stops_at_its_own_first_rejected_table(spark, warehouse, tmp_p
         **delivery("no runner", [game(1)], legs=[leg(1, 0, None, None, "1B")]),
         "no games/2030-04-01/notes.txt": "",
     }
-    report = load_feeds(FolderFeed(spark, write_files(tmp_path / "feeds", texts)), warehouse)
+    report = load_feeds(open_folders(spark, write_files(tmp_path / "feeds", texts)), warehouse)
 
     outcomes = {}
     for feed, _, status, stored_rows in rows_of(report, "feed", "table_name", "status", "stored_rows"):
@@ -72,6 +79,34 @@ def test_each_feed_stops_at_its_own_first_rejected_table(spark, warehouse, tmp_p
     assert ("no games", "missing") in rows_of(warehouse.scan_table("skipped_files"), "feed", "reason")
 
 
+def test_a_value_of_the_wrong_type_rejects_a_strict_load_and_is_otherwise_quarantined(spark, warehouse, tmp_path):
+    # The values of the wrong type are made up for the test.
+    legs = [leg(1, 0, 5, None, "1B", isout="maybe"), leg(1, 1, 5, None, "1B", rbi="maybe")]
+    texts = delivery("a", [game(1), game(2, (10, "nine"))], legs=legs)
+    feed = open_folders(spark, write_files(tmp_path / "feeds", texts))
+    with pytest.raises(BatchRejected, match="game.awayteamscore: type.*runner_play.is_out: type"):
+        run_load(feed, warehouse, records=warehouse)
+    assert warehouse.scan_table("game").isEmpty()
+
+    summary = run_load(feed, warehouse, records=warehouse, strict=False)
+    assert rows_of(summary, "table_name", "games_found", "row_count", "quarantined_rows", "skipped_inputs") == [
+        ("game", 2, 1, 1, 0),
+        ("linescore", 2, 0, 0, 3),
+        ("runner_play", 2, 1, 1, 0),
+    ]
+    assert rows_of(quarantined_keys(warehouse).drop("table_name")) == [("1/0/0/5", "is_out"), ("2", "awayteamscore")]
+    assert set(rows_of(warehouse.scan_table("skipped_inputs"), "reason")) == {("header_only",), ("team_count",)}
+
+
+def test_a_load_that_finds_no_game_leaves_the_tables_alone(spark, example, warehouse, tmp_path):
+    store_season(example, warehouse)
+    nothing = open_folders(spark, str(tmp_path / "wrong folder"))
+    with pytest.raises(NoGamesFound):
+        run_load(nothing, warehouse, records=warehouse, strict=False)
+    assert load_feeds(nothing, warehouse).isEmpty()
+    assert_holds_season(warehouse, example)
+
+
 def test_stored_and_quarantined_rows_together_are_the_whole_table(unruly, warehouse):
     load_with_quarantine(unruly, warehouse, quarantine=warehouse)
     for spec in TABLES:
@@ -116,6 +151,40 @@ def test_after_a_reset_a_load_starts_from_scratch(example, warehouse, earlier_lo
     assert [warehouse.scan_table(spec.name).count() for spec in TABLES] == [6, 10, 13]
 
 
+@pytest.mark.parametrize("load", [store_season, load_season, partial(resume_load, slices=2)])
+def test_merges_and_withdrawals_after_a_full_load_equal_a_full_build(spark, warehouse, load):
+    older, newer = [game(1, (10, 1))], [game(1, (10, 7), snapshot=DAY_2), game(2, snapshot=DAY_3)]
+    halves = [half(1, 1, side, 10 + 10 * side, 0, snapshot=DAY_2) for side in (0, 1)]
+    legs = [leg(1, 0, 5, None, "1B", snapshot=DAY_2)]
+    load(season_of(spark, newer), warehouse)
+    assert merge_snapshots(season_of(spark, older), warehouse).isEmpty()
+
+    assert rows_of(merge_snapshots(season_of(spark, [], halves), warehouse)) == [(1, "amended")]
+    assert rows_of(merge_snapshots(season_of(spark, newer, legs=legs), warehouse)) == [(1, "amended")]
+    everything = season_of(spark, older + newer, halves, legs)
+    assert_holds_season(warehouse, everything)
+
+    other_day = warehouse.scan_partitions("game", [DAY_3]).inputFiles()
+    assert rows_of(withdraw_snapshot(everything, DAY_2, warehouse)) == [(1,)]
+    assert_holds_season(warehouse, everything.where(F.col("snapshot") != DAY_2))
+    assert warehouse.scan_partitions("game", [DAY_3]).inputFiles() == other_day != []
+
+
+def test_tables_of_unknown_origin_can_be_repaired_but_not_merged_into(spark, example, warehouse):
+    games = [game(1, (10, 0), (20, 4)), *worked_example.GAMES[1:], game(77)]
+    stale = season_of(spark, games, worked_example.HALVES, worked_example.LEGS[:-2])
+    warehouse.append({spec.name: stale.table(spec) for spec in TABLES})
+    with pytest.raises(UnknownSnapshots):
+        withdraw_snapshot(example, DAY_2, warehouse)
+
+    differences = [("game", 1, 0, 0, 1), ("game", 77, 0, 1, 0), ("runner_play", 4, 2, 0, 0)]
+    assert rows_of(audit_and_backfill(example, warehouse)) == differences
+    assert_holds_season(warehouse, example)
+    version = warehouse.version
+    assert audit_and_backfill(example, warehouse).isEmpty()
+    assert (warehouse.version, rows_of(warehouse.scan_table("audit_differences"))) == (version, differences)
+
+
 def test_withdrawals_equal_a_build_without_those_snapshots(unruly, warehouse):
     merge_snapshots(unruly, warehouse)
     withdrawn = [SNAPSHOTS[-1], SNAPSHOTS[2]]
@@ -133,15 +202,22 @@ def test_a_later_merge_does_not_bring_a_withdrawn_snapshot_back(spark, warehouse
     assert rows_of(warehouse.scan_table("game"), "gamepk", "awayteamscore") == [(1, 1), (2, 1)]
 
 
-def test_a_load_that_crashes_within_a_table_carries_on_from_there(spark, example, warehouse):
-    crash = F.when(F.col("gamepk") > 3, F.raise_error("power cut")).otherwise(F.col("runs"))
-    failing = materialize(example.raw(LINESCORES), "halves").withColumn("runs", crash)
-    with pytest.raises(Exception, match="power cut"):
-        resume_load(Season.of(example.raw(GAMES), failing, example.raw(RUNNERS)), warehouse, slices=2)
+def test_a_load_that_crashes_within_a_table_carries_on_from_there(spark, example, warehouse, monkeypatch):
+    commit = warehouse.commit
+
+    def crash_in_the_fourth_slice(*changes, progress):
+        if progress["resumable_load"]["slices_done"] == 4:
+            raise OSError("power cut")
+        commit(*changes, progress=progress)
+
+    monkeypatch.setattr(warehouse, "commit", crash_in_the_fourth_slice)
+    with pytest.raises(OSError, match="power cut"):
+        resume_load(example, warehouse, slices=2)
     assert warehouse.has_table("game") and not warehouse.has_table("linescore")
     game_files = warehouse.scan_table("game").inputFiles()
 
-    assert resume_load(example, Warehouse(spark, warehouse.root), slices=5) == 3
+    only_the_unread_kind = Season({RUNNERS: example.raw(RUNNERS)}.__getitem__)
+    assert resume_load(only_the_unread_kind, Warehouse(spark, warehouse.root), slices=5) == 3
     assert_holds_season(warehouse, example)
     assert completed_tables(warehouse) == {"game": 1, "linescore": 2, "runner_play": 2}
     assert warehouse.scan_table("game").inputFiles() == game_files

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from scorebook.plans.builders import build_runner_play
@@ -28,17 +29,56 @@ def as_if_nothing_were_small(spark):
         yield
 
 
+@pytest.fixture
+def all_plans(spark, empty_dir, monkeypatch):
+    """Gives the plans of a query's result and of every table that it writes on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def of_query(name):
+        final = plan_of(all_queries()[name](spark, empty_dir))
+        return "\n".join([*plans, final])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return of_query
+
+
 def steps_of(rows) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
 @pytest.mark.parametrize("name", DECLARATIVE)
-def test_no_python_no_forced_broadcast_and_no_window_over_a_whole_table(spark, empty_dir, name):
-    plan = plan_of(all_queries()[name](spark, empty_dir))
+def test_no_python_no_forced_broadcast_and_no_window_over_a_whole_table(all_plans, name):
+    plan = all_plans(name)
     assert not re.search(r"Python|Pandas|Cartesian|Broadcast", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
 
 
+@pytest.mark.parametrize("name", ["aggressive_runners", "extra_base_leaders", "stolen_base_leaders"])
+def test_runner_reports_shuffle_flags_and_not_the_text_behind_them(all_plans, name):
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", all_plans(name)))
+    assert "runnerfullname#" in shuffled
+    assert not re.search(r"\b(event|eventtype|movementreason|start_text|end_text|outbase|startbase)#", shuffled)
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "scans"),
+    [
+        ("stolen_base_leaders", "snapshot", 2),
+        ("load_counts", "snapshot", 3),
+        ("skipped_games", "snapshot", 3),
+        ("check_primary_keys", "snapshot", 5),
+        ("run_all_reports", "is_firsttothird|reachedbase|is_out", 1),
+        ("run_all_reports", "battingteam_score_diff", 1),
+    ],
+)
+def test_tables_are_not_scanned_more_often_than_needed(all_plans, name, column, scans):
+    assert len(re.findall(rf"\) Scan parquet \nOutput .*\b(?:{column})#", all_plans(name))) == scans
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, unruly_dir):
     (scan,) = (step for step in plan_of(runner_counters(spark, unruly_dir)).split("\n\n") if "raw_runners" in step)
     assert "IsNotNull(runnerid)" in scan

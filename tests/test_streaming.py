@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +13,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorebook.schemas import GAMES, KINDS, LINESCORES, RUNNERS, FileKind
-from scorebook.sources.folders import FolderFeed
+from scorebook.sources.folders import open_folders
 from scorebook.sources.warehouse import Warehouse
-from scorebook.streaming import batches, live_tables, settled
-from scorebook.streaming.arrivals import parquet_arrivals
+from scorebook.streaming import live_tables, settled
+from scorebook.streaming.arrivals import BATCH_BYTES, ParquetArrivals
 from scorebook.streaming.batches import LiveTable
-from scorebook.streaming.files import UNUSABLE_FILES, ingest_files, ingested_rows, ingested_season
+from scorebook.streaming.files import UNUSABLE_FILES, ingest_folders, ingested_rows, ingested_season
+from scorebook.streaming.state import HELD_ROWS
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -47,8 +49,8 @@ class Follower:
         self.files += 1
         pq.write_table(rows, self.landing / kind.raw_table / f"{self.files}.parquet")
 
-    def catch_up(self):
-        self.table.follow(parquet_arrivals(self.warehouse.spark, str(self.landing)), self.warehouse).awaitTermination()
+    def catch_up(self, batch_bytes=BATCH_BYTES):
+        self.table.follow(ParquetArrivals(str(self.landing), batch_bytes), self.warehouse).awaitTermination()
         return self.warehouse.scan_table(self.table.name)
 
     def after(self, kind: FileKind, *lines):
@@ -65,8 +67,7 @@ def follow(warehouse, tmp_path):
 @pytest.mark.parametrize(
     ("table", "relation"), [(live_tables.COMEBACK_WINS, "comeback_wins"), (live_tables.TEAM_WINS, "team_wins")]
 )
-def test_rows_in_random_order_with_compaction_in_between(follow, unruly_dir, monkeypatch, table, relation):
-    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 1)
+def test_rows_in_random_order(follow, unruly_dir, table, relation):
     follower = follow(table)
     for turn in range(3):
         for kind in table.inputs:
@@ -76,6 +77,23 @@ def test_rows_in_random_order_with_compaction_in_between(follow, unruly_dir, mon
     assert_same_rows(result, run_sql(relation, unruly_dir))
 
 
+def test_an_older_snapshot_that_arrives_late_does_not_overwrite_a_game(follow):
+    live, columns = follow(live_tables.CURRENT_GAMES), ("gamepk", "snapshot", "awayteamscore")
+    live.after(GAMES, game(1, (10, 7), snapshot=DAY_2), game(2, (10, 7)))
+    assert rows_of(live.after(GAMES, game(1), game(2, (10, None))), *columns) == [(1, DAY_2, 7), (2, DAY_1, None)]
+
+
+def test_a_rescheduled_game_leaves_its_old_windows(follow):
+    live, midnight = follow(live_tables.WEEKLY_SCORING), datetime(2030, 5, 10, tzinfo=timezone.utc)
+    live.after(GAMES, game(1), game(2, (10, 5), gamedate=midnight), game(3, (10, None), gamedate=midnight))
+    windows = rows_of(live.after(GAMES, game(1, gamedate=midnight.replace(day=11), snapshot=DAY_2)))
+    assert [(start.day, games, runs) for start, games, runs in windows] == [
+        (4, 1, 7),
+        *((day, 2, 10) for day in range(5, 11)),
+        (11, 1, 3),
+    ]
+
+
 def test_halves_wait_for_their_listing_and_leave_with_it(follow):
     live = follow(live_tables.RUNNING_SCORES)
     margins = ("half", "battingteam_score_diff")
@@ -99,21 +117,54 @@ def test_a_problem_is_closed_when_the_missing_rows_arrive(follow):
     assert live.after(RUNNERS, leg(1, 0, 5, None, "1B")).isEmpty()
 
 
-@pytest.mark.parametrize("fatal_commit", [1, 2], ids=["after holding the rows", "after updating the totals"])
-def test_a_batch_replayed_after_a_crash_counts_once(follow, warehouse, monkeypatch, fatal_commit):
+@pytest.mark.parametrize("committed", [False, True], ids=["before its commit", "after its commit"])
+def test_a_batch_replayed_after_a_crash_counts_once(follow, warehouse, monkeypatch, committed):
     live = follow(live_tables.TEAM_WINS)
-    commit = warehouse.commit
 
-    def commit_then_crash(*changes, **marks):
-        commit(*changes, **marks)
-        if warehouse.version == fatal_commit:
-            raise OSError("power cut")
+    def crash(*changes, **marks):
+        monkeypatch.undo()
+        if committed:
+            warehouse.commit(*changes, **marks)
+        raise OSError("power cut")
 
-    monkeypatch.setattr(warehouse, "commit", commit_then_crash)
+    monkeypatch.setattr(warehouse, "commit", crash)
     with pytest.raises(StreamingQueryException, match="power cut"):
         live.after(GAMES, game(1))
     assert rows_of(live.catch_up()) == [(20, "Bees", 1)]
-    assert warehouse.version == 2
+    assert warehouse.version == 1
+
+
+def test_a_batch_of_one_game_reads_and_writes_only_that_games_partitions(spark, follow, warehouse, monkeypatch):
+    live, days = follow(live_tables.RUNNING_SCORES), {n: f"2030-05-{n % 20 + 1:02}" for n in range(200)}
+    halves = [half(n, 1, side, 10 + 10 * side, 1, snapshot=day) for n, day in days.items() for side in (0, 1)]
+    live.deliver(LINESCORES, raw_table(LINESCORES, halves))
+    files_before = set(live.after(GAMES, *(game(n, snapshot=day) for n, day in days.items())).inputFiles())
+
+    read, scan = set(), warehouse.scan_partitions
+
+    def watched_scan(table, partitions):
+        rows = scan(table, partitions)
+        read.update((table, Path(file).parent.name.partition("=")[2]) for file in rows.inputFiles())
+        return rows
+
+    live.deliver(GAMES, raw_table(GAMES, [game(3, snapshot="2030-05-20")]))
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "scan_partitions", watched_scan)
+        live.table.follow(ParquetArrivals(str(live.landing)), warehouse).awaitTermination()
+    own_days = {(table, day) for table in (HELD_ROWS, "linescore") for day in (days[3], "2030-05-20")}
+    assert [table for table, _ in read ^ own_days] == ["game_snapshot"]
+    assert len(files_before - set(warehouse.scan_table("linescore").inputFiles())) == 2
+    assert warehouse.scan_table("linescore").count() == 398
+    assert rows_of(warehouse.scan_table(HELD_ROWS).where("gamepk = 3"), "kind") == [("games",)]
+
+
+def test_a_backlog_is_worked_off_in_batches_and_one_listing_per_game_is_held(follow, warehouse):
+    live = follow(live_tables.TEAM_WINS)
+    for day, away_score in [(DAY_2, 0), (DAY_3, 5), (DAY_1, 1)]:
+        live.deliver(GAMES, raw_table(GAMES, [game(1, (10, away_score), snapshot=day)]))
+    assert rows_of(live.catch_up(batch_bytes=1)) == [(10, "Ants", 1)]
+    assert warehouse.version == 3
+    assert rows_of(warehouse.scan_table(HELD_ROWS), "snapshot") == [(DAY_3,)]
 
 
 def test_a_game_is_published_once_and_later_corrections_go_aside(follow, warehouse):
@@ -128,6 +179,31 @@ def test_a_game_is_published_once_and_later_corrections_go_aside(follow, warehou
     assert rows_of(warehouse.scan_table(settled.WAITING_LISTINGS), "gamepk") == [(3,)]
 
 
+def test_a_reverted_correction_is_sent_too_and_a_repeated_line_only_once(follow, warehouse):
+    live = follow(settled.settled_games())
+    live.after(GAMES, game(1, (10, 1)), game(2, snapshot="2030-04-04"))
+    live.after(GAMES, *[game(1, (10, 9), snapshot="2030-04-05")] * 2)
+    live.after(GAMES, game(1, (10, 9), snapshot="2030-04-05"), game(1, (10, 1), snapshot="2030-04-06"))
+    corrections = rows_of(warehouse.scan_table(settled.LATE_CORRECTIONS), "snapshot", "awayteamscore")
+    assert corrections == [("2030-04-05", 9), ("2030-04-06", 1)]
+    statuses = rows_of(settled.game_statuses(warehouse), "gamepk", "status", "late_corrections")
+    assert statuses == [(1, "settled", 2), (2, "waiting", 0)]
+
+
+def test_neither_a_mistyped_snapshot_nor_a_long_postponement_settles_a_game(follow):
+    live = follow(settled.settled_games())
+    mistyped = [game(1, snapshot="2300-04-01"), game(4, snapshot="2300-04-01")]
+    assert live.after(GAMES, game(1), game(2, codedgamestate="D"), game(3, codedgamestate="C"), *mistyped).isEmpty()
+    assert rows_of(live.after(GAMES, game(5, snapshot="2030-04-08")), "gamepk") == [(1,), (3,)]
+
+
+def test_the_clock_crosses_a_long_break_once_three_days_bear_it_out():
+    autumn, spring = [date(2030, 10, day) for day in (1, 2)], [date(2031, 3, day) for day in (1, 2, 9)]
+    assert settled.today([]) is None
+    assert settled.today(autumn + spring[:2]) == autumn[-1]
+    assert settled.today([*autumn, *spring, date(2300, 4, 1)]) == spring[-1]
+
+
 def test_every_odd_game_is_either_published_once_or_still_waiting(follow, warehouse, unruly_dir):
     live = follow(settled.settled_games())
     listings = pq.read_table(f"{unruly_dir}/raw_games.parquet")
@@ -140,18 +216,20 @@ def test_every_odd_game_is_either_published_once_or_still_waiting(follow, wareho
 
 def test_files_dropped_into_folders_are_ingested_once_however_old(spark, warehouse, tmp_path):
     root = tmp_path / "feeds"
-    feed = FolderFeed(spark, write_files(root, delivery("east", [game(1, snapshot=DAY_2), game(2, snapshot=DAY_2)])))
-    ingest_files(feed.arriving_files(), warehouse).awaitTermination()
+    first = delivery("_east", [game(1, snapshot=DAY_2), game(2, snapshot=DAY_2)])
+    write_files(root, {**first, f"_east/{DAY_2}/sport_1/runners.csv": ""})
+    ingest_folders(open_folders(spark, str(root), part_bytes=200), warehouse).awaitTermination()
 
-    late = delivery("east", [game(3)], [half(3, 1, 0, 10, 0)], [leg(3, 0, 5, None, "1B")])
+    late = delivery("_east", [game(3)], [half(3, 1, 0, 10, 0)], [leg(3, 0, 5, None, "1B")])
     write_files(root, late)
     for file_path in late:
         os.utime(root / file_path, (1_000_000, 1_000_000))
-    ingest_files(feed.arriving_files(), warehouse).awaitTermination()
+    ingest_folders(open_folders(spark, str(root)), warehouse).awaitTermination()
 
     assert rows_of(ingested_rows(warehouse), "snapshot", "kind", "row_count") == [
         *((DAY_1, kind.name, 1) for kind in KINDS),
         (DAY_2, "games", 2),
     ]
-    assert rows_of(warehouse.scan_table(UNUSABLE_FILES), "snapshot", "reason") == [(DAY_2, "header_only")] * 2
+    unusable = rows_of(warehouse.scan_table(UNUSABLE_FILES), "snapshot", "reason")
+    assert unusable == [(DAY_2, "empty"), (DAY_2, "header_only")]
     assert rows_of(ingested_season(warehouse).runner_play, "gamepk", "endbase") == [(3, "1B")]

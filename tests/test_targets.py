@@ -17,8 +17,9 @@ from scorebook.sources.database import (
     create_table_sql,
     embedded_database,
 )
-from scorebook.sources.warehouse import Append, Overwrite, Rename, Replace, Warehouse
-from tests.support import assert_holds_season, assert_same_rows, game, half, leg, plan_of, rows_of, season_of, settings
+from scorebook.sources.warehouse import PARTITION, Append, Overwrite, Rename, Warehouse
+from scorebook.steps.queries import games_appended_to_database
+from tests.support import assert_holds_season, assert_same_rows, game, half, leg, rows_of, season_of, settings
 
 
 @pytest.fixture(params=["warehouse", "catalog", "database"])
@@ -70,19 +71,18 @@ def test_a_reset_leaves_a_managed_table_and_its_files_alone(spark, tmp_path):
     assert catalog.scan_table("game").count() == 3
 
 
-def test_replacing_deletes_updates_and_inserts_with_null_as_a_key(spark, warehouse):
-    warehouse.commit(Append("t", pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5))))
-    before = warehouse.scan_table("t")
-    keys = spark.createDataFrame([("a",), ("b",), (None,), ("d",)], "key STRING")
-    warehouse.commit(Replace("t", pairs(spark, ("a", 6), (None, 7), ("d", 8)), keys))
-    warehouse.commit(Append("t", pairs(spark, ("b", 9))))
-    expected = [("a", 6), ("b", 9), ("c", 4), ("d", 8), (None, 7)]
-    assert rows_of(warehouse.scan_table("t")) == expected
-    assert before.count() == 5
+def by_key(spark, *rows):
+    return pairs(spark, *rows).withColumn(PARTITION, F.col("key"))
 
-    warehouse.compact()
-    assert rows_of(warehouse.scan_table("t")) == expected
-    assert "Join" not in plan_of(warehouse.scan_table("t"))
+
+def test_overwriting_some_partitions_leaves_the_files_of_the_others(spark, warehouse):
+    before = warehouse.store("t", by_key(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
+    untouched = warehouse.scan_partitions("t", ["c"]).inputFiles()
+    warehouse.commit(Overwrite("t", by_key(spark, ("a", 6), ("d", 8)), partitions=["a", "b", "d"]))
+    assert rows_of(warehouse.scan_table("t")) == [("a", 6), ("c", 4), ("d", 8)]
+    assert rows_of(warehouse.scan_partitions("t", ["b", "d"])) == [("d", 8, "d")]
+    assert list(set(before.inputFiles()) & set(warehouse.scan_table("t").inputFiles())) == untouched
+    assert before.count() == 4
 
 
 def test_a_failed_commit_shows_nothing_and_can_be_repeated(spark, warehouse):
@@ -96,10 +96,9 @@ def test_a_failed_commit_shows_nothing_and_can_be_repeated(spark, warehouse):
 
 
 def test_a_renamed_table_can_be_changed_further(spark, warehouse):
-    warehouse.commit(Overwrite("t", pairs(spark, ("old", 0))), Append("next", pairs(spark, ("a", 1), ("b", 2))))
+    warehouse.commit(Overwrite("t", pairs(spark, ("old", 0))), Overwrite("next", by_key(spark, ("a", 1), ("b", 2))))
     warehouse.commit(Rename("next", "t"))
-    update = pairs(spark, ("b", 3))
-    warehouse.commit(Replace("t", update, update.select("key")))
+    warehouse.commit(Overwrite("t", by_key(spark, ("b", 3)), partitions=["b"]))
     assert (warehouse.table_names(), rows_of(warehouse.scan_table("t"))) == (["t"], [("a", 1), ("b", 3)])
 
 
@@ -125,6 +124,22 @@ def test_a_database_refuses_another_row_under_a_stored_key(spark):
             database.append({GAME.name: season_of(spark, [game(1, gametype="S")]).game})
 
 
+def test_an_outlying_id_does_not_put_a_database_table_in_one_task(spark):
+    with embedded_database(spark) as database:
+        append_table(season_of(spark, [game(n) for n in [-5, 2**60, *range(0, 8_000, 80)]]).game, GAME, database)
+        shares = rows_of(database.scan_table(GAME.name).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in shares) == 102 and max(shares) < (25,)
+
+
+def test_a_trial_append_uses_the_configured_database_and_spares_its_game_table(spark, example, unruly_dir):
+    with embedded_database(spark) as database, settings(spark, {"spark.scorebook.jdbc.url": database.url}):
+        append_table(example.game, GAME, database)
+        assert games_appended_to_database(spark, unruly_dir).count() > 6
+        assert_same_rows(database.scan_table(GAME.name), example.game)
+    with settings(spark, {"spark.scorebook.jdbc.url": "jdbc:nowhere:none"}), pytest.raises(DatabaseUnavailable):
+        games_appended_to_database(spark, unruly_dir)
+
+
 def test_an_unusable_database_fails_before_any_work(spark):
     with settings(spark, {"spark.scorebook.jdbc.url": "jdbc:nowhere:none"}), pytest.raises(DatabaseUnavailable):
         with configured_database(spark):

@@ -26,11 +26,13 @@ Lines = tuple[list[Line], list[Line], list[Line]]
 
 
 def write(folder: Path, seed: int, games: int = 150, feeds: int = 24) -> None:
-    random = Random(seed)
+    random, delivered = Random(seed), []
     for kind, lines in zip(KINDS, _lines(random, [2**40 + n for n in range(games)], dirt=0.02)):
         random.shuffle(lines)
         lines += [{**line, "gamepk": None, "snapshot": SNAPSHOTS[-1]} for line in lines[:2]]
         pq.write_table(raw_table(kind, lines), folder / f"{kind.raw_table}.parquet", row_group_size=500)
+        delivered += dict.fromkeys((kind.name, line["snapshot"], line["gamepk"]) for line in lines)
+    pq.write_table(_delivery_log(Random(seed), delivered), folder / "deliveries.parquet")
 
     texts = {path: text for number in range(feeds) for path, text in _feed(random, f"feed {number}").items()}
     arrivals = [datetime(2030, 4, 1, tzinfo=timezone.utc) + timedelta(days=random.randrange(200)) for _ in texts]
@@ -42,6 +44,17 @@ def write(folder: Path, seed: int, games: int = 150, feeds: int = 24) -> None:
     pq.write_table(pa.table(archive), folder / "feed_files.parquet")
 
 
+def _delivery_log(random: Random, delivered: list[tuple]) -> pa.Table:
+    """Most deliveries are on time. Some are just too late, and some are logged twice or never."""
+    log = [
+        {"kind": kind, "snapshot": day, "gamepk": key, "arrived_at": datetime.fromisoformat(day) + timedelta(hours=n)}
+        for kind, day, key in delivered
+        for n in random.choice([[30]] * 6 + [[47.999], [48], [500, 30], []])
+    ]
+    columns = {"kind": pa.string(), "snapshot": pa.string(), "gamepk": pa.int64()}
+    return pa.Table.from_pylist(log, pa.schema({**columns, "arrived_at": pa.timestamp("us", "UTC")}))
+
+
 def _lines(random: Random, gamepks: list[int], dirt: float) -> Lines:
     games, halves, legs = [], [], []
     for gamepk in gamepks:
