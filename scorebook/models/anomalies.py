@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -10,24 +11,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.bases import is_run
+from scorebook.functions.keys import is_complete
 from scorebook.functions.scores import total_runs
+from scorebook.operators.frames import concat_frames
 from scorebook.operators.running import running_totals
+from scorebook.session import run_together
 from scorebook.workspace import materialize
 
-# The last, the length of the game, is taken as given: a long game is no mistake.
 MEASURES = ("final_runs", "line_runs", "runner_runs", "hits", "errors", "leftonbase", "movements", "outs", "halves")
 
+# By what a game lacks: the measures that are judged, and the one for its length. A long game is no mistake.
+_VIEWS = {
+    "none": (MEASURES[:-1], ("halves",)),
+    "plays": (("final_runs", "line_runs", "hits", "errors", "leftonbase"), ("halves",)),
+    "halves": (("final_runs", "runner_runs", "movements"), ("outs",)),
+    "both": (("final_runs",), ()),
+}
+
 # Added to every variance. In clean games some measures agree exactly, and one run too many must not be infinitely odd.
 COUNTING_NOISE = 0.05
 
-# The 99.9th percentile of a chi-square with one degree of freedom per judged measure, as a distance.
-ORDINARY_DISTANCE = 5.11
+# The 99.9th percentile of a standard normal.
+ORDINARY_ODDNESS = 3.09
 
 REFITS = 2
 
 
 def game_measures(game: DataFrame, linescore: DataFrame, runner_play: DataFrame) -> DataFrame:
-    """The ``MEASURES`` of every game that has a final score, halves and plays."""
+    """The ``MEASURES`` of every game with a final score. They are null where it lacks the halves or the plays."""
     from_halves = linescore.groupBy("gamepk").agg(
         F.zeroifnull(F.sum("runs")).alias("line_runs"),
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("hits", "errors", "leftonbase")),
@@ -39,49 +50,73 @@ def game_measures(game: DataFrame, linescore: DataFrame, runner_play: DataFrame)
         F.count_if("is_out").alias("outs"),
     )
     finals = game.select("gamepk", total_runs().alias("final_runs")).where(F.col("final_runs").isNotNull())
-    return finals.join(from_halves, "gamepk").join(from_plays, "gamepk")
+    return finals.join(from_halves, "gamepk", "left").join(from_plays, "gamepk", "left")
 
 
 def rank_unusual_games(measures: DataFrame) -> DataFrame:
-    """Rank :func:`game_measures` by ``distance``: the Mahalanobis distance from an ordinary game of its length.
+    """Rank all :func:`game_measures` by how far each game is from an ordinary one of its length.
 
-    A slugfest with hits and movements to match is not far out; a few runs that nobody scored are. The model is
-    refitted without the games that it finds odd, so that mistakes don't become part of the ordinary.
-    ``suspect_measure`` is the measure that the others explain least.
+    A slugfest with hits and movements to match is not far out; a few runs that nobody scored are. Each game is judged
+    on the measures that it has, and ``absent`` says whether it lacks ``halves``, ``plays``, ``both`` or ``none``.
+    ``oddness`` puts the Mahalanobis ``distance`` on the scale of a standard normal, whatever the number of measures.
+    ``suspect_measure`` is the one that the others explain least. Models are refitted without the games that they find
+    odd, so that mistakes don't become part of the ordinary.
     """
-    measures = materialize(measures, "game-measures")
-    mean, precision = _fit(measures)
-    for _ in range(REFITS):
-        mean, precision = _fit(measures.where(_distance(mean, precision) <= ORDINARY_DISTANCE))
-
-    surprises = (
-        F.struct(F.abs(_weighted_deviation(row / np.sqrt(row[index]), mean)).alias("size"), F.lit(name).alias("name"))
-        for index, (name, row) in enumerate(zip(MEASURES[:-1], precision))
-    )
-    scored = measures.withColumns(
-        {"distance": _distance(mean, precision), "suspect_measure": F.greatest(*surprises)["name"]}
-    ).withColumn("nearness", -F.col("distance"))
-    ranked = running_totals(scored, [], ["nearness", "gamepk"], {"place": F.lit(1)})
-    return ranked.select("gamepk", "place", "distance", "suspect_measure", *MEASURES)
-
-
-def _fit(games: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the inverse covariance of the measures, from one row of aggregates."""
-    pairs = combinations_with_replacement(MEASURES, 2)
-    averages = games.selectExpr(*(f"avg({name})" for name in MEASURES), *(f"avg(double({a}) * {b})" for a, b in pairs))
-    mean, products = np.split(np.array([value or 0.0 for value in averages.first()]), [len(MEASURES)])
-    moments = np.zeros((len(MEASURES), len(MEASURES)))
-    upper = np.triu_indices_from(moments)
-    moments[upper] = moments.T[upper] = products
-    return mean, np.linalg.inv(moments - np.outer(mean, mean) + COUNTING_NOISE * np.eye(len(MEASURES)))
-
-
-def _distance(mean: np.ndarray, precision: np.ndarray) -> Column:
-    # The factor is triangular, so its last row measures only the game's length.
-    whitening = np.linalg.cholesky(precision).T[:-1]
-    return F.sqrt(sum(_weighted_deviation(row, mean) ** 2 for row in whitening))
-
-
-def _weighted_deviation(weights: Sequence[float], mean: np.ndarray) -> Column:
-    terms = (f"{weight:.17e} * ({name} - {center:.17e})" for weight, name, center in zip(weights, MEASURES, mean))
-    return F.expr(" + ".join(terms))
+    no_halves, no_plays = F.col("halves").isNull(), F.col("outs").isNull()
+    absent = F.when(no_halves & no_plays, "both").when(no_halves, "halves").when(no_plays, "plays").otherwise("none")
+    measures = materialize(measures.withColumn("absent", absent), "game-measures")
+
+    def score(view: str) -> DataFrame:
+        judged, given = _VIEWS[view]
+        comparable = measures.where(is_complete(judged + given))
+        model = _Ordinary.fit(comparable, judged, given)
+        for _ in range(REFITS):
+            model = _Ordinary.fit(model.score(comparable).where(F.col("oddness") <= ORDINARY_ODDNESS), judged, given)
+        return model.score(measures.where(F.col("absent") == view))
+
+    scored = concat_frames(run_together(measures.sparkSession, score, _VIEWS).values())
+    ranked = running_totals(scored.withColumn("rank", -F.col("oddness")), [], ["rank", "gamepk"], {"place": F.lit(1)})
+    return ranked.select("gamepk", "place", "oddness", "distance", "suspect_measure", "absent", *MEASURES)
+
+
+@dataclass(frozen=True, eq=False)
+class _Ordinary:
+    """The mean and the inverse covariance of the ``judged`` measures followed by the ``given`` ones."""
+
+    judged: tuple[str, ...]
+    given: tuple[str, ...]
+    mean: np.ndarray
+    precision: np.ndarray
+
+    @classmethod
+    def fit(cls, games: DataFrame, judged: tuple[str, ...], given: tuple[str, ...]) -> _Ordinary:
+        """From one row of aggregates."""
+        names = judged + given
+        pairs = combinations_with_replacement(names, 2)
+        averages = games.selectExpr(*(f"avg({name})" for name in names), *(f"avg(double({a}) * {b})" for a, b in pairs))
+        mean, products = np.split(np.array([value or 0.0 for value in averages.first()]), [len(names)])
+        moments = np.zeros((len(names), len(names)))
+        upper = np.triu_indices_from(moments)
+        moments[upper] = moments.T[upper] = products
+        covariance = moments - np.outer(mean, mean) + COUNTING_NOISE * np.eye(len(names))
+        return cls(judged, given, mean, np.linalg.inv(covariance))
+
+    def score(self, games: DataFrame) -> DataFrame:
+        """Add ``distance``, ``oddness`` and ``suspect_measure``."""
+        count = len(self.judged)
+        # The factor is triangular, so its last rows measure only what is given.
+        whitening = np.linalg.cholesky(self.precision).T[:count]
+        surprises = (
+            F.struct(F.abs(self._deviation(row / np.sqrt(row[index]))).alias("size"), F.lit(name).alias("name"))
+            for index, (name, row) in enumerate(zip(self.judged, self.precision))
+        )
+        distance = F.sqrt(sum(self._deviation(row) ** 2 for row in whitening))
+        # Wilson and Hilferty: the cube root of a chi-square over its degrees of freedom is close to normal.
+        variance = 2 / (9 * count)
+        oddness = (F.cbrt(F.col("distance") ** 2 / count) - 1 + variance) / variance**0.5
+        measured = games.withColumns({"distance": distance, "suspect_measure": F.array_max(F.array(*surprises))["name"]})
+        return measured.withColumn("oddness", oddness)
+
+    def _deviation(self, weights: Sequence[float]) -> Column:
+        terms = zip(weights, self.judged + self.given, self.mean)
+        return F.expr(" + ".join(f"{weight:.17e} * ({name} - {center:.17e})" for weight, name, center in terms))

@@ -59,7 +59,7 @@ def runner_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All complete games, ranked by how badly their runs, hits, errors and movements fit together."""
+    """All scored games, ranked by how badly their runs, hits, errors and movements fit together."""
     season = read_season(spark, data_dir)
     return anomalies.rank_unusual_games(anomalies.game_measures(season.game, season.linescore, season.runner_play))
 

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.models import queries
-from scorebook.models.anomalies import MEASURES, rank_unusual_games
+from scorebook.models.anomalies import MEASURES, game_measures, rank_unusual_games
 from scorebook.models.running import StealModel, runner_aggression_forecast, runner_style_clusters
 from scorebook.models.shrinkage import fit_prior
 from scorebook.models.winning import PregameModel, fit_win_probability, games_with_winner, predict_win_probability
-from tests.support import game, leg, rows_of, run_sql, season_of
+from tests.support import game, half, leg, rows_of, run_sql, season_of
 
 SITUATIONS = "inning INT, half INT, margin BIGINT, scheduledinnings INT, won BOOLEAN"
 
@@ -146,3 +146,22 @@ def test_planted_mistakes_outrank_a_marathon_and_a_slugfest(spark):
     ranked = rows_of(rank_unusual_games(measures), "place", "gamepk", "suspect_measure")
     assert ranked[:2] == [(1, 7, "line_runs"), (2, 8, "outs")]
     assert [place for place, *_ in ranked] == list(range(1, 403))
+
+
+def test_every_scored_game_is_ranked_on_the_rows_that_it_has(spark):
+    no_halves, no_plays = {1, 3}, {2, 3, 4}
+    runs = {gamepk: gamepk % 7 for gamepk in range(200)}
+    # Games 0 and 4 are given final scores that nobody scored.
+    games = [game(n, (10, scored + {0: 5, 4: 3}.get(n, 0)), (20, 0)) for n, scored in runs.items()]
+    halves = [
+        half(n, 1, side, team, made, hits=made + n % 3)
+        for n in runs.keys() - no_halves
+        for side, team, made in [(0, 10, runs[n]), (1, 20, 0)]
+    ]
+    legs = [leg(n, k, 5, None, "score" if k else "1B") for n in runs.keys() - no_plays for k in range(runs[n] + 1)]
+    season = season_of(spark, [*games, game(999, (10, None))], halves, legs)
+    ranked = rank_unusual_games(game_measures(season.game, season.linescore, season.runner_play)).toArrow()
+    assert rows_of(ranked, "place", "gamepk")[:2] == [(1, 0), (2, 4)]
+    assert rows_of(ranked, "place", "suspect_measure")[0] == (1, "final_runs")
+    absent = ["none", "halves", "plays", "both", "plays", *["none"] * 195]
+    assert rows_of(ranked, "gamepk", "absent") == list(enumerate(absent))
