@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.keys import is_complete
 from scorebook.functions.scores import side_won
+from scorebook.operators.joins import lookup_join
 from scorebook.operators.versions import dedupe_keep_last
 from scorebook.plans.builders import HALF_IN_GAME
 from scorebook.reports.wins import decided_games, filter_comebacks, worst_margins
@@ -96,7 +97,7 @@ def win_expectancy(situations: DataFrame) -> DataFrame:
 def half_inning_win_swings(situations: DataFrame) -> DataFrame:
     """From :func:`batting_situations`: the batting team's chance of winning before and after each half."""
     halves = materialize(situations.select("gamepk", "battingteamid", "won", *SITUATION), "situations")
-    # Every game starts in the same situation. Once stored, the chances are known to be small enough to broadcast.
+    # Every game starts in the same situation. Spark broadcasts the stored chances, or else splits that hot key.
     chances = materialize(win_expectancy(halves), "chances").withColumnRenamed("win_share", "chance_before")
     next_team = F.lead("battingteamid").over(_in_playing_order())
     next_chance = F.lead("chance_before").over(_in_playing_order())
@@ -105,7 +106,7 @@ def half_inning_win_swings(situations: DataFrame) -> DataFrame:
         .when(next_team.isNotNull(), 1 - next_chance)
         .otherwise(F.col("won").cast("double"))
     )
-    return halves.join(chances, list(SITUATION)).select(
+    return lookup_join(halves, chances, SITUATION).select(
         "gamepk", *HALF_IN_GAME, "battingteamid", "chance_before", chance_after.alias("chance_after")
     )
 

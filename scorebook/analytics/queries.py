@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.analytics import at_bats, baserunning, innings, teams
-from scorebook.plans.builders import current_legs
-from scorebook.schemas import RUNNERS
+from scorebook.analytics import at_bats, baserunning, batting, innings, run_values, teams
+from scorebook.plans.builders import current_legs, last_legs
+from scorebook.reports.wins import filter_game_type
+from scorebook.schemas import GAME, RUNNERS
 from scorebook.sources.raw_tables import read_season
 
 
@@ -136,3 +137,15 @@ def team_running_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How boldly each team runs the bases when behind, level or ahead."""
     season = read_season(spark, data_dir)
     return baserunning.team_running_by_score(season.runner_play, season.linescore)
+
+
+def baserunning_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected runs that each runner gained or lost by steals and tries for an extra base."""
+    return run_values.baserunning_run_values(read_season(spark, data_dir).runner_play)
+
+
+def batting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batter's regular-season hits, walks, runs batted in and averages."""
+    season = read_season(spark, data_dir)
+    regular_season = filter_game_type(season.build(GAME)).select("gamepk", "snapshot")
+    return batting.batting_lines(last_legs(season.raw(RUNNERS), regular_season))

@@ -23,7 +23,12 @@ def played_games(game: DataFrame) -> DataFrame:
 
 
 def team_entries(game: DataFrame) -> DataFrame:
-    """Each played game twice, once as each team saw it.
+    """Each played game from :func:`both_sides`."""
+    return both_sides(played_games(game))
+
+
+def both_sides(game: DataFrame) -> DataFrame:
+    """Each game twice, once as each team sees it.
 
     Adds ``side``, ``team_id``, ``opponent_id``, ``runs_for``, ``runs_against`` and their difference, ``margin``.
     """
@@ -37,7 +42,7 @@ def team_entries(game: DataFrame) -> DataFrame:
             F.col(f"{other}teamscore").cast("long").alias("runs_against"),
         )
 
-    entries = played_games(game).select("*", F.inline(F.array(seen_by("away", "home"), seen_by("home", "away"))))
+    entries = game.select("*", F.inline(F.array(seen_by("away", "home"), seen_by("home", "away"))))
     return entries.withColumn("margin", F.col("runs_for") - F.col("runs_against"))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.ratings import adjusted, elo, leagues
+from scorebook.ratings import adjusted, elo, leagues, odds
 from scorebook.sources.raw_tables import read_season
 
 
@@ -21,3 +23,8 @@ def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's Elo rating week by week."""
     return elo.weekly_elo_ratings(read_season(spark, data_dir).game)
+
+
+def first_place_odds(spark: SparkSession, data_dir: str, played_before: date = date(2030, 8, 1)) -> DataFrame:
+    """Every team's expected wins and its chance of finishing first in its group."""
+    return odds.first_place_odds(read_season(spark, data_dir).game, played_before)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import groupby
+from itertools import groupby, product
 from random import Random
 
 import numpy as np
@@ -14,6 +15,7 @@ from scorebook.analytics.queries import team_run_expectancy_chain
 from scorebook.ratings.adjusted import schedule_adjusted_ratings
 from scorebook.ratings.elo import weekly_elo_ratings
 from scorebook.ratings.leagues import league_components
+from scorebook.ratings.odds import first_place_odds
 from tests.support import assert_same_rows, game, rows_of, run_sql, season_of
 
 LEAGUES = {(1, 2): 6, (-5, 10, 11, 12, 2**53 + 1, 2**53 + 2): 60}
@@ -70,6 +72,38 @@ def test_elo_ratings_equal_a_week_by_week_tally(games, results):
     assert_same_rows(weekly_elo_ratings(games), expected)
 
 
+def test_first_place_odds_are_near_those_of_every_possible_ending(spark):
+    played = [(1, 2)] * 3 + [(2, 3)] * 2 + [(3, 1)] * 2 + [(7, 8)] * 30
+    remaining = [(1, 2), (2, 1), (3, 1), (2, 3), (3, 2), (4, 3), (7, 8)]
+    games = [game(n, (winner, 2), (loser, 1)) for n, (winner, loser) in enumerate(played)]
+    games += [game(100 + n, (a, 9), (b, 0), officialdate=date(2030, 8, 1)) for n, (a, b) in enumerate(remaining)]
+    games += [game(200, (5, 1), (6, 1)), game(201, (1, None), (2, 3)), game(202, (4, 1), (0, 0), gametype="S")]
+
+    wins, losses = Counter(winner for winner, _ in played), Counter(loser for _, loser in played)
+    groups = {0: [1, 2, 3, 4], 5: [5, 6], 7: [7, 8]}
+    strength = {team: (wins[team] + 10) / (losses[team] + 10) for team in range(9)}
+    chances, expected_wins = Counter(), Counter()
+    for winners in product(*remaining):
+        weight = math.prod(strength[team] / (strength[a] + strength[b]) for team, (a, b) in zip(winners, remaining))
+        totals = wins + Counter(winners)
+        expected_wins.update({team: weight * total for team, total in totals.items()})
+        for teams in groups.values():
+            leaders = [team for team in teams if totals[team] == max(totals[other] for other in teams)]
+            chances.update(dict.fromkeys(leaders, weight / len(leaders)))
+
+    def near(chance):
+        return pytest.approx(chance, abs=1e-9 + 0.04 * math.sqrt(abs(chance * (1 - chance))))
+
+    found = rows_of(first_place_odds(season_of(spark, games).game, date(2030, 8, 1)))
+    left = Counter(team for pair in remaining for team in pair)
+    assert found == [
+        (team, group, wins[team], losses[team], left[team], pytest.approx(expected_wins[team]), near(chances[team]))
+        for group, teams in groups.items()
+        for team in teams
+    ]
+    assert sum(chance for *_, chance in found) == pytest.approx(len(groups))
+
+
 def test_expected_runs_are_the_fixed_point_of_each_teams_at_bats(spark, unruly_dir):
     sides = {row["gamepk"]: (row["awayteamid"], row["hometeamid"]) for row in run_sql("game", unruly_dir).to_pylist()}
     states = run_sql("at_bat_states", unruly_dir)
