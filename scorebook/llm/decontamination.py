@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -109,13 +108,15 @@ class ItemIndex:
         self._items = [(item_id, text) for item_id, text in compared if len(text) >= min_item_chars]
         self._pieces = [len(text) * max_error_percent // 100 + 1 for _, text in self._items]
         self._patterns: dict[str, Pattern] = {}
+        self._automaton: ahocorasick.Automaton | None = None
 
     def search_all(self, texts: Texts) -> list[list[tuple[int | None, int]]]:
         """For each text, the id and least distance of each item in it."""
+        if self._automaton is None:
+            self._automaton = self._build_automaton()
         return [self._search(normalized(text)) if self._items else [] for text in texts.to_strings()]
 
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
+    def _build_automaton(self) -> ahocorasick.Automaton:
         uses = defaultdict(list)
         for item, ((_, text), pieces) in enumerate(zip(self._items, self._pieces)):
             for piece in range(pieces):
