@@ -50,7 +50,7 @@ def baserunning_run_values(runner_play: DataFrame) -> DataFrame:
 
 
 def _worth_by_outs_and_base(expectancy: DataFrame) -> Column:
-    """For each number of outs: the worth of another out, of each base, and of scoring. At most 24 rows are collected."""
+    """By the number of outs: the worth of another out, of each base, and of scoring. At most 24 rows are collected."""
     runs = {(row.outs, row.bases): row.mean_runs for row in expectancy.collect()} | {(OUTS_PER_HALF, 0): 0.0}
 
     def expected(outs: int, bases: int) -> Column:

@@ -114,8 +114,8 @@ class _Ordinary:
         # Wilson and Hilferty: the cube root of a chi-square over its degrees of freedom is close to normal.
         variance = 2 / (9 * count)
         oddness = (F.cbrt(F.col("distance") ** 2 / count) - 1 + variance) / variance**0.5
-        measured = games.withColumns({"distance": distance, "suspect_measure": F.array_max(F.array(*surprises))["name"]})
-        return measured.withColumn("oddness", oddness)
+        suspect = F.array_max(F.array(*surprises))["name"]
+        return games.withColumns({"distance": distance, "suspect_measure": suspect}).withColumn("oddness", oddness)
 
     def _deviation(self, weights: Sequence[float]) -> Column:
         terms = zip(weights, self.judged + self.given, self.mean)

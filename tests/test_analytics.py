@@ -35,7 +35,11 @@ SCHEDULE = [
     game(7, (30, 2), (30, 1), **on(9)),
 ]
 OF_TEAMS = {
-    "team_standings": [(10, 3, 0, 2, 1, 5, 11, 0.0, 3), (20, 4, 2, 1, 1, 12, 8, 2 / 3, 1), (30, 1, 1, 0, 0, 3, 1, 1, 2)],
+    "team_standings": [
+        (10, 3, 0, 2, 1, 5, 11, 0.0, 3),
+        (20, 4, 2, 1, 1, 12, 8, 2 / 3, 1),
+        (30, 1, 1, 0, 0, 3, 1, 1.0, 2),
+    ],
     "head_to_head": [(10, 20, 3, 0, 2, 1, 5, 11), (10, 30, 1, 1, 0, 0, 6, 0), (20, 30, 1, 0, 1, 0, 1, 3)],
     "team_streaks": [
         *[(10, 1, "L", 2, 1, 2), (10, 2, "T", 1, 3, 3), (10, 3, "W", 1, 5, 5)],
@@ -45,7 +49,8 @@ OF_TEAMS = {
     "team_form_by_game": [
         *[(10, 1, 1, 0, 0, 0, 0, None), (10, 2, 2, 0, 1, 0, -1, 2), (10, 3, 3, 0, 2, 0, -6, 3)],
         *[(10, 5, 4, 0, 2, 0, -6, 2), (20, 1, 1, 0, 0, 0, 0, None), (20, 2, 2, 1, 0, 1, 1, 2)],
-        *[(20, 3, 3, 2, 0, 2, 6, 3), (20, 4, 4, 2, 0, 2, 6, 1), (30, 4, 1, 0, 0, 0, 0, None), (30, 5, 2, 1, 0, 1, 2, 1)],
+        *[(20, 3, 3, 2, 0, 2, 6, 3), (20, 4, 4, 2, 0, 2, 6, 1)],
+        *[(30, 4, 1, 0, 0, 0, 0, None), (30, 5, 2, 1, 0, 1, 2, 1)],
     ],
     "series_results": [
         (20, 10, date(2030, 4, 1), date(2030, 4, 3), 2, 2, 0, True),
@@ -147,7 +152,8 @@ def test_a_null_game_type_is_told_from_a_subtotal(spark, tmp_path):
 def test_form_forgets_the_eleventh_game_back(spark, tmp_path):
     games = [game(1, (10, 9), (20, 0), **on(1)), *(game(day, **on(day)) for day in range(2, 13))]
     form = queries.team_form_by_game(spark, data_folder(tmp_path, games)).where("team_id = 10 AND game_no > 10")
-    assert rows_of(form, "game_no", "wins_before", "wins_last_ten", "margin_last_ten") == [(11, 1, 1, 0), (12, 1, 0, -10)]
+    found = rows_of(form, "game_no", "wins_before", "wins_last_ten", "margin_last_ten")
+    assert found == [(11, 1, 1, 0), (12, 1, 0, -10)]
 
 
 def test_two_legs_hide_a_run_from_second(spark, tmp_path):
