@@ -99,7 +99,8 @@ class ByteNetwork(NamedTuple):
         by_filters = np.zeros_like(self.filters)
         for place, table in enumerate(by_filters):
             np.add.at(table, (np.take_along_axis(chunks, best + place, axis=1), np.arange(FILTERS)), by_maxima)
-        return ByteNetwork(by_filters, maxima.T @ by_units, by_units.sum(0), by_odds @ units, by_odds.sum(keepdims=True))
+        by_hidden, by_output = maxima.T @ by_units, by_odds @ units
+        return ByteNetwork(by_filters, by_hidden, by_units.sum(axis=0), by_output, by_odds.sum(keepdims=True))
 
     def _combine(self, maxima: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden units of each chunk, and the probability of each text."""

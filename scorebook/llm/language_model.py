@@ -169,7 +169,8 @@ def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def _count_tokens(texts: Texts) -> Columns:
     """The end mark is counted as the null word."""
     words, counts = np.unique(_word_hashes(texts)[0], return_counts=True)
-    return {"word": pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())]), "count": np.append(counts, len(texts))}
+    with_end = pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())])
+    return {"word": with_end, "count": np.append(counts, len(texts))}
 
 
 def _encode(frequent: pd.Index, weights: np.ndarray, texts: Texts) -> Columns:
@@ -198,9 +199,7 @@ def _count_partition(
     table = np.zeros((1 + len(columns) + len(model.emission), len(columns)))
     for batch in batches:
         for symbols, offsets in _sequences(batch.column(0), _TRAINING_SLAB_TOKENS):
-            segments = -(-np.diff(offsets) // segment_tokens)
-            starts = np.repeat(offsets[:-1], segments) + segment_tokens * ragged.ranges(0, segments)
-            counts = model.expected_counts(symbols.astype(np.intp), np.append(starts, len(symbols)))
+            counts = model.expected_counts(symbols.astype(np.intp), ragged.subdivided(offsets, segment_tokens))
             table += np.vstack([counts.start, counts.transition, counts.emission])
     rows = np.flatnonzero(table.any(axis=1))
     yield pa.record_batch([rows.astype(np.int32), *table[rows].T.astype(np.float32)], ["row", *columns])

@@ -38,8 +38,12 @@ class Banding:
         """The most selective search that keeps to ``MISS_CHANCE``."""
         if not 0.5 <= similarity <= 1:
             raise ValueError("Odd sketches suit similarities from 0.5 to 1.")
-        shapes = ((bands, width) for width in range(SAMPLES, 0, -1) for bands in range(1, SAMPLES // width + 1))
-        bands, width = next((bands, width) for bands, width in shapes if (1 - similarity**width) ** bands <= MISS_CHANCE)
+        bands, width = next(
+            (bands, width)
+            for width in range(SAMPLES, 0, -1)
+            for bands in range(1, SAMPLES // width + 1)
+            if (1 - similarity**width) ** bands <= MISS_CHANCE
+        )
         chances = (
             math.comb(SAMPLES, unequal) * (1 - similarity) ** unequal * similarity ** (SAMPLES - unequal)
             for unequal in range(SAMPLES + 1)

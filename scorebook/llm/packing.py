@@ -38,7 +38,7 @@ class SequenceShape:
     hidden_size: int = 768
 
     def cost(self, length: int | np.ndarray) -> float | np.ndarray:
-        """The work for a piece, in tokens' worth. Per layer it is ``24 h² n`` operations, and ``4 h n²`` to attend."""
+        """The work for a piece, in tokens' worth. A layer takes ``24 h² n`` operations, and ``4 h n²`` to attend."""
         return length + length**2 / (6 * self.hidden_size)
 
 

@@ -30,6 +30,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def subdivided(offsets: np.ndarray, size: int) -> np.ndarray:
+    """The offsets with each segment cut after every ``size`` elements, and without the empty ones."""
+    pieces = -(-np.diff(offsets) // size)
+    return np.append(np.repeat(offsets[:-1], pieces) + size * ranges(0, pieces), offsets[-1])
+
+
 def sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each segment of integers or booleans; 0 for an empty one."""
     totals = np.zeros(len(values) + 1, dtype)

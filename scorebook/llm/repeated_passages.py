@@ -65,7 +65,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def split_into_chunks(texts: Texts) -> tuple[Texts, np.ndarray]:
     """The chunks, and the offsets of each text's chunks among them.
 
-    There is no new cut while the least hash stays the same, so a short pattern repeated many times is one chunk.
+    Where a short pattern repeats, the least hash stays the same. Such a stretch is cut every ``MAX_CHUNK_BYTES``.
     """
     # With the position in its low bits, a window's minimum also says where it is.
     least, covered = gear_hashes(texts.data).astype(np.int64) << 32 | np.arange(len(texts.data)), 1
@@ -78,7 +78,8 @@ def split_into_chunks(texts: Texts) -> tuple[Texts, np.ndarray]:
     text = ragged.owners(np.searchsorted(changes, texts.offsets))
     inside = (first_window[text] < changes) & (changes <= last_window[text])
     windows = np.concatenate([first_window[first_window <= last_window], changes[inside]])
-    return texts.split((least[windows] & 0xFFFFFFFF) + 1)
+    bounds = np.sort(np.concatenate([(least[windows] & 0xFFFFFFFF) + 1, texts.offsets]))
+    return texts.split(ragged.subdivided(bounds, MAX_CHUNK_BYTES))
 
 
 def _chunk_rows(texts: Texts, doc_ids: pa.Array) -> Columns:

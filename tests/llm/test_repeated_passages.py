@@ -20,7 +20,7 @@ def chunk_byte_by_byte(text):
         if least != last_least:
             cuts.add(hashes.index(least, first) + 1)
         last_least = least
-    return [data[start:end] for start, end in pairwise(sorted(cuts))]
+    return [data[at : min(at + 64, end)] for start, end in pairwise(sorted(cuts)) for at in range(start, end, 64)]
 
 
 def chunks_of(*texts):
@@ -59,8 +59,8 @@ def test_every_shared_passage_of_fifty_words_stays_only_under_its_smallest_id(sp
 
 def test_copies_lose_everything_but_short_lines_and_own_repeats_stay(spark):
     text, line, refrain = prose(1, 100), prose(2, 12), prose(3, 80)
-    untouched = [(1, text), (3, f"{line}\n{prose(4, 90)}"), (4, f"{line}\n{prose(5, 90)}"), (5, refrain * 2), (None, text)]
-    rows = [*untouched, *odd_rows()]
+    under_one_line = [(3, f"{line}\n{prose(4, 90)}"), (4, f"{line}\n{prose(5, 90)}")]
+    rows = [(1, text), (None, text), *under_one_line, (5, refrain * 2), *odd_rows()]
     cleaned = remove_repeated_passages(corpus(spark, [*rows, (2, text)]))
     assert_same_rows(cleaned.select("doc_id", "text", "digest"), [(*row, "extra") for row in [*rows, (2, "")]])
 
@@ -71,5 +71,11 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     assert [removed > 350 for _, removed in rows_of(cleaned, "doc_id", "removed_bytes")] == [False, True]
 
 
+def test_a_shared_run_of_one_word_is_found_whatever_its_length(spark):
+    rows = [(n, f"{prose(n, 30)} {'again ' * count}{prose(n + 5, 30)}") for n, count in [(1, 70), (2, 55)]]
+    cleaned = remove_repeated_passages(corpus(spark, rows))
+    assert [removed > 150 for _, removed in rows_of(cleaned, "doc_id", "removed_bytes")] == [False, True]
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(corpus(spark, [])).collect() == []
