@@ -114,7 +114,8 @@ def _pack_partition(
     slabs = Encoder(tokenizer, end_id).encode_batches(chain([first_batch], batches))
     for doc_ids, ids, doc_tokens in _pools(slabs, pool_tokens):
         document, start, length, sequence, offset = np.array(sorted(place_pieces(doc_tokens.tolist(), shape))).T
-        buffers = [None, pa.py_buffer(ragged.offsets_of(4 * length).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+        byte_offsets = ragged.offsets_of(4 * length).astype(np.int32)
+        buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids.astype("<u4", copy=False))]
         yield pa.record_batch(
             {
                 "doc_id": doc_ids.take(document),

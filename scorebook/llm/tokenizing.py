@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,12 +19,20 @@ from scorebook.llm.texts import Texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLAB_BYTES = 4 << 20
+_SLAB_BYTES = 2 << 20
 _MAX_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 500
 
 # The second to last bytes of Unicode's white space beyond ASCII, in UTF-8.
 _MAY_PRECEDE_END_OF_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_IS_MARK = np.isin(np.arange(256), list(b".,!?"))
+
+# A word of Latin, Greek or Cyrillic letters, which the tokenizer would hand to its model in one piece.
+_PLAIN_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
+
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -37,14 +46,16 @@ def read_tokenizer(path: str | None = None) -> str:
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if not splits_words or splitter["add_prefix_space"] or parts["normalizer"]:
         raise ValueError("The tokenizer must be byte-level, split at words, and leave the text as it is.")
+    if any(token["content"].isalpha() or re.search(r"[\s.,!?]", token["content"]) for token in parts["added_tokens"]):
+        raise ValueError("The tokenizer's added tokens must look like neither words nor sentences.")
     return definition
 
 
 class Encoder:
     """Gives the same ids as the tokenizer does for whole texts, several times faster.
 
-    No byte-level token reaches from a word into the white space after it. Texts are cut at such places, and the
-    tokenizer sees only the words, each with the white space before it, that this task has not met yet.
+    No byte-level token reaches from a word into the white space or punctuation after it. Texts are cut at such places,
+    and the tokenizer sees only the words, each with the white space before it, that this task has not met yet.
     """
 
     def __init__(self, definition: str, end_id: int, match_special_tokens: bool = True):
@@ -68,11 +79,7 @@ class Encoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and their offsets."""
-        space = texts.is_space()
-        cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-        after_other_space = (texts.data[cuts - 1] >= 0x80) & _MAY_PRECEDE_END_OF_SPACE[texts.data[cuts - 2]]
-        words, word_offsets = texts.split(cuts[~after_other_space])
-
+        words, word_offsets = texts.split(_word_ends(texts))
         coded = words.to_arrow().dictionary_encode()
         entries = self._look_up(coded.dictionary)[coded.indices.to_numpy()]
         starts = self._offsets[entries]
@@ -92,16 +99,39 @@ class Encoder:
         place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[place[place >= 0]] = np.flatnonzero(place >= 0)
-        new = Texts.of(words.filter(entries < 0))
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        strings = new.to_strings()
+        new = np.flatnonzero(entries < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(False)
+        entries[new[is_plain]] = self._remember(words.take(new[is_plain]), self._ids_of_plain_words)
+        entries[new[~is_plain]] = self._remember(words.take(new[~is_plain]), self._ids_of_any_words)
+        return entries
+
+    def _remember(self, words: pa.Array, ids_of: Callable[[Texts], Iterator[int]]) -> np.ndarray:
+        texts, first_entry = Texts.of(words), len(self._words)
+        ids = np.fromiter(ids_of(texts), np.uint32)
+        ends = np.searchsorted(ragged.offsets_of(self._token_bytes[ids]), texts.offsets[1:])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
+        self._words, self._ids = pa.concat_arrays([self._words, words]), np.concatenate([self._ids, ids])
+        return first_entry + np.arange(len(words))
+
+    def _ids_of_plain_words(self, words: Texts) -> Iterator[int]:
+        spelled, tokenize = _BYTE_CHARACTERS[words.data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return (token.id for start, end in pairwise(words.offsets.tolist()) for token in tokenize(spelled[start:end]))
+
+    def _ids_of_any_words(self, words: Texts) -> Iterator[int]:
+        strings = words.to_strings()
         encodings = (
             self._tokenizer.encode(strings[at : at + _WORDS_PER_CALL], is_pretokenized=True, add_special_tokens=False)
             for at in range(0, len(strings), _WORDS_PER_CALL)
         )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        ends = np.searchsorted(ragged.offsets_of(self._token_bytes[ids]), new.offsets[1:])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._words, self._ids = pa.concat_arrays([self._words, new.to_arrow()]), np.concatenate([self._ids, ids])
-        return entries
+        return chain.from_iterable(encoding.ids for encoding in encodings)
+
+
+def _word_ends(texts: Texts) -> np.ndarray:
+    """Places that no token spans: where white space starts, and between an ASCII letter and a punctuation mark."""
+    data, space = texts.data, texts.is_space()
+    spaces = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    after_other_space = (data[spaces - 1] >= 0x80) & _MAY_PRECEDE_END_OF_SPACE[data[spaces - 2]]
+    marks = np.flatnonzero((data[1:] <= ord("?")) & ~space[1:]) + 1
+    ends_word = _IS_MARK[data[marks]] & ((data[marks - 1] | 32) - ord("a") < 26)
+    return np.concatenate([spaces[~after_other_space], marks[ends_word]])
