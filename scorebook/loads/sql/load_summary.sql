@@ -13,7 +13,7 @@ WITH raw_games AS (
     FROM check_csv_types JOIN shapes USING (kind)
     WHERE kind <> 'runners' OR column_name = 'isout'
 ), built AS (
-    SELECT table_name, gamepk, key_text, src_seq, latest.snapshot
+    SELECT table_name, gamepk, array_to_string(key_parts, '/') AS key_text, src_seq, latest.snapshot
     FROM (${line_outcomes}) JOIN (${latest_snapshot}) AS latest USING (gamepk)
     WHERE outcome = 'loaded'
 ), stored AS (
