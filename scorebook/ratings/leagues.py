@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import lookup_join
-from scorebook.workspace import materialize
 
 
 def league_components(game: DataFrame) -> DataFrame:
