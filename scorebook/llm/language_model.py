@@ -27,6 +27,7 @@ from scorebook.workspace import materialize
 END, RARE, FIRST_WORD = range(3)
 
 _SYMBOL = np.dtype("<u2")
+_QUANTILE_ACCURACY = 10_000
 _TRAINING_SLAB_TOKENS = 1 << 18
 _SCORING_SLAB_TOKENS = 1 << 19
 _ENCODED = "symbols BINARY, n_tokens LONG, rare_words ARRAY<LONG>, own_log_counts DOUBLE"
@@ -122,7 +123,8 @@ def count_words(docs: DataFrame, frequent_words: int) -> Vocabulary:
 
     counts = with_end.where(is_word)
     # No word of a lower count than this can be among the most frequent, so that tasks have few to offer.
-    floor = counts.agg(F.percentile_approx("count", _safe_quantile(frequent_words, distinct_words), 10_000)).first()[0]
+    share_below = max(1 - frequent_words / max(distinct_words, 1) - 2 / _QUANTILE_ACCURACY, 0.0)
+    floor = counts.agg(F.percentile_approx("count", share_below, _QUANTILE_ACCURACY)).first()[0]
     top = counts.where(F.col("count") >= (floor or 0)).orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
     word_weights = top["count"].to_numpy() + 1
     rare_weight = word_tokens + distinct_words - word_weights.sum() + 1
@@ -153,10 +155,6 @@ def baum_welch(encoded: DataFrame, weights: np.ndarray, training: Training) -> H
     return model
 
 
-def _safe_quantile(wanted: int, total: int) -> float:
-    return max(1 - wanted / max(total, 1) - 2 / 10_000, 0.0)
-
-
 def _normalized(start: np.ndarray, transition: np.ndarray, emission: np.ndarray) -> HiddenMarkovModel:
     return HiddenMarkovModel(start / start.sum(), transition / transition.sum(1)[:, None], emission / emission.sum(0))
 

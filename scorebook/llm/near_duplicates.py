@@ -89,10 +89,10 @@ def _grouped(docs: DataFrame, min_similarity: float, shingle_words: int, block_s
 
 def _components(docs: DataFrame, worded: DataFrame, sets: DataFrame, matcher: _Matcher, block_size: int) -> DataFrame:
     """``(node, component)`` for the distinct sets that are linked with another."""
-    buckets = worded.select("node", F.explode("bands").alias("band"))
+    buckets = worded.join(sets, "node", "semi").select("node", F.explode("bands").alias("band"))
     hubs = buckets.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
     spokes = lookup_join(buckets, hubs, ["band"]).where("node != hub").select("hub", "node").distinct()
-    spokes = materialize(spokes.join(sets, "node", "semi").join(worded.select("node", "n_bytes"), "node"), "pools")
+    spokes = materialize(spokes.join(worded.select("node", "n_bytes"), "node"), "pools")
 
     ends = spokes.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
     candidates = materialize(worded.join(ends, "node", "semi").select("node", "sketch", *_ROW), "candidates")

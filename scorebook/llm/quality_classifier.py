@@ -26,11 +26,10 @@ def train_classifier(
     each at most ``chunks_per_example`` chunks spread from its start to its end. That is 8 MB by default.
 
     Null labels and ids, and labels without a document, are ignored. Several labels of one id are averaged, and of
-    several texts the first in byte order is used. Without any example, the network gives every text one half.
+    several texts only one is used. Without any example, the network gives every text one half.
     """
     targets = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.avg("label").alias("label"))
-    drawn = targets.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64(F.lit(seed), "doc_id"))
-    sample = materialize(drawn.limit(max_examples), "training-sample")
+    sample = _draw(materialize(targets.join(docs.select("doc_id").distinct(), "doc_id")), max_examples, seed)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     excerpts = with_text_columns(labelled, partial(_excerpts, chunks_per_example), "chunks BINARY")
     examples = excerpts.groupBy("doc_id", "label").agg(F.min("chunks").alias("chunks")).toArrow().sort_by("doc_id")
@@ -50,6 +49,13 @@ def classify(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5) -> D
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _draw(targets: DataFrame, count: int, seed: int) -> DataFrame:
+    """The rows whose ids have the least hashes. Only about twice as many are ever brought together."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**52)) / 2**52
+    likely = targets.where(lot * targets.count() < 2 * count + 100)
+    return materialize(likely.orderBy(lot, "doc_id").limit(count), "training-sample")
+
+
 def _excerpts(most: int, texts: Texts) -> Columns:
     chunks, offsets = chunks_of(texts, most)
     return {"chunks": Texts(chunks.ravel(), offsets * CHUNK_BYTES).to_arrow()}
