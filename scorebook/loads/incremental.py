@@ -15,6 +15,7 @@ from scorebook.operators.joins import lookup_join
 from scorebook.plans.season import Season
 from scorebook.quality.stored import audit_tables, row_differences
 from scorebook.schemas import GAME, GAME_SNAPSHOT, LINESCORE, RUNNER_PLAY, TABLES, TableSpec
+from scorebook.session import run_together
 from scorebook.sources.partitions import (
     UNDATED,
     day_partition,
@@ -165,7 +166,7 @@ def _apply(
         return replace_games(warehouse, spec.name, games, rows, days)
 
     snapshots = record_snapshots(changes.where(F.col("table_name") == GAME.name), warehouse)
-    warehouse.commit(*map(replacement, TABLES), snapshots, progress=progress)
+    warehouse.commit(*run_together(warehouse.spark, replacement, TABLES).values(), snapshots, progress=progress)
     return changes
 
 
