@@ -28,8 +28,8 @@ END, RARE, FIRST_WORD = range(3)
 
 _SYMBOL = np.dtype("<u2")
 _QUANTILE_ACCURACY = 10_000
-_TRAINING_SLAB_TOKENS = 1 << 18
-_SCORING_SLAB_TOKENS = 1 << 19
+_TRAINING_SLAB_TOKENS = 1 << 17
+_SCORING_SLAB_TOKENS = 1 << 18
 _ENCODED = "symbols BINARY, n_tokens LONG, rare_words ARRAY<LONG>, own_log_counts DOUBLE"
 
 # States start out slow to change and slightly unlike one another, so that they come to stand for languages or topics.
