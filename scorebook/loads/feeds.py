@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.loads.full import load_season, load_with_quarantine, quarantine_table
+from scorebook.loads.full import load_season, load_with_quarantine, quarantine_table, require_games
 from scorebook.operators.constraints import UNCONVERTED, checkable, count_violations, row_rules
 from scorebook.operators.frames import concat_frames, concat_labelled
 from scorebook.plans.feed_season import feed_season
@@ -40,6 +40,7 @@ def run_load(feed: Feed, target: Target, records: Warehouse, strict: bool = True
     feed = feed.fetched()
     season = feed_season(feed)
     skipped = records.store(SKIPPED_INPUTS, skipped_inputs(feed, season))
+    require_games(season)
     if strict:
         load_season(season, target)
     else:
@@ -100,6 +101,7 @@ def feed_to_reports(feed: Feed, warehouse: Warehouse, output_folder: str) -> War
     feed = feed.fetched()
     season = feed_season(feed)
     warehouse.store(SKIPPED_FILES, skipped_files(feed, season))
+    require_games(season)
     load_with_quarantine(Season(lambda kind: season.raw(kind).drop(UNCONVERTED)), warehouse, quarantine=warehouse)
     return publish_reports(warehouse, output_folder)
 

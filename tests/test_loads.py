@@ -104,6 +104,7 @@ def test_a_load_that_finds_no_game_leaves_the_tables_alone(spark, example, wareh
     with pytest.raises(NoGamesFound):
         run_load(nothing, warehouse, records=warehouse, strict=False)
     assert load_feeds(nothing, warehouse).isEmpty()
+    load_with_quarantine(season_of(spark, [game(None)]), warehouse, quarantine=warehouse)
     assert_holds_season(warehouse, example)
 
 
