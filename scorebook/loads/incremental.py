@@ -23,6 +23,7 @@ from scorebook.sources.partitions import (
     partitions_of,
     record_snapshots,
     replace_games,
+    stored_snapshots,
     with_stored_snapshots,
 )
 from scorebook.sources.target import create_missing_tables
@@ -71,7 +72,7 @@ def withdraw_snapshot(season: Season, snapshot: str, warehouse: Warehouse) -> Da
     _prepare(warehouse)
     withdrawn = sorted({snapshot, *warehouse.progress.get(_WITHDRAWN, [])})
     remaining = season.where(~F.col("snapshot").isin(withdrawn))
-    games = warehouse.scan_table(GAME_SNAPSHOT).toDF("gamepk", "stored").where(F.col("stored") == snapshot)
+    games = stored_snapshots(warehouse).toDF("gamepk", "stored").where(F.col("stored") == snapshot)
     fallen_back = _in_all_tables(games.join(remaining.latest, "gamepk", "left"))
     return _apply(fallen_back, remaining, warehouse, {_WITHDRAWN: withdrawn}).select("gamepk").distinct()
 
@@ -90,7 +91,7 @@ def audit_and_backfill(season: Season, warehouse: Warehouse) -> DataFrame:
 
     if not warehouse.has_table(GAME_SNAPSHOT):
         warehouse.store(GAME_SNAPSHOT, season.latest)
-    stored = warehouse.scan_table(GAME_SNAPSHOT).toDF("gamepk", "stored")
+    stored = stored_snapshots(warehouse).toDF("gamepk", "stored")
     games = materialize(season.latest.join(stored, "gamepk", "full"), "audited-games")
     differing = lookup_join(differences.select("gamepk", "table_name"), games, ["gamepk"], "left")
     # A game that was listed again without a change keeps its rows, but they move to the new snapshot's day.
@@ -101,7 +102,7 @@ def audit_and_backfill(season: Season, warehouse: Warehouse) -> DataFrame:
 
 def stored_games(warehouse: Warehouse) -> DataFrame:
     """Each stored game's ``snapshot``, scores, and numbers of ``halves`` and ``plays``."""
-    games = warehouse.scan_table(GAME_SNAPSHOT).join(warehouse.scan_table(GAME.name), "gamepk")
+    games = stored_snapshots(warehouse).join(warehouse.scan_table(GAME.name), "gamepk")
     return with_child_counts(games.select("gamepk", "snapshot", "awayteamscore", "hometeamscore"), warehouse)
 
 
@@ -174,7 +175,7 @@ def _file_by_day(warehouse: Warehouse) -> None:
     """Partition the tables, unless they are so already."""
     if all(map(warehouse.is_partitioned, [*_TABLE_NAMES, GAME_SNAPSHOT])):
         return
-    snapshots = warehouse.scan_table(GAME_SNAPSHOT)
+    snapshots = stored_snapshots(warehouse)
     days = snapshots.select("gamepk", day_partition().alias(PARTITION))
     undated = {PARTITION: F.coalesce(PARTITION, F.lit(UNDATED))}
     warehouse.commit(

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -52,8 +52,8 @@ class FolderFeed:
         """The feed without the files of earlier snapshots, which are then never opened."""
         return FolderFeed(self.root, self.files.where(snapshot_of("file_path") >= snapshot), self.part_bytes)
 
-    def fetched(self) -> FolderFeed:
-        return replace(self, stored_parts=materialize(self._parts(is_file_of(*KINDS)), "file-parts"))
+    def fetched(self, store: Callable[[DataFrame], DataFrame] = materialize) -> FolderFeed:
+        return replace(self, stored_parts=store(self._parts(is_file_of(*KINDS))))
 
     def outlines(self, kind: FileKind) -> DataFrame:
         outlines = self._whole_files(kind).outlines(kind)

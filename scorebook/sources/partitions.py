@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.csv_text import convert
 from scorebook.operators.frames import empty_frame
 from scorebook.operators.joins import lookup_join
+from scorebook.operators.versions import latest_snapshot
 from scorebook.schemas import DATE, GAME_SNAPSHOT
 from scorebook.sources.warehouse import PARTITION, Overwrite, Warehouse
 
@@ -57,12 +58,18 @@ def replace_games(
     return Overwrite(table, others.union(rows), partitions)
 
 
+def stored_snapshots(warehouse: Warehouse, buckets: Collection[str] | None = None) -> DataFrame:
+    """``(gamepk, snapshot)``, once per game even if several appends have recorded it."""
+    recorded = warehouse.scan_partitions(GAME_SNAPSHOT, buckets).drop(PARTITION)
+    return recorded if warehouse.is_partitioned(GAME_SNAPSHOT) else latest_snapshot(recorded, ["gamepk"])
+
+
 def with_stored_snapshots(games: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add ``stored``: the snapshot that each game was last taken from, or null."""
     if not warehouse.has_table(GAME_SNAPSHOT):
         return games.withColumn("stored", F.lit(None).cast("string"))
-    known = warehouse.scan_partitions(GAME_SNAPSHOT, partitions_of(games, hash_partition("gamepk")))
-    return lookup_join(games, known.select("gamepk", F.col("snapshot").alias("stored")), ["gamepk"], "left")
+    known = stored_snapshots(warehouse, partitions_of(games, hash_partition("gamepk")))
+    return lookup_join(games, known.toDF("gamepk", "stored"), ["gamepk"], "left")
 
 
 def record_snapshots(games: DataFrame, warehouse: Warehouse) -> Overwrite:

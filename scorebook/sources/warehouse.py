@@ -165,14 +165,17 @@ class Warehouse:
             conform(change.rows, schema).write.parquet(path)
             entry["folders"].append(folder)
             return
+        if change.partitions is not None and not change.partitions:
+            return
         # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
         rows = conform(change.rows, schema.add(PARTITION, "string")).hint("rebalance", PARTITION)
         rows.write.partitionBy(PARTITION).parquet(path)
+        written = {name.partition("=")[2]: f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name}
+        if change.partitions and not written.keys() <= set(change.partitions):
+            raise ValueError(f"Rows for {change.table} lie outside the partitions that they replace.")
         for name in change.partitions or ():
             entry["partitions"].pop(name, None)
-        for name in self._folder.names(folder):
-            if name.startswith(f"{PARTITION}="):
-                entry["partitions"][name.removeprefix(f"{PARTITION}=")] = f"{folder}/{name}"
+        entry["partitions"] |= written
 
     def _entry(self, table: str) -> dict[str, Any]:
         entry = self._state(self.version)["tables"].get(table)

@@ -39,7 +39,7 @@ def ingest_folders(feed: FolderFeed, warehouse: Warehouse) -> StreamingQuery:
     """Like :func:`ingest_files`, for those of a feed's files that the warehouse hasn't had yet."""
 
     def update(batch: Batch) -> list[Change]:
-        return _parse(replace(feed, files=batch.keep(batch.rows)).fetched(), warehouse)
+        return _parse(replace(feed, files=batch.keep(batch.rows)).fetched(batch.keep), warehouse)
 
     return start_stream(new_files(feed, warehouse), update, warehouse)
 

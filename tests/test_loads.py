@@ -171,6 +171,13 @@ def test_merges_and_withdrawals_after_a_full_load_equal_a_full_build(spark, ware
     assert warehouse.scan_partitions("game", [DAY_3]).inputFiles() == other_day != []
 
 
+def test_a_game_that_was_quarantined_and_then_appended_is_not_doubled_by_a_merge(spark, warehouse):
+    load_with_quarantine(season_of(spark, [game(1, gametype="RR")]), warehouse, quarantine=warehouse)
+    load_season(season_of(spark, [game(1, snapshot=DAY_2)]), warehouse)
+    merge_snapshots(season_of(spark, [game(2, snapshot=DAY_3)]), warehouse)
+    assert rows_of(warehouse.scan_table("game"), "gamepk") == [(1,), (2,)]
+
+
 def test_tables_of_unknown_origin_can_be_repaired_but_not_merged_into(spark, example, warehouse):
     games = [game(1, (10, 0), (20, 4)), *worked_example.GAMES[1:], game(77)]
     stale = season_of(spark, games, worked_example.HALVES, worked_example.LEGS[:-2])

@@ -100,6 +100,14 @@ def test_only_filled_fields_of_the_wrong_type_are_listed(spark, tmp_path):
     ]
 
 
+def test_skipped_files_and_games_are_listed_together(spark, tmp_path):
+    files = delivery("a", [game(1), game(2)], [half(1, 1, 0, 10, 0), half(1, 1, 1, 20, 0), half(2, 1, 0, 10, 0)])
+    assert rows_of(queries.skipped_inputs(spark, data_folder(tmp_path, [], files=files))) == [
+        ("a", DAY_1, "linescores", 2, "team_count"),
+        ("a", DAY_1, "runners", None, "header_only"),
+    ]
+
+
 def test_an_unreadable_listing_lets_an_older_folder_win(spark, tmp_path):
     files = {**delivery("a", [game(1), game(1, snapshot=DAY_2)]), f"a/{DAY_3}/sport_1/games.csv": "gamePk\n1\n"}
     paths = [f"a/{DAY_2}/sport_1/{kind}.csv" for kind in ("games", "linescores", "runners")]

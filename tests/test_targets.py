@@ -83,6 +83,8 @@ def test_overwriting_some_partitions_leaves_the_files_of_the_others(spark, wareh
     assert rows_of(warehouse.scan_partitions("t", ["b", "d"])) == [("d", 8, "d")]
     assert list(set(before.inputFiles()) & set(warehouse.scan_table("t").inputFiles())) == untouched
     assert before.count() == 4
+    with pytest.raises(ValueError, match="outside"):
+        warehouse.commit(Overwrite("t", by_key(spark, ("c", 9)), partitions=["a"]))
 
 
 def test_a_failed_commit_shows_nothing_and_can_be_repeated(spark, warehouse):
