@@ -2,9 +2,11 @@
 
 Pairs are never written out. Each band bucket is named after its first document, the *hub*, and a hub's buckets
 together form a *pool*. Pools are cut into blocks of bounded size, and a task compares one *tile* of one or two blocks
-and returns only a spanning forest. First every block is compared within itself and with its hub, which settles small
-pools and joins large groups of copies in linear time. Then only the documents left outside a pool's largest
-component are compared with the pool's other blocks.
+and returns only a spanning forest. A pool of one block is settled by one tile. A crowded pool takes three steps:
+
+1. Documents with too many shingles of their own leave. That clears out pages that share only a template.
+2. Every block is compared within itself and with the hub. That joins a large group of copies in linear time.
+3. Only the documents still outside the pool's largest component are compared with its other blocks.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm import ragged
 from scorebook.llm.minhash import Banding, estimated_similarities, minhash_samples, odd_sketches, shingle_sets
-from scorebook.llm.texts import Columns, Texts, spare_name, with_text_columns
+from scorebook.llm.texts import Columns, Texts, map_texts, spare_name, with_text_columns
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import broadcast_if_small, lookup_join
 from scorebook.workspace import materialize
@@ -94,10 +96,9 @@ def _components(docs: DataFrame, worded: DataFrame, sets: DataFrame, matcher: _M
     spokes = lookup_join(buckets, hubs, ["band"]).where("node != hub").select("hub", "node").distinct()
     spokes = materialize(spokes.join(worded.select("node", "n_bytes"), "node"), "pools")
 
-    ends = spokes.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
-    candidates = materialize(worded.join(ends, "node", "semi").select("node", "sketch", *_ROW), "candidates")
+    candidates = materialize(worded.join(_ends(spokes), "node", "semi").select("node", "n_shingles", "sketch", *_ROW))
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    fetched = lookup_join(hashed, broadcast_if_small(candidates.drop("sketch")), _ROW)
+    fetched = lookup_join(hashed, broadcast_if_small(candidates.select("node", *_ROW)), _ROW)
     texts = materialize(fetched.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
 
     def links(tiles: DataFrame) -> DataFrame:
@@ -107,15 +108,38 @@ def _components(docs: DataFrame, worded: DataFrame, sets: DataFrame, matcher: _M
         with_texts = lookup_join(plausible, texts, ["node"])
         return with_texts.groupBy(*_TILE).applyInArrow(lambda tile: matcher.confirm(tile), "a LONG, b LONG")
 
-    pools = materialize(spokes.groupBy("hub").agg(_blocks_needed(F.lit(True), block_size).alias("blocks")))
+    pools, crowded = _pools(spokes, block_size)
+    if not crowded.isEmpty():
+        loners = _loners(texts.join(_ends(crowded), "node", "semi"), candidates, matcher)
+        leaving = lookup_join(crowded, loners, ["node"], "semi")
+        spokes = materialize(spokes.join(leaving, ["hub", "node"], "anti"), "pools")
+        pools, crowded = _pools(spokes, block_size)
     components = materialize(connected_components(links(_own_block_tiles(spokes, pools))))
-    divided = lookup_join(spokes, pools.where("blocks > 1"), ["hub"], "semi")
-    remaining = materialize(_outsider_tiles(divided, components, block_size), "tiles")
-    if remaining.isEmpty():
+    if crowded.isEmpty():
         return components
+    remaining = materialize(_outsider_tiles(crowded, components, block_size), "tiles")
     return connected_components(links(remaining).union(components))
 
 
+def _ends(spokes: DataFrame) -> DataFrame:
+    return spokes.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
+
+
+def _pools(spokes: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each hub's number of ``blocks``, and the spokes of the pools that have several."""
+    pools = materialize(spokes.groupBy("hub").agg(_blocks_needed(F.lit(True), block_size).alias("blocks")))
+    return pools, lookup_join(spokes, broadcast_if_small(pools.where("blocks > 1")), ["hub"], "semi")
+
+
+def _loners(texts: DataFrame, sizes: DataFrame, matcher: _Matcher) -> DataFrame:
+    """The nodes that share too few of their shingles with all the other texts together to be linked with any."""
+    shingles = map_texts(texts, matcher.list_shingles, "shingle LONG, node LONG", "node")
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    own = holders.where("holders = 1").groupBy("node").count().join(sizes, "node")
+    size, threshold = F.col("n_shingles"), matcher.threshold
+    return own.where((size - F.col("count")) * threshold.denominator < size * threshold.numerator).select("node")
+
+
 def _blocks_needed(included: Column, block_size: int) -> Column:
     """The number of blocks that a pool's included documents fill."""
     share = F.greatest(F.lit(1 / block_size), F.least(F.col("n_bytes") / BLOCK_BYTES, F.lit(1.0)))
@@ -157,7 +181,7 @@ def _outsider_tiles(spokes: DataFrame, components: DataFrame, block_size: int) -
 
 @dataclass(frozen=True)
 class _Matcher:
-    """The three steps that run inside tasks."""
+    """The steps that run inside tasks."""
 
     banding: Banding
     threshold: Fraction
@@ -174,6 +198,10 @@ class _Matcher:
             "sketch": _row_lists(odd_sketches(samples)),
         }
 
+    def list_shingles(self, texts: Texts, nodes: pa.Array) -> Columns:
+        shingles, offsets = shingle_sets(texts, self.shingle_words)
+        return {"shingle": shingles.view(np.int64), "node": nodes.take(ragged.owners(offsets))}
+
     def screen(self, tile: pa.Table) -> pa.Table:
         """The documents of a tile whose sketches are close to another's, so that their texts are needed."""
         return tile.filter(self._plausible_pairs(tile).any(axis=1))

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from scorebook.llm import queries
+from scorebook.llm import near_duplicates, queries
 from scorebook.llm.minhash import Banding, estimated_similarities, minhash_samples, odd_sketches, shingle_sets
 from scorebook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from scorebook.sql_definitions import standalone_sql
@@ -55,8 +55,9 @@ def test_chains_exact_thresholds_and_odd_rows(spark):
     assert_same_rows(near_duplicate_groups(corpus(spark, rows), 0.85), expected)
 
 
-def test_pairs_inside_a_crowd_of_almost_similar_texts_are_found_across_blocks(spark):
-    """The hub is like none of the others enough, so only the comparison of whole blocks can find the pairs."""
+def test_pairs_inside_a_crowd_of_almost_similar_texts_are_found_across_blocks(spark, monkeypatch):
+    """All share one bucket and few are like its hub, so only the comparison of whole blocks can find the pairs."""
+    monkeypatch.setattr(Banding, "keys", lambda _, samples: np.zeros((len(samples), 1), np.uint64))
     base = prose(1, 400)
     crowd = [edited(base, seed, 7) for seed in range(40)]
     twins = [edited(text, 100 + number, 6) for number, text in enumerate(crowd[1:])]
@@ -66,6 +67,19 @@ def test_pairs_inside_a_crowd_of_almost_similar_texts_are_found_across_blocks(sp
     assert_same_rows(near_duplicate_groups(corpus(spark, rows), 0.85, block_documents=4), expected)
 
 
+def test_pages_that_share_only_a_template_leave_a_crowded_pool_and_copies_among_them_stay(spark, monkeypatch):
+    template = numbered(0, 89)
+    pages = [f"{template} {numbered(1_000 * page, 1_000 * page + 16)}" for page in range(1, 61)]
+    just_like_the_template = f"{template} {numbered(500, 515)}"
+    rows = list(enumerate([*pages, f"{pages[7]} more", template, just_like_the_template]))
+    found, find = [], near_duplicates._loners
+    monkeypatch.setattr(near_duplicates, "_loners", lambda *arguments: found.append(find(*arguments)) or found[0])
+
+    groups = near_duplicate_groups(corpus(spark, rows), 0.85, block_documents=8)
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(60, 7), (62, 61)]
+    assert found[0].count() == 59
+
+
 def test_the_query_agrees_with_its_sql(spark, sample_dir):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
