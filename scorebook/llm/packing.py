@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm import ragged
+from scorebook.llm.texts import limit_batch_size
 from scorebook.llm.tokenizing import Encoder, read_tokenizer
 
 POOL_TOKENS = 4_000_000
@@ -59,6 +60,7 @@ def pack_documents(
     also a repeated one or one without an id. Ties go by id and text, so a task that is run again gives the same
     rows. No rows give no rows, and other input columns are ignored.
     """
+    limit_batch_size(docs.sparkSession)
     ordered = docs.select("doc_id", "text", F.spark_partition_id()).sortWithinPartitions("doc_id", "text")
     pack = partial(_pack_partition, read_tokenizer(tokenizer_path), end_id, shape, pool_tokens)
     return ordered.mapInArrow(pack, _PIECES)

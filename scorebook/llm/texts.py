@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from scorebook.llm import ragged
 # Text handled in one go. The arrays derived from it then stay in the processor's caches.
 SLAB_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -120,11 +122,21 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have the session send rows to Python 8 MB at a time, unless it has a limit of its own.
+
+    Spark's default suits short rows. With texts, each task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def with_text_columns(docs: DataFrame, derive: Callable[..., Columns], schema: str, *more: Column) -> DataFrame:
     """Add the columns of ``schema``, which ``derive`` computes from a slab of texts and its rows of ``more``.
 
     Only these columns pass through Python, and nothing is shuffled. A new ``text`` is null where the old one was.
     """
+    limit_batch_size(docs.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -147,6 +159,7 @@ def with_text_columns(docs: DataFrame, derive: Callable[..., Columns], schema: s
 
 def map_texts(docs: DataFrame, derive: Callable[..., Columns], schema: str, *more: str) -> DataFrame:
     """Any number of rows of ``schema``, which ``derive`` computes from a slab of texts and its rows of ``more``."""
+    limit_batch_size(docs.sparkSession)
     arrow_schema = pa.schema(list(to_arrow_type(StructType.fromDDL(schema))))
 
     def derive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorebook.llm.texts import limit_batch_size
 from scorebook.llm.tokenizing import Encoder, read_tokenizer
 from scorebook.sources.filesystem import Folder
 from scorebook.sources.folder_tasks import open_location
@@ -48,6 +49,7 @@ def write_token_files(
     Every row is written, whatever its id. Each attempt of a task writes a file of its own, so after a failure the
     folder may hold files that the result doesn't name.
     """
+    limit_batch_size(docs.sparkSession)
     location = Folder(docs.sparkSession, folder).location
     write = partial(_write_partition, location, layout, read_tokenizer(tokenizer_path))
     return materialize(docs.select("doc_id", "text").mapInArrow(write, "path STRING, ordinal LONG, doc_id LONG"))
