@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm import ragged
 from scorebook.llm.texts import limit_batch_size
-from scorebook.llm.tokenizing import Encoder, read_tokenizer
+from scorebook.llm.tokenizing import Encoded, Encoder, read_tokenizer
 
 POOL_TOKENS = 4_000_000
 
@@ -133,13 +133,14 @@ def _pack_partition(
         first_sequence += sequence.max() + 1
 
 
-def _pools(
-    slabs: Iterator[tuple[pa.Array, np.ndarray, np.ndarray]], pool_tokens: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _pools(slabs: Iterator[Encoded], pool_tokens: int) -> Iterator[Encoded]:
     """The document ids, token ids and lengths of as many slabs at a time as reach ``pool_tokens``."""
-    for slab in slabs:
-        pool = [slab]
+
+    def starting_with(first: Encoded) -> Encoded:
+        pool = [first]
         while sum(len(ids) for _, ids, _ in pool) < pool_tokens and (following := next(slabs, None)):
             pool.append(following)
         doc_ids, ids, offsets = zip(*pool)
-        yield pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate([np.diff(part) for part in offsets])
+        return pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate([np.diff(part) for part in offsets])
+
+    return map(starting_with, slabs)

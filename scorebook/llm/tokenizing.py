@@ -34,6 +34,8 @@ _PLAIN_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
 _IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
 _BYTE_CHARACTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
+Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON definition of a byte-level tokenizer, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
@@ -71,11 +73,14 @@ class Encoder:
             self._token_bytes[token_id] = len(token.content.encode())
         self._forget()
 
-    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
         """For each slab of ``(doc_id, text)`` rows: the document ids, and the result of :meth:`encode`."""
         for batch in batches:
             for rows, texts in Texts.of(batch.column(1)).slabs(_SLAB_BYTES):
-                yield batch.column(0)[rows].cast(pa.int64()), *self.encode(texts)
+                ids, offsets = self.encode(texts)
+                # Arrow would hold on to the memory of its hash tables while the caller needs its own.
+                pa.default_memory_pool().release_unused()
+                yield batch.column(0)[rows].cast(pa.int64()), ids, offsets
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and their offsets."""
