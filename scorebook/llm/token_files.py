@@ -46,17 +46,20 @@ def write_token_files(
     """Write one file per partition, and return which row went where: ``(path, ordinal, doc_id)``.
 
     A null or empty text is just a separator, and a text that spells out a special token is encoded as plain text.
-    Every row is written, whatever its id. Each attempt of a task writes a file of its own, so after a failure the
-    folder may hold files that the result doesn't name.
+    Every row is written, whatever its id, in order of id and text within its file.
+
+    A file gets its name only when it is complete, and a task that is run again writes the same bytes under the same
+    name. A lost executor thus leaves at most hidden drafts, which :func:`list_token_files` passes over.
     """
     limit_batch_size(docs.sparkSession)
     location = Folder(docs.sparkSession, folder).location
-    write = partial(_write_partition, location, layout, read_tokenizer(tokenizer_path))
-    return materialize(docs.select("doc_id", "text").mapInArrow(write, "path STRING, ordinal LONG, doc_id LONG"))
+    ordered = docs.select("doc_id", "text", F.spark_partition_id()).sortWithinPartitions("doc_id", "text")
+    write = partial(_write_partition, location, uuid.uuid4().hex, layout, read_tokenizer(tokenizer_path))
+    return materialize(ordered.mapInArrow(write, "path STRING, ordinal LONG, doc_id LONG"))
 
 
 def list_token_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path`` of each non-empty file in a folder or matching a glob."""
+    """The ``path`` of each non-empty file in a folder or matching a glob, unless its name starts with _ or a dot."""
     uris = spark.read.format("binaryFile").load(pattern).select(F.col("_metadata.file_path").alias("uri"))
     return uris.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
 
@@ -104,7 +107,7 @@ def scan_documents(
 
 
 def _write_partition(
-    location: str, layout: TokenFormat, tokenizer: str, batches: Iterator[pa.RecordBatch]
+    location: str, export_id: str, layout: TokenFormat, tokenizer: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first_batch = next(batches, None)
     if first_batch is None:
@@ -112,8 +115,9 @@ def _write_partition(
     encoder = Encoder(tokenizer, layout.separator, match_special_tokens=False)
     files, folder = open_location(location)
     files.create_dir(folder)
-    name, written = f"tokens-{uuid.uuid4().hex}.bin", 0
-    with files.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+    name = f"tokens-{export_id}-{first_batch.column(2)[0].as_py():06d}.bin"
+    draft, written = f"{folder}/_draft-{uuid.uuid4().hex}", 0
+    with files.open_output_stream(draft, compression=None) as stream:
         for doc_ids, ids, _ in encoder.encode_batches(chain([first_batch], batches)):
             if ids.max() > np.iinfo(layout.dtype).max or np.count_nonzero(ids == layout.separator) != len(doc_ids):
                 raise ValueError(f"{layout} can't hold this tokenizer's ids and tell them from the separator.")
@@ -122,6 +126,7 @@ def _write_partition(
             written += len(doc_ids)
             path = pa.repeat(f"{location}/{name}", len(doc_ids))
             yield pa.record_batch({"path": path, "ordinal": ordinals, "doc_id": doc_ids})
+    files.move(draft, f"{folder}/{name}")
 
 
 def _plan_blocks(layout: TokenFormat, block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

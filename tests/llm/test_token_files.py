@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from scorebook.llm import queries
+from scorebook.llm import queries, token_files
 from scorebook.llm.token_files import TokenFormat, list_token_files, scan_documents, write_token_files
-from tests.llm.corpus import corpus, odd_rows, token_ids
+from tests.llm.corpus import corpus, odd_rows, prose, token_ids
 from tests.support import assert_same_rows, rows_of
 
 
@@ -65,6 +65,32 @@ def test_every_row_comes_back_from_the_files_with_its_ids(spark, tmp_path):
     assert sorted(read_back, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_tasks_that_are_run_again_leave_each_document_in_the_folder_once(spark, tmp_path, monkeypatch, pattern):
+    write = token_files._write_partition
+
+    def after_two_lost_attempts(*arguments):
+        *options, batches = arguments
+        batches = list(batches)
+        next(write(*options, iter(batches)), None)
+        list(write(*options, iter(batches)))
+        return write(*options, iter(batches))
+
+    monkeypatch.setattr(token_files, "_write_partition", after_two_lost_attempts)
+    rows = [(n, prose(n, 10 + n)) for n in range(12)]
+    written = write_token_files(corpus(spark, rows), str(tmp_path))
+    found = scan_documents(list_token_files(spark, f"{tmp_path}{pattern}")).join(written, ["path", "ordinal"], "left")
+    assert rows_of(found, "doc_id", "n_tokens") == [(n, len(token_ids(text))) for n, text in rows]
+
+
+def test_a_file_is_the_same_in_whatever_order_its_rows_arrive(spark, tmp_path):
+    rows = [(n // 2, prose(n, 10)) for n in range(6)]
+    for arrival in (rows, rows[::-1]):
+        write_token_files(corpus(spark, arrival, partitions=1), str(tmp_path))
+    first, second = tmp_path.iterdir()
+    assert first.read_bytes() == second.read_bytes()
+
+
 def test_a_separator_that_occurs_in_a_text_is_refused(spark, tmp_path):
     with pytest.raises(PythonException, match="separator"):
         write_token_files(corpus(spark, [(1, "Hi!")]), str(tmp_path), TokenFormat(separator=token_ids("!")[0]))
