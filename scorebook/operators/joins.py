@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     step relies on the join's partitioning. A plain join forfeits that whenever ``lookup`` was just aggregated by
     the key, or the result is about to be. A null-safe join shuffles on expressions of the key, so it never does.
     """
-    twins = {name: f"_twin_{name}" for name in key}
+    twins = {name: f"{name}_{uuid.uuid4().hex}" for name in key}
     same_key = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
     return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.components import connected_components
 from scorebook.operators.constraints import check_primary_key
 from scorebook.operators.frames import concat_frames, lowercase_columns, project_renamed
+from scorebook.operators.joins import lookup_join
 from scorebook.operators.linear import conjugate_gradients
 from scorebook.operators.ranking import with_rank_counts
 from scorebook.operators.running import running_totals, with_lookback
@@ -88,3 +89,9 @@ def test_frames_are_reshaped_by_name(spark):
     renamed = project_renamed(lines, {"event": "eventtype"})
     assert renamed.columns == ["eventtype"]
     assert rows_of(concat_frames([renamed, lines]), "event", "eventtype") == [("Walk", "walk"), (None, "Walk")]
+
+
+def test_a_lookup_matches_null_keys_and_leaves_other_columns_alone(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id INT, _twin_id STRING")
+    lookup = spark.createDataFrame([(1, 10), (None, 30)], "id INT, value INT")
+    assert rows_of(lookup_join(rows, lookup, ["id"], "left")) == [(1, "a", 10), (2, "b", None), (None, "c", 30)]
