@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,11 +49,11 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """The rows with a gapless ``row_number`` from 0, and their count.
 
-    Rows are numbered by ``order``, nulls first, and ties by a hash of their columns other than maps. Identical rows
-    are split by where they came from, so that any number of them can't swamp a task.
+    Rows are numbered by ``order``, nulls first, and ties by a hash of all their columns. Identical rows are split by
+    where they came from, so that any number of them can't swamp a task.
     """
     content, origin, block, serial = (spare_name() for _ in range(4))
-    hashable = (f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind)
+    hashable = (_hashable(name, kind) for name, kind in rows.dtypes)
     keyed = rows.withColumns({content: F.xxhash64(*hashable), origin: F.spark_partition_id()})
     ordered = keyed.repartitionByRange(*order, content, origin).sortWithinPartitions(*order, content)
     marked = ordered.withColumns({block: F.spark_partition_id(), serial: F.monotonically_increasing_id()})
@@ -91,5 +92,11 @@ def permuted(number: Column, count: int, seed: int) -> Column:
     )
 
 
+def _hashable(name: str, kind: str) -> Column:
+    """The column, or its text if it holds maps or variants, which Spark refuses to hash."""
+    column = F.col(f"`{name.replace('`', '``')}`")
+    return column.cast("string") if re.search(r"\b(map<|variant\b)", kind) else column
+
+
 def _quotient(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor))

@@ -57,6 +57,15 @@ def test_shard_files_hold_their_rows_in_order(spark, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(100))
 
 
+@pytest.mark.parametrize("metadata", ["map('n', id)", "parse_json(string(id))", "array(struct(map(id, 1)))"])
+def test_rows_that_differ_only_in_a_map_or_variant_keep_their_places(spark, metadata):
+    def places(numbers):
+        rows = numbers.selectExpr("7 AS doc_id", f"{metadata} AS metadata")
+        return rows_of(assign_shards(rows, shards=3).selectExpr("string(metadata)", "shard", "slot"))
+
+    assert places(spark.range(12)) == places(spark.range(11, -1, -1, numPartitions=1))
+
+
 def test_no_rows(spark):
     assert assign_shards(corpus(spark, []), shards=4).collect() == []
 
