@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -12,9 +13,10 @@ import pytest
 from scorebook.llm import near_duplicates, queries
 from scorebook.llm.minhash import Banding, estimated_similarities, minhash_samples, odd_sketches, shingle_sets
 from scorebook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from scorebook.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from scorebook.sql_definitions import standalone_sql
 from tests.llm.corpus import corpus, odd_rows, prose, texts_of, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 
 def shingles_of(text):
@@ -89,13 +91,17 @@ def test_the_query_agrees_with_its_sql(spark, sample_dir):
     assert_same_rows(found, expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("max_rows", [MAX_BROADCAST_ROWS, 0], ids=["ids are broadcast", "too many to broadcast"])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(near_duplicates, "broadcast_if_small", partial(broadcast_if_small, max_rows=max_rows))
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (3, edited(text, 0, 1)), (None, text), (7, other), (7, other), (8, None), (9, ""), (9, "")]
     docs = corpus(spark, rows)
-    kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text_hash") == [(doc_id, "extra") for doc_id in (3, 7, 8, 9, 9)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = drop_near_duplicates(docs)
+        assert kept.columns == docs.columns
+        assert rows_of(kept, "doc_id", "text_hash") == [(doc_id, "extra") for doc_id in (3, 7, 8, 9, 9)]
+        assert ("Broadcast" in plan_of(kept)) == bool(max_rows)
 
 
 def test_no_rows(spark):
