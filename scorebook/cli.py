@@ -91,19 +91,20 @@ def sql_file(spark: SparkSession, options: Options) -> None:
 def merge(spark: SparkSession, options: Options) -> None:
     """Merge new snapshots into the stored tables."""
     deliveries = feed_season(_feed(spark, options).since(options.since))
-    changed = merge_snapshots(deliveries, Warehouse(spark, options.warehouse))
+    changed = merge_snapshots(deliveries, *_tables_and_quarantine(spark, options))
     _show("Games", changed.groupBy("action").count(), options)
 
 
 def withdraw(spark: SparkSession, options: Options) -> None:
     """Take a snapshot back out of the stored tables."""
-    games = withdraw_snapshot(_whole_season(spark, options), options.snapshot, Warehouse(spark, options.warehouse))
+    games = withdraw_snapshot(_whole_season(spark, options), options.snapshot, *_tables_and_quarantine(spark, options))
     _show("Games restored or deleted", games, options)
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
     """Compare the stored tables with all delivered files, and rebuild the games that differ."""
-    _show("Repaired", audit_and_backfill(_whole_season(spark, options), Warehouse(spark, options.warehouse)), options)
+    differences = audit_and_backfill(_whole_season(spark, options), *_tables_and_quarantine(spark, options))
+    _show("Repaired", differences, options)
 
 
 def audit(spark: SparkSession, options: Options) -> None:
@@ -152,11 +153,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(run, _feed_options, _warehouse_option, _reports_option)
     add(sql, _target_options, _result_option).add_argument("statement")
     add(sql_file, _target_options, _result_option).add_argument("file", type=Path)
-    add(merge, _feed_options, _warehouse_option).add_argument(
+    add(merge, _feed_options, _change_options).add_argument(
         "--since", default="", metavar="SNAPSHOT", help="don't read the snapshots before this one"
     )
-    add(withdraw, _feed_options, _warehouse_option).add_argument("snapshot", help="the name of its dated folder")
-    add(backfill, _feed_options, _warehouse_option)
+    add(withdraw, _feed_options, _change_options).add_argument("snapshot", help="the name of its dated folder")
+    add(backfill, _feed_options, _change_options)
     add(audit, _feed_options)
     add(ingest, _feed_options, _warehouse_option, _interval_option)
     add(follow, _feed_options, _warehouse_option, _interval_option).add_argument("table", choices=_FOLLOWABLE)
@@ -198,6 +199,11 @@ def _warehouse_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", metavar="FOLDER", required=True, help="Parquet tables in this folder")
 
 
+def _change_options(parser: argparse.ArgumentParser) -> None:
+    _warehouse_option(parser)
+    parser.add_argument("--quarantine", metavar="FOLDER", help="store only valid rows, and keep the others here")
+
+
 def _reports_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", metavar="FOLDER", required=True, help="where to publish the reports")
 
@@ -221,6 +227,10 @@ def _whole_season(spark: SparkSession, options: Options) -> Season:
     return season
 
 
+def _tables_and_quarantine(spark: SparkSession, options: Options) -> tuple[Warehouse, Warehouse | None]:
+    return Warehouse(spark, options.warehouse), Warehouse(spark, options.quarantine) if options.quarantine else None
+
+
 def _keep_up(spark: SparkSession, options: Options, start: Callable[[FolderFeed, Warehouse], StreamingQuery]) -> None:
     while True:
         start(_feed(spark, options), Warehouse(spark, options.warehouse)).awaitTermination()

@@ -2,7 +2,9 @@
 
 Every load into a warehouse records ``game_snapshot``, the snapshot that each game came from. A full load writes plain
 tables, which the first change files by day; a warehouse that was filled by merging is filed so from the start.
-Changes don't validate rows.
+
+Without a ``quarantine``, changes store rows unchecked. With one, the tables get only valid rows, and the others take
+the place of their games' earlier quarantined rows. Both then hold what a full load with a quarantine would give.
 """
 
 from __future__ import annotations
@@ -10,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.loads.full import judge_rows, quarantine_table, with_bad_columns
 from scorebook.operators.frames import concat_labelled
 from scorebook.operators.joins import lookup_join
 from scorebook.plans.season import Season
-from scorebook.quality.stored import audit_tables, row_differences
+from scorebook.quality.stored import row_differences
 from scorebook.schemas import GAME, GAME_SNAPSHOT, LINESCORE, RUNNER_PLAY, TABLES, TableSpec
 from scorebook.session import run_together
 from scorebook.sources.partitions import (
@@ -40,7 +43,7 @@ class UnknownSnapshots(LookupError):
     """The warehouse holds games, but no record of the snapshots that they came from."""
 
 
-def merge_snapshots(deliveries: Season, warehouse: Warehouse) -> DataFrame:
+def merge_snapshots(deliveries: Season, warehouse: Warehouse, quarantine: Warehouse | None = None) -> DataFrame:
     """Merge whole delivered files into the tables, and return ``(gamepk, action)`` for the games that changed.
 
     A new game is ``inserted``. A game listed by a later snapshot than the stored one is ``replaced`` with all its
@@ -56,14 +59,16 @@ def merge_snapshots(deliveries: Season, warehouse: Warehouse) -> DataFrame:
     is_newer = F.col("stored").isNull() | (F.col("snapshot") > F.col("stored"))
     listings = sent.where((F.col("table_name") == GAME.name) & is_newer)
     relisted = _in_all_tables(listings.groupBy("gamepk", "stored").agg(F.max("snapshot").alias("snapshot")))
-    amended = _amended(sent.where(F.col("snapshot") == F.col("stored")), deliveries, warehouse)
-    changes = _apply(relisted.unionByName(amended), deliveries, warehouse)
+    amended = _amended(sent.where(F.col("snapshot") == F.col("stored")), deliveries, warehouse, quarantine)
+    changes = _apply(relisted.unionByName(amended), deliveries, warehouse, quarantine)
 
     action = F.when(F.col("stored").isNull(), "inserted").when(is_newer, "replaced").otherwise("amended")
     return changes.select("gamepk", action.alias("action")).distinct()
 
 
-def withdraw_snapshot(season: Season, snapshot: str, warehouse: Warehouse) -> DataFrame:
+def withdraw_snapshot(
+    season: Season, snapshot: str, warehouse: Warehouse, quarantine: Warehouse | None = None
+) -> DataFrame:
     """Take a snapshot back out of the tables, and return the ``gamepk`` of each game that was stored from it.
 
     Those games fall back to their latest other snapshot in ``season``, or are deleted if they have none.
@@ -74,17 +79,18 @@ def withdraw_snapshot(season: Season, snapshot: str, warehouse: Warehouse) -> Da
     remaining = season.where(~F.col("snapshot").isin(withdrawn))
     games = stored_snapshots(warehouse).toDF("gamepk", "stored").where(F.col("stored") == snapshot)
     fallen_back = _in_all_tables(games.join(remaining.latest, "gamepk", "left"))
-    return _apply(fallen_back, remaining, warehouse, {_WITHDRAWN: withdrawn}).select("gamepk").distinct()
+    return _apply(fallen_back, remaining, warehouse, quarantine, {_WITHDRAWN: withdrawn}).select("gamepk").distinct()
 
 
-def audit_and_backfill(season: Season, warehouse: Warehouse) -> DataFrame:
+def audit_and_backfill(season: Season, warehouse: Warehouse, quarantine: Warehouse | None = None) -> DataFrame:
     """Compare the tables with a build from the whole season, and rebuild only the games that differ.
 
-    The differences, as :func:`audit_tables` gives them, are stored in ``audit_differences`` before the repair, and
+    The :func:`row_differences` of each ``table_name`` are stored in ``audit_differences`` before the repair, and
     returned. If there are none, nothing is written. The tables may have been loaded in any way.
     """
     season = _without_withdrawn(season, warehouse)
-    differences = materialize(audit_tables(season, warehouse), "differences")
+    found = {spec.name: _differences(warehouse.scan_table(spec.name), season, spec, quarantine) for spec in TABLES}
+    differences = materialize(concat_labelled("table_name", found), "differences")
     if differences.isEmpty():
         return differences
     differences = warehouse.store(AUDIT_DIFFERENCES, differences)
@@ -96,7 +102,7 @@ def audit_and_backfill(season: Season, warehouse: Warehouse) -> DataFrame:
     differing = lookup_join(differences.select("gamepk", "table_name"), games, ["gamepk"], "left")
     # A game that was listed again without a change keeps its rows, but they move to the new snapshot's day.
     relisted = _in_all_tables(games.where(~F.col("snapshot").eqNullSafe(F.col("stored"))))
-    _apply(differing.unionByName(relisted).distinct(), season, warehouse)
+    _apply(differing.unionByName(relisted).distinct(), season, warehouse, quarantine)
     return differences
 
 
@@ -133,7 +139,16 @@ def _in_all_tables(games: DataFrame) -> DataFrame:
     return games.withColumn("table_name", F.explode(F.lit(_TABLE_NAMES)))
 
 
-def _amended(resent: DataFrame, deliveries: Season, warehouse: Warehouse) -> DataFrame:
+def _differences(stored: DataFrame, season: Season, spec: TableSpec, quarantine: Warehouse | None) -> DataFrame:
+    """The games whose rows aren't the season's. With a quarantine, each row must also be on its proper side."""
+    if quarantine is None:
+        return row_differences(stored, season.table(spec), spec)
+    valid = stored.select(*spec.columns, F.lit("").alias("bad_columns"))
+    held = valid.unionByName(quarantine.scan_or_empty(quarantine_table(spec), valid.schema))
+    return row_differences(held, with_bad_columns(season.build(spec), spec), spec)
+
+
+def _amended(resent: DataFrame, deliveries: Season, warehouse: Warehouse, quarantine: Warehouse | None) -> DataFrame:
     """Of the tables and games that were sent again under their stored snapshot, those whose rows now differ."""
     days = partitions_of(resent, day_partition())
     if not days:
@@ -142,35 +157,55 @@ def _amended(resent: DataFrame, deliveries: Season, warehouse: Warehouse) -> Dat
     def differences(spec: TableSpec) -> DataFrame:
         games = resent.where(F.col("table_name") == spec.name)
         stored = lookup_join(warehouse.scan_partitions(spec.name, days), games.select("gamepk"), ["gamepk"], "semi")
-        return row_differences(stored, deliveries.as_of(games).table(spec), spec)
+        return _differences(stored, deliveries.as_of(games), spec, quarantine)
 
     differing = concat_labelled("table_name", {spec.name: differences(spec) for spec in TABLES})
     return resent.join(differing, ["table_name", "gamepk"], "semi")
 
 
 def _apply(
-    changes: DataFrame, season: Season, warehouse: Warehouse, progress: dict[str, list[str]] | None = None
+    changes: DataFrame,
+    season: Season,
+    warehouse: Warehouse,
+    quarantine: Warehouse | None,
+    progress: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Carry out ``(table_name, gamepk, stored, snapshot)`` changes in one commit, and return them.
 
     In that table the game loses its rows of the ``stored`` snapshot, and gets those that ``season`` has for the other.
+    The quarantine is committed first, so a job that dies in between finds the same changes when it is run again.
     """
     changes = materialize(changes, "changes")
     if changes.isEmpty() and not progress:
         return changes
     _file_by_day(warehouse)
 
-    def replacement(spec: TableSpec) -> Overwrite:
+    def replacements(spec: TableSpec) -> tuple[Overwrite, Overwrite | None]:
         games = changes.where(F.col("table_name") == spec.name)
-        rows = season.as_of(games).build(spec).select(*spec.columns, day_partition().alias(PARTITION))
+        built, day = season.as_of(games).build(spec), day_partition().alias(PARTITION)
         days = partitions_of(games, day_partition("stored"), day_partition("snapshot"))
-        return replace_games(warehouse, spec.name, games, rows, days)
+        if quarantine is None:
+            return replace_games(warehouse, spec.name, games, built.select(*spec.columns, day), days), None
+        valid, refused = judge_rows(built, spec, [day])
+        return replace_games(warehouse, spec.name, games, valid, days), _set_aside(quarantine, spec, games, refused)
 
+    in_tables, in_quarantine = zip(*run_together(warehouse.spark, replacements, TABLES).values())
     snapshots = record_snapshots(changes.where(F.col("table_name") == GAME.name), warehouse)
-    warehouse.commit(*run_together(warehouse.spark, replacement, TABLES).values(), snapshots, progress=progress)
+    if quarantine is not None:
+        quarantine.commit(*in_quarantine)
+    warehouse.commit(*in_tables, snapshots, progress=progress)
     return changes
 
 
+def _set_aside(quarantine: Warehouse, spec: TableSpec, games: DataFrame, refused: DataFrame) -> Overwrite:
+    """The change that gives ``games`` these quarantined rows, filed by a hash so that no snapshot need be known."""
+    table, bucket = quarantine_table(spec), hash_partition("gamepk")
+    is_filed = quarantine.has_table(table) and quarantine.is_partitioned(table)
+    buckets = partitions_of(games, bucket) if is_filed else None
+    rows = replace_games(quarantine, table, games, refused, buckets).rows
+    return Overwrite(table, rows.withColumn(PARTITION, bucket), buckets)
+
+
 def _file_by_day(warehouse: Warehouse) -> None:
     """Partition the tables, unless they are so already."""
     if all(map(warehouse.is_partitioned, [*_TABLE_NAMES, GAME_SNAPSHOT])):

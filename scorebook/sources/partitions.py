@@ -37,8 +37,8 @@ def partitions_of(rows: DataFrame, *partitions: Column) -> set[str]:
     return {name for (name,) in rows.select(F.explode(F.array(*partitions))).distinct().collect()}
 
 
-def stored_like(rows: DataFrame, warehouse: Warehouse, table: str, partitions: Collection[str]) -> DataFrame:
-    """Some partitions of a table that has the columns of ``rows``, or that doesn't exist yet."""
+def stored_like(rows: DataFrame, warehouse: Warehouse, table: str, partitions: Collection[str] | None) -> DataFrame:
+    """Some or all partitions of a table that has the columns of ``rows``, or that doesn't exist yet."""
     if warehouse.has_table(table):
         return warehouse.scan_partitions(table, partitions).select(*rows.columns)
     return empty_frame(warehouse.spark, rows.schema)
@@ -51,9 +51,9 @@ def add_rows(warehouse: Warehouse, table: str, rows: DataFrame, days: Collection
 
 
 def replace_games(
-    warehouse: Warehouse, table: str, games: DataFrame, rows: DataFrame, partitions: Collection[str]
+    warehouse: Warehouse, table: str, games: DataFrame, rows: DataFrame, partitions: Collection[str] | None
 ) -> Overwrite:
-    """The change that gives ``games`` these rows. Their old and new rows must all lie in ``partitions``."""
+    """The change that gives ``games`` these rows. Their old and new rows must all lie in ``partitions``, if given."""
     others = lookup_join(stored_like(rows, warehouse, table, partitions), games.select("gamepk"), ["gamepk"], "anti")
     return Overwrite(table, others.union(rows), partitions)
 

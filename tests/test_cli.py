@@ -8,7 +8,7 @@ from scorebook.cli import main
 from scorebook.loads.full import store_season
 from scorebook.sources.database import embedded_database
 from tests import worked_example
-from tests.support import DAY_2, assert_holds_season, delivery, rows_of, write_files
+from tests.support import DAY_2, assert_holds_season, delivery, game, rows_of, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -66,6 +66,13 @@ def test_a_merge_can_leave_old_snapshots_unread(root, warehouse):
     assert rows_of(warehouse.scan_table("game"), "gamepk") == [(2,), (4,), (5,), (6,)]
 
 
+def test_a_merge_can_quarantine_unconvertible_values(warehouse, tmp_path):
+    root = write_files(tmp_path / "feeds", delivery("league", [game(1), game(2, home=(20, "nine"))]))
+    assert main(["merge", root, "--warehouse", warehouse.root, "--quarantine", warehouse.root]) == 0
+    assert rows_of(warehouse.scan_table("game"), "gamepk") == [(1,)]
+    assert rows_of(warehouse.scan_table("game_quarantine"), "gamepk", "bad_columns") == [(2, "hometeamscore")]
+
+
 def test_a_live_table_follows_csv_folders(root, warehouse):
     assert main(["follow", root, "comeback_wins", "--warehouse", warehouse.root]) == 0
     assert rows_of(warehouse.scan_table("comeback_wins")) == [(1, 20, "Bees", -3), (4, 10, "Ants", -1)]

@@ -178,6 +178,41 @@ def test_a_game_that_was_quarantined_and_then_appended_is_not_doubled_by_a_merge
     assert rows_of(warehouse.scan_table("game"), "gamepk") == [(1,), (2,)]
 
 
+def test_changes_with_a_quarantine_keep_invalid_rows_out_and_release_corrected_ones(spark, warehouse):
+    def held():
+        return rows_of(warehouse.scan_table("game"), "gamepk"), rows_of(quarantined_keys(warehouse))
+
+    first = [game(1, gametype="RR"), game(2), game(3, gametype="RR")]
+    second = [game(1, snapshot=DAY_2), game(2, gametype="RR", snapshot=DAY_2)]
+    season = season_of(spark, first + second, legs=[leg(1, 0, 5, None, "1B", playid="no UUID", snapshot=DAY_2)])
+    load_with_quarantine(season_of(spark, first), warehouse, quarantine=warehouse)
+    as_loaded = held()
+
+    assert rows_of(merge_snapshots(season, warehouse, quarantine=warehouse)) == [(1, "replaced"), (2, "replaced")]
+    refused = [("game", "2", "gametype"), ("game", "3", "gametype"), ("runner_play", "1/0/0/5", "playid")]
+    assert held() == ([(1,)], refused)
+    assert audit_and_backfill(season, warehouse, quarantine=warehouse).isEmpty()
+
+    withdraw_snapshot(season, DAY_2, warehouse, quarantine=warehouse)
+    assert held() == as_loaded
+
+
+def test_a_merge_that_dies_after_its_quarantine_was_committed_can_be_run_again(spark, warehouse, tmp_path, monkeypatch):
+    def crash(*changes, progress=None):
+        raise OSError("The job was lost.")
+
+    quarantine, resent = Warehouse(spark, str(tmp_path / "quarantine")), season_of(spark, [game(1, gametype="RR")])
+    merge_snapshots(season_of(spark, [game(1), game(2)]), warehouse)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(warehouse, "commit", crash)
+        merge_snapshots(resent, warehouse, quarantine)
+    assert quarantine.version == 1
+
+    assert rows_of(merge_snapshots(resent, warehouse, quarantine)) == [(1, "amended")]
+    assert rows_of(warehouse.scan_table("game"), "gamepk") == [(2,)]
+    assert rows_of(quarantined_keys(quarantine)) == [("game", "1", "gametype")]
+
+
 def test_tables_of_unknown_origin_can_be_repaired_but_not_merged_into(spark, example, warehouse):
     games = [game(1, (10, 0), (20, 4)), *worked_example.GAMES[1:], game(77)]
     stale = season_of(spark, games, worked_example.HALVES, worked_example.LEGS[:-2])
