@@ -7,7 +7,9 @@ any name, pass through unchanged. No rows give no rows, and long texts are read
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,9 @@ from scorebook.llm.quality_classifier import classify, train_classifier
 from scorebook.llm.queries import END_OF_DOCUMENT, MIN_QUALITY, read_table
 from scorebook.llm.repeated_passages import remove_repeated_passages
 from scorebook.llm.texts import spare_name
-from scorebook.workspace import materialize
+from scorebook.session import build_session
+from scorebook.sources.filesystem import Folder
+from scorebook.workspace import new_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -86,9 +90,45 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back.
+
+    Results go under ``output``, by default a new shared folder, where a file ``<stage>.done`` names each finished one.
+    A run that died carries on from there when it is given the same ``output``, which serves one data folder only.
+    """
+    results, source = Folder(spark, output or new_folder(spark, "corpus")), Folder(spark, sf_dir).location
+    if not results.exists("source"):
+        results.publish_text("source", source)
+    if results.read_text("source") != source:
+        raise ValueError(f"{results.location} holds the results of another data folder.")
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not results.exists(f"{name}.done"):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{results.location}/{attempt}")
+            results.publish_text(f"{name}.done", attempt)
+        docs = spark.read.parquet(_finished(results, name))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to keep the stages' results")
+    parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    run(spark, options.data_dir, options.output)
+    for name, _ in STAGES:
+        folder = _finished(Folder(spark, options.output), name)
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+def _finished(results: Folder, stage_name: str) -> str:
+    return f"{results.location}/{results.read_text(f'{stage_name}.done')}"
+
+
+if __name__ == "__main__":
+    main()

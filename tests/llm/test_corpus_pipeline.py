@@ -48,6 +48,26 @@ def test_stage_by_stage_and_in_one_run(spark, folder):
     assert packed == {doc_id: [*token_ids(text), 1] for doc_id, text in left.items()}
 
 
+def test_a_run_that_died_carries_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    def lost(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("The job was lost.").cast("string"))
+
+    def run_with(first, second, data_dir=folder):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        corpus_pipeline.main([data_dir, str(tmp_path)])
+
+    with pytest.raises(Exception, match="The job was lost"):
+        run_with(corpus_pipeline.drop_contaminated, lost)
+    run_with(lost, corpus_pipeline.pack)
+
+    left = sorted(CLEAN | JUNK | COPIES | QUOTING)
+    pieces = spark.read.parquet(str(tmp_path / (tmp_path / "second.done").read_text()))
+    assert rows_of(pieces.where("start = 0"), "doc_id") == [(doc_id,) for doc_id in left]
+    assert f"first: {len(left)} rows" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="another data folder"):
+        run_with(lost, lost, data_dir=f"{folder}-other")
+
+
 def test_odd_rows_pass_the_middle_stages_but_for_one_repeat(spark, folder):
     docs = corpus(spark, odd_rows()).withColumn("n_chars", F.lit(None).cast("int"))
     assert 0 < corpus_pipeline.keep_good_quality(spark, docs, folder).count() <= len(odd_rows())
