@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -24,6 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 # Longer runs of letters are split, which bounds the size of a rule.
 _TOKEN = r"\p{L}{1,40}"
 _MAX_BROADCAST_RULES = 200_000
+# FP-growth lists every subset of a frequent basket, so longer ones are mined level by level. No rule depends on this.
+_SHORT_BASKET_TOKENS = 8
 
 
 class SiteRule(NamedTuple):
@@ -60,7 +62,6 @@ def mine_block_rules(
     min_confidence: float = 0.6,
     min_support: float = 0.002,
     min_examples: int = 10,
-    max_rule_tokens: int = 8,
 ) -> DataFrame:
     """``(antecedent, support, confidence)`` for the token sets that foretell ``blocked`` in ``(url, blocked)`` rows.
 
@@ -68,9 +69,9 @@ def mine_block_rules(
     ``min_support`` of all blocked examples. ``confidence`` is their share of all examples with the tokens. A rule is
     dropped if a part of it is at least as confident.
 
-    A URL has exponentially many token sets, so only its ``max_rule_tokens`` most telling tokens propose rules. That
-    bounds the rules at ``2 ** max_rule_tokens / min_support``. They are then counted against all tokens of all
-    examples. Examples with a null label are ignored, repeated ones count each time, and none give no rules.
+    Every such rule is found, however long the URLs. An example's frequent tokens are its basket. Sets that occur in a
+    long blocked basket are grown a token at a time. All others have their whole support in short baskets, where
+    FP-growth finds them. Examples with a null label are ignored, repeated ones count each time, and none give no rules.
     """
     labelled = examples.where(F.col("blocked").isNotNull()).select(
         F.monotonically_increasing_id().alias("example"), url_tokens(F.col("url")).alias("tokens"), "blocked"
@@ -79,17 +80,19 @@ def mine_block_rules(
     n_blocked = labelled.where("blocked").count()
     least_support = max(min_examples, math.ceil(min_support * n_blocked), 1)
 
-    baskets = materialize(_telling_tokens(labelled, least_support, max_rule_tokens), "url-baskets")
+    baskets = materialize(_baskets(labelled, least_support), "url-baskets")
+    short = baskets.where(F.col("blocked") & (F.size("tokens") <= _SHORT_BASKET_TOKENS))
     # Half an example less keeps rounding from raising the count that FP-growth derives from this share.
-    miner = FPGrowth(itemsCol="tokens", minSupport=(least_support - 0.5) / max(baskets.count(), least_support))
-    proposed = materialize(miner.fit(baskets).freqItemsets.select(F.col("items").alias("antecedent")), "url-itemsets")
-
-    tallies = labelled.groupBy("tokens").agg(F.count("*").alias("seen"), F.count_if("blocked").alias("blocked"))
+    miner = FPGrowth(itemsCol="tokens", minSupport=(least_support - 0.5) / max(short.count(), least_support))
+    proposed = materialize(miner.fit(short).freqItemsets.select(F.col("items").alias("antecedent")), "url-itemsets")
+
+    tallies = baskets.groupBy("tokens").agg(F.count("*").alias("seen"), F.count_if("blocked").alias("blocked"))
+    tallies = materialize(tallies, "url-tallies")
+    counted = _counted(_matches(tallies, proposed)).where(~F.col("in_long_basket"))
+    for level in _sets_of_long_baskets(tallies, least_support, min_confidence):
+        counted = counted.unionByName(level)
     confident = materialize(
-        _matches(tallies, proposed)
-        .groupBy("antecedent")
-        .agg(F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("seen")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
+        counted.where(F.col("confidence") >= min_confidence).select("antecedent", "support", "confidence")
     )
     with_parts = _matches(confident.select("antecedent", "confidence").toDF("tokens", "own"), confident)
     redundant = with_parts.where("size(antecedent) < size(tokens) AND confidence >= own").select("tokens")
@@ -125,19 +128,56 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
     return judged.drop(tokens, best)
 
 
-def _telling_tokens(labelled: DataFrame, least_support: int, count: int) -> DataFrame:
-    """For each blocked example, those of its frequent tokens whose examples are most often blocked."""
+def _baskets(labelled: DataFrame, least_support: int) -> DataFrame:
+    """``(tokens, blocked)`` with all frequent tokens of each example that has any, the rarest first."""
     occurrences = labelled.select("example", "blocked", F.explode("tokens").alias("token"))
-    tallies = occurrences.groupBy("token").agg(F.count_if("blocked").alias("support"), F.count("*").alias("seen"))
-    frequent = lookup_join(occurrences.where("blocked"), tallies.where(F.col("support") >= least_support), ["token"])
-    ranked = F.sort_array(F.collect_list(F.struct(F.col("support") / F.col("seen"), "token")), asc=False)
-    return frequent.groupBy("example").agg(F.slice(ranked["token"], 1, count).alias("tokens")).select("tokens")
+    tallies = occurrences.where("blocked").groupBy("token").agg(F.count("*").alias("support"))
+    frequent = lookup_join(occurrences, tallies.where(F.col("support") >= least_support), ["token"])
+    ranked = F.sort_array(F.collect_list(F.struct("support", "token")))
+    return frequent.groupBy("example", "blocked").agg(ranked["token"].alias("tokens")).select("tokens", "blocked")
+
+
+def _sets_of_long_baskets(tallies: DataFrame, least_support: int, min_confidence: float) -> Iterator[DataFrame]:
+    """The counted sets of one token, of two and so on that occur in a long blocked basket and could be rules.
+
+    No rule is lost by the two ways in which growth ends early. A set can't beat a part that has reached its
+    ``ceiling``, nor be confident if that ceiling isn't. And a token that rules out no further allowed example can't
+    raise the confidence of this set or of any larger one, so tokens that always occur together are never combined.
+    """
+    wanted = F.col("in_long_basket") & (F.col("support") >= least_support)
+    can_improve = (F.col("ceiling") >= min_confidence) & (F.col("ceiling") > F.col("confidence"))
+    last_place = F.array_position("tokens", F.element_at("antecedent", -1)).cast("int")
+    later_tokens = F.slice("tokens", last_place + 1, F.size("tokens"))
+    parts = F.transform("antecedent", lambda token: F.array_remove("antecedent", token))
+
+    singles = tallies.withColumn("token", F.explode("tokens")).withColumn("antecedent", F.array("token"))
+    level = materialize(_counted(singles).where(wanted), "url-level")
+    while not level.isEmpty():
+        yield level
+        growing = level.where(can_improve)
+        held = _matches(tallies, growing.select("antecedent")).withColumn("token", F.explode(later_tokens))
+        grown = _counted(held.withColumn("antecedent", F.array_append("antecedent", F.col("token")))).where(wanted)
+        known = growing.select("antecedent", "allowed").toDF("part", "part_allowed")
+        with_parts = lookup_join(grown.withColumn("part", F.explode(parts)), known, ["part"])
+        narrowed = with_parts.where("allowed < part_allowed").groupBy(*grown.columns).count()
+        level = materialize(narrowed.where(F.col("count") == F.size("antecedent")).drop("count"), "url-level")
+
+
+def _counted(held: DataFrame) -> DataFrame:
+    """Each ``antecedent``'s totals over the tallies that hold it. No superset is more confident than ``ceiling``."""
+    return held.groupBy("antecedent").agg(
+        F.sum("blocked").alias("support"),
+        (F.sum("seen") - F.sum("blocked")).alias("allowed"),
+        (F.sum("blocked") / F.sum("seen")).alias("confidence"),
+        F.max(F.col("blocked") / F.col("seen")).alias("ceiling"),
+        F.bool_or((F.col("blocked") > 0) & (F.size("tokens") > _SHORT_BASKET_TOKENS)).alias("in_long_basket"),
+    )
 
 
 def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose antecedent lies within its ``tokens``.
 
-    The inverted index lists a rule under one token only. Any would do, and FP-growth puts the rarest first.
+    The inverted index lists a rule under one token only. Any would do, and mining puts the rarest first.
     """
     index = broadcast_if_small(rules.withColumn("token", F.col("antecedent")[0]), _MAX_BROADCAST_RULES)
     reached = token_sets.withColumn("token", F.explode("tokens")).join(index, "token")

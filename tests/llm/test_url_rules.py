@@ -32,6 +32,24 @@ def pages_of(spark, urls):
     return pages.withColumns({name: F.lit("extra") for name in [*CLASHING_NAMES, "host", "antecedent"]})
 
 
+def assert_rules_of_all_token_sets(spark, examples):
+    """Hold the rules mined from ``(url, tokens, blocked)`` to a count of every token set, and return their tokens."""
+    seen, blocked = Counter(), Counter()
+    for (tokens, is_blocked), count in Counter((tokens, is_blocked) for _, tokens, is_blocked in examples).items():
+        for subset in (frozenset(subset) for size in range(len(tokens)) for subset in combinations(tokens, size + 1)):
+            seen[subset] += count
+            blocked[subset] += count * is_blocked
+    strong = {tokens: count / seen[tokens] for tokens, count in blocked.items() if count >= max(10, 0.6 * seen[tokens])}
+    expected = [
+        (sorted(tokens), blocked[tokens], confidence)
+        for tokens, confidence in strong.items()
+        if not any(part < tokens and strong[part] >= confidence for part in strong)
+    ]
+    mined = mine_block_rules(spark.createDataFrame([(url, is_blocked) for url, _, is_blocked in examples], EXAMPLES))
+    assert_same_rows(mined.withColumn("antecedent", F.sort_array("antecedent")), expected)
+    return [tokens for tokens, *_ in expected]
+
+
 @pytest.fixture(scope="module")
 def rules(spark):
     rows = [(url, blocked) for url, _, blocked in labelled_urls(0, 2_000)]
@@ -54,6 +72,33 @@ def test_mined_rules_are_the_confident_frequent_and_irredundant_token_sets(rules
     assert_same_rows(rules.withColumn("antecedent", F.sort_array("antecedent")), expected)
 
 
+def test_a_pair_of_harmless_tokens_is_found_among_many_that_are_blocked_more_often(spark):
+    common = "host:www host:example host:com path:en path:html query:utm query:source query:feed".split()
+    examples = [
+        (
+            f"https://www.{host}.example.com/en/{page}/1.html?utm_source=feed",
+            (f"host:{host}", f"path:{page}", *common),
+            host == "casino" or (host, page) == ("free", "bonus"),
+        )
+        for host, count in {"casino": 200, "free": 20, "news": 400, "shop": 20}.items()
+        for page in ("bonus", "a", "b", "c", "d")
+        for _ in range(count)
+    ]
+    assert sorted(assert_rules_of_all_token_sets(spark, examples)) == [["host:casino"], ["host:free", "path:bonus"]]
+
+
+def test_short_and_long_urls_together_give_the_rules_of_all_token_sets(spark):
+    random, examples = Random(2), []
+    for _ in range(300):
+        words = random.sample("abcdefghijk", random.randint(1, 11))
+        is_blocked = random.random() < (0.8 if {"a", "b"} <= set(words) else 0.3)
+        tokens = ("host:test", *(f"path:{word}" for word in words))
+        examples.append((f"https://test/{'/'.join(words)}", tokens, is_blocked))
+    examples += [("https://test/short", ("host:test", "path:short"), True)] * 10
+    found = assert_rules_of_all_token_sets(spark, examples)
+    assert ["path:short"] in found and max(map(len, found)) > 4
+
+
 def test_mined_rules_foretell_unseen_urls_without_python(spark, rules):
     held_out = {url: blocked for url, _, blocked in labelled_urls(1, 500)}
     judged = judge_urls(pages_of(spark, held_out), (), rules)
@@ -84,8 +129,8 @@ def test_the_longest_site_rule_decides_before_any_mined_one(spark, rules):
 
 def test_a_frequent_url_of_many_tokens_gives_few_rules(spark):
     url = "https://spam.test/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    mined = mine_block_rules(spark.createDataFrame([(url, True)] * 20, EXAMPLES), max_rule_tokens=6)
-    assert rows_of(mined.select(F.size("antecedent"), "support")) == [(1, 20)] * 6
+    mined = mine_block_rules(spark.createDataFrame([(url, True)] * 20, EXAMPLES))
+    assert rows_of(mined.select(F.size("antecedent"), "support")) == [(1, 20)] * 66
 
 
 def test_no_rows(spark):
