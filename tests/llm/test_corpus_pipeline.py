@@ -48,6 +48,20 @@ def test_stage_by_stage_and_in_one_run(spark, folder):
     assert packed == {doc_id: [*token_ids(text), 1] for doc_id, text in left.items()}
 
 
+def test_no_document_is_packed_that_shares_its_benchmark_item_with_another(spark, tmp_path):
+    item = prose(502, 70)
+    # The edit is made up for the test. It ends the shared passage before the item ends.
+    quotes = {1: item, 2: item, 3: f"{item[:300]} edited {item[300:]}", 4: PASSAGE, 5: PASSAGE}
+    rows = [(n, f"{prose(n, 150)} {quote} {prose(n + 10, 150)}") for n, quote in quotes.items()]
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id LONG, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id LONG, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    lengths = dict(rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "doc_tokens"))
+    assert set(lengths) == {4, 5}
+    assert lengths[5] < len(token_ids(dict(rows)[5]))
+
+
 def test_a_run_that_died_carries_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch, capsys):
     def lost(spark, docs, sf_dir):
         return docs.withColumn("text", F.raise_error("The job was lost.").cast("string"))
