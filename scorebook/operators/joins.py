@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import all_of
+from scorebook.workspace import materialize
 
 # Rows of a few numbers each; about 150 MB as a hash table.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -29,3 +30,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a stored table of narrow rows, and have joins broadcast it if it is small. Otherwise they shuffle."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The rows that match one of ``keys`` in all its columns, and the other rows. Null matches null.
+
+    This suits wide rows that share their key with many others. Their distinct keys are looked up at once, and the
+    rows are then joined to the matched or the unmatched ones, whichever are fewer. They are shuffled only if both
+    number more than ``max_keys``. ``rows`` must be the same each time that they are read.
+    """
+    key = keys.columns
+    flagged = keys.distinct().withColumn("_matched", F.lit(True))
+    present = materialize(lookup_join(rows.select(*key).distinct(), flagged, key, "left"), "keys")
+    total, matched = present.agg(F.count("*"), F.count("_matched")).first()
+    most_match = 2 * matched > total
+    exceptions = min(matched, total - matched)
+    many, few = rows, rows.limit(0)
+    if exceptions:
+        listed = present.where(F.col("_matched").isNull() == most_match).select(*key)
+        listed = F.broadcast(listed) if exceptions <= max_keys else listed
+        many, few = (lookup_join(rows, listed, key, how) for how in ("anti", "semi"))
+    return (many, few) if most_match else (few, many)

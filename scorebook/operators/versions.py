@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import is_complete
+from scorebook.operators.bloom import may_be_among
+from scorebook.workspace import materialize
 
 
 def latest_snapshot(rows: DataFrame, key: Sequence[str], version: str = "snapshot") -> DataFrame:
@@ -23,11 +25,21 @@ def restrict_to_snapshot(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(chosen, chosen.columns, "left_semi")
 
 
-def dedupe_keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("src_seq",)) -> DataFrame:
+def dedupe_keep_last(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("src_seq",), keys_first: bool = False
+) -> DataFrame:
     """The last row of each key in the given order.
 
     Spark applies the rank filter on both sides of the shuffle, so each task sends on at most one row per key
     and a flood of copies never meets in one place.
+
+    ``keys_first`` suits wide rows whose keys seldom repeat. Hashes of the keys are counted at once, and only the rows
+    that may have a rival are shuffled. The result is the same, provided that ``rows`` are each time they are read.
     """
+    if keys_first:
+        key_hash = F.xxhash64(*key)
+        repeated = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > 1).select("hash")
+        is_contested = may_be_among(key_hash, materialize(repeated, "repeated-keys"))
+        return rows.where(~is_contested).union(dedupe_keep_last(rows.where(is_contested), key, order))
     newest_first = Window.partitionBy(*key).orderBy(*(F.desc(name) for name in order))
     return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").drop("_recency")

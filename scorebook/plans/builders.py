@@ -3,6 +3,9 @@
 Each returns its table's columns along with the other input columns, such as ``snapshot``, which Spark prunes
 when nobody reads them. ``game_key`` names the columns that identify a game; it is ``("feed", "gamepk")`` when
 independent feeds are built side by side.
+
+With ``keys_first``, the runner lines' keys are read at once, to find the few lines that are stale or repeated. The
+others then need no shuffle. Without it a builder is one lazy pass that shuffles every line twice.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from scorebook.functions.keys import is_complete
 from scorebook.functions.plays import is_first_to_third, is_second_to_home
 from scorebook.operators.frames import project_renamed
 from scorebook.operators.groups import groups_with_distinct
+from scorebook.operators.joins import split_by_keys
 from scorebook.operators.running import running_margin, running_score
 from scorebook.operators.versions import dedupe_keep_last, restrict_to_snapshot
 
@@ -66,9 +70,16 @@ def build_linescore(raw_linescores: DataFrame, latest: DataFrame, game_key: Sequ
     )
 
 
-def current_legs(raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY) -> DataFrame:
+def current_legs(
+    raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY, keys_first: bool = False
+) -> DataFrame:
     """The fully keyed runner lines of each game's ``latest`` snapshot, with any other columns of ``latest``."""
-    return raw_runners.where(is_complete(PLAY_IN_GAME)).join(latest, [*game_key, "snapshot"])
+    delivery = [*game_key, "snapshot"]
+    legs = raw_runners.where(is_complete([*delivery, *PLAY_IN_GAME]))
+    if keys_first and set(latest.columns) == set(delivery):
+        current, _ = split_by_keys(legs, latest)
+        return current
+    return legs.join(latest, delivery)
 
 
 def describe_legs(legs: DataFrame) -> DataFrame:
@@ -93,11 +104,16 @@ def describe_legs(legs: DataFrame) -> DataFrame:
     )
 
 
-def last_legs(raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY) -> DataFrame:
+def last_legs(
+    raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY, keys_first: bool = False
+) -> DataFrame:
     """Each runner's last current line per play. The shuffle is on the whole key, so no game or runner is a hot spot."""
-    return dedupe_keep_last(current_legs(raw_runners, latest, game_key), [*game_key, *PLAY_IN_GAME])
+    legs = current_legs(raw_runners, latest, game_key, keys_first)
+    return dedupe_keep_last(legs, [*game_key, *PLAY_IN_GAME], keys_first=keys_first)
 
 
-def build_runner_play(raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY) -> DataFrame:
+def build_runner_play(
+    raw_runners: DataFrame, latest: DataFrame, game_key: Sequence[str] = GAME_KEY, keys_first: bool = False
+) -> DataFrame:
     """Each runner's last leg per play, with normalized bases and base-running flags."""
-    return describe_legs(last_legs(raw_runners, latest, game_key))
+    return describe_legs(last_legs(raw_runners, latest, game_key, keys_first))

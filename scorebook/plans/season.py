@@ -23,7 +23,8 @@ from scorebook.schemas import GAME, GAMES, LINESCORE, LINESCORES, RUNNER_PLAY, R
 class Season:
     """Lazy plans over one source of raw rows: Parquet tables, CSV folders or part of a stream.
 
-    ``raw`` gives the rows of one kind of file. It is asked only for the kinds that a job needs.
+    ``raw`` gives the rows of one kind of file. It is asked only for the kinds that a job needs. Asking for
+    ``runner_play`` reads the keys of the runner lines at once, so the raw rows must not change under a season.
     """
 
     def __init__(self, raw: Callable[[FileKind], DataFrame], game_key: Sequence[str] = GAME_KEY):
@@ -59,8 +60,9 @@ class Season:
         """A table's rows, still with the other columns of the raw line that each came from."""
         if spec.source is GAMES:
             return build_game(self.raw(GAMES), self.game_key)
-        builder = build_linescore if spec.source is LINESCORES else build_runner_play
-        return builder(self.raw(spec.source), self.latest, self.game_key)
+        if spec.source is LINESCORES:
+            return build_linescore(self.raw(LINESCORES), self.latest, self.game_key)
+        return self._built_plays
 
     def table(self, spec: TableSpec) -> DataFrame:
         """A table's rows with exactly its declared columns."""
@@ -92,3 +94,7 @@ class Season:
     @cached_property
     def runner_play(self) -> DataFrame:
         return self.table(RUNNER_PLAY)
+
+    @cached_property
+    def _built_plays(self) -> DataFrame:
+        return build_runner_play(self.raw(RUNNERS), self.latest, self.game_key, keys_first=True)

@@ -70,8 +70,8 @@ def margins_on_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_leg_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ``runner_play`` key, the raw line that it is built from."""
     season = read_season(spark, data_dir)
-    legs = current_legs(season.raw(RUNNERS), season.latest)
-    return dedupe_keep_last(legs, RUNNER_PLAY.key).select(*RUNNERS.raw_schema.names)
+    legs = current_legs(season.raw(RUNNERS), season.latest, keys_first=True)
+    return dedupe_keep_last(legs, RUNNER_PLAY.key, keys_first=True).select(*RUNNERS.raw_schema.names)
 
 
 def renamed_legs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
@@ -176,5 +177,21 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stages_of(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, Spark's figures for each stage that ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    planned = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(None, map(tracker.getStageInfo, planned))
+    stages += [store.lastStageAttempt(stage.stageId) for stage in known if stage.numCompletedTasks]
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
