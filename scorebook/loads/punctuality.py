@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.csv_text import convert
 from scorebook.functions.dates import SECONDS_PER_DAY
-from scorebook.operators.joins import lookup_join
+from scorebook.operators.joins import split_by_keys
 from scorebook.plans.season import Season
 from scorebook.schemas import DATE, FileKind
 
@@ -21,7 +21,8 @@ def punctual_rows(season: Season, deliveries: DataFrame, within_days: int = 2) -
     in_time = deliveries.where(F.unix_seconds("arrived_at") < deadline)
 
     def raw(kind: FileKind) -> DataFrame:
-        delivered = in_time.where(F.col("kind") == kind.name).select("gamepk", "snapshot").dropna().distinct()
-        return lookup_join(season.raw(kind), delivered, delivered.columns, "semi")
+        delivered = in_time.where(F.col("kind") == kind.name).select("gamepk", "snapshot").dropna()
+        punctual, _ = split_by_keys(season.raw(kind), delivered)
+        return punctual
 
     return Season(raw)

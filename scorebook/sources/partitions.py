@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.csv_text import convert
 from scorebook.operators.frames import empty_frame
-from scorebook.operators.joins import lookup_join
+from scorebook.operators.joins import lookup_join, split_by_keys
 from scorebook.operators.versions import latest_snapshot
 from scorebook.schemas import DATE, GAME_SNAPSHOT
-from scorebook.sources.warehouse import PARTITION, Overwrite, Warehouse
+from scorebook.sources.warehouse import PARTITION, Overwrite, Warehouse, cluster
 
 BUCKETS = 32
 UNDATED = "undated"
+MAX_FILES_PER_PARTITION = 16
 
 
 def day_partition(snapshot: str = "snapshot") -> Column:
@@ -58,6 +59,23 @@ def replace_games(
     return Overwrite(table, others.union(rows), partitions)
 
 
+def splice_games(
+    warehouse: Warehouse, table: str, games: DataFrame, rows: DataFrame, partitions: Collection[str]
+) -> Overwrite:
+    """:func:`replace_games` for a large partitioned table with many rows to a game.
+
+    The rows that stay are copied without a shuffle, until their files are so many that they are worth compacting.
+    """
+    stored = stored_like(rows, warehouse, table, partitions)
+    files = len(stored.inputFiles())
+    if not files:
+        return Overwrite(table, rows, partitions)
+    _, others = split_by_keys(stored, games.select("gamepk"))
+    if files > MAX_FILES_PER_PARTITION * len(partitions):
+        return Overwrite(table, others.union(rows), partitions)
+    return Overwrite(table, others.union(cluster(rows)), partitions, clustered=True)
+
+
 def stored_snapshots(warehouse: Warehouse, buckets: Collection[str] | None = None) -> DataFrame:
     """``(gamepk, snapshot)``, once per game even if several appends have recorded it."""
     recorded = warehouse.scan_partitions(GAME_SNAPSHOT, buckets).drop(PARTITION)

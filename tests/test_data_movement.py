@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from scorebook.operators.bloom import may_be_among
 from scorebook.operators.joins import split_by_keys
 from scorebook.plans.builders import build_runner_play
+from scorebook.quality.stored import row_differences
 from scorebook.registry import all_queries
-from scorebook.schemas import RUNNER_PLAY, RUNNERS
+from scorebook.schemas import GAME, RUNNER_PLAY, RUNNERS
 from tests import bulky_season
 from tests.support import assert_same_rows, rows_of, run_sql, stages_of
 
@@ -60,3 +61,15 @@ def test_reading_keys_first_changes_no_play_even_if_lines_come_twice(unruly):
 
 def test_a_build_shuffles_only_the_lines_that_have_a_rival(shuffles_of_plays):
     assert shuffles_of_plays("build_runner_play", "runner_play") < 0.3
+
+
+def test_an_audit_and_its_repair_shuffle_only_the_games_that_differ(shuffles_of_plays):
+    assert shuffles_of_plays("audit_and_backfill", "audit_and_backfill") < 0.5
+
+
+def test_digests_notice_a_moved_null_swapped_values_and_a_repeated_row(spark):
+    schema = "gamepk BIGINT, a STRING, b STRING"
+    stored = [(1, "x", None), (2, "x", "y"), (3, "x", "y"), (3, "x", "y"), (4, None, None), (None, "x", "y")]
+    built = [(1, None, "x"), (2, "y", "x"), (4, None, None), (5, "x", "y")]
+    found = row_differences(spark.createDataFrame(stored, schema), spark.createDataFrame(built, schema), GAME)
+    assert rows_of(found) == [(1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 2, 0), (5, 1, 0, 0), (None, 0, 1, 0)]
