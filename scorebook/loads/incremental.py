@@ -165,11 +165,10 @@ def _amended(resent: DataFrame, deliveries: Season, warehouse: Warehouse, quaran
 
     def differences(spec: TableSpec) -> DataFrame:
         games = resent.where(F.col("table_name") == spec.name)
-        stored = lookup_join(warehouse.scan_partitions(spec.name, days), games.select("gamepk"), ["gamepk"], "semi")
+        stored, _ = split_by_keys(warehouse.scan_partitions(spec.name, days), games.select("gamepk"))
         return _differences(stored, deliveries.as_of(games), spec, quarantine)
 
-    differing = concat_labelled("table_name", {spec.name: differences(spec) for spec in TABLES})
-    return resent.join(differing, ["table_name", "gamepk"], "semi")
+    return resent.join(_by_table(warehouse, differences), ["table_name", "gamepk"], "semi")
 
 
 def _apply(

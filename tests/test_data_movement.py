@@ -73,3 +73,7 @@ def test_digests_notice_a_moved_null_swapped_values_and_a_repeated_row(spark):
     built = [(1, None, "x"), (2, "y", "x"), (4, None, None), (5, "x", "y")]
     found = row_differences(spark.createDataFrame(stored, schema), spark.createDataFrame(built, schema), GAME)
     assert rows_of(found) == [(1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 2, 0), (5, 1, 0, 0), (None, 0, 1, 0)]
+
+
+def test_merges_shuffle_each_play_once_and_a_repeated_merge_hardly_any(shuffles_of_plays):
+    assert shuffles_of_plays("merge_new_snapshots", "merge_new_snapshots") < 1.4
