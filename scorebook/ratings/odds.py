@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from scorebook.analytics.teams import both_sides
 from scorebook.operators.joins import lookup_join
 from scorebook.ratings.leagues import league_components
 from scorebook.reports.wins import filter_game_type
+from scorebook.session import sent_with_tasks
 from scorebook.workspace import materialize
 
 # Every team is taken to have won and lost this many games before the season.
@@ -18,6 +23,8 @@ PRIOR_RESULTS = 10
 
 _DRAWS_PER_TASK = 200_000_000
 _DRAW_RANGE = 2**32
+_TEAMS_PER_BLOCK = 256
+_XXHASH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 def first_place_odds(game: DataFrame, played_before: date, trials: int = 12_000, seed: int = 0) -> DataFrame:
@@ -36,13 +43,14 @@ def first_place_odds(game: DataFrame, played_before: date, trials: int = 12_000,
         F.count_if(is_played & (F.col("margin") < 0)).alias("losses"),
         F.count_if(~is_played).alias("remaining_games"),
     )
-    teams = materialize(league_components(game).drop("group_size").join(records, "team_id"), "teams")
+    teams = materialize(league_components(game).join(records, "team_id"), "teams")
     outlook = materialize(_outlook(teams, entries.where(~is_played)), "outlook")
 
     expected = outlook.groupBy("team_id").agg(F.sum(F.col("certain") + F.col("chance")).alias("expected_wins"))
-    firsts = _trial_winners(outlook, trials, seed).groupBy("team_id").agg((F.count("*") / trials).alias("share"))
+    winners = _trial_winners(teams, outlook, trials, seed)
+    firsts = winners.groupBy("team_id").agg((F.count("*") / trials).alias("share"))
     projected = teams.join(expected, "team_id").join(firsts, "team_id", "left")
-    return projected.withColumn("first_place_chance", F.zeroifnull("share")).drop("share")
+    return projected.withColumn("first_place_chance", F.zeroifnull("share")).drop("share", "group_size")
 
 
 def _outlook(teams: DataFrame, remaining: DataFrame) -> DataFrame:
@@ -56,21 +64,73 @@ def _outlook(teams: DataFrame, remaining: DataFrame) -> DataFrame:
     return open_games.union(teams.selectExpr("group_id", "team_id", "NULL", "true", "wins", "0D"))
 
 
-def _trial_winners(outlook: DataFrame, trials: int, seed: int) -> DataFrame:
-    """The ``team_id`` that comes first in each group and trial."""
+def _trial_winners(teams: DataFrame, outlook: DataFrame, trials: int, seed: int) -> DataFrame:
+    """The ``team_id`` that comes first in each group and trial.
 
-    def draw(purpose: str, subject: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{purpose} {seed}"), subject, "trial"), F.lit(_DRAW_RANGE))
+    A team's wins in all trials travel as one vector. Only the leaders of each block of a group's teams become rows.
+    """
+
+    def seed_of(purpose: str, subject: str) -> Column:
+        return F.xxhash64(F.lit(f"{purpose} {seed}"), subject).alias("seed")
 
     # Ranges keep a team's games together, so that its wins are added up before any shuffle, yet split a huge team.
     tasks = max(outlook.count() * trials // _DRAWS_PER_TASK, outlook.sparkSession.sparkContext.defaultParallelism)
-    uniform = (draw("game", "gamepk") + 0.5) / _DRAW_RANGE
-    won = F.when(F.col("at_home"), uniform).otherwise(1 - uniform) < F.col("chance")
+    tallies = (
+        outlook.repartitionByRange(tasks, "team_id", "gamepk")
+        .sortWithinPartitions("team_id")
+        .select(F.col("team_id").cast("long"), seed_of("game", "gamepk"), "at_home", "certain", "chance")
+        .mapInPandas(partial(_play_games, trials=trials), "team_id BIGINT, wins BINARY")
+    )
+    block = F.pmod(F.xxhash64("team_id"), F.ceil(F.col("group_size") / _TEAMS_PER_BLOCK)).alias("block")
     return (
-        outlook.repartitionByRange(tasks, "group_id", "team_id", "gamepk")
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-        .groupBy("group_id", "team_id", "trial")
-        .agg(F.sum(F.col("certain") + won.cast("long")).alias("wins"))
+        tallies.join(teams.select("team_id", "group_id", block, seed_of("lot", "team_id")), "team_id")
+        .repartition(tasks, "group_id", "block")
+        .groupBy("group_id", "block")
+        .applyInPandas(_block_leaders, "group_id BIGINT, trial INT, team_id BIGINT, score BIGINT")
         .groupBy("group_id", "trial")
-        .agg(F.max_by("team_id", F.col("wins") * _DRAW_RANGE + draw("lot", "team_id")).alias("team_id"))
+        .agg(F.max_by("team_id", "score").alias("team_id"))
+    )
+
+
+@sent_with_tasks
+def _play_games(batches: Iterator[pd.DataFrame], trials: int) -> Iterator[pd.DataFrame]:
+    """Each team's wins by trial, over those of its outlook's rows that are in one batch."""
+    for batch in batches:
+        for team_id, games in batch.groupby("team_id"):
+            wins = np.full(trials, games["certain"].sum(), np.int32)
+            for seed, at_home, chance in zip(games["seed"], games["at_home"], games["chance"]):
+                uniform = (trial_draws(seed, trials) + 0.5) / _DRAW_RANGE
+                wins += (uniform if at_home else 1 - uniform) < chance
+            yield pd.DataFrame({"team_id": [team_id], "wins": [wins.tobytes()]})
+
+
+@sent_with_tasks
+def _block_leaders(tallies: pd.DataFrame) -> pd.DataFrame:
+    """The best of some teams in each trial, with a ``score`` that orders by wins and then by lot."""
+    scores = {}
+    for team_id, seed, tally in zip(tallies["team_id"], tallies["seed"], tallies["wins"]):
+        wins = np.frombuffer(tally, np.int32).astype(np.int64)
+        if team_id not in scores:
+            scores[team_id] = trial_draws(seed, len(wins)).astype(np.int64)
+        scores[team_id] += wins * _DRAW_RANGE
+    table = np.stack(list(scores.values()))
+    return pd.DataFrame(
+        {
+            "group_id": tallies["group_id"].iloc[0],
+            "trial": np.arange(1, table.shape[1] + 1, dtype=np.int32),
+            "team_id": np.array(list(scores))[table.argmax(axis=0)],
+            "score": table.max(axis=0),
+        }
     )
+
+
+def trial_draws(seed: int, trials: int) -> np.ndarray:
+    """The low 32 bits of ``xxhash64(..., trial)`` for each trial from 1, where ``seed`` is ``xxhash64(...)``."""
+    first, second, third, _, fifth = map(np.uint64, _XXHASH_PRIMES)
+    state = np.arange(1, trials + 1, dtype=np.uint64) * first
+    state ^= np.uint64((int(seed) + int(fifth) + 4) % 2**64)
+    state = (state << np.uint64(23) | state >> np.uint64(41)) * second + third
+    for shift, prime in ((33, second), (29, third)):
+        state ^= state >> np.uint64(shift)
+        state *= prime
+    return (state ^ state >> np.uint64(32)).astype(np.uint32)

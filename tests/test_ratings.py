@@ -12,11 +12,12 @@ import numpy as np
 import pytest
 
 from scorebook.analytics.queries import team_run_expectancy_chain
+from scorebook.ratings import odds
 from scorebook.ratings.adjusted import schedule_adjusted_ratings
 from scorebook.ratings.elo import weekly_elo_ratings
 from scorebook.ratings.leagues import league_components
 from scorebook.ratings.odds import first_place_odds
-from tests.support import assert_same_rows, game, rows_of, run_sql, season_of
+from tests.support import assert_same_rows, game, rows_of, run_sql, season_of, stages_of
 
 LEAGUES = {(1, 2): 6, (-5, 10, 11, 12, 2**53 + 1, 2**53 + 2): 60}
 UNCOUNTED = [game(900, (1, 3), (1, 0)), game(901, (1, None), (10, 2)), game(902, (None, 1), (77, 2))]
@@ -104,6 +105,20 @@ def test_first_place_odds_are_near_those_of_every_possible_ending(spark):
     assert sum(chance for *_, chance in found) == pytest.approx(len(groups))
 
 
+def test_trials_draw_the_hashes_that_spark_gives(spark):
+    hashes = spark.range(1, 51).selectExpr("id", "xxhash64('game', 7L)", "xxhash64('game', 7L, int(id))").collect()
+    assert odds.trial_draws(hashes[0][1], 50).tolist() == [draw % 2**32 for *_, draw in hashes]
+
+
+def test_odds_shuffle_no_row_per_team_and_trial_and_do_not_depend_on_blocks(spark, monkeypatch):
+    ring = season_of(spark, [game(n, (n, 1), ((n + 1) % 40, 2)) for n in range(40)]).game
+    with stages_of(spark) as stages:
+        in_one_block = rows_of(first_place_odds(ring, date(2030, 1, 1), trials=1_000))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 10_000
+    monkeypatch.setattr(odds, "_TEAMS_PER_BLOCK", 7)
+    assert rows_of(first_place_odds(ring, date(2030, 1, 1), trials=1_000)) == in_one_block
+
+
 def test_expected_runs_are_the_fixed_point_of_each_teams_at_bats(spark, unruly_dir):
     sides = {row["gamepk"]: (row["awayteamid"], row["hometeamid"]) for row in run_sql("game", unruly_dir).to_pylist()}
     states = run_sql("at_bat_states", unruly_dir)
