@@ -6,6 +6,7 @@ import logging
 
 from scorebook.plans.season import Season
 from scorebook.schemas import GAME, GAME_SNAPSHOT, TABLES, FileKind
+from scorebook.session import MAX_OPEN_FILES
 from scorebook.sources.partitions import hash_partition
 from scorebook.sources.warehouse import PARTITION, Append, Change, Overwrite, Rename, Warehouse
 
@@ -31,7 +32,8 @@ def resume_load(season: Season, warehouse: Warehouse, slices: int = 8, max_slice
         if spec.name not in progress["staged"]:
             sliced = season.raw(spec.source).withColumn(PARTITION, hash_partition("gamepk", buckets=slices))
             progress["staged"].append(spec.name)
-            warehouse.commit(Overwrite(_staged_table(spec.source), sliced), progress={_PROGRESS: progress})
+            staging = Overwrite(_staged_table(spec.source), sliced, clustered=slices < MAX_OPEN_FILES)
+            warehouse.commit(staging, progress={_PROGRESS: progress})
 
         part = _staged_slice(warehouse, number)
         built = {spec.name: part.table(spec)} | ({GAME_SNAPSHOT: part.latest} if spec is GAME else {})

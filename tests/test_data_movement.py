@@ -77,3 +77,7 @@ def test_digests_notice_a_moved_null_swapped_values_and_a_repeated_row(spark):
 
 def test_merges_shuffle_each_play_once_and_a_repeated_merge_hardly_any(shuffles_of_plays):
     assert shuffles_of_plays("merge_new_snapshots", "merge_new_snapshots") < 1.4
+
+
+def test_a_resumable_load_stages_its_slices_without_a_shuffle(shuffles_of_plays):
+    assert shuffles_of_plays("resume_interrupted_load", "resume_interrupted_load") < 0.3
