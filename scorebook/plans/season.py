@@ -73,7 +73,9 @@ class Season:
         latest = self.build(GAME).select(*self.game_key, "snapshot", *game_columns)
         return build_runner_play(self.raw(RUNNERS), latest, self.game_key).select(*RUNNER_PLAY.columns, *game_columns)
 
-    def measured_plays(self, measures: Mapping[str, Column], of_games: Column | None = None) -> DataFrame:
+    def measured_plays(
+        self, measures: Mapping[str, Column], of_games: Column | None = None, keys_first: bool = False
+    ) -> DataFrame:
         """The key of each ``runner_play`` row with some measures of it, in all games or those that meet a condition.
 
         Legs are reduced to the measures straight after the scan, so that the text behind them is never shuffled.
@@ -81,7 +83,7 @@ class Season:
         key = [*self.game_key, "snapshot"]
         latest = self.latest if of_games is None else self.build(GAME).where(of_games).select(*key)
         measured = describe_legs(self.raw(RUNNERS)).withColumns(dict(measures))
-        return last_legs(measured.select(*key, *PLAY_IN_GAME, "src_seq", *measures), latest, self.game_key)
+        return last_legs(measured.select(*key, *PLAY_IN_GAME, "src_seq", *measures), latest, self.game_key, keys_first)
 
     @cached_property
     def game(self) -> DataFrame:

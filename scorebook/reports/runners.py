@@ -49,10 +49,10 @@ def runner_counters(runner_play: DataFrame, by: Sequence[str] = RUNNER) -> DataF
     return _count_flags(runner_play.withColumns(counted_plays()), by)
 
 
-def season_counters(season: Season, game_type: str | None = None) -> DataFrame:
+def season_counters(season: Season, game_type: str | None = None, keys_first: bool = False) -> DataFrame:
     """The :func:`runner_counters` of all games or those of one type, with only names and flags shuffled."""
     of_games = None if game_type is None else F.col("gametype") == game_type
-    plays = season.measured_plays({"runnerfullname": F.col("runnerfullname"), **counted_plays()}, of_games)
+    plays = season.measured_plays({"runnerfullname": F.col("runnerfullname"), **counted_plays()}, of_games, keys_first)
     return _count_flags(plays, RUNNER)
 
 

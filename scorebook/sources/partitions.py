@@ -62,18 +62,19 @@ def replace_games(
 def splice_games(
     warehouse: Warehouse, table: str, games: DataFrame, rows: DataFrame, partitions: Collection[str]
 ) -> Overwrite:
-    """:func:`replace_games` for a large partitioned table with many rows to a game.
+    """:func:`replace_games` for a large partitioned table with many rows to a game."""
+    _, others = split_by_keys(stored_like(rows, warehouse, table, partitions), games.select("gamepk"))
+    return splice(table, others, rows, partitions)
 
-    The rows that stay are copied without a shuffle, until their files are so many that they are worth compacting.
+
+def splice(table: str, kept: DataFrame, rows: DataFrame, partitions: Collection[str]) -> Overwrite:
+    """The change that leaves ``partitions`` with the ``kept`` ones of their stored rows, and these new rows.
+
+    Kept rows are copied without a shuffle, until their files are so many that they are worth compacting.
     """
-    stored = stored_like(rows, warehouse, table, partitions)
-    files = len(stored.inputFiles())
-    if not files:
-        return Overwrite(table, rows, partitions)
-    _, others = split_by_keys(stored, games.select("gamepk"))
-    if files > MAX_FILES_PER_PARTITION * len(partitions):
-        return Overwrite(table, others.union(rows), partitions)
-    return Overwrite(table, others.union(cluster(rows)), partitions, clustered=True)
+    if 0 < len(kept.inputFiles()) <= MAX_FILES_PER_PARTITION * len(partitions):
+        return Overwrite(table, kept.union(cluster(rows)), partitions, clustered=True)
+    return Overwrite(table, kept.union(rows), partitions)
 
 
 def stored_snapshots(warehouse: Warehouse, buckets: Collection[str] | None = None) -> DataFrame:

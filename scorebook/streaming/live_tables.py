@@ -117,7 +117,7 @@ WEEKLY_SCORING = live_totals(
 RUNNER_COUNTERS = live_totals(
     "runner_counters",
     {GAMES: (), RUNNERS: ("atbatindex", "playindex", *RUNNER, *_MOVEMENT)},
-    season_counters,
+    lambda season: season_counters(season, keys_first=True),
     key=RUNNER,
 )
 

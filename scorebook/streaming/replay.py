@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.session import run_together
+from scorebook.session import run_together, unsorted_writes
 from scorebook.sources.filesystem import Folder
 from scorebook.workspace import new_folder
 
@@ -38,7 +38,8 @@ def replay(
             )
         landing.create(table)
 
-    run_together(spark, prepare, tables)
+    with unsorted_writes(spark):
+        run_together(spark, prepare, tables)
     for instalment in range(1, instalments + 1):
         for table in tables:
             files = f"held_back/{table}/instalment={instalment}"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import any_of
-from scorebook.operators.joins import lookup_join
+from scorebook.operators.joins import lookup_join, split_by_keys
 from scorebook.plans.builders import build_game
 from scorebook.plans.season import Season
 from scorebook.schemas import GAMES, FileKind
@@ -17,15 +17,18 @@ from scorebook.sources.partitions import (
     day_partition,
     partitions_of,
     record_snapshots,
-    replace_games,
+    splice,
     stored_like,
     with_stored_snapshots,
 )
 from scorebook.sources.warehouse import PARTITION, Change, Overwrite
 from scorebook.streaming.batches import Batch
+from scorebook.workspace import materialize
 
 HELD_ROWS = "held_rows"
 
+_DELIVERY = ("gamepk", "snapshot")
+
 
 @dataclass(frozen=True, eq=False)
 class TouchedGames:
@@ -50,21 +53,22 @@ def hold_rows(batch: Batch) -> TouchedGames:
     touched games alone, which is why a live table always equals its batch counterpart.
     """
     warehouse, is_listing = batch.warehouse, F.col("kind") == GAMES.name
-    listed = batch.rows.groupBy("gamepk").agg(F.max(F.when(is_listing, F.col("snapshot"))).alias("listed"))
+    sent = materialize(batch.rows.groupBy(*_DELIVERY).agg(F.bool_or(is_listing).alias("lists")), "delivered-games")
+    listed = sent.groupBy("gamepk").agg(F.max(F.when(F.col("lists"), F.col("snapshot"))).alias("listed"))
     games = batch.keep(with_stored_snapshots(listed, warehouse).withColumn("snapshot", F.greatest("listed", "stored")))
 
-    def still_relevant(rows: DataFrame) -> DataFrame:
-        dated = lookup_join(rows, games.select("gamepk", F.col("snapshot").alias("latest")), ["gamepk"])
-        return dated.where(F.col("latest").isNull() | (F.col("snapshot") >= F.col("latest"))).drop("latest")
-
     arrived = batch.rows.withColumn(PARTITION, day_partition())
     days = partitions_of(games, day_partition("stored"), day_partition("snapshot"))
-    held_days = days | partitions_of(arrived, F.col(PARTITION))
-    held = stored_like(arrived, warehouse, HELD_ROWS, held_days)
-    earlier = lookup_join(held, games.select("gamepk"), ["gamepk"], "semi")
-    relevant = batch.keep(still_relevant(held.union(arrived)))
+    held_days = days | partitions_of(sent, day_partition())
+    earlier, untouched = split_by_keys(stored_like(arrived, warehouse, HELD_ROWS, held_days), games.select("gamepk"))
+
+    # Whole deliveries are judged, so that their rows need no shuffle to meet their games.
+    deliveries = earlier.select(*_DELIVERY).union(sent.select(*_DELIVERY)).distinct()
+    dated = lookup_join(deliveries, games.select("gamepk", F.col("snapshot").alias("latest")), ["gamepk"])
+    still_relevant = dated.where(F.col("latest").isNull() | (F.col("snapshot") >= F.col("latest"))).drop("latest")
+    relevant, _ = split_by_keys(earlier.union(arrived), still_relevant)
     current = relevant.where(~is_listing).union(build_game(relevant.where(is_listing)))
-    changes = [replace_games(warehouse, HELD_ROWS, games, current, held_days), record_snapshots(games, warehouse)]
+    changes = [splice(HELD_ROWS, untouched, current, held_days), record_snapshots(games, warehouse)]
     return TouchedGames(games, days, _season(earlier), _season(relevant), changes)
 
 

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
 
 from scorebook.operators.bloom import may_be_among
+from scorebook.operators.frames import concat_labelled
 from scorebook.operators.joins import split_by_keys
 from scorebook.plans.builders import build_runner_play
 from scorebook.quality.stored import row_differences
 from scorebook.registry import all_queries
 from scorebook.schemas import GAME, RUNNER_PLAY, RUNNERS
+from scorebook.sources.raw_tables import read_raw
+from scorebook.streaming.batches import Batch
+from scorebook.streaming.live_tables import RUNNER_COUNTERS
 from tests import bulky_season
 from tests.support import assert_same_rows, rows_of, run_sql, stages_of
 
@@ -81,3 +86,14 @@ def test_merges_shuffle_each_play_once_and_a_repeated_merge_hardly_any(shuffles_
 
 def test_a_resumable_load_stages_its_slices_without_a_shuffle(shuffles_of_plays):
     assert shuffles_of_plays("resume_interrupted_load", "resume_interrupted_load") < 0.3
+
+
+def test_a_stream_shuffles_a_line_when_it_arrives_and_not_again_for_other_games(spark, bulky_dir, warehouse):
+    table = RUNNER_COUNTERS
+    raw = {kind.name: read_raw(spark, bulky_dir, kind).select(*table.columns(kind)) for kind in table.inputs}
+    with stages_of(spark) as stages, ExitStack() as cleanup:
+        for remainder in (0, 1):
+            rows = concat_labelled("kind", raw).where(F.col("gamepk") % 2 == remainder)
+            warehouse.commit(*table.update(Batch(rows, warehouse, cleanup)))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.4 * bulky_season.LEG_BYTES
+    assert_same_rows(warehouse.scan_table(table.name), run_sql("runner_counters", bulky_dir))
