@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,7 @@ BASE_STATES = 8
 STATES = OUTS_PER_HALF * BASE_STATES
 
 _NO_LATER_AT_BAT = 2**31 - 1
+_PLAYS_PER_TASK = 500_000
 
 
 def at_bat_innings(runner_play: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -27,11 +28,14 @@ def at_bat_innings(runner_play: DataFrame, aggregates: Mapping[str, Column]) ->
 
     Those follow from counting the game's earlier outs, after the plays are reduced to at-bats.
     """
+    values = (value.alias(name) for name, value in {"outs_made": F.count_if("is_out"), **aggregates}.items())
+    return _with_innings(runner_play.groupBy("gamepk", "atbatindex").agg(*values), aggregates)
+
+
+def _with_innings(at_bats: DataFrame, aggregates: Iterable[str]) -> DataFrame:
     earlier = Window.partitionBy("gamepk").orderBy("atbatindex").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        runner_play.groupBy("gamepk", "atbatindex")
-        .agg(F.count_if("is_out").alias("outs_made"), *(value.alias(name) for name, value in aggregates.items()))
-        .withColumn("outs_before", F.coalesce(F.sum("outs_made").over(earlier), F.lit(0)))
+        at_bats.withColumn("outs_before", F.coalesce(F.sum("outs_made").over(earlier), F.lit(0)))
         .withColumn("halves_before", F.expr(f"outs_before div {OUTS_PER_HALF}"))
         .select(
             "gamepk",
@@ -50,11 +54,24 @@ def at_bat_states(runner_play: DataFrame) -> DataFrame:
     A safe runner holds a base up to the at-bat of their next move. A base is therefore occupied if some earlier
     at-bat of the half left it held until now, which is a running maximum and needs no list of runners.
     """
-    own_moves = Window.partitionBy("gamepk", "runnerid").orderBy("atbatindex", "playindex")
-    plays = runner_play.withColumn("next_move", F.lead("atbatindex", default=_NO_LATER_AT_BAT).over(own_moves))
+    # These rows compress so well that a task sized by shuffled bytes would have to sort millions of them.
+    tasks = max(runner_play.count() // _PLAYS_PER_TASK + 1, runner_play.sparkSession.sparkContext.defaultParallelism)
+    # A game's runners are dealt into lanes, so that a game is gathered only when it is down to at-bats by lane.
+    lanes = runner_play.withColumn("lane", F.pmod(F.xxhash64("runnerid"), F.lit(tasks)))
+    own_moves = Window.partitionBy("gamepk", "lane", "runnerid").orderBy("atbatindex", "playindex")
+    plays = lanes.repartition(tasks, "gamepk", "lane")
+    plays = plays.withColumn("next_move", F.lead("atbatindex", default=_NO_LATER_AT_BAT).over(own_moves))
     safe_at = F.when(~out_flag(F.col("is_out")), F.col("endbase"))
     held_until = {f"held_{base}": F.max(F.when(safe_at == base, F.col("next_move"))) for base in BASE_VALUES}
-    at_bats = at_bat_innings(plays, {"runs": F.count_if(is_run(F.col("endbase"), F.col("is_out"))), **held_until})
+    counts = {"outs_made": F.count_if("is_out"), "runs": F.count_if(is_run(F.col("endbase"), F.col("is_out")))}
+    totals = (
+        plays.groupBy("gamepk", "lane", "atbatindex")
+        .agg(*(value.alias(name) for name, value in (counts | held_until).items()))
+        .repartition(tasks, "gamepk")
+        .groupBy("gamepk", "atbatindex")
+        .agg(*(F.sum(name).alias(name) for name in counts), *(F.max(name).alias(name) for name in held_until))
+    )
+    at_bats = _with_innings(totals, ["runs", *held_until])
 
     earlier = _half_in_order().rowsBetween(Window.unboundedPreceding, -1)
     bases = sum(

@@ -8,6 +8,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.analytics import at_bats
 from scorebook.operators.bloom import may_be_among
 from scorebook.operators.frames import concat_labelled
 from scorebook.operators.joins import split_by_keys
@@ -97,3 +98,10 @@ def test_a_stream_shuffles_a_line_when_it_arrives_and_not_again_for_other_games(
             warehouse.commit(*table.update(Batch(rows, warehouse, cleanup)))
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.4 * bulky_season.LEG_BYTES
     assert_same_rows(warehouse.scan_table(table.name), run_sql("runner_counters", bulky_dir))
+
+
+def test_more_plays_give_at_bat_states_more_tasks_and_not_larger_ones(unruly, unruly_dir, monkeypatch):
+    monkeypatch.setattr(at_bats, "_PLAYS_PER_TASK", unruly.runner_play.count() // 20)
+    states = at_bats.at_bat_states(unruly.runner_play)
+    assert states.rdd.getNumPartitions() >= 20
+    assert_same_rows(at_bats.run_expectancy(states), run_sql("run_expectancy", unruly_dir))
