@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scorebook.loads.full import load_season, load_with_quarantine, quarantine_table, require_games
 from scorebook.operators.constraints import UNCONVERTED, checkable, count_violations, row_rules
 from scorebook.operators.frames import concat_frames, concat_labelled
+from scorebook.operators.joins import broadcast_if_small
 from scorebook.plans.feed_season import feed_season
 from scorebook.plans.season import Season
 from scorebook.quality.files import skipped_files, skipped_inputs
@@ -82,7 +83,7 @@ def load_feeds(feed: Feed, warehouse: Warehouse) -> DataFrame:
     warehouse.reset_tables(FEED_TABLES)
 
     def accepted(step: int, spec: TableSpec) -> DataFrame:
-        return built[spec].join(runs.where(F.col("tables_loaded") > step), "feed", "left_semi")
+        return built[spec].join(broadcast_if_small(runs.where(F.col("tables_loaded") > step)), "feed", "left_semi")
 
     rejections = violations.join(runs.withColumnRenamed("tables_loaded", "step"), ["feed", "step"], "left_semi")
     warehouse.commit(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from scorebook.sources.raw_tables import read_raw
 from scorebook.streaming.batches import Batch
 from scorebook.streaming.live_tables import RUNNER_COUNTERS
 from tests import bulky_season
-from tests.support import assert_same_rows, rows_of, run_sql, stages_of
+from tests.support import assert_same_rows, data_folder, delivery, game, leg, rows_of, run_sql, settings, stages_of
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +106,13 @@ def test_more_plays_give_at_bat_states_more_tasks_and_not_larger_ones(unruly, un
     states = at_bats.at_bat_states(unruly.runner_play)
     assert states.rdd.getNumPartitions() >= 20
     assert_same_rows(at_bats.run_expectancy(states), run_sql("run_expectancy", unruly_dir))
+
+
+def test_a_feed_is_loaded_without_gathering_its_plays(spark, tmp_path):
+    # The names are made up for the test: 100 bytes of noise that doesn't compress.
+    legs = [leg(1, n, 5, None, "1B", runnerfullname=Random(n).randbytes(50).hex()) for n in range(5_000)]
+    folder = data_folder(tmp_path, [], files=delivery("league", [game(1)], legs=legs))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), stages_of(spark) as stages:
+        report = rows_of(all_queries()["load_feed_folders"](spark, folder), "table_name", "stored_rows")
+    assert report == [("game", 1), ("linescore", 0), ("runner_play", len(legs))]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 50 * len(legs)
