@@ -116,3 +116,7 @@ def test_a_feed_is_loaded_without_gathering_its_plays(spark, tmp_path):
         report = rows_of(all_queries()["load_feed_folders"](spark, folder), "table_name", "stored_rows")
     assert report == [("game", 1), ("linescore", 0), ("runner_play", len(legs))]
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 50 * len(legs)
+
+
+def test_a_withdrawal_shuffles_plays_only_to_file_them_by_day(shuffles_of_plays):
+    assert shuffles_of_plays("withdraw_snapshot", "withdraw_snapshot") < 1.4
