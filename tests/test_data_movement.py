@@ -120,3 +120,7 @@ def test_a_feed_is_loaded_without_gathering_its_plays(spark, tmp_path):
 
 def test_a_withdrawal_shuffles_plays_only_to_file_them_by_day(shuffles_of_plays):
     assert shuffles_of_plays("withdraw_snapshot", "withdraw_snapshot") < 1.4
+
+
+def test_a_reload_leaves_most_plays_unshuffled(shuffles_of_plays):
+    assert shuffles_of_plays("reset_and_reload", "reset_and_reload") < 0.3
