@@ -124,3 +124,7 @@ def test_a_withdrawal_shuffles_plays_only_to_file_them_by_day(shuffles_of_plays)
 
 def test_a_reload_leaves_most_plays_unshuffled(shuffles_of_plays):
     assert shuffles_of_plays("reset_and_reload", "reset_and_reload") < 0.3
+
+
+def test_a_load_with_a_quarantine_leaves_most_plays_unshuffled(shuffles_of_plays):
+    assert shuffles_of_plays("load_with_quarantine", "quarantined_keys") < 0.3
