@@ -128,3 +128,7 @@ def test_a_reload_leaves_most_plays_unshuffled(shuffles_of_plays):
 
 def test_a_load_with_a_quarantine_leaves_most_plays_unshuffled(shuffles_of_plays):
     assert shuffles_of_plays("load_with_quarantine", "quarantined_keys") < 0.3
+
+
+def test_whole_last_lines_are_found_by_shuffling_their_keys(shuffles_of_plays):
+    assert shuffles_of_plays("last_leg_lines", "last_leg_lines") < 0.3
