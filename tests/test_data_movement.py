@@ -132,3 +132,7 @@ def test_a_load_with_a_quarantine_leaves_most_plays_unshuffled(shuffles_of_plays
 
 def test_whole_last_lines_are_found_by_shuffling_their_keys(shuffles_of_plays):
     assert shuffles_of_plays("last_leg_lines", "last_leg_lines") < 0.3
+
+
+def test_storing_and_reporting_leaves_most_plays_unshuffled(shuffles_of_plays):
+    assert shuffles_of_plays("run_all_reports", "report_digest") < 0.3
