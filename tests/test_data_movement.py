@@ -34,7 +34,7 @@ def shuffles_of_plays(spark, bulky_dir) -> Callable[[str, str], float]:
     """Checks a query against its SQL, and gives its shuffled bytes as a multiple of those of all runner lines."""
 
     def measure(query: str, relation: str) -> float:
-        with stages_of(spark) as stages:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), stages_of(spark) as stages:
             result = all_queries()[query](spark, bulky_dir).toArrow()
         assert_same_rows(result, run_sql(relation, bulky_dir).select(result.column_names))
         return sum(stage.shuffleWriteBytes() for stage in stages) / bulky_season.LEG_BYTES
@@ -136,3 +136,7 @@ def test_whole_last_lines_are_found_by_shuffling_their_keys(shuffles_of_plays):
 
 def test_storing_and_reporting_leaves_most_plays_unshuffled(shuffles_of_plays):
     assert shuffles_of_plays("run_all_reports", "report_digest") < 0.3
+
+
+def test_plays_meet_their_games_in_at_most_one_shuffle(shuffles_of_plays):
+    assert shuffles_of_plays("plays_with_game_type", "plays_with_game_type") < 1.2
