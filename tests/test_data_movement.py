@@ -140,3 +140,7 @@ def test_storing_and_reporting_leaves_most_plays_unshuffled(shuffles_of_plays):
 
 def test_plays_meet_their_games_in_at_most_one_shuffle(shuffles_of_plays):
     assert shuffles_of_plays("plays_with_game_type", "plays_with_game_type") < 1.2
+
+
+def test_filling_catalog_tables_leaves_most_plays_unshuffled(shuffles_of_plays):
+    assert shuffles_of_plays("sizes_after_partial_reset", "sizes_after_partial_reset") < 0.3
