@@ -144,3 +144,7 @@ def test_plays_meet_their_games_in_at_most_one_shuffle(shuffles_of_plays):
 
 def test_filling_catalog_tables_leaves_most_plays_unshuffled(shuffles_of_plays):
     assert shuffles_of_plays("sizes_after_partial_reset", "sizes_after_partial_reset") < 0.3
+
+
+def test_value_limits_are_checked_without_gathering_all_text(shuffles_of_plays):
+    assert shuffles_of_plays("check_value_limits", "check_value_limits") < 0.3
