@@ -148,3 +148,7 @@ def test_filling_catalog_tables_leaves_most_plays_unshuffled(shuffles_of_plays):
 
 def test_value_limits_are_checked_without_gathering_all_text(shuffles_of_plays):
     assert shuffles_of_plays("check_value_limits", "check_value_limits") < 0.3
+
+
+def test_failed_steals_are_found_without_gathering_all_plays(shuffles_of_plays):
+    assert shuffles_of_plays("caught_stealing_plays", "caught_stealing_plays") < 0.3
