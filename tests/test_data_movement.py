@@ -156,3 +156,7 @@ def test_failed_steals_are_found_without_gathering_all_plays(shuffles_of_plays):
 
 def test_extra_bases_on_doubles_are_found_without_gathering_all_plays(shuffles_of_plays):
     assert shuffles_of_plays("extra_base_on_double_plays", "extra_base_on_double_plays") < 0.3
+
+
+def test_extra_bases_on_singles_are_found_without_gathering_all_plays(shuffles_of_plays):
+    assert shuffles_of_plays("extra_base_on_single_plays", "extra_base_on_single_plays") < 0.3
