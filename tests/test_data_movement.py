@@ -160,3 +160,7 @@ def test_extra_bases_on_doubles_are_found_without_gathering_all_plays(shuffles_o
 
 def test_extra_bases_on_singles_are_found_without_gathering_all_plays(shuffles_of_plays):
     assert shuffles_of_plays("extra_base_on_single_plays", "extra_base_on_single_plays") < 0.3
+
+
+def test_steals_are_found_without_gathering_all_plays(shuffles_of_plays):
+    assert shuffles_of_plays("stolen_base_plays", "stolen_base_plays") < 0.3
