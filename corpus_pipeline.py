@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``labels`` and ``benchmark``, and
 works on all that the stage before it kept. All but the last return the columns of ``docs``: further columns, under
-any name, pass through unchanged. No rows give no rows, and long texts are read whole.
+any name, pass through unchanged. The stage that shortens texts also adds ``removed_bytes``, unless ``docs`` has a
+column of that name. No rows give no rows, and long texts are read whole.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import argparse
 import uuid
 from collections.abc import Callable, Sequence
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,17 @@ from scorebook.workspace import materialize, new_folder
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _same_columns(stage: Stage) -> Stage:
-    """Hide the columns that a stage doesn't need from those that its operator adds, and return only the input's."""
+def _same_columns(stage: Stage, adding: Sequence[str] = ()) -> Stage:
+    """Hide the columns that a stage doesn't need from those that its operator adds, and return the input's.
+
+    Of the operator's own columns, only those in ``adding`` are returned too, and never in place of an input column.
+    """
 
     @wraps(stage)
     def shielded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         aliases = [name if name in ("doc_id", "text", "n_chars") else spare_name() for name in docs.columns]
-        return stage(spark, docs.toDF(*aliases), sf_dir).select(*aliases).toDF(*docs.columns)
+        added = [name for name in adding if name not in map(str.lower, docs.columns)]
+        return stage(spark, docs.toDF(*aliases), sf_dir).select(*aliases, *added).toDF(*docs.columns, *added)
 
     return shielded
 
@@ -57,18 +62,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return drop_near_duplicates(docs)
 
 
-@_same_columns
+@partial(_same_columns, adding=["removed_bytes"])
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared passage under its smallest id only, and drop the documents that have nothing else.
 
     A text that holds a benchmark item stays whole for :func:`drop_contaminated`, which wouldn't recognize what a cut
-    leaves of the item. ``n_chars`` follows a shortened text. Null and empty texts, and rows without an id, stay as
-    they are.
+    leaves of the item. ``n_chars`` follows a shortened text, and ``removed_bytes`` says how much it lost. Null and
+    empty texts, and rows without an id, stay as they are.
     """
     whole = spare_name()
     cut = remove_repeated_passages(_with_contaminated_text(docs, read_table(spark, sf_dir, "benchmark"), whole))
     shortened = (F.col("removed_bytes") > 0) & F.col(whole).isNull()
     kept = cut.withColumn("text", F.coalesce(whole, "text")).where(~shortened | F.col("text").rlike(r"\S"))
+    kept = kept.withColumn("removed_bytes", F.when(shortened, F.col("removed_bytes")).otherwise(0))
     if "n_chars" not in docs.columns:
         return kept
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)

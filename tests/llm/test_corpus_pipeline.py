@@ -62,6 +62,14 @@ def test_no_document_is_packed_that_shares_its_benchmark_item_with_another(spark
     assert lengths[5] < len(token_ids(dict(rows)[5]))
 
 
+def test_the_passage_stage_says_how_much_each_text_lost(spark, folder):
+    texts = {30: CLEAN[30], 31: CLEAN[1], **QUOTING, 80: f"{LEAKING[80]} {PASSAGE}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING")
+    rows = rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, folder), "doc_id", "text", "removed_bytes")
+    assert [(doc_id, removed > 0) for doc_id, _, removed in rows] == [(30, False), (31, False), (70, True), (80, False)]
+    assert all(len(text.encode()) + removed == len(texts[doc_id].encode()) for doc_id, text, removed in rows)
+
+
 def test_a_run_that_died_carries_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch, capsys):
     def lost(spark, docs, sf_dir):
         return docs.withColumn("text", F.raise_error("The job was lost.").cast("string"))
