@@ -66,15 +66,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared passage under its smallest id only, and drop the documents that have nothing else.
 
-    A text that holds a benchmark item stays whole for :func:`drop_contaminated`, which wouldn't recognize what a cut
-    leaves of the item. ``n_chars`` follows a shortened text, and ``removed_bytes`` says how much it lost. Null and
-    empty texts, and rows without an id, stay as they are.
+    A text that repeats a passage and holds a benchmark item is dropped, not shortened: :func:`drop_contaminated`
+    wouldn't recognize what a cut leaves of the item. ``n_chars`` follows a shortened text, and ``removed_bytes`` says
+    how much it lost. Null and empty texts, and rows without an id, stay as they are.
     """
-    whole = spare_name()
-    cut = remove_repeated_passages(_with_contaminated_text(docs, read_table(spark, sf_dir, "benchmark"), whole))
-    shortened = (F.col("removed_bytes") > 0) & F.col(whole).isNull()
-    kept = cut.withColumn("text", F.coalesce(whole, "text")).where(~shortened | F.col("text").rlike(r"\S"))
-    kept = kept.withColumn("removed_bytes", F.when(shortened, F.col("removed_bytes")).otherwise(0))
+    contaminated = spare_name()
+    cut = remove_repeated_passages(_flag_contaminated(docs, read_table(spark, sf_dir, "benchmark"), contaminated))
+    shortened = F.col("removed_bytes") > 0
+    kept = cut.where(~shortened | (F.col(contaminated).isNull() & F.col("text").rlike(r"\S")))
     if "n_chars" not in docs.columns:
         return kept
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -137,16 +136,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
 
 
-def _with_contaminated_text(docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
-    """Add a copy of ``text`` where it holds a benchmark item, and null elsewhere.
+def _flag_contaminated(docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
+    """Add a column that is true where ``text`` holds a benchmark item, and null elsewhere.
 
     The hashes of those texts are stored, so the search runs once however often the result is read.
     """
     key, text_hash = spare_name(), F.xxhash64("text")
     found = find_benchmark_items(docs.select("text"), benchmark).where("contaminated")
     hashes = materialize(found.select(text_hash.alias(key), F.lit(True).alias(name)).distinct(), "contaminated")
-    marked = lookup_join(docs.withColumn(key, text_hash), broadcast_if_small(hashes), [key], "left")
-    return marked.withColumn(name, F.when(F.col(name), F.col("text"))).drop(key)
+    return lookup_join(docs.withColumn(key, text_hash), broadcast_if_small(hashes), [key], "left").drop(key)
 
 
 def _finished(results: Folder, stage_name: str) -> str:

@@ -62,11 +62,21 @@ def test_no_document_is_packed_that_shares_its_benchmark_item_with_another(spark
     assert lengths[5] < len(token_ids(dict(rows)[5]))
 
 
+def test_a_repeated_passage_stays_only_once_even_if_it_is_a_benchmark_item(spark, tmp_path):
+    item = prose(502, 70)
+    rows = [(n, f"{prose(n, 150)} {item} {prose(n + 10, 150)}") for n in (1, 2, 3)] + [(4, prose(4, 150))]
+    spark.createDataFrame([(1, item)], "item_id LONG, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    left = materialize(corpus_pipeline.cut_repeated_passages(spark, corpus(spark, rows), str(tmp_path)))
+    assert rows_of(left, "doc_id", "text") == [rows[0], rows[3]]
+    assert rows_of(corpus_pipeline.drop_contaminated(spark, left, str(tmp_path)), "doc_id", "text") == [rows[3]]
+
+
 def test_the_passage_stage_says_how_much_each_text_lost(spark, folder):
     texts = {30: CLEAN[30], 31: CLEAN[1], **QUOTING, 80: f"{LEAKING[80]} {PASSAGE}"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING")
     rows = rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, folder), "doc_id", "text", "removed_bytes")
-    assert [(doc_id, removed > 0) for doc_id, _, removed in rows] == [(30, False), (31, False), (70, True), (80, False)]
+    assert [(doc_id, removed > 0) for doc_id, _, removed in rows] == [(30, False), (31, False), (70, True)]
     assert all(len(text.encode()) + removed == len(texts[doc_id].encode()) for doc_id, text, removed in rows)
 
 
