@@ -16,6 +16,7 @@ from scorebook.operators.frames import empty_frame
 from scorebook.operators.joins import lookup_join, split_by_keys
 from scorebook.operators.versions import latest_snapshot
 from scorebook.schemas import DATE, GAME_SNAPSHOT
+from scorebook.session import MAX_OPEN_FILES
 from scorebook.sources.warehouse import PARTITION, Overwrite, Warehouse, cluster
 
 BUCKETS = 32
@@ -62,8 +63,13 @@ def replace_games(
 def splice_games(
     warehouse: Warehouse, table: str, games: DataFrame, rows: DataFrame, partitions: Collection[str]
 ) -> Overwrite:
-    """:func:`replace_games` for a large partitioned table with many rows to a game."""
+    """:func:`replace_games` for a large partitioned table with many rows to a game.
+
+    A change to more partitions than a task keeps files open for, such as a whole season's, is written in bundles.
+    """
     _, others = split_by_keys(stored_like(rows, warehouse, table, partitions), games.select("gamepk"))
+    if len(partitions) > MAX_OPEN_FILES:
+        return Overwrite(table, others.union(rows), partitions, bundled=True)
     return splice(table, others, rows, partitions)
 
 

@@ -6,6 +6,10 @@ A job that dies midway therefore leaves no trace for readers, and nothing is ove
     <root>/commits/0000000002.json
     <root>/<table>/0000000001-<id>/*.parquet
     <root>/<table>/0000000002-<id>/stored_part=2030-04-01/*.parquet
+    <root>/<table>/0000000003-<id>/stored_bundle=2030-05-01/*.parquet
+
+A bundle holds several neighbouring partitions, and its rows say which they are in. When one of them is replaced, the
+pointer names another folder for it, and readers pass over its rows in the bundle.
 
 A warehouse has one writer at a time.
 """
@@ -13,9 +17,12 @@ A warehouse has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +39,10 @@ from scorebook.workspace import new_folder
 # The column that says which partition a row is in. Its values are letters, digits and hyphens.
 PARTITION = "stored_part"
 
+# Few enough for a task to keep a file open for each.
+MAX_BUNDLES = 12
+_BUNDLE = "stored_bundle"
+
 
 @dataclass(frozen=True, eq=False)
 class Append:
@@ -46,13 +57,15 @@ class Overwrite:
     """Make ``rows`` the whole table, or just the named ``partitions``, which must then hold all of the rows.
 
     Rows with a ``PARTITION`` column are stored by it. They are shuffled by it first, unless they are ``clustered``:
-    laid out so that each task holds few partitions.
+    laid out so that each task holds few partitions. Named ``partitions`` can instead be ``bundled`` into a few shared
+    folders, which takes neither a shuffle nor a sort however the rows are laid out.
     """
 
     table: str
     rows: DataFrame
     partitions: Collection[str] | None = None
     clustered: bool = False
+    bundled: bool = False
 
 
 @dataclass(frozen=True)
@@ -111,12 +124,24 @@ class Warehouse:
         """The rows of some or all partitions, and any outside them, with their ``PARTITION``."""
         entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
-        chosen = [folder for name, folder in entry["partitions"].items() if partitions is None or name in partitions]
-        paths = [f"{self.root}/{folder}" for folder in entry["folders"] + chosen]
-        if not paths:
-            return empty_frame(self.spark, schema.add(PARTITION, "string"))
-        partition = F.regexp_extract("_metadata.file_path", f"/{PARTITION}=([^/]*)/[^/]*$", 1)
-        return self.spark.read.schema(schema).parquet(*paths).withColumn(PARTITION, partition)
+        with_partition = StructType([*schema]).add(PARTITION, "string")
+        chosen = {name: at for name, at in entry["partitions"].items() if partitions is None or name in partitions}
+        whole, bundles_by_write = list(entry["folders"]), defaultdict(dict)
+        for name, folder in chosen.items():
+            write, is_bundle, _ = folder.partition(f"/{_BUNDLE}=")
+            if is_bundle:
+                bundles_by_write[write][name] = folder
+            else:
+                whole.append(folder)
+
+        scans = [
+            self._read(sorted(set(bundles.values())), with_partition).where(F.col(PARTITION).isin(*bundles))
+            for bundles in bundles_by_write.values()
+        ]
+        if whole:
+            partition = F.regexp_extract("_metadata.file_path", f"/{PARTITION}=([^/]*)/[^/]*$", 1)
+            scans.append(self._read(whole, schema).withColumn(PARTITION, partition))
+        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, with_partition)
 
     def scan_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """Like :meth:`scan_table`, but a table that doesn't exist yet has no rows."""
@@ -171,14 +196,36 @@ class Warehouse:
         if change.partitions is not None and not change.partitions:
             return
         rows = conform(change.rows, schema.add(PARTITION, "string"))
-        (rows if change.clustered else cluster(rows)).write.partitionBy(PARTITION).parquet(path)
-        written = {name.partition("=")[2]: f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name}
+        if change.bundled and change.partitions:
+            written = self._write_bundles(rows, sorted(change.partitions), folder)
+        else:
+            written = self._write_by(PARTITION, rows if change.clustered else cluster(rows), folder)
         if change.partitions and not written.keys() <= set(change.partitions):
             raise ValueError(f"Rows for {change.table} lie outside the partitions that they replace.")
         for name in change.partitions or ():
             entry["partitions"].pop(name, None)
         entry["partitions"] |= written
 
+    def _write_bundles(self, rows: DataFrame, partitions: Sequence[str], folder: str) -> dict[str, str]:
+        """Write the sorted partitions in bundles named after their first, and give each partition's folder.
+
+        Rows of any other partition get a folder under its own name.
+        """
+        size, partition = math.ceil(len(partitions) / MAX_BUNDLES), F.col(PARTITION)
+        members = {partitions[start]: partitions[start : start + size] for start in range(0, len(partitions), size)}
+        bundle = F.coalesce(*(F.when(partition >= first, first) for first in reversed(members)))
+        labelled = rows.withColumn(_BUNDLE, F.when(partition.isin(*partitions), bundle).otherwise(partition))
+        written = self._write_by(_BUNDLE, labelled, folder)
+        return {name: subfolder for first, subfolder in written.items() for name in members.get(first, [first])}
+
+    def _write_by(self, column: str, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write a subfolder for each value of a column, and list them by value."""
+        rows.write.partitionBy(column).parquet(f"{self.root}/{folder}")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name}
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
     def _entry(self, table: str) -> dict[str, Any]:
         entry = self._state(self.version)["tables"].get(table)
         if entry is None:
