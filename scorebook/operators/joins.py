@@ -13,6 +13,8 @@ from scorebook.workspace import materialize
 
 # Rows of a few numbers each; about 150 MB as a hash table.
 MAX_BROADCAST_ROWS = 2_000_000
+# Keys that each come with a few short values take about twice the room.
+MAX_BROADCAST_EXCEPTIONS = MAX_BROADCAST_ROWS // 2
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,3 +53,27 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAS
         listed = F.broadcast(listed) if exceptions <= max_keys else listed
         many, few = (lookup_join(rows, listed, key, how) for how in ("anti", "semi"))
     return (many, few) if most_match else (few, many)
+
+
+def join_by_exception(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], max_keys: int = MAX_BROADCAST_EXCEPTIONS
+) -> DataFrame:
+    """An inner :func:`lookup_join` of wide rows to a narrow table in which many keys have the same values.
+
+    The rows' distinct keys are looked up at once. Only those with other than the commonest outcome are broadcast, and
+    the rows are shuffled only if they number more than ``max_keys``. ``rows`` must be the same each time they are read.
+    """
+    values = [name for name in lookup.columns if name not in key]
+    if not values:
+        matched, _ = split_by_keys(rows, lookup, max_keys)
+        return matched
+    outcomes = lookup.select(*key, F.struct(*values).alias("_match"))
+    present = materialize(lookup_join(rows.select(*key).distinct(), outcomes, key, "left"), "keys")
+    commonest = present.groupBy("_match").count().orderBy(F.desc("count")).limit(1)
+    usual = materialize(commonest.select(F.col("_match").alias("_usual")), "usual-values").scalar()
+    exceptions = present.where(~F.col("_match").eqNullSafe(usual)).withColumn("_listed", F.lit(True))
+    if exceptions.count() > max_keys:
+        return lookup_join(rows, lookup, key)
+    joined = lookup_join(rows, F.broadcast(exceptions), key, "left")
+    joined = joined.withColumn("_match", F.when(F.col("_listed"), F.col("_match")).otherwise(usual))
+    return joined.where(F.col("_match").isNotNull()).select(*rows.columns, "_match.*")

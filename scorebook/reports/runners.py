@@ -18,7 +18,7 @@ from scorebook.functions.plays import (
     is_stolen_base,
 )
 from scorebook.functions.ratios import rounded_ratio
-from scorebook.operators.joins import lookup_join
+from scorebook.operators.joins import join_by_exception, lookup_join
 from scorebook.operators.ranking import top_k
 from scorebook.plans.season import Season
 from scorebook.reports.wins import REGULAR_SEASON, filter_game_type
@@ -61,9 +61,14 @@ def qualified_runners(runner_play: DataFrame, more_than_plays: int = 10, by: Seq
     return runner_counters(runner_play, by).where(F.col("total_plays") > more_than_plays)
 
 
-def join_plays_to_games(plays: DataFrame, game: DataFrame, *columns: str) -> DataFrame:
-    """The plays of the given games, with some of their game's columns."""
-    return lookup_join(plays, game.select("gamepk", *columns), ["gamepk"])
+def join_plays_to_games(plays: DataFrame, game: DataFrame, *columns: str, keys_first: bool = False) -> DataFrame:
+    """The plays of the given games, with some of their game's columns.
+
+    ``keys_first`` suits many whole plays, and columns in which most games agree. It reads the plays' games at once,
+    and spares the plays their shuffle.
+    """
+    join = join_by_exception if keys_first else lookup_join
+    return join(plays, game.select("gamepk", *columns), ["gamepk"])
 
 
 def stolen_bases(runner_play: DataFrame) -> DataFrame:

@@ -207,7 +207,7 @@ def ten_largest_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_with_game_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with the type of its game."""
     season = read_season(spark, data_dir)
-    return runners.join_plays_to_games(season.runner_play, season.game, "gametype")
+    return runners.join_plays_to_games(season.runner_play, season.game, "gametype", keys_first=True)
 
 
 def stolen_base_plays(spark: SparkSession, data_dir: str) -> DataFrame:
