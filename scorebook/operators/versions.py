@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.keys import is_complete
 from scorebook.operators.bloom import may_be_among
 from scorebook.workspace import materialize
 
+_HASHES_PER_TASK = 500_000
+# A key with about this many rows is taken for repeated without counting them all.
+_FLOOD_ROWS = 100_000
+_SAMPLED_SHARE = 0.001
+
 
 def latest_snapshot(rows: DataFrame, key: Sequence[str], version: str = "snapshot") -> DataFrame:
     """One row per complete key with the greatest version that mentions it."""
@@ -37,9 +42,25 @@ def dedupe_keep_last(
     that may have a rival are shuffled. The result is the same, provided that ``rows`` are each time they are read.
     """
     if keys_first:
-        key_hash = F.xxhash64(*key)
-        repeated = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > 1).select("hash")
-        is_contested = may_be_among(key_hash, materialize(repeated, "repeated-keys"))
+        is_contested = _may_repeat(rows, F.xxhash64(*key))
         return rows.where(~is_contested).union(dedupe_keep_last(rows.where(is_contested), key, order))
     newest_first = Window.partitionBy(*key).orderBy(*(F.desc(name) for name in order))
     return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").drop("_recency")
+
+
+def _may_repeat(rows: DataFrame, key_hash: Column) -> Column:
+    """True for every row whose hash another row has too, and for a few others.
+
+    Hashes are dealt out first and counted afterwards, in tasks of a fixed size. Counting them where they are read would
+    hold all of a task's keys in memory, to merge hardly any. A sample gives the number of tasks, and the floods that
+    must not meet in one. It decides only how the work is shared: no repeated hash is missed, whatever it holds.
+    """
+    hashes, count = rows.select(key_hash.alias("hash")), F.col("count")
+    sampled = hashes.sample(_SAMPLED_SHARE, seed=0).groupBy("hash").count()
+    flood = F.when(count >= _FLOOD_ROWS * _SAMPLED_SHARE, F.col("hash"))
+    sample_size, floods = sampled.agg(F.zeroifnull(F.sum(count)), F.collect_list(flood)).first()
+
+    tasks = int(sample_size / _SAMPLED_SHARE) // _HASHES_PER_TASK + 1
+    counts = hashes.where(~F.col("hash").isin(floods)).repartition(tasks, "hash").groupBy("hash").count()
+    repeated = materialize(counts.where(count > 1).select("hash"), "repeated-keys")
+    return key_hash.isin(floods) | may_be_among(key_hash, repeated)
